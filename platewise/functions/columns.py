@@ -15,8 +15,8 @@ def quoted(name: str) -> str:
 
 
 def literal(text: str) -> str:
-    """A SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A SQL string literal. Braces are escaped too, or Spark would replace ``${name}`` by a setting."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("{", "\\{") + "'"
 
 
 def double(number: float) -> str:

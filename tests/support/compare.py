@@ -1,17 +1,52 @@
-"""Comparing query results with DuckDB."""
+"""Running the ready-made queries, and comparing their results."""
 
 import math
 from collections.abc import Iterable
+from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+
+from platewise.plans.catalog import all_statements
 
 TABLES = ["dishes", "menus", "prices", "price_lists", "carbon_factors"]
+STATEMENTS = all_statements()
+
+
+@dataclass
+class Outcome:
+    name: str
+    table: pa.Table
+    data_dir: str
+
+    @property
+    def rows(self) -> list[tuple]:
+        return rows_of(self.table)
+
+    @property
+    def records(self) -> list[dict]:
+        return self.table.to_pylist()
+
+    def stored(self, table: str) -> list[dict]:
+        """The rows of an input table."""
+        return pq.read_table(f"{self.data_dir}/{table}.parquet").to_pylist()
+
+    def stated(self, query: str) -> list[dict]:
+        """What a query's SQL statement gives on the same data."""
+        return run_sql(STATEMENTS[query], self.data_dir).to_pylist()
+
+
+def running(queries: str | Iterable[str], *data_sets: str):
+    """Run the test once for each query and data set, with the result as ``outcome``."""
+    cases = [(name, data) for name in ([queries] if isinstance(queries, str) else queries) for data in data_sets]
+    return pytest.mark.parametrize("outcome", cases, indirect=True, ids="-".join)
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 2}) as connection:
         for table in TABLES:
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{Path(data_dir) / table}.parquet'")
         return pa.table(connection.sql(statement))
@@ -22,15 +57,16 @@ def rows_of(table: pa.Table) -> list[tuple]:
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
-def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], tolerance: float = 1e-9) -> None:
-    """Equal in any order, doubles within the tolerance."""
+def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
+    """Equal in any order, doubles to nine digits."""
     actual, expected = sorted(map(tuple, actual), key=_order), sorted(map(tuple, expected), key=_order)
     for ours, theirs in zip(actual, expected):
-        assert len(ours) == len(theirs) and all(_close(a, b, tolerance) for a, b in zip(ours, theirs)), f"{ours} != {theirs}"
+        assert len(ours) == len(theirs) and all(map(_close, ours, theirs)), f"{ours} != {theirs}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
@@ -39,7 +75,7 @@ def _order(row: tuple) -> tuple:
     return exact, [value for value in row if isinstance(value, float)]
 
 
-def _close(a: object, b: object, tolerance: float) -> bool:
+def _close(a: object, b: object) -> bool:
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance / 1000)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
     return a == b
