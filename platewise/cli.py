@@ -44,11 +44,19 @@ def _parser() -> argparse.ArgumentParser:
     uploads = commands.add_parser("uploads", help="analyse dish spreadsheets")
     uploads.add_argument("dishes", help="a dish file, or a folder of them")
     uploads.add_argument("output")
-    uploads.add_argument("--prices", help="one price file for all dish files, or a folder with one of the same name for each")
+    uploads.add_argument(
+        "--prices", help="one price file for all dish files, or a folder with one of the same name for each"
+    )
     uploads.add_argument("--factors", help="a CSV or Parquet table of ingredient and co2e_per_kg")
-    uploads.add_argument("--min-margin", type=float, default=STANDARD_LIMITS.min_margin, help="flag margins below this percent")
-    uploads.add_argument("--max-co2e", type=float, default=STANDARD_LIMITS.max_co2e, help="flag footprints above these kilograms")
-    uploads.add_argument("--slots", type=int, default=schema.STANDARD_SLOTS, help="how many ingredients of a dish to read")
+    uploads.add_argument(
+        "--min-margin", type=float, default=STANDARD_LIMITS.min_margin, help="flag margins below this percent"
+    )
+    uploads.add_argument(
+        "--max-co2e", type=float, default=STANDARD_LIMITS.max_co2e, help="flag footprints above these kilograms"
+    )
+    uploads.add_argument(
+        "--slots", type=int, default=schema.STANDARD_SLOTS, help="how many ingredients of a dish to read"
+    )
     uploads.add_argument("--workbooks", action="store_true", help="hand each spreadsheet back with the results added")
     uploads.add_argument("--pdf", action="store_true", help="write a PDF report for each")
     uploads.add_argument("--charts", action="store_true", help="store the tables behind the six charts")

@@ -30,8 +30,17 @@ def round_scaled(value: str, places: int = 2) -> str:
 
 
 def hundredths(value: str) -> str:
-    """A value with two decimals as a whole number, whose sums are exact in any order."""
-    return f"bigint(rint(({value}) * 100D))"
+    """A value with two decimals as a whole number, whose sums are exact in any order.
+
+    It stays a double, which is exact up to 90 trillion euros, so that one absurd cell cannot
+    overflow a sum and fail the job for every other menu.
+    """
+    return f"rint(({value}) * 100D)"
+
+
+def sum_of_hundredths(value: str) -> str:
+    """Aggregate: the total of two-decimal values as a BIGINT, for results that are given in hundredths."""
+    return f"sum(bigint({hundredths(value)}))"
 
 
 def mean_of_hundredths(total: str, count: str) -> str:

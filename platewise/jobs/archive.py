@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from platewise.functions.calendar import month_label
 from platewise.functions.columns import named
 from platewise.functions.metrics import STANDARD_LIMITS, Limits
-from platewise.functions.rounding import hundredths
+from platewise.functions.rounding import sum_of_hundredths
 from platewise.operators.analysis import analyze_some_menus
 from platewise.scaling.checkpoints import passing_copies
 from platewise.scaling.joins import lookup
@@ -94,8 +94,8 @@ class MonthlyArchive:
                 *named(
                     n_dishes="count(*)",
                     n_flagged="count_if(flag <> '')",
-                    cost_cents=f"sum({hundredths('total_cost')})",
-                    co2e_hundredths=f"sum({hundredths('co2e_kg')})",
+                    cost_cents=sum_of_hundredths("total_cost"),
+                    co2e_hundredths=sum_of_hundredths("co2e_kg"),
                 )
             )
             .groupBy("upload_month")

@@ -9,7 +9,15 @@ from platewise.operators.analysis import SUMMARY_COLUMNS, analyze_dishes
 from platewise.scaling.joins import lookup
 from platewise.schema import STANDARD_SLOTS
 from platewise.sinks.stored_table import publish
-from platewise.sources.workbooks import LoadedWorkbooks, read_dish_workbooks, read_price_workbooks, workbook_files
+from platewise.sources.workbooks import (
+    PRICE_LAYOUT,
+    LoadedWorkbooks,
+    dish_layout,
+    load_workbooks,
+    read_dish_workbooks,
+    read_price_workbooks,
+    workbook_files,
+)
 
 Source = DataFrame | str
 
@@ -29,14 +37,15 @@ def quarantined(files: DataFrame, loaded: LoadedWorkbooks) -> DataFrame:
 
 
 def validate_workbooks(spark: SparkSession, dish_source: Source, price_source: Source, output: str) -> DataFrame:
-    """Judge every dish and price file. The unusable ones are listed in the table ``output/rejected``."""
-    verdicts = (
-        read_dish_workbooks(spark, dish_source)
-        .files.selectExpr("'dish' AS kind", "*")
-        .union(read_price_workbooks(spark, price_source).files.selectExpr("'price' AS kind", "*"))
-    )
-    publish(verdicts.where("status <> 'ok'").drop("n_rows"), f"{output}/rejected")
-    return verdicts
+    """Judge every dish and price file. The unusable ones go to the table ``output/rejected``."""
+    verdicts, rejected = [], []
+    for kind, source, layout in ("dish", dish_source, dish_layout()), ("price", price_source, PRICE_LAYOUT):
+        files = workbook_files(spark, source)
+        loaded = load_workbooks(files, layout)
+        verdicts.append(loaded.files.selectExpr(f"'{kind}' AS kind", "*"))
+        rejected.append(quarantined(files, loaded).selectExpr(f"'{kind}' AS kind", "*"))
+    publish(rejected[0].union(rejected[1]), f"{output}/rejected")
+    return verdicts[0].union(verdicts[1])
 
 
 def load_dishes(spark: SparkSession, source: Source, output: str) -> DataFrame:

@@ -95,7 +95,8 @@ def _calibrate(names: DataFrame) -> tuple[float, float]:
 def _ranking_quality(names: DataFrame) -> DataFrame:
     by_score = names.groupBy("score").agg(*named(n_high="sum(test_high)", n_other="sum(test_other)", split="'test'"))
     ranked = ordered_groups(by_score, ["split"], ["score"]).add(others_so_far=running_sum("n_other")).rows()
+    wins = "sum(n_high * (others_so_far - n_other / 2))"
     return ranked.selectExpr(
         "coalesce(sum(n_high + n_other), 0) AS n_test",
-        "try_divide(sum(n_high * (others_so_far - n_other / 2)), double(sum(n_high)) * sum(n_other)) AS area_under_curve",
+        f"try_divide({wins}, double(sum(n_high)) * sum(n_other)) AS area_under_curve",
     )

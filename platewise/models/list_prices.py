@@ -6,13 +6,16 @@ from platewise.functions.columns import double, named
 from platewise.functions.text import folded
 from platewise.models.fit import Fit, steady_sum
 from platewise.operators.prices import latest_prices
-from platewise.scaling.checkpoints import checkpoint
+from platewise.scaling.checkpoints import stored_copy
 from platewise.scaling.distributions import lower_median
 from platewise.scaling.joins import lookup
 
 # A price more than this many times off its name's median is taken for a typing or unit mistake.
 _PLAUSIBLE_RATIO = 3
 
+_SPLIT = "if(price_per_g > 0, if(row_no % 10 = 0, 'test', 'train'), 'missing')"
+_ENTRY = ["price_list_id", "ingredient", "split", "price_per_g"]
+
 
 def impute_list_prices(prices: DataFrame, price_lists: DataFrame) -> Fit:
     """A ``predicted_price`` for every winning entry: the level of its name times the level of its list.
@@ -21,36 +24,12 @@ def impute_list_prices(prices: DataFrame, price_lists: DataFrame) -> Fit:
     an unseen name the mean of all names. The report sets the median relative error on the held-out
     rows beside that of the name's plain median.
     """
-    split = "CASE WHEN NOT coalesce(price_per_g > 0, false) THEN 'missing' WHEN row_no % 10 = 0 THEN 'test' ELSE 'train' END"
-    entries = checkpoint(
-        lookup(latest_prices(prices), price_lists.selectExpr("price_list_id", "venue_id"), ["price_list_id"]).selectExpr(
-            "price_list_id",
-            "ingredient",
-            f"{split} AS split",
-            "price_per_g",
-            "venue_id",
-            f"coalesce({folded('ingredient')}, '') AS name",
-        )
-    )
+    entries = lookup(latest_prices(prices), price_lists.selectExpr("price_list_id", "venue_id"), ["price_list_id"])
+    entries = entries.selectExpr("*", f"{_SPLIT} AS split", f"coalesce({folded('ingredient')}, '') AS name")
+    entries = stored_copy(entries.selectExpr(*_ENTRY, "venue_id", "name"))
     training = entries.where("split = 'train'")
-    plausible = checkpoint(
-        lookup(training, lower_median(training, ["name"], "price_per_g"), ["name"])
-        .selectExpr("price_list_id", "venue_id", "name", "ln(price_per_g) AS log_price", "log_price - ln(median) AS excess")
-        .where(f"abs(excess) <= ln({_PLAUSIBLE_RATIO})")
-    )
-
-    list_levels = plausible.groupBy("price_list_id").agg(*named(list_level=_mean("excess")))
-    venue_levels = plausible.where("venue_id IS NOT NULL").groupBy("venue_id").agg(*named(venue_level=_mean("excess")))
-    name_levels = lookup(plausible, list_levels, ["price_list_id"]).groupBy("name").agg(
-        *named(name_level=_mean("log_price - list_level"))
-    )
-    name_levels = checkpoint(name_levels)
-    usual_level = name_levels.selectExpr(_mean("name_level")).first()[0] or 0
-
-    known = lookup(lookup(lookup(entries, name_levels, ["name"]), list_levels, ["price_list_id"]), venue_levels, ["venue_id"])
-    prediction = f"exp(coalesce(name_level, {double(usual_level)}) + coalesce(list_level, venue_level, 0D))"
-    rows = checkpoint(known.selectExpr("price_list_id", "ingredient", "split", "price_per_g", f"{prediction} AS predicted_price"))
 
+    rows = _predict(entries, _plausible_log_prices(training))
     baselines = training.groupBy("ingredient").agg(*named(baseline="percentile_approx(price_per_g, 0.5)"))
     report = lookup(rows.where("split = 'test'"), baselines, ["ingredient"], "inner").selectExpr(
         "count(*) AS n_test",
@@ -60,5 +39,26 @@ def impute_list_prices(prices: DataFrame, price_lists: DataFrame) -> Fit:
     return Fit(rows, report)
 
 
+def _plausible_log_prices(training: DataFrame) -> DataFrame:
+    """Each believable ``log_price``, with its ``excess`` over that of the name's median."""
+    logs = lookup(training, lower_median(training, ["name"], "price_per_g"), ["name"]).selectExpr(
+        "price_list_id", "venue_id", "name", "ln(price_per_g) AS log_price", "log_price - ln(median) AS excess"
+    )
+    return stored_copy(logs.where(f"abs(excess) <= ln({_PLAUSIBLE_RATIO})"))
+
+
+def _predict(entries: DataFrame, known: DataFrame) -> DataFrame:
+    lists = known.groupBy("price_list_id").agg(*named(list_level=_mean("excess")))
+    venues = known.where("venue_id IS NOT NULL").groupBy("venue_id").agg(*named(venue_level=_mean("excess")))
+    adjusted = lookup(known, lists, ["price_list_id"])
+    names = stored_copy(adjusted.groupBy("name").agg(*named(name_level=_mean("log_price - list_level"))))
+    usual_level = names.selectExpr(_mean("name_level")).first()[0] or 0
+
+    for key, levels in {"name": names, "price_list_id": lists, "venue_id": venues}.items():
+        entries = lookup(entries, levels, [key])
+    level = f"coalesce(name_level, {double(usual_level)}) + coalesce(list_level, venue_level, 0D)"
+    return entries.selectExpr(*_ENTRY, f"exp({level}) AS predicted_price")
+
+
 def _mean(value: str) -> str:
     return f"try_divide({steady_sum(value)}, count(*))"

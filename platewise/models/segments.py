@@ -37,7 +37,10 @@ def dish_segments(analysis: DataFrame, n_segments: int = 6, settled_share: float
 
 def _standardized(dishes: DataFrame) -> DataFrame:
     moments = dishes.selectExpr(
-        *(f"struct(avg(log1p({name})), if(min({name}) < max({name}), stddev_pop(log1p({name})), 0D))" for name in _MEASURES)
+        *(
+            f"struct(avg(log1p({name})), if(min({name}) < max({name}), stddev_pop(log1p({name})), 0D))"
+            for name in _MEASURES
+        )
     ).first()
     scores = [
         f"(log1p({name}) - {double(steady(mean))}) / {double(steady(spread))}" if spread else "0D"
@@ -47,7 +50,9 @@ def _standardized(dishes: DataFrame) -> DataFrame:
 
 
 def _distances(centres: list[tuple]) -> str:
-    squares = (" + ".join(f"pow({axis} - {double(value)}, 2)" for axis, value in zip(_AXES, centre)) for centre in centres)
+    squares = (
+        " + ".join(f"pow({axis} - {double(value)}, 2)" for axis, value in zip(_AXES, centre)) for centre in centres
+    )
     return f"array({', '.join(squares)})"
 
 
@@ -56,8 +61,13 @@ def _nearest(centres: list[tuple]) -> str:
 
 
 def _starting_centres(points: DataFrame, n_segments: int, tries: int = 8) -> list[tuple]:
-    cell = {axis: f"rint(greatest(least({axis}, {_GRID_REACH}), -{_GRID_REACH}) * {_GRID_STEPS}) / {_GRID_STEPS}" for axis in _AXES}
-    grid = np.array(sorted(points.select(*named(**cell)).groupBy(*_AXES).count().collect()) or [(0, 0, 0, 1)], dtype=float)
+    cell = {
+        axis: f"rint(greatest(least({axis}, {_GRID_REACH}), -{_GRID_REACH}) * {_GRID_STEPS}) / {_GRID_STEPS}"
+        for axis in _AXES
+    }
+    grid = np.array(
+        sorted(points.select(*named(**cell)).groupBy(*_AXES).count().collect()) or [(0, 0, 0, 1)], dtype=float
+    )
     cells, weights = grid[:, :-1], grid[:, -1]
 
     def gaps(centres: np.ndarray) -> np.ndarray:
@@ -79,17 +89,22 @@ def _starting_centres(points: DataFrame, n_segments: int, tries: int = 8) -> lis
     return sorted(tuple(map(steady, centre)) for centre in best)
 
 
-def _refine(points: DataFrame, centres: list[tuple], n_segments: int, settled_share: float, max_passes: int) -> list[tuple]:
+def _refine(
+    points: DataFrame, centres: list[tuple], n_segments: int, settled_share: float, max_passes: int
+) -> list[tuple]:
     for _ in range(max_passes):
-        by_segment = points.groupBy(*named(segment=_nearest(centres))).avg(*_AXES).collect()
-        means = [tuple(map(steady, row[1:])) for row in sorted(by_segment)]
+        by_segment = sorted(points.groupBy(*named(segment=_nearest(centres))).avg(*_AXES).collect())
+        if not by_segment:
+            break
+        means = [tuple(map(steady, row[1:])) for row in by_segment]
         if len(means) < n_segments:
             outsider = _farthest_of_a_mixed_segment(points, centres)
             if outsider is not None:
                 centres = [*means, outsider]
                 continue
-        used = [centres[row["segment"] - 1] for row in sorted(by_segment)] or centres
-        if not means or points.selectExpr(f"avg(int({_nearest(used)} = {_nearest(means)}))").first()[0] >= settled_share:
+        used = [centres[row["segment"] - 1] for row in by_segment]
+        staying = points.selectExpr(f"avg(int({_nearest(used)} = {_nearest(means)}))").first()[0]
+        if staying >= settled_share:
             return used
         centres = means
     return centres
@@ -99,7 +114,10 @@ def _farthest_of_a_mixed_segment(points: DataFrame, centres: list[tuple]) -> tup
     """A point that can start an unused segment; None if every segment is a single point."""
     point = f"struct({', '.join(_AXES)})"
     segments = points.groupBy(*named(segment=_nearest(centres))).agg(
-        *named(mixed=f"min({point}) <> max({point})", farthest=f"max(struct(array_min({_distances(centres)}), {point} AS point))")
+        *named(
+            mixed=f"min({point}) <> max({point})",
+            farthest=f"max(struct(array_min({_distances(centres)}), {point} AS point))",
+        )
     )
     found = segments.where("mixed").selectExpr("max(farthest).point").first()[0]
     return None if found is None else tuple(found)

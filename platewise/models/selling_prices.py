@@ -41,11 +41,9 @@ def suggest_selling_prices(dishes: DataFrame, prices: DataFrame, factors: DataFr
         market_cost=slot_sum("greatest(qty_g, 0D) * median_price", STORED_SLOTS),
         n_main_valued=slot_count("slot = 1 AND qty_g >= 1 AND median_price IS NOT NULL"),
     )
-    examples = checkpoint(
-        with_venue_split(totals.where("n_counted > 0"), menus).select(
-            *DISH_KEY, *named(split="if(selling_price > 0, venue_split, 'unpriced')"), "selling_price", *named(**FEATURES)
-        )
-    )
+    columns = named(split="if(selling_price > 0, venue_split, 'unpriced')", **FEATURES)
+    with_recipe = with_venue_split(totals.where("n_counted > 0"), menus)
+    examples = checkpoint(with_recipe.select(*DISH_KEY, "selling_price", *columns))
     training = examples.where("split = 'train'")
     rows = examples.selectExpr(*DISH_KEY, "split", "selling_price", f"{_price_formula(training)} AS suggested_price")
 
@@ -67,7 +65,9 @@ def _price_formula(training: DataFrame) -> str:
     lowest, highest = training.selectExpr("min(selling_price)", "max(selling_price)").first()
     if lowest == highest:
         return double(lowest or 1)
-    examples = training.select(F.log("selling_price").alias("label"), array_to_vector(F.array(*FEATURES)).alias("features"))
+    examples = training.select(
+        F.log("selling_price").alias("label"), array_to_vector(F.array(*FEATURES)).alias("features")
+    )
     model = LinearRegression(solver="normal", regParam=1e-3).fit(examples)
     terms = [f"{double(steady(weight))} * {name}" for name, weight in zip(FEATURES, model.coefficients)]
     price = f"exp({' + '.join([double(steady(model.intercept)), *terms])})"

@@ -16,7 +16,7 @@ from platewise.functions.slots import slot_sum, slot_value
 from platewise.functions.text import stripped
 from platewise.operators.factors import with_carbon_factor
 from platewise.operators.prices import prices_used_by, with_price_list, with_unit_cost
-from platewise.operators.recipes import conform_dishes, slot_lines
+from platewise.operators.recipes import conform_dishes, distinct_recipes, ingredient_keys, slot_lines, valid_lines
 from platewise.scaling.joins import lookup
 from platewise.schema import DISH_KEY, RESULT_COLUMNS, STANDARD_SLOTS, dish_columns, slot_numbers
 
@@ -42,7 +42,7 @@ def analyze_dishes(
     """
     dishes = conform_dishes(dishes.drop(*set(RESULT_COLUMNS) & set(dishes.columns)), slots)
     details = {f"{name}_{slot}": slot_value(name, slot) for name in per_slot for slot in slot_numbers(slots)}
-    totals = dish_totals(_cost_slots(dishes, prices, factors, menus, slots), slots, **details)
+    totals = dish_totals(costed_slots(dishes, prices, factors, menus, slots), slots, **details)
     results = dish_flags(co2e_per_profit(dish_profit(dish_margin(totals))), limits)
 
     # Names and notes bypass the price join. Spark drops this side when none of its columns is used.
@@ -75,7 +75,15 @@ def costed_slots(
     Repeated deliveries are still there. So that dishes without a recipe get totals too, an unusable
     first slot stays as a line that is not ``counted`` and has no key, cost or footprint.
     """
-    return _cost_slots(conform_dishes(dishes, slots), prices, factors, menus, slots, keep)
+    dishes = conform_dishes(dishes, slots).selectExpr(*DISH_KEY, *dish_columns(slots), *keep)
+    lines = slot_lines(_with_own_list(dishes, prices, menus), slots).selectExpr(
+        "* EXCEPT (qty_g, cost_per_g)",
+        "ingredient IS NOT NULL AND qty_g IS NOT NULL AS counted",
+        f"if(counted, {stripped('ingredient')}, NULL) AS ingredient_key",
+        "if(counted, qty_g, NULL) AS qty_g",
+        "if(counted, cost_per_g, NULL) AS cost_per_g",
+    )
+    return with_carbon_factor(with_unit_cost(lines.where("counted OR slot = 1"), prices), factors)
 
 
 def costed_lines(
@@ -86,28 +94,12 @@ def costed_lines(
     slots: int = STANDARD_SLOTS,
 ) -> DataFrame:
     """Every usable recipe line once, with its factor and unit cost and where each came from."""
-    return costed_slots(dishes.dropDuplicates(DISH_KEY), prices, factors, menus, slots).where("counted")
+    lines = slot_lines(_with_own_list(distinct_recipes(dishes, slots), prices, menus), slots)
+    return with_carbon_factor(with_unit_cost(ingredient_keys(valid_lines(lines)), prices), factors)
 
 
-def _cost_slots(
-    dishes: DataFrame,
-    prices: DataFrame | None,
-    factors: DataFrame | None,
-    menus: DataFrame | None,
-    slots: int,
-    keep: Sequence[str] = (),
-) -> DataFrame:
-    dishes = dishes.selectExpr(*DISH_KEY, *dish_columns(slots), *keep)
-    if prices is not None and menus is not None:
-        dishes = with_price_list(dishes, menus)
-    lines = slot_lines(dishes, slots).selectExpr(
-        "* EXCEPT (qty_g, cost_per_g)",
-        "ingredient IS NOT NULL AND qty_g IS NOT NULL AS counted",
-        f"if(counted, {stripped('ingredient')}, NULL) AS ingredient_key",
-        "if(counted, qty_g, NULL) AS qty_g",
-        "if(counted, cost_per_g, NULL) AS cost_per_g",
-    )
-    return with_carbon_factor(with_unit_cost(lines.where("counted OR slot = 1"), prices), factors)
+def _with_own_list(dishes: DataFrame, prices: DataFrame | None, menus: DataFrame | None) -> DataFrame:
+    return dishes if prices is None or menus is None else with_price_list(dishes, menus)
 
 
 def dish_totals(lines: DataFrame, slots: int = STANDARD_SLOTS, **more: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from platewise.functions.columns import named
+from platewise.functions.rounding import exact_mean
 from platewise.operators.menu_figures import menu_averages, profit_share
-from platewise.operators.rankings import METRICS, mean_by_dish_name
+from platewise.operators.rankings import METRICS, SORT_KEYS
 from platewise.scaling.checkpoints import reusable
 from platewise.scaling.ordered import numbered
 from platewise.schema import DISH_KEY
@@ -18,9 +20,6 @@ def chart_marks(analysis: DataFrame) -> DataFrame:
     """
     dishes = reusable(analysis.selectExpr(*DISH_KEY, "dish_name", "total_cost", *METRICS))
 
-    bars = numbered(mean_by_dish_name(dishes).drop("n"), ["menu_id", "metric"], ["position"], "mark_no").selectExpr(
-        "menu_id", "metric AS chart", "mark_no", "dish_name", "mean AS x", "double(NULL) AS y"
-    )
     points = numbered(dishes.selectExpr(*DISH_KEY, "total_cost", "co2e_kg"), ["menu_id"], ["row_no"], "mark_no")
     slices_and_points = points.join(profit_share(dishes), DISH_KEY).selectExpr(
         "menu_id",
@@ -31,4 +30,22 @@ def chart_marks(analysis: DataFrame) -> DataFrame:
     crosshairs = menu_averages(dishes).selectExpr(
         "menu_id", "'cost_vs_co2e' AS chart", "0L AS mark_no", "NULL AS dish_name", "avg_cost AS x", "avg_co2e AS y"
     )
-    return bars.unionByName(slices_and_points).unionByName(crosshairs)
+    return _bars(dishes).unionByName(slices_and_points).unionByName(crosshairs)
+
+
+def _bars(dishes: DataFrame) -> DataFrame:
+    """Bars stand in the order of their first dishes, which takes no ranking of the dishes themselves."""
+    bars = ", ".join(
+        f"""struct('{metric}' AS chart, {exact_mean(metric)} AS x,
+            min(struct({key} IS NULL AS blank, {key} AS sort_key, row_no)) AS first_dish)"""
+        for metric, key in SORT_KEYS.items()
+    )
+    names = dishes.where("dish_name IS NOT NULL").groupBy("menu_id", "dish_name").agg(*named(bars=f"array({bars})"))
+    marks = (
+        reusable(names)
+        .selectExpr("menu_id", "dish_name", "inline(bars)")
+        .selectExpr("menu_id", "chart", "dish_name", "x", "first_dish.sort_key", "first_dish.row_no")
+    )
+    return numbered(marks, ["menu_id", "chart"], ["sort_key", "row_no"], "mark_no").selectExpr(
+        "menu_id", "chart", "mark_no", "dish_name", "x", "double(NULL) AS y"
+    )

@@ -61,7 +61,7 @@ def _resample_whole(values: DataFrame, n_boot: int, seed: int) -> DataFrame:
         bounds = np.empty((len(sizes), 2))
         for n in np.unique(sizes):
             chosen = np.flatnonzero(sizes == n)
-            matrix = samples.take(chosen).flatten().to_numpy().reshape(-1, n).astype(float)
+            matrix = samples.take(chosen).flatten().to_numpy().reshape(-1, n)
             draws = np.random.default_rng([seed, n]).multinomial(n, np.full(n, 1 / n), n_boot)
             bounds[chosen] = np.quantile(matrix @ draws.T, _TAILS, axis=1).T
         return pa.array(bounds.tolist(), pa.list_(pa.float64()))
@@ -73,7 +73,7 @@ def _resample_whole(values: DataFrame, n_boot: int, seed: int) -> DataFrame:
 def _resample_in_shards(values: DataFrame, n_boot: int, seed: int, shard_size: int) -> DataFrame:
     """Every shard derives the same split of each resample's draws among the shards, then draws its part."""
 
-    @F.arrow_udf("array<bigint>")
+    @F.arrow_udf("array<double>")
     def partial_sums(shards: pa.Array) -> pa.Array:
         sums = []
         for shard in shards.to_pylist():
@@ -83,7 +83,7 @@ def _resample_in_shards(values: DataFrame, n_boot: int, seed: int, shard_size: i
             own_draws = split[:, np.searchsorted(numbers, shard["shard"])]
             random = np.random.default_rng([seed, sizes.sum(), shard["shard"] + 1])
             sums.append(random.multinomial(own_draws, counts / counts.sum()) @ distinct)
-        return pa.array(sums, pa.list_(pa.int64()))
+        return pa.array(sums, pa.list_(pa.float64()))
 
     counts = checkpoint(values.groupBy(*_GROUP, "value").agg(*named(copies="count(*)")))
     groups = counts.groupBy(*_GROUP).agg(
@@ -95,9 +95,8 @@ def _resample_in_shards(values: DataFrame, n_boot: int, seed: int, shard_size: i
         .agg(*named(size="sum(copies)", counts="sort_array(collect_list(struct(value, copies)))"))
     )
     layouts = shards.groupBy(*_GROUP).agg(*named(layout="sort_array(collect_list(struct(shard, size)))"))
-    parts = lookup(shards, layouts, _GROUP, "inner").select(
-        *_GROUP, "n", "total", F.posexplode(partial_sums(F.struct("shard", "counts", "layout"))).alias("resample", "part")
-    )
+    sums = F.posexplode(partial_sums(F.struct("shard", "counts", "layout"))).alias("resample", "part")
+    parts = lookup(shards, layouts, _GROUP, "inner").select(*_GROUP, "n", "total", sums)
     resamples = parts.groupBy(*_GROUP, "n", "total", "resample").agg(*named(resampled="sum(part)"))
     return resamples.groupBy(*_GROUP, "n", "total").agg(*named(bounds=f"percentile(resampled, array{_TAILS})"))
 

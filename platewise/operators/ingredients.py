@@ -46,13 +46,19 @@ def ingredient_pairings(
     ``lift`` says how much more often they meet than chance would have it. A recipe has at most eight
     subsets, so one aggregate counts them all; the empty subset counts the recipes themselves.
     """
-    keys = ", ".join(f"if({is_filled(slot)}, {stripped(f'ingredient_{slot}')}, '')" for slot in slot_numbers(STANDARD_SLOTS))
+    keys = ", ".join(
+        f"if({is_filled(slot)}, {stripped(f'ingredient_{slot}')}, '')" for slot in slot_numbers(STANDARD_SLOTS)
+    )
     recipes = analysis.selectExpr(
-        f"sort_array(array_except(array({keys}), array(''))) AS keys", f"{limits.low()} AS low", f"{limits.high()} AS high"
+        f"sort_array(array_except(array({keys}), array(''))) AS keys",
+        f"{limits.low()} AS low",
+        f"{limits.high()} AS high",
     )
     subsets = [chosen for size in range(len(_MEMBERS) + 1) for chosen in combinations(range(STANDARD_SLOTS), size)]
     cells = ", ".join(
-        ", ".join([f"get(keys, {index})" for index in chosen] + ["''"] * (len(_MEMBERS) - len(chosen))) for chosen in subsets
+        ", ".join(
+            [f"get(keys, {index})" for index in chosen] + ["''"] * (len(_MEMBERS) - len(chosen))
+        ) for chosen in subsets
     )
     counts = checkpoint(
         recipes.selectExpr("*", f"stack({len(subsets)}, {cells}) AS ({', '.join(_MEMBERS)})")
@@ -65,9 +71,9 @@ def ingredient_pairings(
     frequent = counts.where(f"n_dishes * {one_in} >= {n_recipes}")
 
     # No more than three times `one_in` single ingredients can be frequent.
-    singles = frequent.where("ingredient_b = ''").selectExpr("ingredient_a", f"n_dishes / {n_recipes}").hint("broadcast")
+    singles = frequent.where("ingredient_b = ''").selectExpr("ingredient_a", f"n_dishes / {n_recipes}")
     pairings = frequent.where("ingredient_b <> ''")
     for member in _MEMBERS:
-        pairings = lookup(pairings, singles.toDF("single", f"{member}_share"), {member: "single"})
+        pairings = lookup(pairings, singles.toDF("single", f"{member}_share").hint("broadcast"), {member: "single"})
     expected = " * ".join(f"{member}_share" for member in _MEMBERS)
     return pairings.selectExpr(*counts.columns, f"n_dishes / {n_recipes} / ({expected}) AS lift")

@@ -60,12 +60,7 @@ def impact_quadrants(analysis: DataFrame) -> DataFrame:
     return lookup(dishes, dishes.groupBy("menu_id").agg(*named(**sums)), ["menu_id"]).selectExpr(
         *dishes.columns,
         *AVERAGES,
-        f"{_above_mean('total_cost', 'cost_cents')} AS high_cost",
-        f"{_above_mean('co2e_kg', 'co2e_hundredths')} AS high_carbon",
+        f"{hundredths('total_cost')} > cost_cents / n_dishes AS high_cost",
+        f"{hundredths('co2e_kg')} > co2e_hundredths / n_dishes AS high_carbon",
         "high_cost AND high_carbon AS high_impact",
     )
-
-
-def _above_mean(value: str, total: str) -> str:
-    """A whole number exceeds a mean exactly when it exceeds the mean rounded down."""
-    return f"{hundredths(value)} > ({total} - pmod({total}, n_dishes)) div n_dishes"

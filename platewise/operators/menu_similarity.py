@@ -10,8 +10,8 @@ Three steps keep this from comparing everything with everything:
 No step gathers the names of a large menu in one place.
 """
 
-from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -21,20 +21,28 @@ from platewise.scaling.checkpoints import checkpoint, stored_copy
 from platewise.scaling.components import with_component
 from platewise.scaling.joins import lookup, tiled_join
 from platewise.scaling.ordered import numbered
+from platewise.scaling.sizes import shuffle_partitions
 
 # Up to this many names a signature is a pair of rare names; above it there would be too many pairs.
 _PAIRED_UP_TO = 200
+
+# A menu's names are dealt by hash into shards of up to about a thousand. The count is a power of two.
+_N_SHARDS = "shiftleft(1L, int(ceil(log2(ceil(size / 1024)))))"
+
 _SUMMARY_WORDS = [f"bits_{word}" for word in range(4)]
 
 
-@dataclass(frozen=True)
-class _Kinds:
+class _Kinds(NamedTuple):
+    """The menus that have a name, sorted into kinds.
+
+    ``members`` has each menu's ``kind`` and that kind's ``n_menus``. ``kinds`` adds its ``size``, its
+    summary and the ``n_common`` names that other menus use too. ``names`` lists the names of every
+    kind that could reach the threshold, with the ``n_users`` menus that use each.
+    """
+
     members: DataFrame
-    """``menu_id`` and its ``kind``, for menus that have a name."""
     kinds: DataFrame
-    """Per ``kind``: ``n_menus``, ``size``, the ``n_common`` names that other menus use too, and the summary."""
     names: DataFrame
-    """The names of each ``kind`` that could reach the threshold, with the ``n_users`` menus that use each."""
 
 
 def menu_families(dishes: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
@@ -43,15 +51,16 @@ def menu_families(dishes: DataFrame, threshold: Fraction = Fraction(4, 5)) -> Da
     The search is exact. ``n_links`` counts the menus directly similar to this one.
     """
     found = _find_kinds(dishes, threshold)
-    links = checkpoint(_similar_kinds(found, _rare_name_signatures(found.names, threshold), threshold))
+    links = stored_copy(_similar_kinds(found, _rare_name_signatures(found.names, threshold), threshold))
 
     ends = links.selectExpr("stack(2, a, n_menus_b, b, if(a = b, -1L, n_menus_a)) AS (kind, n_partners)")
-    kinds = found.kinds.selectExpr("kind", "n_menus").join(ends.groupBy("kind").agg(*named(n_links="sum(n_partners)")), "kind", "left")
-    kinds = checkpoint(with_component(kinds, "kind", links.selectExpr("a", "b"), "family_id"))
-    kinds = lookup(kinds, kinds.groupBy("family_id").agg(*named(family_size="sum(n_menus)")), ["family_id"])
+    degrees = ends.groupBy("kind").agg(*named(n_links="sum(n_partners)"))
+    kinds = with_component(found.kinds.selectExpr("kind", "n_menus"), "kind", links.selectExpr("a", "b"), "family_id")
+    sizes = kinds.groupBy("family_id").agg(*named(family_size="sum(n_menus)"))
+    families = lookup(found.members, lookup(kinds, sizes, ["family_id"]).join(degrees, "kind", "left"), ["kind"])
 
-    menus = dishes.selectExpr("menu_id").distinct().join(lookup(found.members, kinds, ["kind"]), "menu_id", "left")
-    return menus.selectExpr(
+    menus = dishes.selectExpr("menu_id").distinct()
+    return menus.join(families, "menu_id", "left").selectExpr(
         "menu_id",
         "coalesce(family_id, menu_id) AS family_id",
         "coalesce(family_size, 1) AS family_size",
@@ -59,7 +68,9 @@ def menu_families(dishes: DataFrame, threshold: Fraction = Fraction(4, 5)) -> Da
     )
 
 
-def similar_menus(dishes: DataFrame, threshold: Fraction = Fraction(3, 5), bands: int = 40, band_size: int = 4) -> DataFrame:
+def similar_menus(
+    dishes: DataFrame, threshold: Fraction = Fraction(3, 5), bands: int = 40, band_size: int = 4
+) -> DataFrame:
     """Pairs of menus of at least ``threshold`` similarity, found by MinHash and then measured exactly.
 
     With the default bands a pair at three fifths is found 99.6% of the time, closer pairs more often,
@@ -69,9 +80,9 @@ def similar_menus(dishes: DataFrame, threshold: Fraction = Fraction(3, 5), bands
     links = _similar_kinds(found, _min_hash_signatures(found.names, bands, band_size), threshold)
 
     firsts = lookup(links, found.members.selectExpr("kind", "menu_id AS one"), {"a": "kind"}, "inner")
-    seconds = found.members.selectExpr("kind AS b", "menu_id AS other", "kind_size AS n_menus_b")
+    seconds = found.members.selectExpr("kind AS b", "menu_id AS other", "n_menus AS n_menus_b")
     return (
-        tiled_join(firsts, seconds, "b", "n_menus_b")
+        tiled_join(firsts.repartition(shuffle_partitions(dishes.sparkSession), "one"), seconds, "b", "n_menus_b")
         .where("a <> b OR one < other")
         .selectExpr("least(one, other) AS menu_a", "greatest(one, other) AS menu_b", "n_shared", "similarity")
     )
@@ -82,31 +93,31 @@ def _at_least(part: str, whole: str, share: Fraction) -> str:
 
 
 def _find_kinds(dishes: DataFrame, threshold: Fraction) -> _Kinds:
-    names = dishes.selectExpr("menu_id", f"explode(array({folded('dish_name')})) AS name").where("name IS NOT NULL").distinct()
-    names = stored_copy(lookup(names, names.groupBy("name").agg(*named(n_users="count(*)")), ["name"]))
+    names = dishes.selectExpr("menu_id", f"{folded('dish_name')} AS name").distinct()
+    users = names.groupBy("name").agg(*named(n_users="count(*)"))
+    names = stored_copy(lookup(names, users, ["name"])).where("name IS NOT NULL")
 
+    # Every name flips one bit of the summary. The common names are identified by a 128-bit fingerprint.
     summary = {
         word: f"bit_xor(if(pmod(hash(name), {len(_SUMMARY_WORDS)}) = {number}, shiftleft(1L, hash(name, 1)), 0L))"
         for number, word in enumerate(_SUMMARY_WORDS)
     }
-    # The common names are identified by a 128-bit fingerprint.
     fingerprint = {f"print_{half}": f"bit_xor(if(n_users > 1, xxhash64({half}, name), 0L))" for half in (0, 1)}
-    menus = stored_copy(names.groupBy("menu_id").agg(*named(size="count(*)", n_common="count_if(n_users > 1)", **fingerprint, **summary)))
+    profile = named(size="count(*)", n_common="count_if(n_users > 1)", **fingerprint, **summary)
+    menus = stored_copy(names.groupBy("menu_id").agg(*profile))
 
     # Menus with too many names of their own are not similar to each other, so they stay apart.
     alike = _at_least("n_common", "2 * size - n_common", threshold)
     menus = menus.selectExpr("*", f"if({alike}, NULL, menu_id) AS loner")
     identity = ["size", "n_common", "loner", *fingerprint]
-    firsts = menus.groupBy(*identity).agg(*named(kind="min(menu_id)", kind_size="count(*)"))
+    firsts = menus.groupBy(*identity).agg(*named(kind="min(menu_id)", n_menus="count(*)"))
     menus = stored_copy(lookup(menus, firsts, identity))
 
-    kinds = menus.where("menu_id = kind").selectExpr("kind", "kind_size AS n_menus", "size", "n_common", *summary)
+    kinds = menus.where("menu_id = kind").selectExpr("kind", "n_menus", "size", "n_common", *summary)
     hopeful = kinds.where(_at_least("n_common", "size", threshold)).selectExpr("kind", "size")
-    return _Kinds(
-        members=menus.selectExpr("menu_id", "kind", "kind_size"),
-        kinds=kinds,
-        names=lookup(names.withColumnRenamed("menu_id", "kind"), hopeful, ["kind"], "inner"),
-    )
+    names = lookup(names.withColumnRenamed("menu_id", "kind"), hopeful, ["kind"], "inner")
+    names = names.selectExpr("*", "xxhash64(name) AS token", f"pmod(token, {_N_SHARDS}) AS shard")
+    return _Kinds(menus.selectExpr("menu_id", "kind", "n_menus"), kinds, names)
 
 
 def _rare_name_signatures(names: DataFrame, threshold: Fraction) -> DataFrame:
@@ -120,27 +131,27 @@ def _rare_name_signatures(names: DataFrame, threshold: Fraction) -> DataFrame:
     def in_prefix(place: str, needed: int, share: Fraction) -> str:
         return _at_least(f"size - {place} + {needed}", "size", share)
 
-    ranked = numbered(names, ["kind"], ["n_users", "name"], "place")
+    ranked = numbered(names.selectExpr("kind", "size", "n_users", "token"), ["kind"], ["n_users", "token"], "place")
     prefix = checkpoint(ranked.where(f"n_users > 1 AND {in_prefix('place', 2, threshold)}"))
     singles = prefix.where(f"size > {_PAIRED_UP_TO} OR {_at_least('1', 'size', threshold)}").selectExpr(
-        "kind", "xxhash64(name) AS signature", f"{in_prefix('place', 1, as_smaller)} AS leads"
+        "kind", "token AS signature", f"{in_prefix('place', 1, as_smaller)} AS leads"
     )
     pairs = (
         prefix.where(_at_least(str(_PAIRED_UP_TO), "size", threshold))
         .groupBy("kind", "size")
-        .agg(*named(prefix="sort_array(collect_list(struct(place, name)))"))
+        .agg(*named(prefix="sort_array(collect_list(struct(place, token)))"))
         .selectExpr("*", "posexplode(prefix) AS (n_before, second)")
         .selectExpr("kind", "size", "second", "explode(slice(prefix, 1, n_before)) AS first")
-        .selectExpr("kind", "xxhash64(first.name, second.name)", in_prefix("second.place", 2, as_smaller))
+        .selectExpr("kind", "xxhash64(first.token, second.token)", in_prefix("second.place", 2, as_smaller))
     )
     return singles.union(pairs)
 
 
 def _min_hash_signatures(names: DataFrame, bands: int, band_size: int) -> DataFrame:
     minima = ", ".join(f"min(xxhash64(token, band * {band_size} + {row}))" for row in range(band_size))
+    # With a shard's names in one task, the minima are taken before the bands multiply the shuffle.
     return (
-        names.selectExpr("kind", "size", "xxhash64(name) AS token")
-        .repartition("kind", *named(part="token % ceil(size / 4096)"))
+        names.repartition(shuffle_partitions(names.sparkSession), "kind", "shard")
         .selectExpr("kind", "token", f"explode(sequence(1, {bands})) AS band")
         .groupBy("kind", "band")
         .agg(*named(signature=f"xxhash64(band, {minima})"))
@@ -148,31 +159,47 @@ def _min_hash_signatures(names: DataFrame, bands: int, band_size: int) -> DataFr
     )
 
 
-def _similar_kinds(found: _Kinds, signatures: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs ``a``, ``b`` of similar kinds, each once. A kind with several menus is paired with itself."""
+def _candidates(kinds: DataFrame, signatures: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs of kinds that share a signature and whose summaries allow a match; ``a`` is the smaller."""
     signatures = checkpoint(signatures)
-    buckets = signatures.groupBy("signature").agg(*named(n_kinds="count(*)", led="bool_or(leads)")).where("n_kinds > 1 AND led")
-    profiles = found.kinds.selectExpr("kind", f"struct(size, kind, n_menus, {', '.join(_SUMMARY_WORDS)}) AS profile")
-    entries = checkpoint(lookup(lookup(signatures, buckets, ["signature"], "inner"), profiles, ["kind"], "inner"))
+    buckets = signatures.groupBy("signature").agg(*named(n_kinds="count(*)", led="bool_or(leads)"))
+    shared = lookup(signatures, buckets.where("n_kinds > 1 AND led"), ["signature"], "inner")
+    profile = f"struct(size, kind, n_menus, {_N_SHARDS} AS n_shards, {', '.join(_SUMMARY_WORDS)})"
+    entries = checkpoint(lookup(shared, kinds.selectExpr("kind", f"{profile} AS profile"), ["kind"], "inner"))
+    smaller = entries.where("leads").selectExpr("signature", "n_kinds", "profile AS x")
+    larger = entries.selectExpr("signature", "n_kinds", "profile AS y")
 
     # Each name that only one of two menus has flips one bit, so differing bits never overstate them.
-    differing = " + ".join(f"bit_count(x.{word} ^ y.{word})" for word in _SUMMARY_WORDS)
-    at_least_differing = f"greatest(y.size - x.size, {differing})"
-    candidates = (
-        tiled_join(
-            entries.where("leads").selectExpr("signature", "n_kinds", "profile AS x"),
-            entries.selectExpr("signature", "n_kinds", "profile AS y"),
-            "signature",
-            "n_kinds",
-        )
+    flipped = " + ".join(f"bit_count(x.{word} ^ y.{word})" for word in _SUMMARY_WORDS)
+    unshared = f"greatest(y.size - x.size, {flipped})"
+    return (
+        tiled_join(smaller, larger, "signature", "n_kinds")
         .where("x.size < y.size OR (x.size = y.size AND x.kind < y.kind)")
-        .where(_at_least(f"x.size + y.size - {at_least_differing}", f"x.size + y.size + {at_least_differing}", threshold))
-        .selectExpr("x.kind AS a", "y.kind AS b", "x.n_menus AS n_menus_a", "y.n_menus AS n_menus_b", "x.size + y.size AS sizes")
+        .where(_at_least(f"x.size + y.size - {unshared}", f"x.size + y.size + {unshared}", threshold))
+        .selectExpr(
+            "x.kind AS a",
+            "y.kind AS b",
+            "x.n_menus AS n_menus_a",
+            "y.n_menus AS n_menus_b",
+            "x.size + y.size AS sizes",
+            "x.n_shards AS n_shards_a",
+        )
         .distinct()
     )
-    common = found.names.where("n_users > 1").selectExpr("kind", "name")
-    in_both = lookup(lookup(candidates, common, {"a": "kind"}, "inner"), common, {"b": "kind", "name": "name"}, "semi")
-    across = in_both.groupBy(*candidates.columns).agg(*named(n_shared="count(*)"))
+
+
+def _similar_kinds(found: _Kinds, signatures: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs ``a``, ``b`` of similar kinds, each once. A kind with several menus is paired with itself."""
+    candidates = _candidates(found.kinds, signatures, threshold)
+    shards = found.names.where("n_users > 1").groupBy("kind", "shard").agg(*named(tokens="collect_list(token)"))
+
+    # A shard of the larger menu can overlap only one shard of the smaller.
+    of_b = lookup(candidates, shards.toDF("b", "shard_b", "tokens_b"), ["b"], "inner")
+    of_b = of_b.selectExpr("*", "shard_b % n_shards_a AS shard_a")
+    of_both = lookup(of_b, shards.toDF("a", "shard_a", "tokens_a"), ["a", "shard_a"], "inner")
+    across = of_both.groupBy("a", "b", "n_menus_a", "n_menus_b", "sizes").agg(
+        *named(n_shared="sum(size(array_intersect(tokens_a, tokens_b)))")
+    )
     within = found.kinds.where("n_menus > 1").selectExpr("kind", "kind", "n_menus", "n_menus", "2 * size", "n_common")
     return (
         across.union(within)

@@ -8,7 +8,7 @@ from platewise.functions.metrics import STANDARD_LIMITS, Limits
 from platewise.functions.rounding import hundredths, mean_of_hundredths
 from platewise.functions.text import folded
 from platewise.operators.menu_figures import AVERAGES, additive_totals, menu_totals
-from platewise.operators.revisions import MENU_FILE, current_menus
+from platewise.operators.revisions import MENU_FILE
 from platewise.scaling.checkpoints import checkpoint
 from platewise.scaling.distributions import HOLDS_MEDIAN, distribution, lower_median
 from platewise.scaling.joins import lookup
@@ -31,7 +31,9 @@ def weekly_venue_view(analysis: DataFrame, menus: DataFrame, limits: Limits = ST
     weekly_latest = menus.groupBy(*MENU_FILE, *named(since=week_start("uploaded_at"))).agg(
         *named(menu_id="max(struct(uploaded_at, menu_id)).menu_id")
     )
-    spells = weekly_latest.selectExpr("*", "lead(since) OVER (PARTITION BY venue_id, file_name ORDER BY since) AS until")
+    spells = weekly_latest.selectExpr(
+        "*", "lead(since) OVER (PARTITION BY venue_id, file_name ORDER BY since) AS until"
+    )
     changes = (
         spells.join(menu_totals(analysis, limits, **profits), "menu_id", "left")
         .selectExpr("venue_id", *figures, "stack(2, since, 1L, until, -1L) AS (week_start, sign)")
@@ -96,13 +98,12 @@ def _at_every_level(rows: DataFrame) -> DataFrame:
 
 
 def dish_peer_benchmark(analysis: DataFrame, menus: DataFrame) -> DataFrame:
-    """Where each priced dish of a current menu stands among the dishes of the same name at all venues.
+    """Where each priced dish of these menus, usually the current ones, stands among those of the same name.
 
     Names that only one venue uses are left out. Ranks come from counts of distinct values, so the
     commonest name costs no more than its number of different prices, margins and footprints.
     """
-    current = current_menus(menus).selectExpr("menu_id", "venue_id")
-    priced = lookup(analysis.where("selling_price > 0"), current, ["menu_id"], "inner")
+    priced = lookup(analysis.where("selling_price > 0"), menus.selectExpr("menu_id", "venue_id"), ["menu_id"], "inner")
     dishes = checkpoint(priced.selectExpr(*DISH_KEY, "venue_id", f"{folded('dish_name')} AS name_key", *_PERCENTILES))
     dishes = dishes.where("name_key IS NOT NULL")
 
@@ -118,7 +119,8 @@ def dish_peer_benchmark(analysis: DataFrame, menus: DataFrame) -> DataFrame:
         name: f"max(100D * n_below / (n_total - 1)) FILTER (WHERE metric = '{metric}')"
         for metric, name in _PERCENTILES.items()
     }
-    placed = lookup(values, ranks, ["name_key", "metric", "value"], "inner").groupBy(*DISH_KEY, "name_key").agg(*named(**shares))
+    ranked = lookup(values, ranks, ["name_key", "metric", "value"], "inner")
+    placed = ranked.groupBy(*DISH_KEY, "name_key").agg(*named(**shares))
     return lookup(placed, peers, ["name_key"], "inner").selectExpr(
         *DISH_KEY, "name_key", "n_peers", "n_venues", "median_price", *shares
     )

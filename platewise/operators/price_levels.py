@@ -20,7 +20,9 @@ def venue_price_levels(quotes: DataFrame, tolerance: float = 1e-11, max_passes:
     A market is a set of venues connected through shared names; levels compare only within one.
     The fit stops once no venue's effect is out of balance by more than ``tolerance``.
     """
-    cells = stored_copy(quotes.groupBy("venue_id", "ingredient").agg(*named(n="count(*)", log_sum="sum(ln(price_per_g))")))
+    cells = stored_copy(
+        quotes.groupBy("venue_id", "ingredient").agg(*named(n="count(*)", log_sum="sum(ln(price_per_g))"))
+    )
     names = cells.groupBy("ingredient").agg(
         *named(name_n="sum(n)", name_mean="sum(log_sum) / sum(n)", first_venue="min(venue_id)")
     )
@@ -50,6 +52,7 @@ def _venue_effects(cells: DataFrame, tolerance: float, max_passes: int) -> DataF
         )
     )
     step = momentum = 0.0
+    best, least_imbalance = state, float("inf")
     for _ in range(max_passes):
         residual = f"(residual - {double(step)} * image)"
         moved = state.selectExpr(
@@ -73,8 +76,13 @@ def _venue_effects(cells: DataFrame, tolerance: float, max_passes: int) -> DataF
             )
         )
         total = sums.get
-        if (total.get("imbalance") or 0) <= tolerance:
-            return state.selectExpr("venue_id", "effect")
+        imbalance = total.get("imbalance") or 0
+        if imbalance < least_imbalance:
+            best, least_imbalance = state, imbalance
+        # Once only rounding noise is left, further passes amplify it.
+        only_noise_left = least_imbalance < tolerance**0.5 and imbalance > 100 * least_imbalance
+        if imbalance <= tolerance or only_noise_left or total["curvature"] <= 0:
+            return best.selectExpr("venue_id", "effect")
         step = total["residual_norm"] / total["curvature"]
         # The next residual's norm follows from these sums, which saves a second job in every pass.
         next_norm = total["residual_norm"] - 2 * step * total["overlap"] + step**2 * total["image_norm"]
@@ -86,4 +94,6 @@ def _laplacian_image(cells: DataFrame, state: DataFrame) -> DataFrame:
     """Per venue, how far its ``direction`` lies above the mean direction of the names that it lists."""
     spread = lookup(cells, state.selectExpr("venue_id", "direction"), ["venue_id"])
     means = spread.groupBy("ingredient").agg(*named(mean_direction="sum(direction * n / name_n)"))
-    return lookup(spread, means, ["ingredient"]).groupBy("venue_id").agg(*named(image="sum(n * (direction - mean_direction))"))
+    return lookup(spread, means, ["ingredient"]).groupBy("venue_id").agg(
+        *named(image="sum(n * (direction - mean_direction))")
+    )

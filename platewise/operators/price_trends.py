@@ -97,9 +97,10 @@ def fill_prices_as_of_upload(costed_lines: DataFrame, menus: DataFrame, quotes:
     requests = lookup(unpriced, menus.selectExpr("menu_id", "venue_id", "uploaded_at"), ["menu_id"])
 
     # Lines have no list id, so they sort after quotes of the same moment.
-    timeline = ordered_groups(
-        requests.unionByName(quotes, allowMissingColumns=True), _SERIES, ["uploaded_at", "price_list_id", *DISH_KEY]
-    ).add(quote=last_known("if(slot IS NULL, struct(price_list_id, price_per_g, uploaded_at), NULL)"))
+    events = reusable(requests).unionByName(reusable(quotes), allowMissingColumns=True)
+    timeline = ordered_groups(events, _SERIES, ["uploaded_at", "price_list_id", *DISH_KEY]).add(
+        quote=last_known("if(slot IS NULL, struct(price_list_id, price_per_g, uploaded_at), NULL)")
+    )
 
     filled = timeline.where("slot IS NOT NULL").rows()
     return filled.selectExpr(

@@ -6,9 +6,8 @@ from platewise.functions.columns import double, named
 from platewise.functions.slots import filled_slots, is_filled, slot_count
 from platewise.functions.text import stripped
 from platewise.operators.analysis import costed_slots
-from platewise.operators.factors import with_carbon_factor
 from platewise.operators.prices import PRICE, latest_prices, market_prices, with_price_list
-from platewise.operators.recipes import conform_dishes, distinct_dishes, recipe_lines
+from platewise.operators.recipes import conform_dishes, delivered_lines
 from platewise.scaling.checkpoints import checkpoint
 from platewise.scaling.joins import lookup
 from platewise.scaling.ordered import group_sum, ordered_groups, row_number, running_sum
@@ -40,23 +39,27 @@ def menu_data_gaps(
     line_gaps = costed_slots(dishes, prices, factors, menus).groupBy(*DISH_KEY).agg(*named(**of_lines))
 
     counts = [*of_rows, *of_lines]
-    totals = row_gaps.join(line_gaps, DISH_KEY).groupBy("menu_id").agg(*named(**{name: f"sum({name})" for name in counts}))
+    totals = row_gaps.join(line_gaps, DISH_KEY).groupBy("menu_id").agg(
+        *named(**{name: f"sum({name})" for name in counts})
+    )
     return totals.join(menus.selectExpr("menu_id", "true AS listed"), "menu_id", "full").selectExpr(
         "menu_id", "listed IS NOT NULL AS registered", *(f"coalesce({name}, 0) AS {name}" for name in counts)
     )
 
 
-def unknown_ingredients(lines: DataFrame, factors: DataFrame | None = None) -> DataFrame:
+def unknown_ingredients(lines: DataFrame, factors: DataFrame) -> DataFrame:
     """The recipe ingredients without a carbon factor, most used first.
 
     ``coverage_pct`` is the share of all lines that would have a factor once this name and all
     before it were given one.
     """
-    usage = lines.groupBy("ingredient_key").agg(*named(n_lines="count(*)", n_menus="count(DISTINCT menu_id)", qty_g="0D"))
-    usage = checkpoint(with_carbon_factor(usage, factors).selectExpr("ingredient_key", "n_lines", "n_menus", "has_factor"))
+    usage = lines.groupBy("ingredient_key").agg(*named(n_lines="count(*)", n_menus="count(DISTINCT menu_id)"))
+    usage = checkpoint(
+        lookup(usage, factors.selectExpr("ingredient", "true AS known"), {"ingredient_key": "ingredient"})
+    )
     all_lines = usage.selectExpr("sum(n_lines)").scalar()
 
-    ranked = ordered_groups(usage.where("NOT has_factor"), ["has_factor"], ["n_lines DESC", "ingredient_key"]).add(
+    ranked = ordered_groups(usage.where("known IS NULL"), ["known"], ["n_lines DESC", "ingredient_key"]).add(
         position=row_number(), lines_added=running_sum("n_lines"), lines_unknown=group_sum("n_lines")
     )
     return (
@@ -78,7 +81,7 @@ def price_list_audit(prices: DataFrame, price_lists: DataFrame, dishes: DataFram
         *named(n_entries="count(DISTINCT row_no)", price=f"max_by({PRICE}, row_no)", any_price=f"max({PRICE})")
     )
     needs = (
-        recipe_lines(with_price_list(dishes, menus).where("price_list_id IS NOT NULL"), distinct=False)
+        delivered_lines(with_price_list(dishes, menus).where("price_list_id IS NOT NULL"))
         .selectExpr("price_list_id", "ingredient_key AS ingredient")
         .distinct()
         .selectExpr("*", "true AS needed")
@@ -137,26 +140,44 @@ def stale_inline_costs(costed_lines: DataFrame, under: float = 0.9, over: float
 def duplicate_recipes(dishes: DataFrame) -> DataFrame:
     """Each recipe that several dishes share, under its first dish, with the spread of names and prices.
 
-    A recipe is its ingredients and quantities in any order. It is read off the dish's own row and
-    used as a grouping key, so copies are counted and never compared.
+    A recipe is its ingredients and quantities in any order. Dishes are grouped by a 128-bit
+    fingerprint of it, so copies are counted and never compared.
     """
     lines = ", ".join(
-        f"if({is_filled(slot)}, named_struct('key', {stripped(f'ingredient_{slot}')}, 'qty_g', qty_g_{slot} + 0D), NULL)"
+        f"if({is_filled(slot)}, struct({stripped(f'ingredient_{slot}')} AS key, qty_g_{slot} + 0D AS qty_g), NULL)"
         for slot in slot_numbers(STANDARD_SLOTS)
     )
-    recipes = distinct_dishes(dishes).selectExpr("*", f"sort_array(array({lines})) AS recipe", f"{filled_slots()} AS n_lines")
-    groups = (
-        recipes.where("n_lines > 0")
-        .groupBy("recipe", "n_lines")
-        .agg(
-            *named(
-                first_dish="min(struct(menu_id, row_no))",
-                n_dishes="count(*)",
-                n_menus="count(DISTINCT menu_id)",
-                n_names="count(DISTINCT dish_name)",
-                min_price="min(selling_price)",
-                max_price="max(selling_price)",
-            )
+    recipe = ["print_a", "print_b", "n_lines"]
+    recipes = (
+        conform_dishes(dishes)
+        .selectExpr(
+            *DISH_KEY,
+            "dish_name",
+            "selling_price",
+            f"sort_array(array({lines})) AS lines",
+            "xxhash64(0, lines) AS print_a",
+            "xxhash64(1, lines) AS print_b",
+            f"{filled_slots()} AS n_lines",
+        )
+        .where("n_lines > 0")
+        .drop("lines")
+        .distinct()
+    )
+    # Each dish is tallied once under its menu and once under its name, which yields both distinct counts.
+    tallies = (
+        recipes.selectExpr("*", "stack(2, menu_id, NULL, NULL, dish_name) AS (menu, name)")
+        .groupBy(*recipe, "menu", "name")
+        .agg(*named(n="count(*)", first_row="min(row_no)", lowest="min(selling_price)", highest="max(selling_price)"))
+    )
+    groups = tallies.groupBy(*recipe).agg(
+        *named(
+            menu_id="min(menu)",
+            row_no="min_by(first_row, menu)",
+            n_dishes="sum(if(menu IS NULL, 0, n))",
+            n_menus="count(menu)",
+            n_names="count(name)",
+            min_price="min(lowest)",
+            max_price="max(highest)",
         )
     )
-    return groups.where("n_dishes >= 2").selectExpr("first_dish.*", "* EXCEPT (recipe, first_dish)")
+    return groups.where("n_dishes >= 2").selectExpr(*DISH_KEY, "* EXCEPT (menu_id, row_no, print_a, print_b)")

@@ -37,6 +37,11 @@ def distinct_dishes(dishes: DataFrame, slots: int = STANDARD_SLOTS) -> DataFrame
     return conform_dishes(dishes, slots).dropDuplicates(DISH_KEY)
 
 
+def distinct_recipes(dishes: DataFrame, slots: int = STANDARD_SLOTS) -> DataFrame:
+    """Each dish's key, price and slots once. Comparing whole rows lets Spark hash them instead of sorting."""
+    return conform_dishes(dishes, slots).selectExpr(*DISH_KEY, *dish_columns(slots)).drop("dish_name").distinct()
+
+
 def preview(dishes: DataFrame, n: int = 5, slots: int = STANDARD_SLOTS) -> DataFrame:
     """The first ``n`` rows of every menu, with their ``position``.
 
@@ -67,10 +72,11 @@ def ingredient_keys(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("*", f"{stripped('ingredient')} AS ingredient_key")
 
 
-def recipe_lines(dishes: DataFrame, slots: int = STANDARD_SLOTS, distinct: bool = True) -> DataFrame:
-    """One line per usable ingredient of each dish, with its lookup name.
+def recipe_lines(dishes: DataFrame, slots: int = STANDARD_SLOTS) -> DataFrame:
+    """One line per usable ingredient of each distinct dish, with its lookup name."""
+    return ingredient_keys(valid_lines(slot_lines(distinct_recipes(dishes, slots), slots)))
 
-    ``distinct=False`` leaves repeated deliveries in, which saves a shuffle where they do no harm.
-    """
-    dishes = distinct_dishes(dishes, slots) if distinct else conform_dishes(dishes, slots)
-    return ingredient_keys(valid_lines(slot_lines(dishes, slots)))
+
+def delivered_lines(dishes: DataFrame, slots: int = STANDARD_SLOTS) -> DataFrame:
+    """``recipe_lines`` without its shuffle: repeated deliveries stay, and so do all columns of the dish."""
+    return ingredient_keys(valid_lines(slot_lines(conform_dishes(dishes, slots), slots)))

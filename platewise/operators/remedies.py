@@ -17,6 +17,7 @@ from platewise.scaling.ordered import (
     last_known,
     max_before,
     ordered_groups,
+    previous,
     row_number,
     running_min,
     running_sum,
@@ -43,13 +44,14 @@ def flagged_dish_drivers(
         f"array({amounts}) AS amounts",
         "array_max(amounts) AS amount",
         "array_position(amounts, amount) AS slot",
+        f"{of_slot('ingredient')} AS ingredient",
     )
     allowed_cost = f"{double((100 - limits.min_margin) / 100)} * selling_price"
     return largest.selectExpr(
         *DISH_KEY,
         "reason",
         "slot",
-        f"{stripped(of_slot('ingredient'))} AS ingredient_key",
+        f"{stripped('ingredient')} AS ingredient_key",
         f"{of_slot('qty_g')} AS qty_g",
         "100D * amount / if(on_cost, total_cost, co2e_kg) AS share_pct",
         f"""if(on_cost,
@@ -63,12 +65,13 @@ def target_selling_prices(analysis: DataFrame, limits: Limits = STANDARD_LIMITS)
     if limits.min_margin >= 100:
         raise ValueError("No price gives a dish with a cost a margin of 100% or more.")
     times, per = (100 / (100 - Fraction(str(limits.min_margin)))).as_integer_ratio()
+    scaled = f"{hundredths('total_cost')} * {times}"
     return analysis.where(f"total_cost > 0 AND (selling_price IS NULL OR {limits.low()})").selectExpr(
         *DISH_KEY,
         "dish_name",
         "selling_price",
         "total_cost",
-        f"(({hundredths('total_cost')} * {times} + {per - 1}) div {per}) / 100D AS target_price",
+        f"({scaled} + pmod(-{scaled}, {per})) / {per} / 100D AS target_price",
         "target_price - selling_price AS increase",
         "if(selling_price > 0, increase / selling_price * 100D, NULL) AS increase_pct",
     )
@@ -104,7 +107,13 @@ def carbon_cut_list(analysis: DataFrame, cut: Fraction = Fraction(1, 5)) -> Data
     )
     needed = running.rows().where(f"(saved - weight) * {cut.denominator} < menu_weight * {cut.numerator}")
     return needed.selectExpr(
-        *DISH_KEY, "position", "dish_name", "profit", "co2e_kg", "saved / 100D AS co2e_saved_kg", "lost / 100D AS profit_lost"
+        *DISH_KEY,
+        "position",
+        "dish_name",
+        "profit",
+        "co2e_kg",
+        "saved / 100D AS co2e_saved_kg",
+        "lost / 100D AS profit_lost",
     )
 
 
@@ -121,20 +130,27 @@ def lower_carbon_alternatives(analysis: DataFrame, limits: Limits = STANDARD_LIM
             *DISH_KEY, "dish_name", "selling_price", "profit", "co2e_kg", f"{limits.high()} AS high"
         )
     )
-    # An alternative is cheap enough for a high dish exactly when its price rank is the lower one.
-    by_price = ordered_groups(dishes.where("profit IS NOT NULL"), ["menu_id"], ["selling_price", "high", "row_no"])
-    ranked = by_price.add(price_rank=running_sum("bigint(high)"), n_high=group_sum("bigint(high)")).rows()
-
+    # Ranks count the distinct prices of high dishes. An alternative is cheap enough exactly when its rank is lower.
+    priced = dishes.where("profit IS NOT NULL").drop("dish_name")
+    new_price = "bigint(high AND NOT before <=> struct(selling_price, high))"
+    ranked = (
+        ordered_groups(priced, ["menu_id"], ["selling_price", "high", "row_no"])
+        .add(before=previous("struct(selling_price, high)"))
+        .add(price_rank=running_sum(new_price), top_rank=group_sum(new_price))
+        .rows()
+    )
     # Two ranks first differ in a bit that is set in the higher one. That bit and those above it name a range.
     ranges = (
-        ranked.where("n_high > 0")
-        .selectExpr("*", "explode(sequence(0, length(bin(n_high)) - 1)) AS bit")
+        reusable(ranked.where("top_rank > 0").drop("before", "selling_price"))
+        .selectExpr("*", "explode(sequence(0, length(bin(top_rank)) - 1)) AS bit")
         .selectExpr("*", "shiftleft(shiftright(price_rank, bit) | 1, bit) AS price_range")
-        .where("(bit_get(price_rank, bit) = 1) = high AND price_range <= n_high")
+        .where("(bit_get(price_rank, bit) = 1) = high AND price_range <= top_rank")
         .selectExpr(*DISH_KEY, "price_range", "profit", "co2e_kg", "high")
     )
     by_profit = ordered_groups(ranges, ["menu_id", "price_range"], ["profit DESC", "high", "row_no"])
-    offers = by_profit.add(offer=running_min("if(high, NULL, struct(co2e_kg, row_no))")).where("high AND offer IS NOT NULL")
+    offers = by_profit.add(offer=running_min("if(high, NULL, struct(co2e_kg, row_no))")).where(
+        "high AND offer IS NOT NULL"
+    )
     best = offers.rows().groupBy(*DISH_KEY).agg(*named(alt_row_no="min(offer).row_no"))
 
     alternatives = dishes.where("NOT high").selectExpr(

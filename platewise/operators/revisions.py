@@ -25,12 +25,18 @@ def menu_revision_diff(analysis: DataFrame, menus: DataFrame) -> DataFrame:
 
     Dishes pair by name, and the second dish of a name with the second, so moving rows changes nothing.
     """
-    uploads = ordered_groups(menus.selectExpr(*MENU_FILE, "uploaded_at", "menu_id"), MENU_FILE, ["uploaded_at", "menu_id"])
+    uploads = ordered_groups(
+        menus.selectExpr(*MENU_FILE, "uploaded_at", "menu_id"), MENU_FILE, ["uploaded_at", "menu_id"]
+    )
     neighbours = uploads.add(before=previous("menu_id"), after=following("menu_id")).rows()
-    neighbours = checkpoint(neighbours.where("coalesce(before, after) IS NOT NULL").selectExpr("menu_id", "before", "after"))
+    neighbours = checkpoint(
+        neighbours.where("coalesce(before, after) IS NOT NULL").selectExpr("menu_id", "before", "after")
+    )
 
     dishes = analysis.where("dish_name IS NOT NULL").selectExpr(*DISH_KEY, "dish_name", *_COMPARED.values())
-    dishes = numbered(lookup(dishes, neighbours, ["menu_id"], "inner"), ["menu_id", "dish_name"], ["row_no"], "occurrence")
+    dishes = numbered(
+        lookup(dishes, neighbours, ["menu_id"], "inner"), ["menu_id", "dish_name"], ["row_no"], "occurrence"
+    )
 
     # A dish is the new side of its own upload's comparison and the old side of the next upload's.
     sides = dishes.selectExpr(

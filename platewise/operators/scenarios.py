@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from platewise.functions.columns import double, named
 from platewise.functions.metrics import STANDARD_LIMITS, Limits, margin_at, profit_at
-from platewise.functions.rounding import hundredths
+from platewise.functions.rounding import sum_of_hundredths
 from platewise.functions.slots import is_filled, slot_count, slot_sum
 from platewise.functions.text import stripped
 from platewise.operators.analysis import (
@@ -80,7 +80,9 @@ def four_slot_analysis(
     )
 
 
-def hidden_loss_dishes(dishes: DataFrame, prices: DataFrame, menus: DataFrame, limits: Limits = STANDARD_LIMITS) -> DataFrame:
+def hidden_loss_dishes(
+    dishes: DataFrame, prices: DataFrame, menus: DataFrame, limits: Limits = STANDARD_LIMITS
+) -> DataFrame:
     """Dishes that meet the margin limit only because ingredients were left uncosted.
 
     The full cost includes the fourth slot and prices each uncosted line at the market median.
@@ -98,7 +100,9 @@ def hidden_loss_dishes(dishes: DataFrame, prices: DataFrame, menus: DataFrame, l
     recosted = dish_margin(round_measures(totals, ["full_cost"])).selectExpr(
         "*", f"{margin_at('full_cost')} AS full_margin_pct", f"{profit_at('full_cost')} AS full_profit"
     )
-    hidden = recosted.where(f"selling_price > 0 AND NOT {limits.low()} AND {limits.low('full_margin_pct', 'full_cost')}")
+    hidden = recosted.where(
+        f"selling_price > 0 AND NOT {limits.low()} AND {limits.low('full_margin_pct', 'full_cost')}"
+    )
     return hidden.join(distinct_dishes(dishes).selectExpr(*DISH_KEY, "dish_name"), DISH_KEY).selectExpr(
         *DISH_KEY, "dish_name", "total_cost", "margin_pct", "full_cost", "full_margin_pct", "full_profit", "n_filled"
     )
@@ -110,7 +114,9 @@ def margin_after_price_creep(
     """Each dish of a current menu costed again at its venue's newest quotes, which beat even its own costs."""
     current = current_menus(menus).selectExpr("menu_id", "venue_id", "price_list_id")
     lines = costed_slots(lookup(dishes, current, ["menu_id"], "inner"), prices, keep=["venue_id", "price_list_id"])
-    lines = lookup(lines, newest_quotes(quotes(prices, price_lists)), {"venue_id": "venue_id", "ingredient_key": "ingredient"})
+    lines = lookup(
+        lines, newest_quotes(quotes(prices, price_lists)), {"venue_id": "venue_id", "ingredient_key": "ingredient"}
+    )
     totals = dish_totals(
         lines,
         venue_id="max(venue_id)",
@@ -139,7 +145,9 @@ def price_shock_exposure(
     """Per ingredient, the dishes that turn low-margin or loss-making if it alone costs ``rise`` times as much."""
     slots = slot_numbers(STANDARD_SLOTS)
     priced = analyze_dishes(dishes, prices, menus=menus, limits=limits, per_slot=["unit_cost"]).selectExpr(
-        "*", *(f"if(unit_cost_{slot} IS NOT NULL, {stripped(f'ingredient_{slot}')}, NULL) AS key_{slot}" for slot in slots)
+        "*", *(
+            f"if(unit_cost_{slot} IS NOT NULL, {stripped(f'ingredient_{slot}')}, NULL) AS key_{slot}" for slot in slots
+        )
     )
     keys = ", ".join(f"key_{slot}" for slot in slots)
     new_cost = " + ".join(
@@ -157,7 +165,7 @@ def price_shock_exposure(
     return outcomes.groupBy("ingredient_key").agg(
         *named(
             n_dishes="count(*)",
-            added_cents=f"sum({hundredths('new_cost')} - {hundredths('total_cost')})",
+            added_cents=sum_of_hundredths("new_cost - total_cost"),
             n_newly_low="count_if(newly_low)",
             n_menus_hit="count(DISTINCT if(newly_low, menu_id, NULL))",
             n_newly_loss=f"count_if(profit >= 0 AND {profit_at('new_cost')} < 0)",

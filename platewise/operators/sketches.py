@@ -9,7 +9,7 @@ from platewise.functions.columns import double, named
 from platewise.functions.metrics import STANDARD_LIMITS, Limits
 from platewise.functions.text import folded
 from platewise.operators.analysis import dish_warnings
-from platewise.operators.recipes import recipe_lines
+from platewise.operators.recipes import delivered_lines
 from platewise.scaling.joins import lookup
 
 _MEASURES = ["total_cost", "margin_pct", "profit", "co2e_kg"]
@@ -30,7 +30,8 @@ def approx_metric_quantiles(
 
     ranks = ", ".join(double(percent / 100) for percent in percents)
     summaries = ", ".join(
-        f"struct('{name}' AS metric, count({name}) AS n, percentile_approx({name}, array({ranks}), {accuracy}) AS estimates)"
+        f"""struct('{name}' AS metric, count({name}) AS n,
+            percentile_approx({name}, array({ranks}), {accuracy}) AS estimates)"""
         for name in _MEASURES
     )
     labels = ", ".join(f"{percent:d}L" for percent in percents)
@@ -50,7 +51,7 @@ def approx_ingredient_reach(dishes: DataFrame, menus: DataFrame, precision: int
     Each count is a HyperLogLog sketch of ``2 ** precision`` registers, by default good to about 1%.
     Sketches ignore repeats, so the dish rows themselves are never deduplicated.
     """
-    lines = recipe_lines(lookup(dishes, menus.selectExpr("menu_id", "venue_id"), ["menu_id"]), distinct=False)
+    lines = delivered_lines(lookup(dishes, menus.selectExpr("menu_id", "venue_id"), ["menu_id"]))
     # The sketch skips empty strings, so names get a prefix.
     counted = {"n_menus": "menu_id", "n_venues": "venue_id", "n_dish_names": "concat('.', dish_name)"}
     estimates = {name: f"hll_sketch_estimate(hll_sketch_agg({value}, {precision}))" for name, value in counted.items()}
@@ -73,8 +74,12 @@ def approx_common_flagged_names(
         .groupBy("reason", "lane")
         .agg(*named(sketch=f"approx_top_k_accumulate(name_key, {tracked})", n_total="count(*)"))
     )
-    merged = lanes.groupBy("reason").agg(*named(sketch=f"approx_top_k_combine(sketch, {tracked})", n_total="sum(n_total)"))
+    merged = lanes.groupBy("reason").agg(
+        *named(sketch=f"approx_top_k_combine(sketch, {tracked})", n_total="sum(n_total)")
+    )
     return (
-        merged.selectExpr("reason", f"inline(approx_top_k_estimate(sketch, {tracked})) AS (name_key, n_dishes)", "n_total")
+        merged.selectExpr(
+            "reason", f"inline(approx_top_k_estimate(sketch, {tracked})) AS (name_key, n_dishes)", "n_total"
+        )
         .where(f"n_dishes >= {double(min_share)} * n_total")
     )

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 
 from platewise.functions.columns import named
 from platewise.functions.text import folded
-from platewise.operators.recipes import distinct_dishes, slot_lines
+from platewise.operators.recipes import distinct_recipes, slot_lines
 from platewise.scaling.checkpoints import checkpoint
 from platewise.scaling.components import with_component
 from platewise.scaling.joins import lookup
+from platewise.scaling.sizes import shuffle_partitions
 from platewise.schema import STORED_SLOTS
 
 
@@ -20,7 +21,7 @@ def match_unknown_ingredients(lines: DataFrame, factors: DataFrame, max_distance
     Cut a known name into one piece more than the edits allowed: one piece must survive in a near
     match, shifted by no more than those edits. Only names that share such a piece are measured.
     """
-    usage = lines.groupBy("ingredient_key").agg(*named(total_g="sum(greatest(qty_g, 0D))"))
+    usage = checkpoint(lines.groupBy("ingredient_key").agg(*named(total_g="sum(greatest(qty_g, 0D))")))
     unknown = lookup(usage, factors, {"ingredient_key": "ingredient"}, "anti").selectExpr(
         "*", f"{folded('ingredient_key')} AS typed"
     )
@@ -65,11 +66,12 @@ def ingredient_spelling_groups(dishes: DataFrame, prices: DataFrame, min_length:
 
     Spellings shorter than ``min_length`` stay alone, as one letter there usually makes another word.
     """
-    in_recipes = slot_lines(distinct_dishes(dishes, STORED_SLOTS), STORED_SLOTS).selectExpr("ingredient")
+    in_recipes = slot_lines(distinct_recipes(dishes, STORED_SLOTS), STORED_SLOTS).selectExpr("ingredient")
     in_lists = prices.selectExpr("price_list_id", "row_no", "ingredient").distinct().selectExpr("ingredient")
     as_typed = in_recipes.union(in_lists).groupBy("ingredient").agg(*named(n_uses="count(*)"))
     spellings = as_typed.groupBy(*named(spelling=folded("ingredient"))).agg(*named(n_uses="sum(n_uses)"))
-    spellings = checkpoint(spellings.selectExpr("*", "monotonically_increasing_id() AS id")).where("spelling IS NOT NULL")
+    spellings = checkpoint(spellings.selectExpr("*", "monotonically_increasing_id() AS id"))
+    spellings = spellings.where("spelling IS NOT NULL")
 
     edges = _single_edit_links(spellings.where(f"length(spelling) >= {min_length}"))
     members = with_component(spellings, "id", edges, "group_id")
@@ -84,15 +86,31 @@ def _single_edit_links(spellings: DataFrame) -> DataFrame:
 
     Drop one letter. If what remains is a spelling, that is a deletion. Spellings left equal by
     dropping the same position differ by a substitution; each is linked to the lowest of them only.
-    Remainders travel as digests, which keeps the shuffle linear in the length of a name.
     """
-    remainders = checkpoint(
-        spellings.selectExpr("id", "spelling", "explode(sequence(1, length(spelling))) AS gap").selectExpr(
-            "id", "gap", "unhex(sha1(overlay(spelling PLACING '' FROM gap FOR 1))) AS digest"
-        )
-    )
-    whole = spellings.selectExpr("unhex(sha1(spelling)) AS digest", "id AS neighbour")
-    alike = remainders.groupBy("digest", "gap").agg(*named(neighbour="min(id)", n="count(*)")).where("n > 1")
-    deletions = lookup(remainders, whole, ["digest"], "inner").selectExpr("id", "neighbour")
-    substitutions = lookup(remainders, alike, ["digest", "gap"], "inner").selectExpr("id", "neighbour")
-    return deletions.union(substitutions)
+    prints = checkpoint(_fingerprints(spellings))
+    remainders = prints.selectExpr("id", "gap", "rest_0", "rest_1")
+    whole = prints.where("gap = 0").selectExpr("whole_0 AS rest_0", "whole_1 AS rest_1", "id AS neighbour")
+    alike = remainders.groupBy("gap", "rest_0", "rest_1").agg(*named(neighbour="min(id)", n="count(*)"))
+
+    deletions = lookup(remainders, whole, ["rest_0", "rest_1"], "inner")
+    substitutions = lookup(remainders, alike.where("n > 1"), ["gap", "rest_0", "rest_1"], "inner")
+    return deletions.selectExpr("id", "neighbour").union(substitutions.selectExpr("id", "neighbour"))
+
+
+def _fingerprints(spellings: DataFrame) -> DataFrame:
+    """Per letter, the two 64-bit halves of a fingerprint of the ``whole`` spelling and of the ``rest`` without it.
+
+    A fingerprint is the XOR of a hash of each letter and its position. Letters after a gap move up
+    by one, so running XORs give all of a spelling's remainders in time linear in its length.
+    """
+    overall = "OVER (PARTITION BY id ORDER BY gap ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    so_far = "OVER (PARTITION BY id ORDER BY gap ROWS UNBOUNDED PRECEDING)"
+    halves = []
+    for half in (0, 1):
+        in_place, moved = f"xxhash64({half}, letter, gap)", f"xxhash64({half}, letter, gap - 1)"
+        halves += [
+            f"bit_xor({in_place}) {overall} AS whole_{half}",
+            f"bit_xor({moved}) {overall} ^ bit_xor({in_place} ^ {moved}) {so_far} ^ {in_place} AS rest_{half}",
+        ]
+    spread = spellings.repartition(shuffle_partitions(spellings.sparkSession), "id")
+    return spread.selectExpr("id", "posexplode(split(spelling, '')) AS (gap, letter)").selectExpr("id", "gap", *halves)

@@ -4,7 +4,8 @@ SELECT s.menu_id, s.row_no, s.slot, s.ingredient_key, s.qty_g,
     coalesce(f.co2e_per_kg, 0) AS co2e_per_kg,
     p.price_per_g AS list_price,
     coalesce(s.cost_per_g, p.price_per_g) AS unit_cost,
-    CASE WHEN s.cost_per_g IS NOT NULL THEN 'own' WHEN list_price IS NOT NULL THEN 'list' ELSE 'none' END AS cost_source,
+    CASE WHEN s.cost_per_g IS NOT NULL THEN 'own' WHEN list_price IS NOT NULL THEN 'list' ELSE 'none' END
+        AS cost_source,
     coalesce(s.qty_g * unit_cost, 0) AS line_cost,
     coalesce(s.qty_g / 1000 * f.co2e_per_kg, 0) AS line_co2e_kg
 FROM all_slots s

@@ -46,13 +46,13 @@ def recipe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slots that have both an ingredient and a quantity, as typed."""
-    lines = recipes.slot_lines(recipes.distinct_dishes(Tables(spark, data_dir).dishes))
+    lines = recipes.slot_lines(recipes.distinct_recipes(Tables(spark, data_dir).dishes))
     return recipes.valid_lines(lines).selectExpr(*_LINE_KEY, "ingredient", "qty_g", "cost_per_g")
 
 
 def ingredient_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookup name of every typed ingredient, with or without a quantity."""
-    lines = recipes.slot_lines(recipes.distinct_dishes(Tables(spark, data_dir).dishes)).where("ingredient IS NOT NULL")
+    lines = recipes.slot_lines(recipes.distinct_recipes(Tables(spark, data_dir).dishes)).where("ingredient IS NOT NULL")
     return recipes.ingredient_keys(lines).selectExpr(*_LINE_KEY, "ingredient", "ingredient_key")
 
 
@@ -63,13 +63,15 @@ def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_carbon_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recipe line with its carbon factor, which is 0 for an unknown ingredient."""
-    lines = _lines_with_factor(Tables(spark, data_dir), distinct=True)
+    tables = Tables(spark, data_dir)
+    lines = factors.with_carbon_factor(recipes.recipe_lines(tables.dishes), tables.carbon_factors)
     return lines.selectExpr(*_LINE_KEY, "ingredient_key", "qty_g", "has_factor", "co2e_per_kg")
 
 
 def with_unit_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recipe line with its cost per gram: its own, or else that of its menu's price list."""
-    lines = _lines_with_cost(Tables(spark, data_dir), distinct=True)
+    tables = Tables(spark, data_dir)
+    lines = analysis.costed_lines(tables.dishes, tables.prices, menus=tables.menus)
     return lines.selectExpr(*_LINE_KEY, "ingredient_key", "qty_g", "unit_cost", "cost_source")
 
 
@@ -91,12 +93,15 @@ def costed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dish_co2e(spark: SparkSession, data_dir: str) -> DataFrame:
     """The footprint of every dish that has a recipe."""
-    return analysis.dish_co2e(_lines_with_factor(Tables(spark, data_dir), distinct=False))
+    tables = Tables(spark, data_dir)
+    return analysis.dish_co2e(factors.with_carbon_factor(recipes.delivered_lines(tables.dishes), tables.carbon_factors))
 
 
 def dish_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost of every dish that has a recipe."""
-    return analysis.dish_cost(_lines_with_cost(Tables(spark, data_dir), distinct=False))
+    tables = Tables(spark, data_dir)
+    lines = recipes.delivered_lines(prices.with_price_list(tables.dishes, tables.menus))
+    return analysis.dish_cost(prices.with_unit_cost(lines, tables.prices))
 
 
 def dish_margin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,12 +130,3 @@ def round_measures(spark: SparkSession, data_dir: str) -> DataFrame:
         *DISH_KEY, "selling_price", "selling_price AS exact_price", "selling_price AS scaled_price"
     )
     return analysis.round_measures(analysis.round_measures(dishes, ["exact_price"]), ["scaled_price"], "scaled")
-
-
-def _lines_with_factor(tables: Tables, distinct: bool) -> DataFrame:
-    return factors.with_carbon_factor(recipes.recipe_lines(tables.dishes, distinct=distinct), tables.carbon_factors)
-
-
-def _lines_with_cost(tables: Tables, distinct: bool) -> DataFrame:
-    dishes = prices.with_price_list(tables.dishes, tables.menus)
-    return prices.with_unit_cost(recipes.recipe_lines(dishes, distinct=distinct), tables.prices)

@@ -9,6 +9,7 @@ FROM (
         ]) AS text
     FROM key_observations
     UNION ALL
-    SELECT menu_id, 5, row_no, 'dish', concat(name_text, '|', cost_text, '|', margin_text, '|', co2e_text, '|', flag_text)
+    SELECT menu_id, 5, row_no, 'dish',
+        concat(name_text, '|', cost_text, '|', margin_text, '|', co2e_text, '|', flag_text)
     FROM report_rows
 )

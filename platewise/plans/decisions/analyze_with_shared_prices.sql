@@ -1,6 +1,7 @@
 -- uses: unique_dishes, recipe_lines
 WITH shared AS (
-    SELECT ingredient AS ingredient_key, last(if(isnan(price_per_g), NULL, price_per_g) ORDER BY price_list_id, row_no) AS price
+    SELECT ingredient AS ingredient_key,
+        last(if(isnan(price_per_g), NULL, price_per_g) ORDER BY price_list_id, row_no) AS price
     FROM prices
     GROUP BY ingredient
 )

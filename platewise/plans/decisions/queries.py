@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.operators import remedies, scenarios, sub_recipes
-from platewise.plans.inputs import analysis_of, costed_lines_of, costs_of
+from platewise.plans.inputs import analysis_of, costs_of
 from platewise.sources.tables import Tables
 
 
@@ -39,7 +39,8 @@ def margin_after_price_creep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sub_recipe_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost and footprint of house preparations, carried into the dishes that use them."""
-    return sub_recipes.sub_recipe_rollup(Tables(spark, data_dir).dishes, costed_lines_of(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    return sub_recipes.sub_recipe_rollup(tables.dishes, tables.prices, tables.carbon_factors, tables.menus)
 
 
 def price_shock_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

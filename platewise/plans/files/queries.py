@@ -20,7 +20,9 @@ def validate_workbooks(spark: SparkSession, data_dir: str, output: str | None =
 
 def read_dish_workbooks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The rows of all good dish files, loaded into one typed table."""
-    dishes = uploads.load_dishes(spark, Tables(spark, data_dir).dish_workbooks, output or new_folder(spark, "dish-files"))
+    dishes = uploads.load_dishes(
+        spark, Tables(spark, data_dir).dish_workbooks, output or new_folder(spark, "dish-files")
+    )
     return dishes.selectExpr("* EXCEPT (extras)", "bigint(size(extras)) AS n_extra_cells")
 
 
@@ -37,8 +39,12 @@ def analyze_workbook_uploads(spark: SparkSession, data_dir: str, output: str | N
     """The analysed, flagged dishes of every uploaded dish file and its optional price file."""
     tables = Tables(spark, data_dir)
     output = output or new_folder(spark, "uploads")
-    done = uploads.process_uploads(spark, tables.dish_workbooks, tables.price_workbooks, output, factors=tables.carbon_factors)
-    return done.analysis.selectExpr("upload_id", "row_no", "dish_name", "selling_price", *RESULT_COLUMNS, "price_status")
+    done = uploads.process_uploads(
+        spark, tables.dish_workbooks, tables.price_workbooks, output, factors=tables.carbon_factors
+    )
+    return done.analysis.selectExpr(
+        "upload_id", "row_no", "dish_name", "selling_price", *RESULT_COLUMNS, "price_status"
+    )
 
 
 def export_uploaded_workbooks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.operators import ingredients, portfolio, revisions
+from platewise.operators.analysis import analyze_some_menus
 from platewise.plans.inputs import analysis_of, costed_lines_of
+from platewise.scaling.checkpoints import stored_copy
 from platewise.sources.tables import Tables
 
 
@@ -24,7 +26,10 @@ def menu_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dish_peer_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current dish's price, margin and footprint against dishes of the same name elsewhere."""
-    return portfolio.dish_peer_benchmark(analysis_of(spark, data_dir), Tables(spark, data_dir).menus)
+    tables = Tables(spark, data_dir)
+    current = stored_copy(revisions.current_menus(tables.menus))
+    analysis = analyze_some_menus(tables.dishes, tables.prices, tables.carbon_factors, current)
+    return portfolio.dish_peer_benchmark(analysis, current)
 
 
 def ingredient_contribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewise.folders import Folder
 
-_ROW_BY_ROW_STEPS = {"Project", "Filter", "Generate", "SubqueryAlias"}
+_ROW_BY_ROW_STEPS = {"Project", "Filter", "Generate", "SubqueryAlias", "Union"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,10 +39,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def reusable(rows: DataFrame) -> DataFrame:
     """Rows that are cheap to read again: a checkpoint, unless they already come straight from storage."""
-    step = rows._jdf.queryExecution().analyzed()
-    while step.nodeName() in _ROW_BY_ROW_STEPS:
-        step = step.child()
-    return rows if step.children().isEmpty() else checkpoint(rows)
+    steps = [rows._jdf.queryExecution().analyzed()]
+    for step in steps:
+        inputs = step.children()
+        if inputs.nonEmpty() and step.nodeName() not in _ROW_BY_ROW_STEPS:
+            return checkpoint(rows)
+        steps += map(inputs.apply, range(inputs.size()))
+    return rows
 
 
 def stored_copy(rows: DataFrame) -> DataFrame:

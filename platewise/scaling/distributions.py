@@ -24,4 +24,6 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str, weight: str =
 
 def lower_median(rows: DataFrame, keys: Sequence[str], value: str, weight: str = "1L") -> DataFrame:
     """Each group's ``median`` and the ``n_total`` non-null values behind it. Groups with none are absent."""
-    return distribution(rows, keys, value, weight).where(HOLDS_MEDIAN).selectExpr(*keys, f"{value} AS median", "n_total")
+    return distribution(rows, keys, value, weight).where(HOLDS_MEDIAN).selectExpr(
+        *keys, f"{value} AS median", "n_total"
+    )

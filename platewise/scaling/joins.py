@@ -2,13 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks over which the cluster spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+from platewise.scaling.sizes import shuffle_partitions
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str] | Mapping[str, str], how: str = "left") -> DataFrame:
@@ -33,9 +30,11 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, right_count: str, ti
     """An inner join whose output, not its input, is what may overwhelm a task.
 
     ``right_count`` is a column of both sides that holds how many right rows have the key. Those rows
-    are dealt into tiles of about ``tile_rows``, and each tile is joined in a task of its own.
+    are dealt into tiles of about ``tile_rows``, which are spread over a fixed number of tasks:
+    adaptive execution would go by the input's bytes and gather them again.
     """
-    tiles = f"ceil({right_count} / {tile_rows})"
+    tiles, on = f"ceil({right_count} / {tile_rows})", [key, "_tile"]
     dealt = right.selectExpr(f"* EXCEPT ({right_count})", f"pmod(xxhash64(*), {tiles}) AS _tile")
     copies = left.selectExpr(f"* EXCEPT ({right_count})", f"explode(sequence(0L, {tiles} - 1)) AS _tile")
-    return copies.join(dealt.hint("merge"), [key, "_tile"]).drop("_tile")
+    tasks = shuffle_partitions(left.sparkSession)
+    return copies.repartition(tasks, *on).join(dealt.repartition(tasks, *on).hint("merge"), on).drop("_tile")

@@ -5,7 +5,7 @@ take the plain window. Hot ones are cut into consecutive slices by a range shuff
 the window on its own and is then corrected with a one-row summary of the other slices.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from platewise.functions.columns import named
 from platewise.scaling.checkpoints import checkpoint, reusable
-from platewise.scaling.joins import lookup, shuffle_partitions
+from platewise.scaling.joins import lookup
+from platewise.scaling.sizes import shuffle_partitions
 
 # A group with more rows than this is hot. The session setting overrides the default.
 HOT_GROUP_SETTING = "spark.platewise.hotGroupRows"
@@ -89,6 +90,7 @@ class OrderedGroups:
     order: Sequence[str]
     ordinary: DataFrame
     sliced: DataFrame | None = None
+    n_slices: int = 0
 
     def add(self, **columns: Running) -> "OrderedGroups":
         """Append window columns. A later step may use the columns of an earlier one."""
@@ -97,12 +99,13 @@ class OrderedGroups:
         ordinary = self.ordinary.selectExpr(
             "*", *(f"{_over(run.function, run.value, window, run.frame)} AS {name}" for name, run in columns.items())
         )
-        sliced = None if self.sliced is None else _add_to_slices(self.sliced, self.keys, columns)
+        sliced = None if self.sliced is None else _add_to_slices(self.sliced, self.n_slices, self.keys, columns)
         return replace(self, ordinary=ordinary, sliced=sliced)
 
     def where(self, condition: str) -> "OrderedGroups":
         """Keep some rows; later steps see only those."""
-        return self._apply(lambda rows: rows.where(condition))
+        sliced = None if self.sliced is None else self.sliced.where(condition)
+        return replace(self, ordinary=self.ordinary.where(condition), sliced=sliced)
 
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""
@@ -110,9 +113,6 @@ class OrderedGroups:
             return self.ordinary
         return self.ordinary.unionByName(self.sliced.drop("_slice", "_place"))
 
-    def _apply(self, step: Callable[[DataFrame], DataFrame]) -> "OrderedGroups":
-        return replace(self, ordinary=step(self.ordinary), sliced=None if self.sliced is None else step(self.sliced))
-
 
 def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
     """Group rows by ``keys`` and order each group, slicing the hot ones.
@@ -127,21 +127,21 @@ def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
     # A group outside the `partitions` largest holds at most one task's fair share of the rows.
     sizes = rows.groupBy(*keys).agg(*named(_size="count(*)"))
-    hot = sizes.where(f"_size > {limit}").orderBy(F.desc("_size")).limit(partitions)
-    hot_rows = sum(group["_size"] for group in hot.select("_size").collect())
-    if not hot_rows:
+    hot = sizes.where(f"_size > {limit}").orderBy(F.desc("_size")).limit(partitions).toArrow()
+    if hot.num_rows == 0:
         return OrderedGroups(keys, order, rows)
 
-    hot_keys = F.broadcast(checkpoint(hot.drop("_size")))
+    hot_keys = F.broadcast(spark.createDataFrame(hot, sizes.schema))
+    n_slices = min(partitions, 4 * sum(hot["_size"].to_pylist()) // limit)
     sort = [*keys, *map(_sort_column, order)]
     sliced = (
         lookup(rows, hot_keys, keys, "semi")
-        .repartitionByRange(min(partitions, 4 * hot_rows // limit), *sort)
+        .repartitionByRange(n_slices, *sort)
         .sortWithinPartitions(*sort)
         .selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _place")
     )
     # Range boundaries are sampled, so the slices are fixed by a checkpoint before they are read twice.
-    return OrderedGroups(keys, order, lookup(rows, hot_keys, keys, "anti"), checkpoint(sliced))
+    return OrderedGroups(keys, order, lookup(rows, hot_keys, keys, "anti"), checkpoint(sliced), n_slices)
 
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "position") -> DataFrame:
@@ -158,7 +158,7 @@ def _over(function: str, value: str, window: str, frame: str) -> str:
     return f"{function.format(value)} OVER ({window} {frame})"
 
 
-def _add_to_slices(sliced: DataFrame, keys: Sequence[str], columns: dict[str, Running]) -> DataFrame:
+def _add_to_slices(sliced: DataFrame, n_slices: int, keys: Sequence[str], columns: dict[str, Running]) -> DataFrame:
     across = f"PARTITION BY {', '.join(keys)} ORDER BY _slice"
     within = f"PARTITION BY {', '.join(keys)}, _slice ORDER BY _place"
     summaries, carries, results = {}, [], []
@@ -170,4 +170,6 @@ def _add_to_slices(sliced: DataFrame, keys: Sequence[str], columns: dict[str, Ru
 
     # One row per hot group plus one per range boundary: at most twice the shuffle partitions.
     carried = sliced.groupBy(*keys, "_slice").agg(*named(**summaries)).selectExpr(*keys, "_slice", *carries)
-    return lookup(sliced, F.broadcast(carried), [*keys, "_slice"]).selectExpr(*sliced.columns, *results)
+    # One task per slice. The window's own shuffle would hash several slices to the same task.
+    spread = sliced.repartitionById(n_slices, "_slice")
+    return lookup(spread, F.broadcast(carried), [*keys, "_slice"]).selectExpr(*sliced.columns, *results)

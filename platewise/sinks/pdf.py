@@ -4,6 +4,7 @@ Only the fonts built into every PDF viewer are used. They cover Western European
 character is printed as its escape, such as ``\\u5473``. Long names wrap and are never cut.
 """
 
+import operator
 import textwrap
 import unicodedata
 import zlib
@@ -16,30 +17,36 @@ _FONTS = ["Helvetica", "Helvetica-Bold", "Courier", "Courier-Bold"]
 
 # The table is set in 7.5-point Courier, 4.5 points to a character, so widths are character counts.
 _COLUMN_WIDTHS = [39, 10, 10, 9, 37]
-_RIGHT_ALIGNED = [False, True, True, True, False]
+_ROW_FORMAT = "  ".join(f"{{:{side}{width}}}" for side, width in zip("<>>><", _COLUMN_WIDTHS))
 
 
 class Line(NamedTuple):
-    """A line of text and the height that it takes, in points."""
+    """A line of printable text and the height that it takes, in points."""
 
     text: str
-    font: str = "Helvetica"
-    size: float = 10
-    height: float = 15
+    font: str
+    size: float
+    height: float
     ruled: bool = False
 
 
-def heading(text: str, size: float = 13) -> Line:
+def paragraph(text: str) -> Line:
+    """A line of running text."""
+    return Line(_printable(text), "Helvetica", 10, 18)
+
+
+def heading(text: str, size: int = 13) -> Line:
     """A bold line with room above it."""
-    return Line(text, "Helvetica-Bold", size, size * 2.4)
+    return Line(_printable(text), "Helvetica-Bold", size, size * 2.5)
 
 
 def table_lines(cells: Sequence[str | None], font: str = "Courier") -> list[Line]:
     """A table row, on as many lines as its longest cell needs, with a rule beneath."""
-    texts = [" ".join(_printable(cell or "").split()) for cell in cells]
-    columns = [[text] if len(text) <= width else textwrap.wrap(text, width) for text, width in zip(texts, _COLUMN_WIDTHS)]
-    rows = list(zip_longest(*columns, fillvalue=""))
-    return [Line(_aligned(row), font, 7.5, 9 if place else 14, place == len(rows) - 1) for place, row in enumerate(rows)]
+    texts = _printable("\n".join([" ".join(cell.split()) if cell else "" for cell in cells])).split("\n")
+    if all(map(operator.le, map(len, texts), _COLUMN_WIDTHS)):
+        return [Line(_ROW_FORMAT.format(*texts), font, 7.5, 14, True)]
+    rows = list(zip_longest(*map(textwrap.wrap, texts, _COLUMN_WIDTHS), fillvalue=""))
+    return [Line(_ROW_FORMAT.format(*row), font, 7.5, 9 if n else 14, n == len(rows) - 1) for n, row in enumerate(rows)]
 
 
 def write_document(stream: BinaryIO, lines: Iterable[Line], table_header: Sequence[Line]) -> int:
@@ -57,7 +64,9 @@ def write_document(stream: BinaryIO, lines: Iterable[Line], table_header: Sequen
         put(number, b"<< /Type /Page /Parent 2 0 R /Contents %d 0 R >>" % (number + 1))
         put(number + 1, b"<< /Length %d /Filter /FlateDecode >>\nstream\n%s\nendstream" % (len(packed), packed))
         pages.append(f"{number} 0 R")
-    fonts = " ".join(f"/{font} << /Type /Font /Subtype /Type1 /BaseFont /{font} /Encoding /WinAnsiEncoding >>" for font in _FONTS)
+    fonts = " ".join(
+        f"/{font} << /Type /Font /Subtype /Type1 /BaseFont /{font} /Encoding /WinAnsiEncoding >>" for font in _FONTS
+    )
     tree = f"/Kids [{' '.join(pages)}] /Count {len(pages)} /MediaBox [0 0 {_PAGE_WIDTH} {_PAGE_HEIGHT}]"
     put(2, f"<< /Type /Pages {tree} /Resources << /Font << {fonts} >> >> >>".encode())
     put(1, b"<< /Type /Catalog /Pages 2 0 R >>")
@@ -73,11 +82,6 @@ def _printable(text: str) -> str:
     return unicodedata.normalize("NFKC", text).encode("cp1252", "backslashreplace").decode("cp1252")
 
 
-def _aligned(parts: Sequence[str]) -> str:
-    columns = zip(parts, _COLUMN_WIDTHS, _RIGHT_ALIGNED)
-    return "  ".join(part.rjust(width) if right else part.ljust(width) for part, width, right in columns).rstrip()
-
-
 def _page_contents(lines: Iterable[Line], table_header: Sequence[Line]) -> Iterator[bytes]:
     commands, baseline = [], _PAGE_HEIGHT - _MARGIN
     for line in lines:
@@ -88,8 +92,10 @@ def _page_contents(lines: Iterable[Line], table_header: Sequence[Line]) -> Itera
             due = [*table_header, line] if line.font == "Courier" else due
         for text, font, size, height, ruled in due:
             baseline -= height
-            escaped = _printable(text).replace("\\", "\\\\").replace("(", "\\(").replace(")", "\\)")
+            escaped = text.replace("\\", "\\\\").replace("(", "\\(").replace(")", "\\)")
             commands.append(f"BT /{font} {size:g} Tf {_MARGIN} {baseline:g} Td ({escaped}) Tj ET")
             if ruled:
-                commands.append(f"0.7 G 0.4 w {_MARGIN} {baseline - 4:g} m {_PAGE_WIDTH - _MARGIN} {baseline - 4:g} l S")
+                commands.append(
+                    f"0.7 G 0.4 w {_MARGIN} {baseline - 4:g} m {_PAGE_WIDTH - _MARGIN} {baseline - 4:g} l S"
+                )
     yield "\n".join(commands).encode("cp1252")

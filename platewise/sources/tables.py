@@ -5,9 +5,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise import schema
+from platewise.scaling.sizes import estimated_bytes
 
-# Below this size a Parquet table has too few row groups to keep even one machine busy.
-_FEW_SPLITS_BYTES = (1 << 20, 16 << 20)
+# A Parquet table of this size is work enough for several cores, but has only a row group or two.
+_FEW_SPLITS_BYTES = range(1 << 20, 12 << 20)
 
 
 class Tables:
@@ -21,8 +22,7 @@ class Tables:
     def dishes(self) -> DataFrame:
         """Rows of the dish sheets. Venues add and omit columns, so the files' own schema is used."""
         dishes = self.spark.read.parquet(f"{self.folder}/dishes.parquet")
-        size = dishes._jdf.queryExecution().analyzed().stats().sizeInBytes()
-        if _FEW_SPLITS_BYTES[0] < size < _FEW_SPLITS_BYTES[1]:
+        if estimated_bytes(dishes) in _FEW_SPLITS_BYTES:
             # Moves the shuffle by dish ahead of the costing, which a single task would otherwise do.
             return dishes.repartition(*schema.DISH_KEY)
         return dishes

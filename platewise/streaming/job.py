@@ -13,9 +13,11 @@ from platewise.sinks.stored_table import StoredTable
 Keep = Callable[[DataFrame], DataFrame]
 
 # Remembering every dish ever seen outgrows the heap, so state goes to RocksDB unless the session says otherwise.
+_STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -47,7 +47,9 @@ class CurrentMenus(UploadJob):
         held = table.read_before(batch_id)
         if held is not None:
             versions = held.where("row_no IS NULL").selectExpr(*MENU_FILE, "struct(uploaded_at, menu_id) AS held")
-            winners = winners.join(versions, MENU_FILE, "left").where("held IS NULL OR struct(uploaded_at, menu_id) > held")
+            winners = winners.join(versions, MENU_FILE, "left").where(
+                "held IS NULL OR struct(uploaded_at, menu_id) > held"
+            )
         winners = keep(winners)
 
         records = winners.selectExpr(*MENU_FILE, "menu_id", "uploaded_at")

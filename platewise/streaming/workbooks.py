@@ -10,7 +10,7 @@ from platewise.streaming.job import Keep, StreamingJob
 
 
 class WorkbookUploads(StreamingJob):
-    """Appends each dish file's dishes to ``analysis`` or the file itself to ``quarantine``, and a line to ``results``."""
+    """Appends a file's dishes to ``analysis`` or the file itself to ``quarantine``, and a line to ``results``."""
 
     def __init__(
         self,

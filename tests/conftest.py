@@ -29,9 +29,10 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def strained(spark):
-    """A session in which a group of five rows is already hot, and whose time zone is far from UTC."""
+    """A session in which five rows are a hot group and a price table is too large to broadcast, far from UTC."""
     session = spark.newSession()
     session.conf.set(HOT_GROUP_SETTING, "4")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
     session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
     return session
 

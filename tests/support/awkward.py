@@ -28,15 +28,50 @@ ARROW_TYPES = {
 }
 
 NAN = float("nan")
-FACTORS = {"Beef Mince": 30.0, "Pasta": 1.1, "Pesto": 2.0, "Egg": 4.0, "Fig": 0.0, "Moss": -1.0, "味噌": 1.5, "Café": 15.0}
+FACTORS = {
+    "Beef Mince": 30.0,
+    "Pasta": 1.1,
+    "Pesto": 2.0,
+    "Egg": 4.0,
+    "Fig": 0.0,
+    "Moss": -1.0,
+    "味噌": 1.5,
+    "Café": 15.0,
+}
 COMMON = ["Beef Mince", "Pasta", "Egg"]
 ODD_INGREDIENTS = [
     *FACTORS,
-    *(None, "", " ", "\tPasta\N{NO-BREAK SPACE}", "Pasta ", "pasta", "\N{ZERO WIDTH SPACE}Pasta", "Pasto", "Paste", "Pastas"),
+    *(
+        None,
+        "",
+        " ",
+        "\tPasta\N{NO-BREAK SPACE}",
+        "Pasta ",
+        "pasta",
+        "\N{ZERO WIDTH SPACE}Pasta",
+        "Pasto",
+        "Paste",
+        "Pastas",
+    ),
     *("Beef  mince", "Bef Mince", "Bef Minc", "Eg", "E", "味", "Cafe\N{COMBINING ACUTE ACCENT}", "🌶Pesto", "Saffron"),
     *("Stock", "Sauce", " Glaze", "Soup"),
 ]
-DISH_NAMES = [None, "", " ", "Soup", "Soup", "Soup", "SOUP ", "Stock", " Sauce", "Glaze", "Pie | <b>&", "Hot\n🌶 Pot", "NA", "ｚ"]
+DISH_NAMES = [
+    None,
+    "",
+    " ",
+    "Soup",
+    "Soup",
+    "Soup",
+    "SOUP ",
+    "Stock",
+    " Sauce",
+    "Glaze",
+    "Pie | <b>&",
+    "Hot\n🌶 Pot",
+    "NA",
+    "ｚ",
+]
 SELLING_PRICES = [None, NAN, 0.0, -4.0, 1.0, 2.0, 2.675, 5.0, 5.0, 10.0, 10.0, 10.005, 12.5, 0.0000001]
 QUANTITIES = [None, NAN, 0.0, -50.0, 0.1, 1.0, 100.0, 100.0, 100.0, 100.0, 150.0, 200.0, 200.0]
 OWN_COSTS = [None, None, None, None, NAN, 0.0, 0.01, 0.01, 0.02, 0.165, -0.01, 12.0]
@@ -77,7 +112,13 @@ def tables(seed: int = 0) -> dict[str, list[tuple]]:
 
     venues = [1, 1, 1, 2, 3, 6, -4]
     menus = [
-        (menu_id, pick(venues), pick(["a.xlsx", "a.xlsx", "A.xlsx", "b.xlsx"]), pick([None, 99, *range(1, 12)]), *times())
+        (
+            menu_id,
+            pick(venues),
+            pick(["a.xlsx", "a.xlsx", "A.xlsx", "b.xlsx"]),
+            pick([None, 99, *range(1, 12)]),
+            *times(),
+        )
         for menu_id in [*range(1, 37), 60, 61, 102, 103, 104]
     ]
     prices = [
@@ -91,8 +132,12 @@ def tables(seed: int = 0) -> dict[str, list[tuple]]:
         "prices": prices + prices[::5],
         "price_lists": [(list_id, pick(venues), *times()) for list_id in [1, *range(3, 43)]],
         "carbon_factors": list(FACTORS.items()),
-        "dish_workbooks": [(number, name, MOMENTS[0], content) for number, (name, content) in workbooks.DISH_FILES.items()],
-        "price_workbooks": [(number, name, MOMENTS[0], content) for number, (name, content) in workbooks.PRICE_FILES.items()],
+        "dish_workbooks": [
+            (number, name, MOMENTS[0], content) for number, (name, content) in workbooks.DISH_FILES.items()
+        ],
+        "price_workbooks": [
+            (number, name, MOMENTS[0], content) for number, (name, content) in workbooks.PRICE_FILES.items()
+        ],
     }
 
 

@@ -7,6 +7,7 @@ from xml.dom import minidom
 from xml.sax.saxutils import escape
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 RELATION = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
@@ -30,12 +31,16 @@ def workbook(rows: list[list], shared: bool = True, tail: str = "</sheetData></w
         return (letters(index // 26 - 1) if index >= 26 else "") + chr(65 + index % 26)
 
     def links(*targets: tuple[str, str]) -> str:
-        items = (f'<Relationship Id="r{n}" Type="{RELATION}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets))
-        return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{"".join(items)}</Relationships>'
+        items = (
+            f'<Relationship Id="r{n}" Type="{RELATION}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets)
+        )
+        return f'<Relationships xmlns="{PACKAGE}">{"".join(items)}</Relationships>'
 
     body = ""
     for number, row in enumerate(rows, 1):
-        cells = (f'<c r="{letters(index)}{number}"{cell(value)}</c>' for index, value in enumerate(row) if value is not None)
+        cells = (
+            f'<c r="{letters(index)}{number}"{cell(value)}</c>' for index, value in enumerate(row) if value is not None
+        )
         body += f'<row r="{number}">{"".join(cells)}</row>' if row else ""
     parts = {
         "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
@@ -70,7 +75,9 @@ def read_cells(content: bytes) -> dict[tuple[int, int], tuple[str, bool]]:
         return re.sub("_x([0-9A-F]{4})_", lambda match: chr(int(match[1], 16)), text)
 
     link = elements("xl/workbook.xml", "sheet")[0].getAttribute("r:id")
-    targets = {e.getAttribute("Id"): e.getAttribute("Target") for e in elements("xl/_rels/workbook.xml.rels", "Relationship")}
+    targets = {
+        e.getAttribute("Id"): e.getAttribute("Target") for e in elements("xl/_rels/workbook.xml.rels", "Relationship")
+    }
     has_strings = "xl/sharedStrings.xml" in archive.namelist()
     strings = [text_of(item, "t") for item in elements("xl/sharedStrings.xml", "si")] if has_strings else []
 
@@ -100,7 +107,16 @@ DISH_FILES = {
         "untidy.xlsx",
         workbook(
             [
-                ["Qty 1 (g)", "Notes", None, "Selling Price (€)", "Ingredient 1", "Dish Name", "Qty 1 (g)", "Qty 1 (g)"],
+                [
+                    "Qty 1 (g)",
+                    "Notes",
+                    None,
+                    "Selling Price (€)",
+                    "Ingredient 1",
+                    "Dish Name",
+                    "Qty 1 (g)",
+                    "Qty 1 (g)",
+                ],
                 ["120", "a < b & c", "stray", FORMULA, "Pasta", RICH_TEXT, "lots", 7],
                 [],
                 [Raw("><v>1.5E2</v>"), "007", None, "-0.5", "Beef Mince", 1984, None, None, None, "beyond"],
@@ -129,7 +145,10 @@ DISH_FILES = {
 PRICE_FILES = {
     1: ("prices.xlsx", workbook([PRICE_HEADERS, ["Beef Mince", 0.01], [], ["Beef Mince", "0.03"], ["Pasta", 1]])),
     2: ("prices.xlsx", workbook([PRICE_HEADERS, ["Beef Mince", 0.01], ["Pasta", "0,02"]])),
-    3: ("prices.xlsx", workbook([["Pack", *PRICE_HEADERS], ["big", "Pasta", 0.1], [1, "Pasta", ERROR], [1, "Beef Mince ", 1]])),
+    3: (
+        "prices.xlsx",
+        workbook([["Pack", *PRICE_HEADERS], ["big", "Pasta", 0.1], [1, "Pasta", ERROR], [1, "Beef Mince ", 1]]),
+    ),
     4: ("prices.xlsx", workbook([PRICE_HEADERS])),
     7: ("prices.xlsx", workbook([["Ingredient", "Price"], ["Pasta", 1]])),
     16: ("prices.xls", b"old format"),

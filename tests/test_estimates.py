@@ -30,7 +30,9 @@ def test_error_bars(outcome):
 
     dishes = grouped(outcome.stated("analyze_dishes"), "menu_id", "dish_name")
     good = [
-        is_a_95_percent_interval([dish[metric] for dish in dishes[menu_id, name] if dish[metric] is not None], low, high)
+        is_a_95_percent_interval(
+            [dish[metric] for dish in dishes[menu_id, name] if dish[metric] is not None], low, high
+        )
         for menu_id, metric, name, _, _, low, high in outcome.rows
     ]
     assert np.mean(good) >= 0.99
@@ -53,7 +55,9 @@ def test_error_bars_of_groups_split_into_shards_ignore_the_input_order(spark):
     for bar in bars:
         assert bar.mean == pytest.approx(np.mean(profits[bar.dish_name]))
         assert is_a_95_percent_interval(profits[bar.dish_name], bar.ci_low, bar.ci_high)
-    assert sorted(mean_ci_by_dish_name(frame(spark, columns, rows[::-1]).repartition(5), shard_size=16).collect()) == bars
+    assert sorted(
+        mean_ci_by_dish_name(frame(spark, columns, rows[::-1]).repartition(5), shard_size=16).collect()
+    ) == bars
 
 
 @running("approx_metric_quantiles", "medium", "awkward")
@@ -74,7 +78,8 @@ def test_quantiles_are_within_a_point_of_rank(outcome):
         for row in rows:
             below, through = bisect_left(exact, row["value"]), bisect_right(exact, row["value"])
             assert row["n"] == len(exact) and below < through
-            assert below - 1 <= (row["pct"] + 1) / 100 * len(exact) and through + 1 >= (row["pct"] - 1) / 100 * len(exact)
+            assert below - 1 <= (row["pct"] + 1) / 100 * len(exact)
+            assert through + 1 >= (row["pct"] - 1) / 100 * len(exact)
 
 
 @running("approx_ingredient_reach", "medium", "awkward")
@@ -85,7 +90,10 @@ def test_reach_is_within_five_percent(outcome):
     assert sorted(row[:1] for row in outcome.rows) == sorted(lines)
 
     def exact_counts(key):
-        uses = [(line["menu_id"], venue_of.get(line["menu_id"]), name_of[line["menu_id"], line["row_no"]]) for line in lines[key,]]
+        uses = [
+            (line["menu_id"], venue_of.get(line["menu_id"]), name_of[line["menu_id"], line["row_no"]])
+            for line in lines[key,]
+        ]
         return [len(set(column) - {None}) for column in zip(*uses)]
 
     exact = np.array([exact_counts(row[0]) for row in outcome.rows])

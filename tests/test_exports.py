@@ -44,7 +44,9 @@ def pages_of(path):
         assert content[int(offset) :].startswith(b"%d 0 obj" % number)
     streams = re.finditer(rb"/Length (\d+) /Filter /FlateDecode >>\nstream\n", content)
     pages = [zlib.decompress(content[match.end() :][: int(match[1])]).decode("cp1252") for match in streams]
-    return [[re.sub(r"\\(.)", r"\1", text) for text in re.findall(r"\(((?:\\.|[^\\()])*)\) Tj", page)] for page in pages]
+    return [
+        [re.sub(r"\\(.)", r"\1", text) for text in re.findall(r"\(((?:\\.|[^\\()])*)\) Tj", page)] for page in pages
+    ]
 
 
 @running("export_analysis", "small", "awkward")
@@ -62,7 +64,13 @@ def test_workbooks_hold_every_cell_unchanged(outcome):
         assert b'name="Dish Analysis"' in zipfile.ZipFile(path).read("xl/workbook.xml")
 
         sums = [sum(round(dish[name] * 100) for dish in dishes) for name in ("total_cost", "co2e_kg")]
-        assert totals == [1, len(dishes), dishes[0]["dish_name"] or None, sum(dish["flag"] != "" for dish in dishes), *sums]
+        assert totals == [
+            1,
+            len(dishes),
+            dishes[0]["dish_name"] or None,
+            sum(dish["flag"] != "" for dish in dishes),
+            *sums,
+        ]
 
 
 def test_a_large_menu_fills_volumes_and_a_rerun_replaces_them(analysis, tmp_path):
@@ -75,6 +83,14 @@ def test_a_large_menu_fills_volumes_and_a_rerun_replaces_them(analysis, tmp_path
     assert_same_rows(totals, [(1, 2, "Soup (small) \\ cup"), (2, 2, LONG_NAME), (3, 1, "Tea")])
 
 
+def test_a_sheet_too_large_for_the_plain_zip_format(analysis, tmp_path, monkeypatch):
+    monkeypatch.setattr("platewise.sinks.xlsx._ZIP64_FROM", 5000)
+    [file] = exports.export_analysis(analysis, str(tmp_path)).collect()
+
+    assert zipfile.ZipFile(file.path).getinfo("xl/worksheets/sheet1.xml").extract_version == 45
+    assert len(sheet_of(file.path)) - 1 == file.n_rows == 5
+
+
 def test_a_failed_write_leaves_the_earlier_file(spark, tmp_path):
     (tmp_path / "0.txt").write_text("earlier")
 

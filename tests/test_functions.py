@@ -34,7 +34,16 @@ def test_white_space_is_what_python_strips():
 
 
 def test_stripping_and_folding(spark):
-    padding = [*WHITE_SPACE, "\N{ZERO WIDTH SPACE}", "\N{ZERO WIDTH NO-BREAK SPACE}", "à", "—", "🌶", ""]
+    padding = [
+        *WHITE_SPACE,
+        "\N{ZERO WIDTH SPACE}",
+        "\N{ZERO WIDTH NO-BREAK SPACE}",
+        "\N{MONGOLIAN VOWEL SEPARATOR}",
+        "à",
+        "—",
+        "🌶",
+        "",
+    ]
     texts = [text for pad in padding for text in (pad, f"{pad}CRÈME{pad} {pad}Brûlée{pad}{pad}")]
     cleaned = frame(spark, "t STRING", [(text,) for text in texts]).selectExpr(stripped("t"), folded("t")).collect()
     assert [tuple(row) for row in cleaned] == [(text.strip(), fold(text)) for text in texts]

@@ -56,7 +56,9 @@ def name_sets(dishes):
 
 def similar_pairs(sets, threshold):
     overlaps = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sorted(sets), 2))
-    return {(a, b, shared, shared / either) for a, b, shared, either in overlaps if shared and shared >= threshold * either}
+    return {
+        (a, b, shared, shared / either) for a, b, shared, either in overlaps if shared and shared >= threshold * either
+    }
 
 
 def assert_nearly_all(found, pairs):
@@ -81,14 +83,18 @@ def drifting_menus():
             menus.append(sorted(names))
             names = names ^ set(chance.sample(range(3 * size), chance.randint(0, size // 4 + 1)))
     menus += [[*range(900, 908), *(f"special {copy} {n}" for n in range(copy % 4))] for copy in range(80)]
-    return [(menu_id, f"dish {name}") for menu_id, names in enumerate(chance.sample(menus, len(menus))) for name in names]
+    return [
+        (menu_id, f"dish {name}") for menu_id, names in enumerate(chance.sample(menus, len(menus))) for name in names
+    ]
 
 
 def test_no_family_link_is_missed(spark, drifting_menus):
     sets = name_sets(drifting_menus)
     links = [pair[:2] for pair in similar_pairs(sets, Fraction(4, 5))]
     degree = Counter(menu_id for link in links for menu_id in link)
-    expected = [(menu_id, min(family), len(family), degree[menu_id]) for menu_id, family in components(sets, links).items()]
+    expected = [
+        (menu_id, min(family), len(family), degree[menu_id]) for menu_id, family in components(sets, links).items()
+    ]
 
     families = menu_similarity.menu_families(frame(spark, "menu_id BIGINT, dish_name STRING", drifting_menus))
     assert_same_rows(families.collect(), expected)

@@ -24,7 +24,14 @@ def unbroadcast(spark):
 
 @pytest.mark.parametrize(
     "name",
-    ["dish_summary", "costed_lines", "report_rows", "threshold_sweep", "price_shock_exposure", "match_unknown_ingredients"],
+    [
+        "dish_summary",
+        "costed_lines",
+        "report_rows",
+        "threshold_sweep",
+        "price_shock_exposure",
+        "match_unknown_ingredients",
+    ],
 )
 def test_no_python_no_cross_join_and_no_unchecked_broadcast(unbroadcast, data_dirs, name):
     assert not re.search("Python|Arrow|Cartesian|Broadcast|SinglePartition", plan_of(unbroadcast, data_dirs, name))

@@ -41,6 +41,8 @@ def test_a_chain_of_venues_a_separate_market_and_a_venue_alone(spark):
     pair = [(10, "Salt", 1.0), (10, "Salt", 4.0), (11, "Salt", 8.0), (11, "Sumac", 5.0)]
     quotes = [*chain, *pair, (20, "Yuzu", 3.0), (20, "Yuzu", 30.0)]
 
-    levels = venue_price_levels(frame(spark, "venue_id BIGINT, ingredient STRING, price_per_g DOUBLE", quotes)).collect()
+    levels = venue_price_levels(
+        frame(spark, "venue_id BIGINT, ingredient STRING, price_per_g DOUBLE", quotes)
+    ).collect()
     assert_same_rows(levels, solve_densely(quotes))
     assert_same_rows(sorted(levels)[-3:], [(10, 2, 10, 0.5), (11, 2, 10, 2.0), (20, 2, 20, 1.0)])

@@ -18,7 +18,9 @@ from tests.support.awkward import frame
 def series():
     chance = random.Random(1)
     keys = [None] * 40 + ["hot"] * 200 + [f"cold {number % 15}" for number in range(70)]
-    return [(key, number, chance.randrange(6), chance.choice([None] * 25 + [-3, 2, 9])) for number, key in enumerate(keys)]
+    return [
+        (key, number, chance.randrange(6), chance.choice([None] * 25 + [-3, 2, 9])) for number, key in enumerate(keys)
+    ]
 
 
 def test_sliced_windows_equal_whole_ones(strained, series):
@@ -79,10 +81,16 @@ def test_components_of_a_long_chain_and_a_hub_spread_over_many_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     nodes = random.Random(2).sample(range(-500, 500), 400)
-    edges = [*zip(nodes[:149], nodes[1:150]), *((nodes[150], node) for node in nodes[150:300]), *zip(nodes[300:340], nodes[340:])]
+    edges = [
+        *zip(nodes[:149], nodes[1:150]),
+        *((nodes[150], node) for node in nodes[150:300]),
+        *zip(nodes[300:340], nodes[340:]),
+    ]
 
     labelled = components.with_component(
-        frame(session, "id BIGINT", [(node,) for node in nodes]), "id", frame(session, "a BIGINT, b BIGINT", edges), "root"
+        frame(session, "id BIGINT", [(node,) for node in nodes]), "id", frame(
+            session, "a BIGINT, b BIGINT", edges
+        ), "root"
     )
     assert dict(labelled.collect()) == {node: min(reach) for node, reach in plain.components(nodes, edges).items()}
 

@@ -36,7 +36,11 @@ def load_plainly(file, kind):
     sheet.headers = [sheet.cells.get((0, column), [None])[0] for column in range(width)]
     columns = [sheet.headers.index(header) if header in sheet.headers else None for header in HEADERS[kind]]
     measures = [column for column, header in zip(columns, HEADERS[kind]) if "(" in header]
-    bad = sorted((row, column) for (row, column), cell in sheet.cells.items() if row and column in measures and number(cell) is None)
+    bad = sorted(
+        (row, column)
+        for (row, column), cell in sheet.cells.items()
+        if row and column in measures and number(cell) is None
+    )
     if None in columns[:2]:
         sheet.status = "missing_header"
     elif bad:
@@ -44,8 +48,12 @@ def load_plainly(file, kind):
     else:
         for row in range(1, height):
             cells = [sheet.cells.get((row, column)) for column in columns]
-            values = [cell and (number(cell) if column in measures else cell[0]) for cell, column in zip(cells, columns)]
-            sheet.rows.append((row, *values, sum((row, column) in sheet.cells for column in set(range(width)) - set(columns))))
+            values = [
+                cell and (number(cell) if column in measures else cell[0]) for cell, column in zip(cells, columns)
+            ]
+            sheet.rows.append(
+                (row, *values, sum((row, column) in sheet.cells for column in set(range(width)) - set(columns)))
+            )
     return sheet
 
 
@@ -134,7 +142,8 @@ def test_uploads_come_back_whole_with_six_more_columns(outcome):
         cells.update({(upload_id, *place): cell for place, cell in sheet.cells.items()})
         for column, header in enumerate([*sheet.headers, *schema.RESULT_HEADERS.values()]):
             uses = sheet.headers[:column].count(header)
-            cells[upload_id, 0, column] = f"Unnamed: {column}" if not header else f"{header}.{uses}" if uses else header, False
+            name = f"{header}.{uses}" if uses else header
+            cells[upload_id, 0, column] = name if header else f"Unnamed: {column}", False
     for upload_id, row_no, _, _, *results, _ in analyze_plainly(outcome):
         for column, value in enumerate(results, len(sheets[upload_id].headers)):
             if value not in (None, ""):
@@ -149,10 +158,17 @@ def test_uploads_come_back_whole_with_six_more_columns(outcome):
 
 def test_loading_keeps_extra_cells_and_quarantines_bad_files_whole(spark, tmp_path):
     files = [(number, *workbooks.DISH_FILES[number]) for number in (3, 13)]
-    dishes = uploads.load_dishes(spark, frame(spark, "upload_id BIGINT, file_name STRING, content BINARY", files), tmp_path)
+    dishes = uploads.load_dishes(
+        spark, frame(spark, "upload_id BIGINT, file_name STRING, content BINARY", files), tmp_path
+    )
 
     extras = [tuple(cell) for cell in dishes.where("row_no = 1").first().extras]
-    assert extras == [(2, "Notes", "a < b & c"), (3, "Unnamed: 2", "stray"), (7, "Qty 1 (g).1", "lots"), (8, "Qty 1 (g).2", "7")]
+    assert extras == [
+        (2, "Notes", "a < b & c"),
+        (3, "Unnamed: 2", "stray"),
+        (7, "Qty 1 (g).1", "lots"),
+        (8, "Qty 1 (g).2", "7"),
+    ]
     [bad] = read_table(spark, tmp_path / "quarantine").collect()
     assert (bad.upload_id, bad.file_name, bad.content, bad.bad_row_no, bad.bad_header) == (*files[1], 2, "Qty 1 (g)")
 
@@ -177,5 +193,7 @@ def test_files_in_folders_pair_by_their_relative_path(spark, tmp_path):
         ("café 100%.xlsx", 0.0, 4.05, "none"),
         ("north/café 100%.xlsx", 4.5, 4.05, "ok"),
     ]
-    sizes = {name: read_table(spark, tmp_path / "out" / name).count() for name in ("summary", "quarantine", "price_errors")}
+    sizes = {
+        name: read_table(spark, tmp_path / "out" / name).count() for name in ("summary", "quarantine", "price_errors")
+    }
     assert sizes == {"summary": 6, "quarantine": 1, "price_errors": 1}
