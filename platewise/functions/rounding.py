@@ -39,8 +39,8 @@ def hundredths(value: str) -> str:
 
 
 def sum_of_hundredths(value: str) -> str:
-    """Aggregate: the total of two-decimal values as a BIGINT, for results that are given in hundredths."""
-    return f"sum(bigint({hundredths(value)}))"
+    """Aggregate: the total of two-decimal values in whole hundredths; null if no BIGINT can hold it."""
+    return f"try_cast(sum({hundredths(value)}) AS BIGINT)"
 
 
 def mean_of_hundredths(total: str, count: str) -> str:

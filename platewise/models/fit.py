@@ -1,9 +1,11 @@
 """What the models have in common."""
 
+import sys
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from platewise.functions.columns import double
 from platewise.scaling.joins import lookup
 
 _TICKS = 2**20
@@ -25,6 +27,11 @@ def with_venue_split(dishes: DataFrame, menus: DataFrame) -> DataFrame:
     return placed.selectExpr("* EXCEPT (venue_id)", "if(pmod(venue_id, 5) = 1, 'test', 'train') AS venue_split")
 
 
+def log_scale(value: str) -> str:
+    """``ln(1 + value)``, kept finite for negative amounts and for those that have overflowed."""
+    return f"log1p(least(greatest({value}, 0D), {double(sys.float_info.max)}))"
+
+
 def steady_sum(value: str) -> str:
     """Aggregate: a sum of small numbers to six decimals that, unlike one of doubles, ignores row order."""
     return f"(sum(bigint(rint(({value}) * {_TICKS}))) / {_TICKS})"

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from platewise.functions.columns import double, named
-from platewise.models.fit import Fit, steady
+from platewise.models.fit import Fit, log_scale, steady
 from platewise.scaling.checkpoints import reusable
 from platewise.schema import DISH_KEY
 
@@ -36,15 +36,11 @@ def dish_segments(analysis: DataFrame, n_segments: int = 6, settled_share: float
 
 
 def _standardized(dishes: DataFrame) -> DataFrame:
-    moments = dishes.selectExpr(
-        *(
-            f"struct(avg(log1p({name})), if(min({name}) < max({name}), stddev_pop(log1p({name})), 0D))"
-            for name in _MEASURES
-        )
-    ).first()
+    logs = [log_scale(name) for name in _MEASURES]
+    moments = dishes.selectExpr(*(f"struct(avg({x}), if(min({x}) < max({x}), stddev_pop({x}), 0D))" for x in logs))
     scores = [
-        f"(log1p({name}) - {double(steady(mean))}) / {double(steady(spread))}" if spread else "0D"
-        for name, (mean, spread) in zip(_MEASURES, moments)
+        f"({x} - {double(steady(mean))}) / {double(steady(spread))}" if spread else "0D"
+        for x, (mean, spread) in zip(logs, moments.first())
     ]
     return dishes.selectExpr("*", *(f"{score} AS {axis}" for score, axis in zip(scores, _AXES)))
 

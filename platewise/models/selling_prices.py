@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.columns import double, named
 from platewise.functions.slots import slot_count, slot_sum
-from platewise.models.fit import Fit, steady, with_venue_split
+from platewise.models.fit import Fit, log_scale, steady, with_venue_split
 from platewise.operators.analysis import costed_slots, dish_totals
 from platewise.operators.prices import latest_prices, market_prices
 from platewise.scaling.checkpoints import checkpoint
@@ -17,11 +17,11 @@ from platewise.schema import DISH_KEY, STANDARD_SLOTS, STORED_SLOTS
 
 # A venue's own costs are often missing or in the wrong unit, so the recipe is also valued at market prices.
 FEATURES = {
-    "log_market_cost": "log1p(market_cost)",
-    "log_market_cost_squared": "pow(log1p(market_cost), 2)",
-    "log_own_cost": "log1p(greatest(total_cost, 0D))",
-    "log_own_cost_squared": "pow(log1p(greatest(total_cost, 0D)), 2)",
-    "log_co2e": "log1p(greatest(co2e_kg, 0D))",
+    "log_market_cost": log_scale("market_cost"),
+    "log_market_cost_squared": "pow(log_market_cost, 2)",
+    "log_own_cost": log_scale("total_cost"),
+    "log_own_cost_squared": "pow(log_own_cost, 2)",
+    "log_co2e": log_scale("co2e_kg"),
     "lacks_main_ingredient": "double(n_main_valued = 0)",
 }
 _MIN_QUOTES = 3

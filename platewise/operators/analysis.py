@@ -17,7 +17,7 @@ from platewise.functions.text import stripped
 from platewise.operators.factors import with_carbon_factor
 from platewise.operators.prices import prices_used_by, with_price_list, with_unit_cost
 from platewise.operators.recipes import conform_dishes, distinct_recipes, ingredient_keys, slot_lines, valid_lines
-from platewise.scaling.joins import lookup
+from platewise.scaling.joins import rows_for
 from platewise.schema import DISH_KEY, RESULT_COLUMNS, STANDARD_SLOTS, dish_columns, slot_numbers
 
 SUMMARY_COLUMNS = ["dish_name", "selling_price", "total_cost", "margin_pct", "co2e_kg", "flag"]
@@ -58,7 +58,7 @@ def analyze_some_menus(
     limits: Limits = STANDARD_LIMITS,
 ) -> DataFrame:
     """``analyze_dishes`` for just these menus. The dishes and prices of all others are dropped as they are read."""
-    own_dishes = lookup(dishes, menus.selectExpr("menu_id"), ["menu_id"], "semi")
+    own_dishes = rows_for(dishes, menus, ["menu_id"])
     return analyze_dishes(own_dishes, prices_used_by(menus, prices), factors, menus, limits)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from platewise.functions.columns import named
 from platewise.scaling.distributions import lower_median
-from platewise.scaling.joins import lookup
+from platewise.scaling.joins import lookup, rows_for
 
 PRICE = "nanvl(price_per_g, NULL)"
 
@@ -44,10 +44,8 @@ def market_prices(list_prices: DataFrame) -> DataFrame:
 
 
 def prices_used_by(menus: DataFrame, prices: DataFrame | None) -> DataFrame | None:
-    """The rows of the lists that these menus name, so that costing a few menus does not shuffle every list."""
-    if prices is None:
-        return None
-    return lookup(prices, menus.selectExpr("price_list_id").distinct(), ["price_list_id"], "semi")
+    """The rows of the lists that these menus name, so that costing a few menus does not read every list."""
+    return None if prices is None else rows_for(prices, menus, ["price_list_id"])
 
 
 def with_price_list(dishes: DataFrame, menus: DataFrame) -> DataFrame:

@@ -26,6 +26,17 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str] | Mapping[str, s
     return joined if how in ("semi", "anti") else joined.drop(*aliases.values())
 
 
+def rows_for(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large stored table whose keys occur in ``wanted``, a batch that is cheap to read.
+
+    A join alone would read the whole table for every batch. The range of the first key is given as a
+    filter too, which lets the scan skip all files and row groups outside it.
+    """
+    lowest, highest = wanted.selectExpr(f"min({keys[0]})", f"max({keys[0]})").first()
+    within_range = table.where(F.col(keys[0]).between(lowest, highest))
+    return lookup(within_range, wanted.selectExpr(*keys).distinct(), keys, "semi")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: str, right_count: str, tile_rows: int = 256) -> DataFrame:
     """An inner join whose output, not its input, is what may overwhelm a task.
 

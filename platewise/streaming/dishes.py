@@ -7,7 +7,7 @@ from platewise.functions.metrics import STANDARD_LIMITS, Limits
 from platewise.operators.analysis import analyze_dishes, dish_warnings
 from platewise.operators.menu_figures import AVERAGES, additive_totals, menu_totals
 from platewise.operators.prices import prices_used_by
-from platewise.scaling.joins import lookup
+from platewise.scaling.joins import lookup, rows_for
 from platewise.schema import DISH_KEY
 from platewise.streaming.job import Keep, StreamingJob
 
@@ -33,7 +33,7 @@ class DishJob(StreamingJob):
 
     def analyze(self, batch: DataFrame, keep: Keep) -> DataFrame:
         """The batch's dishes with their results and ``venue_id``."""
-        menus = keep(self.menus.join(batch.selectExpr("menu_id").distinct(), "menu_id", "semi"))
+        menus = keep(rows_for(self.menus, batch, ["menu_id"]))
         analysis = analyze_dishes(batch, prices_used_by(menus, self.prices), self.factors, menus, self.limits)
         return lookup(analysis, menus.selectExpr("menu_id", "venue_id"), ["menu_id"])
 

@@ -8,7 +8,7 @@ from platewise.functions.metrics import STANDARD_LIMITS, Limits
 from platewise.operators.analysis import analyze_some_menus
 from platewise.operators.menu_figures import menu_totals
 from platewise.operators.revisions import MENU_FILE, current_menus
-from platewise.scaling.joins import lookup
+from platewise.scaling.joins import lookup, rows_for
 from platewise.streaming.job import Keep, StreamingJob
 
 
@@ -46,10 +46,9 @@ class CurrentMenus(UploadJob):
         winners = current_menus(batch)
         held = table.read_before(batch_id)
         if held is not None:
-            versions = held.where("row_no IS NULL").selectExpr(*MENU_FILE, "struct(uploaded_at, menu_id) AS held")
-            winners = winners.join(versions, MENU_FILE, "left").where(
-                "held IS NULL OR struct(uploaded_at, menu_id) > held"
-            )
+            version = "struct(uploaded_at, menu_id)"
+            held = rows_for(held.where("row_no IS NULL"), batch, MENU_FILE).selectExpr(*MENU_FILE, f"{version} AS held")
+            winners = winners.join(held, MENU_FILE, "left").where(f"held IS NULL OR {version} > held")
         winners = keep(winners)
 
         records = winners.selectExpr(*MENU_FILE, "menu_id", "uploaded_at")
@@ -80,7 +79,7 @@ class WeeklyFlags(UploadJob):
         newcomers = uploads.selectExpr("week_start", "venue_id").distinct()
         seen = counted.read_before(batch_id)
         if seen is not None:
-            newcomers = newcomers.join(seen, newcomers.columns, "anti")
+            newcomers = newcomers.join(rows_for(seen, uploads, newcomers.columns), newcomers.columns, "anti")
         counted.commit(newcomers, batch_id)
 
         additions = uploads.join(menu_totals(self.analyze(batch), self.limits), "menu_id", "left").unionByName(

@@ -6,6 +6,7 @@ from platewise.functions.columns import named
 from platewise.functions.metrics import STANDARD_LIMITS, Limits
 from platewise.jobs.uploads import analyze_uploads, quarantined
 from platewise.operators.menu_figures import AVERAGES, additive_totals
+from platewise.scaling.joins import rows_for
 from platewise.streaming.job import Keep, StreamingJob
 
 
@@ -24,9 +25,7 @@ class WorkbookUploads(StreamingJob):
         self.price_files, self.factors, self.limits = price_files, factors, limits
 
     def apply(self, batch: DataFrame, batch_id: int, keep: Keep) -> None:
-        price_files = self.price_files
-        if price_files is not None:
-            price_files = price_files.join(batch.selectExpr("upload_id"), "upload_id", "semi")
+        price_files = None if self.price_files is None else rows_for(self.price_files, batch, ["upload_id"])
         uploads = analyze_uploads(self.spark, batch, price_files, self.factors, self.limits)
         analysis = keep(uploads.analysis)
         self.table("analysis").commit(analysis, batch_id)

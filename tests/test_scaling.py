@@ -9,7 +9,7 @@ import pytest
 from platewise.scaling import components, ordered
 from platewise.scaling.checkpoints import passing_copies, reusable, shared_folder
 from platewise.scaling.distributions import lower_median
-from platewise.scaling.joins import lookup, tiled_join
+from platewise.scaling.joins import lookup, rows_for, tiled_join
 from tests.support import plain
 from tests.support.awkward import frame
 
@@ -70,6 +70,16 @@ def test_lookup_lets_spark_split_a_hot_key_between_two_aggregates(spark):
     assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
 
 
+def test_the_key_range_of_a_batch_reaches_the_scan(spark, tmp_path):
+    spark.range(100).write.parquet(str(tmp_path / "table"))
+    table = spark.read.parquet(str(tmp_path / "table"))
+    found = rows_for(table, frame(spark, "id BIGINT", [(40,), (42,), (42,), (None,)]), ["id"])
+
+    assert sorted(row.id for row in found.collect()) == [40, 42]
+    assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,42)" in found._jdf.queryExecution().executedPlan().toString()
+    assert rows_for(table, spark.range(0), ["id"]).isEmpty()
+
+
 def test_tiled_join_gives_each_pair_once(spark):
     left = spark.range(6).selectExpr("id % 2 AS key", "id AS a", "20L AS n")
     right = spark.range(40).selectExpr("id % 2 AS key", "id AS b", "20L AS n")

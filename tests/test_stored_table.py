@@ -38,6 +38,12 @@ def test_a_log_takes_each_batch_once(spark, tmp_path):
     assert log.superseded() == []
 
 
+def test_a_reader_need_not_know_the_keys(spark, tmp_path):
+    for batch_id in (0, 1):
+        StoredTable(spark, tmp_path, ["key"]).commit(frame(spark, COLUMNS, [("a", batch_id)]), batch_id)
+    assert contents(read_table(spark, tmp_path)) == [("a", 1)]
+
+
 def test_upserts_replace_all_rows_of_a_key_and_are_compacted(spark, tmp_path):
     table = StoredTable(spark, tmp_path, ["key"], max_commits=2)
     batches = [[("a", 1), ("a", 2), ("b", 1)], [("a", 3), ("c", 1)], [("c", 2), ("c", 3)], [("d", 1)]]
