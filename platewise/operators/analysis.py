@@ -45,8 +45,9 @@ def analyze_dishes(
     totals = dish_totals(costed_slots(dishes, prices, factors, menus, slots), slots, **details)
     results = dish_flags(co2e_per_profit(dish_profit(dish_margin(totals))), limits)
 
-    # Names and notes bypass the price join. Spark drops this side when none of its columns is used.
-    inputs = dishes.drop("selling_price").dropDuplicates(DISH_KEY)
+    # Names and notes bypass the price join and meet the totals already partitioned alike, so there is
+    # nothing to gain from a broadcast. Spark drops this side when none of its columns is used.
+    inputs = dishes.drop("selling_price").dropDuplicates(DISH_KEY).hint("merge")
     return results.join(inputs, DISH_KEY, "left").selectExpr(*map(quoted, dishes.columns), *RESULT_COLUMNS, *details)
 
 

@@ -21,7 +21,7 @@ from platewise.scaling.checkpoints import checkpoint, stored_copy
 from platewise.scaling.components import with_component
 from platewise.scaling.joins import lookup, tiled_join
 from platewise.scaling.ordered import numbered
-from platewise.scaling.sizes import shuffle_partitions
+from platewise.scaling.sizes import spread
 
 # Up to this many names a signature is a pair of rare names; above it there would be too many pairs.
 _PAIRED_UP_TO = 200
@@ -82,7 +82,7 @@ def similar_menus(
     firsts = lookup(links, found.members.selectExpr("kind", "menu_id AS one"), {"a": "kind"}, "inner")
     seconds = found.members.selectExpr("kind AS b", "menu_id AS other", "n_menus AS n_menus_b")
     return (
-        tiled_join(firsts.repartition(shuffle_partitions(dishes.sparkSession), "one"), seconds, "b", "n_menus_b")
+        tiled_join(spread(firsts, "one"), seconds, "b", "n_menus_b")
         .where("a <> b OR one < other")
         .selectExpr("least(one, other) AS menu_a", "greatest(one, other) AS menu_b", "n_shared", "similarity")
     )
@@ -151,7 +151,7 @@ def _min_hash_signatures(names: DataFrame, bands: int, band_size: int) -> DataFr
     minima = ", ".join(f"min(xxhash64(token, band * {band_size} + {row}))" for row in range(band_size))
     # With a shard's names in one task, the minima are taken before the bands multiply the shuffle.
     return (
-        names.repartition(shuffle_partitions(names.sparkSession), "kind", "shard")
+        spread(names, "kind", "shard")
         .selectExpr("kind", "token", f"explode(sequence(1, {bands})) AS band")
         .groupBy("kind", "band")
         .agg(*named(signature=f"xxhash64(band, {minima})"))

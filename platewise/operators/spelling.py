@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from platewise.functions.columns import named
 from platewise.functions.text import folded
 from platewise.operators.recipes import distinct_recipes, slot_lines
-from platewise.scaling.checkpoints import checkpoint
+from platewise.scaling.checkpoints import checkpoint, stored_copy
 from platewise.scaling.components import with_component
 from platewise.scaling.joins import lookup
-from platewise.scaling.sizes import shuffle_partitions
+from platewise.scaling.sizes import spread
 from platewise.schema import STORED_SLOTS
 
 
@@ -70,7 +70,7 @@ def ingredient_spelling_groups(dishes: DataFrame, prices: DataFrame, min_length:
     in_lists = prices.selectExpr("price_list_id", "row_no", "ingredient").distinct().selectExpr("ingredient")
     as_typed = in_recipes.union(in_lists).groupBy("ingredient").agg(*named(n_uses="count(*)"))
     spellings = as_typed.groupBy(*named(spelling=folded("ingredient"))).agg(*named(n_uses="sum(n_uses)"))
-    spellings = checkpoint(spellings.selectExpr("*", "monotonically_increasing_id() AS id"))
+    spellings = stored_copy(spellings.selectExpr("*", "monotonically_increasing_id() AS id"))
     spellings = spellings.where("spelling IS NOT NULL")
 
     edges = _single_edit_links(spellings.where(f"length(spelling) >= {min_length}"))
@@ -112,5 +112,5 @@ def _fingerprints(spellings: DataFrame) -> DataFrame:
             f"bit_xor({in_place}) {overall} AS whole_{half}",
             f"bit_xor({moved}) {overall} ^ bit_xor({in_place} ^ {moved}) {so_far} ^ {in_place} AS rest_{half}",
         ]
-    spread = spellings.repartition(shuffle_partitions(spellings.sparkSession), "id")
-    return spread.selectExpr("id", "posexplode(split(spelling, '')) AS (gap, letter)").selectExpr("id", "gap", *halves)
+    letters = spread(spellings, "id").selectExpr("id", "posexplode(split(spelling, '')) AS (gap, letter)")
+    return letters.selectExpr("id", "gap", *halves)

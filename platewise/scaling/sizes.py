@@ -1,7 +1,9 @@
-"""What Spark knows about sizes before it runs anything."""
+"""Sizes of tables and numbers of tasks."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+_COSTLY_BYTES_PER_TASK = 256 << 10
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the cluster spreads a shuffle."""
@@ -11,3 +13,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def estimated_bytes(rows: DataFrame) -> int:
     """The size by which Spark plans joins; for a stored table, that of its files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are small but costly to process, which adaptive execution would pack into a few tasks."""
+    spark = rows.sparkSession
+    useful = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _COSTLY_BYTES_PER_TASK)
+    return rows.repartition(min(useful, shuffle_partitions(spark)), *keys)

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from platewise import analyze_dishes, schema
 from platewise.jobs import exports
@@ -103,6 +104,20 @@ def test_a_failed_write_leaves_the_earlier_file(spark, tmp_path):
     assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"0.txt": "earlier"}
 
 
+def test_a_task_that_is_lost_halfway_is_redone_without_a_trace(spark, tmp_path):
+    def encode(stream, records):
+        lines = [f"{record['id']}\n".encode() for record in records]
+        stream.write(lines[0])
+        if TaskContext.get().attemptNumber() == 0 and lines[0] == b"2\n":
+            raise OSError("executor lost")
+        stream.writelines(lines[1:])
+        return len(lines)
+
+    files = write_files(spark.range(6).selectExpr("id", "id % 3 AS n"), str(tmp_path), ["n"], "{n}.txt", "id", encode)
+    assert sorted((file.n, file.n_written) for file in files.collect()) == [(0, 2), (1, 2), (2, 2)]
+    assert [path.read_text().split() for path in sorted(tmp_path.iterdir())] == [["0", "3"], ["1", "4"], ["2", "5"]]
+
+
 @running("export_pdf_reports", "small", "awkward")
 def test_every_menu_gets_a_pdf_with_its_figures(outcome):
     reports = grouped(sorted(outcome.stated("menu_report"), key=lambda line: line["line_no"]), "menu_id")

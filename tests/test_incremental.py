@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from platewise import schema
 from platewise.folders import Folder
 from platewise.jobs.archive import MonthlyArchive
+from platewise.streaming.backfill import backfill
 from platewise.streaming.dishes import FlagAlerts, MenuObservations
 from platewise.streaming.job import read_stream
 from platewise.streaming.menus import CurrentMenus, WeeklyFlags
@@ -121,6 +122,20 @@ def test_a_late_upload_corrects_its_week(spark, tmp_path, deliver):
     assert deliver(job, (schema.MENUS, late), stop_at="weeks") == [(datetime(2025, 1, 13).date(), 3, 2, 2, 2, 1, 1)]
 
 
+def test_a_stopped_backfill_resumes_and_delivers_nothing_twice(spark, tmp_path, stop_before_commit):
+    job = WeeklyFlags(spark, tmp_path / "job", frame(spark, schema.DISHES, [(1, 1, *STEAK)]))
+    menus = frame(
+        spark, schema.MENUS, [(1, 7, "a.xlsx", None, JANUARY, JANUARY), (2, 7, "a.xlsx", None, JANUARY, MARCH)]
+    )
+    stop_before_commit("weeks")
+    with pytest.raises(StreamingQueryException, match="stopped before committing"):
+        backfill(job, (menus, schema.MENUS), deliveries=2)
+
+    weeks = backfill(job, (menus, schema.MENUS), deliveries=2)
+    assert contents(weeks) == [(datetime(2025, 1, 13).date(), 2, 1, 1, 1, 1, 1)]
+    assert job.table("weeks").next_batch_id() == 2
+
+
 def test_a_bad_file_is_quarantined_and_dishes_are_appended_once(spark, tmp_path, deliver):
     job = WorkbookUploads(spark, tmp_path / "job")
     # The damaged file is made up for the test.

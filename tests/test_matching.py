@@ -77,7 +77,7 @@ def test_similar_menus(outcome):
 def drifting_menus():
     """Lineages of every size that drift at about the threshold, and a chain's many copies with their own specials."""
     chance, menus = random.Random(3), []
-    for size in (1, 2, 3, 4, 5, 9, 20, 45, 190, 205, 260):
+    for size in (1, 2, 3, 4, 5, 9, 20, 45, 190, 205, 260, 950, 1900):
         names = set(chance.sample(range(3 * size), size))
         for _ in range(14):
             menus.append(sorted(names))
