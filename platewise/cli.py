@@ -1,4 +1,4 @@
-"""The command line: analyse spreadsheets, or run a ready-made query."""
+"""The command line: analyse spreadsheets or tables, or run a ready-made query."""
 
 import argparse
 import inspect
@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewise import schema
 from platewise.folders import Folder
-from platewise.functions.metrics import STANDARD_LIMITS, Limits
+from platewise.functions.metrics import Limits
 from platewise.jobs import exports
+from platewise.jobs.dashboards import refresh_dashboards
 from platewise.jobs.uploads import process_uploads
+from platewise.operators.analysis import analyze_dishes, dish_summary
 from platewise.plans.catalog import all_queries
 from platewise.session import build_session
 from platewise.sinks.stored_table import publish
+from platewise.sources.tables import Tables
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -33,7 +36,18 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="platewise", description="Menu profitability and carbon footprint on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="show the ready-made queries")
+
+    uploads = commands.add_parser("uploads", help="analyse dish spreadsheets")
+    uploads.add_argument("dishes", help="a dish file, or a folder of them")
+    uploads.add_argument("--prices", help="one price file for all, or a folder with one named after each dish file")
+    uploads.add_argument("--factors", help="a CSV or Parquet table of ingredient and co2e_per_kg")
+    _add_analysis_options(uploads)
+    uploads.set_defaults(run=_run_uploads)
+
+    tables = commands.add_parser("tables", help="analyse the menus in a data folder")
+    tables.add_argument("data", help="the folder that holds the input tables")
+    _add_analysis_options(tables)
+    tables.set_defaults(run=_run_tables)
 
     query = commands.add_parser("query", help="run a ready-made query and store its rows in OUTPUT/result")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
@@ -41,56 +55,65 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("output")
     query.set_defaults(run=_run_query)
 
-    uploads = commands.add_parser("uploads", help="analyse dish spreadsheets")
-    uploads.add_argument("dishes", help="a dish file, or a folder of them")
-    uploads.add_argument("output")
-    uploads.add_argument(
-        "--prices", help="one price file for all dish files, or a folder with one of the same name for each"
-    )
-    uploads.add_argument("--factors", help="a CSV or Parquet table of ingredient and co2e_per_kg")
-    uploads.add_argument(
-        "--min-margin", type=float, default=STANDARD_LIMITS.min_margin, help="flag margins below this percent"
-    )
-    uploads.add_argument(
-        "--max-co2e", type=float, default=STANDARD_LIMITS.max_co2e, help="flag footprints above these kilograms"
-    )
-    uploads.add_argument(
-        "--slots", type=int, default=schema.STANDARD_SLOTS, help="how many ingredients of a dish to read"
-    )
-    uploads.add_argument("--workbooks", action="store_true", help="hand each spreadsheet back with the results added")
-    uploads.add_argument("--pdf", action="store_true", help="write a PDF report for each")
-    uploads.add_argument("--charts", action="store_true", help="store the tables behind the six charts")
-    uploads.add_argument("--date", type=date.fromisoformat, help="the date on the reports; today by default")
-    uploads.set_defaults(run=_run_uploads)
+    commands.add_parser("list", help="show the ready-made queries")
     return parser
 
 
-def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
-    query = all_queries()[options.name]
-    own_output = {"output": options.output} if "output" in inspect.signature(query).parameters else {}
-    publish(query(spark, options.data, **own_output), f"{options.output}/result").show()
+def _add_analysis_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("output", help="the folder for the tables analysis and summary, and whatever is asked for")
+    command.add_argument("--min-margin", type=float, default=Limits.min_margin, help="flag margins below this percent")
+    command.add_argument("--max-co2e", type=float, default=Limits.max_co2e, help="flag footprints above this many kg")
+    command.add_argument("--slots", type=int, default=schema.STANDARD_SLOTS, help="ingredients to read per dish")
+    command.add_argument("--workbooks", action="store_true", help="write a spreadsheet of each menu with its results")
+    command.add_argument("--pdf", action="store_true", help="write a PDF report of each menu")
+    command.add_argument("--dashboards", action="store_true", help="store the tables behind charts and reports")
+    command.add_argument("--date", type=date.fromisoformat, help="the date on the reports; today by default")
 
 
 def _run_uploads(spark: SparkSession, options: argparse.Namespace) -> None:
-    limits = Limits(options.min_margin, options.max_co2e)
     done = process_uploads(
         spark,
         options.dishes,
         options.prices,
         options.output,
         factors=options.factors and _read_factors(spark, options.factors),
-        limits=limits,
+        limits=_limits(options),
         slots=options.slots,
         share_prices=options.prices is not None and Folder(spark, options.prices).is_file(),
     )
-    menus = done.analysis.withColumnRenamed("upload_id", "menu_id")
     if options.workbooks:
         exports.export_uploads(done, f"{options.output}/workbooks")
+    _report_on(done.analysis.withColumnRenamed("upload_id", "menu_id"), options)
+    for kind, loaded in ("dish_files", done.dish_files), ("price_files", done.price_files):
+        if loaded is not None:
+            loaded.files.groupBy("status").count().toDF("status", kind).show()
+
+
+def _run_tables(spark: SparkSession, options: argparse.Namespace) -> None:
+    tables = Tables(spark, options.data)
+    inputs = tables.dishes, tables.prices, tables.carbon_factors, tables.menus
+    analysis = publish(analyze_dishes(*inputs, _limits(options), options.slots), f"{options.output}/analysis")
+    if options.workbooks:
+        exports.export_analysis(analysis, f"{options.output}/workbooks")
+    _report_on(analysis, options)
+    publish(dish_summary(analysis), f"{options.output}/summary").show()
+
+
+def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
+    query = all_queries()[options.name]
+    own_output = {"output": options.output} if "output" in inspect.signature(query).parameters else {}
+    publish(query(spark, options.data, **own_output), f"{options.output}/result").show()
+
+
+def _report_on(analysis: DataFrame, options: argparse.Namespace) -> None:
     if options.pdf:
-        exports.export_pdf_reports(menus, f"{options.output}/reports", options.date, limits)
-    if options.charts:
-        exports.export_chart_tables(menus, f"{options.output}/charts")
-    done.dish_files.files.groupBy("status").count().show()
+        exports.export_pdf_reports(analysis, f"{options.output}/reports", options.date, _limits(options))
+    if options.dashboards:
+        refresh_dashboards(analysis, f"{options.output}/dashboards", options.date, _limits(options))
+
+
+def _limits(options: argparse.Namespace) -> Limits:
+    return Limits(options.min_margin, options.max_co2e)
 
 
 def _read_factors(spark: SparkSession, path: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Helpers for passing SQL text to the DataFrame API."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,11 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]
 
 
+def sums(columns: Iterable[str]) -> list[Column]:
+    """Aggregates that add up each of these columns under its own name."""
+    return named(**{name: f"sum({name})" for name in columns})
+
+
 def quoted(name: str) -> str:
     """A column name that is safe in SQL text, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"

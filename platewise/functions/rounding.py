@@ -38,11 +38,6 @@ def hundredths(value: str) -> str:
     return f"rint(({value}) * 100D)"
 
 
-def sum_of_hundredths(value: str) -> str:
-    """Aggregate: the total of two-decimal values in whole hundredths; null if no BIGINT can hold it."""
-    return f"try_cast(sum({hundredths(value)}) AS BIGINT)"
-
-
 def mean_of_hundredths(total: str, count: str) -> str:
     """The mean behind a sum of hundredths; null when the count is 0."""
     return f"(try_divide({total}, {count}) / 100D)"

@@ -10,10 +10,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.functions.calendar import month_label
-from platewise.functions.columns import named
+from platewise.functions.columns import named, sums
 from platewise.functions.metrics import STANDARD_LIMITS, Limits
-from platewise.functions.rounding import sum_of_hundredths
 from platewise.operators.analysis import analyze_some_menus
+from platewise.operators.menu_figures import additive_totals
 from platewise.scaling.checkpoints import passing_copies
 from platewise.scaling.joins import lookup
 from platewise.sinks.stored_table import StoredTable
@@ -87,22 +87,19 @@ class MonthlyArchive:
 
     def monthly_totals(self) -> DataFrame:
         """What each month of the archive holds."""
-        return (
-            self.dishes()
-            .groupBy("upload_month", "menu_id", "late")
-            .agg(
-                *named(
-                    n_dishes="count(*)",
-                    n_flagged="count_if(flag <> '')",
-                    cost_cents=sum_of_hundredths("total_cost"),
-                    co2e_hundredths=sum_of_hundredths("co2e_kg"),
-                )
-            )
-            .groupBy("upload_month")
-            .agg(
-                *named(n_menus="count(*)", n_late_menus="count_if(late)"),
-                *named(**{name: f"sum({name})" for name in ("n_dishes", "n_flagged", "cost_cents", "co2e_hundredths")}),
-            )
+        figures = {**additive_totals(), "n_flagged": "count_if(flag <> '')"}
+        menus = self.dishes().groupBy("upload_month", "menu_id", "late").agg(*named(**figures))
+        months = menus.groupBy("upload_month").agg(
+            *named(n_menus="count(*)", n_late_menus="count_if(late)"), *sums(figures)
+        )
+        return months.selectExpr(
+            "upload_month",
+            "n_menus",
+            "n_late_menus",
+            "n_dishes",
+            "n_flagged",
+            "try_cast(cost_cents AS BIGINT) AS cost_cents",
+            "try_cast(co2e_hundredths AS BIGINT) AS co2e_hundredths",
         )
 
     def _all_files(self) -> DataFrame:

@@ -1 +1 @@
-"""Models learnt from the tables. None uses chance, so a rerun gives the same rows."""
+"""Models learnt from the tables. Seeds are fixed, so a rerun gives the same rows."""

@@ -46,10 +46,9 @@ def _standardized(dishes: DataFrame) -> DataFrame:
 
 
 def _distances(centres: list[tuple]) -> str:
-    squares = (
-        " + ".join(f"pow({axis} - {double(value)}, 2)" for axis, value in zip(_AXES, centre)) for centre in centres
-    )
-    return f"array({', '.join(squares)})"
+    """SQL for the array of a point's squared distances to the centres."""
+    squares = [[f"pow({axis} - {double(value)}, 2)" for axis, value in zip(_AXES, centre)] for centre in centres]
+    return f"array({', '.join(map(' + '.join, squares))})"
 
 
 def _nearest(centres: list[tuple]) -> str:
@@ -57,13 +56,13 @@ def _nearest(centres: list[tuple]) -> str:
 
 
 def _starting_centres(points: DataFrame, n_segments: int, tries: int = 8) -> list[tuple]:
+    """The best of several k-means++ runs on the grid's cells, weighted by their dishes."""
     cell = {
         axis: f"rint(greatest(least({axis}, {_GRID_REACH}), -{_GRID_REACH}) * {_GRID_STEPS}) / {_GRID_STEPS}"
         for axis in _AXES
     }
-    grid = np.array(
-        sorted(points.select(*named(**cell)).groupBy(*_AXES).count().collect()) or [(0, 0, 0, 1)], dtype=float
-    )
+    counts = sorted(points.groupBy(*named(**cell)).count().collect())
+    grid = np.array(counts or [(0, 0, 0, 1)], dtype=float)
     cells, weights = grid[:, :-1], grid[:, -1]
 
     def gaps(centres: np.ndarray) -> np.ndarray:
@@ -88,6 +87,7 @@ def _starting_centres(points: DataFrame, n_segments: int, tries: int = 8) -> lis
 def _refine(
     points: DataFrame, centres: list[tuple], n_segments: int, settled_share: float, max_passes: int
 ) -> list[tuple]:
+    """Lloyd's passes over all points. A segment that has none is restarted from an outlying point."""
     for _ in range(max_passes):
         by_segment = sorted(points.groupBy(*named(segment=_nearest(centres))).avg(*_AXES).collect())
         if not by_segment:

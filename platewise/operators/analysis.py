@@ -44,11 +44,7 @@ def analyze_dishes(
     details = {f"{name}_{slot}": slot_value(name, slot) for name in per_slot for slot in slot_numbers(slots)}
     totals = dish_totals(costed_slots(dishes, prices, factors, menus, slots), slots, **details)
     results = dish_flags(co2e_per_profit(dish_profit(dish_margin(totals))), limits)
-
-    # Names and notes bypass the price join and meet the totals already partitioned alike, so there is
-    # nothing to gain from a broadcast. Spark drops this side when none of its columns is used.
-    inputs = dishes.drop("selling_price").dropDuplicates(DISH_KEY).hint("merge")
-    return results.join(inputs, DISH_KEY, "left").selectExpr(*map(quoted, dishes.columns), *RESULT_COLUMNS, *details)
+    return with_input_columns(results, dishes).selectExpr(*map(quoted, dishes.columns), *RESULT_COLUMNS, *details)
 
 
 def analyze_some_menus(
@@ -116,6 +112,15 @@ def dish_totals(lines: DataFrame, slots: int = STANDARD_SLOTS, **more: str) -> D
     return round_measures(totals, ["co2e_kg", "total_cost"])
 
 
+def with_input_columns(totals: DataFrame, dishes: DataFrame) -> DataFrame:
+    """Give ``dish_totals`` the rest of each dish's columns, which need not travel through the price join.
+
+    Both sides are already partitioned by dish, so there is nothing to gain from a broadcast. Spark
+    drops the join when none of these columns is used.
+    """
+    return totals.join(dishes.drop("selling_price").dropDuplicates(DISH_KEY).hint("merge"), DISH_KEY, "left")
+
+
 def dish_co2e(lines: DataFrame, slots: int = STANDARD_SLOTS) -> DataFrame:
     """Each dish's ``co2e_kg``, from lines that have their carbon factor."""
     totals = lines.groupBy(*DISH_KEY).agg(*named(co2e_kg=slot_sum("line_co2e_kg", slots)))

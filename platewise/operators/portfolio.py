@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from platewise.functions.calendar import month_start, week_start
-from platewise.functions.columns import named
+from platewise.functions.columns import named, sums
 from platewise.functions.metrics import STANDARD_LIMITS, Limits
 from platewise.functions.rounding import hundredths, mean_of_hundredths
 from platewise.functions.text import folded
@@ -79,7 +79,7 @@ def portfolio_rollup(analysis: DataFrame, menus: DataFrame, limits: Limits = STA
 
     counts = {"n_menus": "count(DISTINCT menu_id)", "n_loss": "count_if(profit < 0)", **additive_totals(limits)}
     cells = dishes.groupBy("venue_id", "month_start").agg(*named(**counts))
-    totals = _at_every_level(cells).groupBy(*_LEVEL).agg(*named(**{name: f"sum({name})" for name in counts}))
+    totals = _at_every_level(cells).groupBy(*_LEVEL).agg(*sums(counts))
     medians = lower_median(_at_every_level(dishes), _LEVEL, "margin_pct")
     return lookup(totals, medians, _LEVEL).selectExpr(
         *_LEVEL, "n_menus", "n_dishes", "n_low", "n_high", "n_loss", *AVERAGES, "median AS median_margin_pct"

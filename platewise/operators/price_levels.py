@@ -6,13 +6,21 @@ solve it without ever forming the venue-by-venue matrix: a pass is two joins wit
 the (venue, ingredient) cells, and only five scalars per pass leave the cluster.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 
 from platewise.functions.columns import double, named
 from platewise.scaling.checkpoints import stored_copy
 from platewise.scaling.components import with_component
 from platewise.scaling.joins import lookup
 
+_PASS_TOTALS = {
+    "imbalance": "max(abs(residual / diagonal))",
+    "residual_norm": "sum(residual * residual / diagonal)",
+    "image_norm": "sum(image * image / diagonal)",
+    "overlap": "sum(residual * image / diagonal)",
+    "curvature": "sum(direction * image)",
+}
+
 
 def venue_price_levels(quotes: DataFrame, tolerance: float = 1e-11, max_passes: int = 10_000) -> DataFrame:
     """Each venue's ``price_level``, where 1.1 means 10% dearer than is usual in its market.
@@ -62,21 +70,9 @@ def _venue_effects(cells: DataFrame, tolerance: float, max_passes: int) -> DataF
             f"effect + {double(step)} * direction AS effect",
             f"{residual} / diagonal + {double(momentum)} * direction AS direction",
         )
-        sums = Observation()
-        state = stored_copy(
-            moved.join(_laplacian_image(cells, moved), "venue_id").observe(
-                sums,
-                *named(
-                    imbalance="max(abs(residual / diagonal))",
-                    residual_norm="sum(residual * residual / diagonal)",
-                    image_norm="sum(image * image / diagonal)",
-                    overlap="sum(residual * image / diagonal)",
-                    curvature="sum(direction * image)",
-                ),
-            )
-        )
-        total = sums.get
-        imbalance = total.get("imbalance") or 0
+        state = stored_copy(moved.join(_laplacian_image(cells, moved), "venue_id"))
+        total = state.select(*named(**_PASS_TOTALS)).first()
+        imbalance = total["imbalance"] or 0
         if imbalance < least_imbalance:
             best, least_imbalance = state, imbalance
         # Once only rounding noise is left, further passes amplify it.
@@ -84,7 +80,7 @@ def _venue_effects(cells: DataFrame, tolerance: float, max_passes: int) -> DataF
         if imbalance <= tolerance or only_noise_left or total["curvature"] <= 0:
             return best.selectExpr("venue_id", "effect")
         step = total["residual_norm"] / total["curvature"]
-        # The next residual's norm follows from these sums, which saves a second job in every pass.
+        # The next residual's norm follows from these sums, which saves summing twice in every pass.
         next_norm = total["residual_norm"] - 2 * step * total["overlap"] + step**2 * total["image_norm"]
         momentum = max(next_norm, 0) / total["residual_norm"]
     raise RuntimeError(f"The price levels did not settle within {max_passes} passes.")
@@ -92,8 +88,7 @@ def _venue_effects(cells: DataFrame, tolerance: float, max_passes: int) -> DataF
 
 def _laplacian_image(cells: DataFrame, state: DataFrame) -> DataFrame:
     """Per venue, how far its ``direction`` lies above the mean direction of the names that it lists."""
-    spread = lookup(cells, state.selectExpr("venue_id", "direction"), ["venue_id"])
-    means = spread.groupBy("ingredient").agg(*named(mean_direction="sum(direction * n / name_n)"))
-    return lookup(spread, means, ["ingredient"]).groupBy("venue_id").agg(
-        *named(image="sum(n * (direction - mean_direction))")
-    )
+    cells = lookup(cells, state.selectExpr("venue_id", "direction"), ["venue_id"])
+    means = cells.groupBy("ingredient").agg(*named(mean_direction="sum(direction * n / name_n)"))
+    by_venue = lookup(cells, means, ["ingredient"]).groupBy("venue_id")
+    return by_venue.agg(*named(image="sum(n * (direction - mean_direction))"))

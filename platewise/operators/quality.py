@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from platewise.functions.columns import double, named
+from platewise.functions.columns import double, named, sums
 from platewise.functions.slots import filled_slots, is_filled, slot_count
 from platewise.functions.text import stripped
 from platewise.operators.analysis import costed_slots
@@ -39,9 +39,7 @@ def menu_data_gaps(
     line_gaps = costed_slots(dishes, prices, factors, menus).groupBy(*DISH_KEY).agg(*named(**of_lines))
 
     counts = [*of_rows, *of_lines]
-    totals = row_gaps.join(line_gaps, DISH_KEY).groupBy("menu_id").agg(
-        *named(**{name: f"sum({name})" for name in counts})
-    )
+    totals = row_gaps.join(line_gaps.hint("merge"), DISH_KEY).groupBy("menu_id").agg(*sums(counts))
     return totals.join(menus.selectExpr("menu_id", "true AS listed"), "menu_id", "full").selectExpr(
         "menu_id", "listed IS NOT NULL AS registered", *(f"coalesce({name}, 0) AS {name}" for name in counts)
     )
@@ -59,6 +57,7 @@ def unknown_ingredients(lines: DataFrame, factors: DataFrame) -> DataFrame:
     )
     all_lines = usage.selectExpr("sum(n_lines)").scalar()
 
+    # All unknown names form one group, which is sliced like any other if it is large.
     ranked = ordered_groups(usage.where("known IS NULL"), ["known"], ["n_lines DESC", "ingredient_key"]).add(
         position=row_number(), lines_added=running_sum("n_lines"), lines_unknown=group_sum("n_lines")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from platewise.functions.columns import double, named
 from platewise.functions.metrics import STANDARD_LIMITS, Limits, margin_at, profit_at
-from platewise.functions.rounding import sum_of_hundredths
+from platewise.functions.rounding import hundredths
 from platewise.functions.slots import is_filled, slot_count, slot_sum
 from platewise.functions.text import stripped
 from platewise.operators.analysis import (
@@ -20,11 +20,12 @@ from platewise.operators.analysis import (
     dish_profit,
     dish_totals,
     round_measures,
+    with_input_columns,
 )
 from platewise.operators.factors import with_carbon_factor
 from platewise.operators.price_trends import newest_quotes
 from platewise.operators.prices import latest_prices, market_prices, quotes
-from platewise.operators.recipes import conform_dishes, distinct_dishes
+from platewise.operators.recipes import conform_dishes
 from platewise.operators.revisions import current_menus
 from platewise.scaling.joins import lookup
 from platewise.schema import DISH_KEY, STANDARD_SLOTS, STORED_SLOTS, slot_numbers
@@ -103,7 +104,7 @@ def hidden_loss_dishes(
     hidden = recosted.where(
         f"selling_price > 0 AND NOT {limits.low()} AND {limits.low('full_margin_pct', 'full_cost')}"
     )
-    return hidden.join(distinct_dishes(dishes).selectExpr(*DISH_KEY, "dish_name"), DISH_KEY).selectExpr(
+    return with_input_columns(hidden, dishes.selectExpr(*DISH_KEY, "dish_name")).selectExpr(
         *DISH_KEY, "dish_name", "total_cost", "margin_pct", "full_cost", "full_margin_pct", "full_profit", "n_filled"
     )
 
@@ -114,9 +115,8 @@ def margin_after_price_creep(
     """Each dish of a current menu costed again at its venue's newest quotes, which beat even its own costs."""
     current = current_menus(menus).selectExpr("menu_id", "venue_id", "price_list_id")
     lines = costed_slots(lookup(dishes, current, ["menu_id"], "inner"), prices, keep=["venue_id", "price_list_id"])
-    lines = lookup(
-        lines, newest_quotes(quotes(prices, price_lists)), {"venue_id": "venue_id", "ingredient_key": "ingredient"}
-    )
+    newest = newest_quotes(quotes(prices, price_lists))
+    lines = lookup(lines, newest, {"venue_id": "venue_id", "ingredient_key": "ingredient"})
     totals = dish_totals(
         lines,
         venue_id="max(venue_id)",
@@ -144,18 +144,14 @@ def price_shock_exposure(
 ) -> DataFrame:
     """Per ingredient, the dishes that turn low-margin or loss-making if it alone costs ``rise`` times as much."""
     slots = slot_numbers(STANDARD_SLOTS)
-    priced = analyze_dishes(dishes, prices, menus=menus, limits=limits, per_slot=["unit_cost"]).selectExpr(
-        "*", *(
-            f"if(unit_cost_{slot} IS NOT NULL, {stripped(f'ingredient_{slot}')}, NULL) AS key_{slot}" for slot in slots
-        )
-    )
-    keys = ", ".join(f"key_{slot}" for slot in slots)
+    keys = {f"key_{slot}": f"if(unit_cost_{slot} IS NULL, NULL, {stripped(f'ingredient_{slot}')})" for slot in slots}
+    priced = analyze_dishes(dishes, prices, menus=menus, per_slot=["unit_cost"]).select("*", *named(**keys))
     new_cost = " + ".join(
         f"coalesce(qty_g_{slot} * (unit_cost_{slot} * if(key_{slot} = ingredient_key, {double(rise)}, 1D)), 0D)"
         for slot in slots
     )
     shocks = (
-        priced.selectExpr("*", f"explode(array_distinct(array({keys}))) AS ingredient_key")
+        priced.selectExpr("*", f"explode(array_distinct(array({', '.join(keys)}))) AS ingredient_key")
         .where("ingredient_key IS NOT NULL")
         .selectExpr("*", f"{new_cost} AS new_cost")
     )
@@ -165,7 +161,7 @@ def price_shock_exposure(
     return outcomes.groupBy("ingredient_key").agg(
         *named(
             n_dishes="count(*)",
-            added_cents=sum_of_hundredths("new_cost - total_cost"),
+            added_cents=f"try_cast(sum({hundredths('new_cost')} - {hundredths('total_cost')}) AS BIGINT)",
             n_newly_low="count_if(newly_low)",
             n_menus_hit="count(DISTINCT if(newly_low, menu_id, NULL))",
             n_newly_loss=f"count_if(profit >= 0 AND {profit_at('new_cost')} < 0)",
@@ -197,6 +193,7 @@ def threshold_sweep(
             of_menu="struct(max(low_band) AS low_band, max(high_band) AS high_band, 0L AS n_dishes, 1L AS n_menus)",
         )
     )
+    # Keeps the grid whole when there are no dishes.
     empty_band = analysis.sparkSession.sql("SELECT 0, 0, 0L, 0L")
     bands = (
         menus.selectExpr("inline(array_append(of_dishes, of_menu))")

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.jobs.exports import export_chart_tables, export_reports
+from platewise.jobs.dashboards import export_chart_tables, export_reports
 from platewise.operators import error_bars, menu_figures, rankings, reports
 from platewise.plans.inputs import analysis_of, costs_of, footprints_of
 from platewise.scaling.checkpoints import new_folder

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.functions.columns import named
+from platewise.functions.columns import named, sums
 from platewise.functions.metrics import STANDARD_LIMITS, Limits
 from platewise.operators.analysis import analyze_dishes, dish_warnings
 from platewise.operators.menu_figures import AVERAGES, additive_totals, menu_totals
@@ -57,8 +57,8 @@ class MenuObservations(DishJob):
     def apply(self, batch: DataFrame, batch_id: int, keep: Keep) -> None:
         worst = "min(struct(margin_pct, row_no)) FILTER (WHERE margin_pct IS NOT NULL)"
         totals = keep(menu_totals(self.analyze(batch, keep), self.limits, worst=worst))
-        sums = named(**{name: f"sum({name})" for name in additive_totals()}, worst="min(worst)")
-        self.table("menus", ["menu_id"]).merge(totals, batch_id, lambda parts: parts.groupBy("menu_id").agg(*sums))
+        combined = [*sums(additive_totals()), *named(worst="min(worst)")]
+        self.table("menus", ["menu_id"]).merge(totals, batch_id, lambda parts: parts.groupBy("menu_id").agg(*combined))
 
     def result(self) -> DataFrame:
         return (

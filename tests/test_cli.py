@@ -19,10 +19,24 @@ def test_one_dish_file_and_one_price_file_give_tables_a_workbook_and_a_report(sp
         ("lunch.xlsx", 1, "Ragu", 10.0, 4.5, 55.0, 1.5, "⚠️ Low margin  🌍 High CO₂"),
         ("lunch.xlsx", 2, "Penne", 8.0, 0.4, 95.0, 0.0, ""),
     ]
-    assert len(list(tmp_path.glob("out/workbooks/*.xlsx"))) == len(list(tmp_path.glob("out/reports/*.pdf"))) == 1
+    assert [path.name for path in tmp_path.glob("out/workbooks/*")] == ["upload-lunch.xlsx"]
+    assert [path.name for path in tmp_path.glob("out/reports/*")] == ["menu-lunch-1.pdf"]
     assert "ok" in capsys.readouterr().out
 
 
+def test_a_data_folder_gives_every_dashboard_table_under_the_given_limits(spark, data_dirs, tmp_path):
+    main(
+        ["tables", data_dirs["awkward"], str(tmp_path), "--dashboards", "--max-co2e", "5", "--date", "2025-03-04"],
+        spark,
+    )
+
+    names = ["charts", "error_bars", "observations", "quadrants", "reports"]
+    tables = {name: read_table(spark, tmp_path / "dashboards" / name) for name in names}
+    n_high = read_table(spark, tmp_path / "summary").where("co2e_kg > 5").count()
+    assert tables["observations"].selectExpr("sum(n_high_co2e)").first()[0] == n_high > 0
+    assert tables["reports"].where("kind = 'date'").first().text == "Date: March 04, 2025"
+
+
 def test_a_query_by_name(spark, data_dirs, tmp_path):
     main(["query", "latest_prices", data_dirs["awkward"], str(tmp_path)], spark)
     assert read_table(spark, tmp_path / "result").count() > 0

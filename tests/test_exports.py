@@ -11,7 +11,7 @@ import pytest
 from pyspark import TaskContext
 
 from platewise import analyze_dishes, schema
-from platewise.jobs import exports
+from platewise.jobs import dashboards, exports
 from platewise.operators.charts import CHARTS
 from platewise.scaling.checkpoints import checkpoint
 from platewise.sinks.files import write_files
@@ -143,10 +143,10 @@ def test_pdf_names_wrap_across_pages_and_volumes_are_numbered(analysis, tmp_path
 
 
 def test_stored_reports_are_in_reading_order(analysis, tmp_path):
-    exports.export_reports(analysis, tmp_path)
+    dashboards.export_reports(analysis, tmp_path)
     assert pq.read_table(tmp_path / "commit=0")["line_no"].to_pylist() == list(range(1, 13))
 
 
 def test_each_chart_has_a_table_of_its_own(analysis, tmp_path):
-    exports.export_chart_tables(analysis, tmp_path)
+    dashboards.export_chart_tables(analysis, tmp_path)
     assert {path.name for path in tmp_path.glob("commit=0/*/chart=*")} == {f"chart={chart}" for chart in CHARTS}

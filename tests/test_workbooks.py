@@ -179,6 +179,7 @@ def test_files_in_folders_pair_by_their_relative_path(spark, tmp_path):
         "my dishes/north/café 100%.xlsx": workbooks.PLAIN,
         "my dishes/B.XLSX": workbooks.PLAIN,
         "my dishes/~$B.xlsx": b"lock",
+        "my dishes/zero bytes.xlsx": b"",
         "prices/north/café 100%.xlsx": workbooks.PRICE_FILES[1][1],
         "prices/B.XLSX": workbooks.PRICE_FILES[2][1],
     }
@@ -196,4 +197,4 @@ def test_files_in_folders_pair_by_their_relative_path(spark, tmp_path):
     sizes = {
         name: read_table(spark, tmp_path / "out" / name).count() for name in ("summary", "quarantine", "price_errors")
     }
-    assert sizes == {"summary": 6, "quarantine": 1, "price_errors": 1}
+    assert sizes == {"summary": 6, "quarantine": 2, "price_errors": 1}
