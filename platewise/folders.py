@@ -15,13 +15,17 @@ class Folder:
         """The full address, which means the same on every machine."""
         return self.file_system.makeQualified(self.path).toUri().toASCIIString()
 
+    def exists(self) -> bool:
+        """Whether anything is at the path."""
+        return self.file_system.exists(self.path)
+
     def is_file(self) -> bool:
         """Whether the path names a single file after all."""
         return self.file_system.getFileStatus(self.path).isFile()
 
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder does not exist."""
-        if not self.file_system.exists(self.path):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self.file_system.listStatus(self.path))
 

@@ -37,15 +37,15 @@ def quarantined(files: DataFrame, loaded: LoadedWorkbooks) -> DataFrame:
 
 
 def validate_workbooks(spark: SparkSession, dish_source: Source, price_source: Source, output: str) -> DataFrame:
-    """Judge every dish and price file. The unusable ones go to the table ``output/rejected``."""
-    verdicts, rejected = [], []
+    """Check every dish and price file. The unusable ones go to the table ``output/rejected``."""
+    statuses, rejected = [], []
     for kind, source, layout in ("dish", dish_source, dish_layout()), ("price", price_source, PRICE_LAYOUT):
         files = workbook_files(spark, source)
         loaded = load_workbooks(files, layout)
-        verdicts.append(loaded.files.selectExpr(f"'{kind}' AS kind", "*"))
+        statuses.append(loaded.files.selectExpr(f"'{kind}' AS kind", "*"))
         rejected.append(quarantined(files, loaded).selectExpr(f"'{kind}' AS kind", "*"))
     publish(rejected[0].union(rejected[1]), f"{output}/rejected")
-    return verdicts[0].union(verdicts[1])
+    return statuses[0].union(statuses[1])
 
 
 def load_dishes(spark: SparkSession, source: Source, output: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What a dish would usually sell for, judging by its recipe."""
+"""What a dish would usually sell for, going by its recipe."""
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression

@@ -31,11 +31,12 @@ BUILTIN_FACTORS = {
     "White Fish": 5.5,
     "Yogurt": 2.1,
 }
+_BUILTIN_PAIRS = [f"{literal(name)}, {double(factor)}" for name, factor in BUILTIN_FACTORS.items()]
 
 
 def carbon_factors(spark: SparkSession) -> DataFrame:
     """The built-in factors as a table of ``ingredient`` and ``co2e_per_kg``."""
-    rows = ", ".join(f"({literal(name)}, {double(factor)})" for name, factor in BUILTIN_FACTORS.items())
+    rows = ", ".join(f"({pair})" for pair in _BUILTIN_PAIRS)
     return spark.sql(f"VALUES {rows} AS factors (ingredient, co2e_per_kg)")
 
 
@@ -44,8 +45,12 @@ def with_carbon_factor(lines: DataFrame, factors: DataFrame | None = None) -> Da
 
     ``factors`` has one row per ingredient and defaults to the built-in ones.
     """
-    factors = carbon_factors(lines.sparkSession) if factors is None else factors
-    found = lookup(lines, factors.selectExpr("ingredient", "co2e_per_kg AS _factor"), {"ingredient_key": "ingredient"})
+    if factors is None:
+        # Unlike a join, a literal map drops out of the plan when no footprint is asked for.
+        found = lines.selectExpr("*", f"try_element_at(map({', '.join(_BUILTIN_PAIRS)}), ingredient_key) AS _factor")
+    else:
+        table = factors.selectExpr("ingredient AS ingredient_key", "co2e_per_kg AS _factor")
+        found = lookup(lines, table, ["ingredient_key"])
     return found.selectExpr(
         "* EXCEPT (_factor)",
         "_factor IS NOT NULL AS has_factor",

@@ -77,9 +77,5 @@ def approx_common_flagged_names(
     merged = lanes.groupBy("reason").agg(
         *named(sketch=f"approx_top_k_combine(sketch, {tracked})", n_total="sum(n_total)")
     )
-    return (
-        merged.selectExpr(
-            "reason", f"inline(approx_top_k_estimate(sketch, {tracked})) AS (name_key, n_dishes)", "n_total"
-        )
-        .where(f"n_dishes >= {double(min_share)} * n_total")
-    )
+    counts = f"inline(approx_top_k_estimate(sketch, {tracked})) AS (name_key, n_dishes)"
+    return merged.selectExpr("reason", counts, "n_total").where(f"n_dishes >= {double(min_share)} * n_total")

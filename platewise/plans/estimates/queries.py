@@ -32,7 +32,7 @@ def approx_common_flagged_names(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def suggest_selling_prices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """What each dish would usually sell for, judging by its recipe."""
+    """What each dish would usually sell for, going by its recipe."""
     tables = Tables(spark, data_dir)
     fit = selling_prices.suggest_selling_prices(tables.dishes, tables.prices, tables.carbon_factors, tables.menus)
     return _reported(fit, output or new_folder(spark, "selling-prices"))
@@ -46,7 +46,7 @@ def impute_list_prices(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def predict_high_co2e_from_name(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The chance that each dish is high-carbon, judging by its name alone."""
+    """The chance that each dish is high-carbon, going by its name alone."""
     fit = carbon_screen.predict_high_co2e_from_name(footprints_of(spark, data_dir), Tables(spark, data_dir).menus)
     return _reported(fit, output or new_folder(spark, "carbon-screen"))
 

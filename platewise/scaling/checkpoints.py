@@ -42,7 +42,7 @@ def reusable(rows: DataFrame) -> DataFrame:
     steps = [rows._jdf.queryExecution().analyzed()]
     for step in steps:
         inputs = step.children()
-        if inputs.nonEmpty() and step.nodeName() not in _ROW_BY_ROW_STEPS:
+        if inputs.nonEmpty() and not (step.nodeName() in _ROW_BY_ROW_STEPS and step.deterministic()):
             return checkpoint(rows)
         steps += map(inputs.apply, range(inputs.size()))
     return rows

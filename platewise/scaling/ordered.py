@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions.columns import named
+from platewise.functions.columns import named, quoted
 from platewise.scaling.checkpoints import checkpoint, reusable
 from platewise.scaling.joins import lookup
 from platewise.scaling.sizes import shuffle_partitions
@@ -172,4 +172,4 @@ def _add_to_slices(sliced: DataFrame, n_slices: int, keys: Sequence[str], column
     carried = sliced.groupBy(*keys, "_slice").agg(*named(**summaries)).selectExpr(*keys, "_slice", *carries)
     # One task per slice. The window's own shuffle would hash several slices to the same task.
     spread = sliced.repartitionById(n_slices, "_slice")
-    return lookup(spread, F.broadcast(carried), [*keys, "_slice"]).selectExpr(*sliced.columns, *results)
+    return lookup(spread, F.broadcast(carried), [*keys, "_slice"]).selectExpr(*map(quoted, sliced.columns), *results)

@@ -84,6 +84,18 @@ def test_a_large_menu_fills_volumes_and_a_rerun_replaces_them(analysis, tmp_path
     assert_same_rows(totals, [(1, 2, "Soup (small) \\ cup"), (2, 2, LONG_NAME), (3, 1, "Tea")])
 
 
+def test_menus_named_by_paths_with_a_column_of_their_own(strained, tmp_path):
+    ids = ["north/café 100%.xlsx", "../up", "a.XLSX", "a.XLSX.xlsx", "x" + "é" * 200, "y" + "é" * 200]
+    columns = "menu_id STRING, row_no BIGINT, dish_name STRING, selling_price DOUBLE, size DOUBLE"
+    dishes = frame(strained, columns, [(menu_id, row_no, menu_id, 3.0, 0.25) for menu_id in ids for row_no in range(5)])
+    files = exports.export_analysis(analyze_dishes(dishes.withColumnRenamed("size", "Cup (l.)")), str(tmp_path))
+
+    totals = exports.control_totals(files).collect()
+    assert_same_rows([(file.menu_id, file.first_dish_name, file.n_rows) for file in totals], zip(ids, ids, [5] * 6))
+    assert {Path(file.path).parent for file in totals} == {tmp_path}
+    assert [row[2] for row in sheet_of(totals[0].path)[:2]] == ["Cup (l.)", 0.25]
+
+
 def test_a_sheet_too_large_for_the_plain_zip_format(analysis, tmp_path, monkeypatch):
     monkeypatch.setattr("platewise.sinks.xlsx._ZIP64_FROM", 5000)
     [file] = exports.export_analysis(analysis, str(tmp_path)).collect()

@@ -47,5 +47,9 @@ def test_footprints_need_no_costs(unbroadcast, data_dirs):
     assert not re.search("prices.parquet|cost_per_g", plan_of(unbroadcast, data_dirs, "dish_co2e"))
 
 
+def test_costs_need_no_factors(unbroadcast, data_dirs):
+    assert not re.search("carbon_factors|Arborio|_factor", plan_of(unbroadcast, data_dirs, "dish_margin"))
+
+
 def test_preview_limits_rows_before_gathering_a_menu(spark, data_dirs):
     assert re.search(r"WindowGroupLimit .* 5, Partial", plan_of(spark, data_dirs, "preview"))

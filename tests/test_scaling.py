@@ -109,6 +109,7 @@ def test_only_derived_rows_are_checkpointed(spark, data_dirs):
     stored = spark.read.parquet(f"{data_dirs['small']}/menus.parquet").where("venue_id > 0").select("venue_id")
     assert reusable(stored) is stored
     assert reusable(stored.distinct()).inputFiles() == []
+    assert reusable(stored.where("rand() < 0.5")).inputFiles() == []
 
 
 def test_passing_copies_leave_nothing_behind(spark):

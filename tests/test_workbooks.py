@@ -85,9 +85,8 @@ def analyze_plainly(outcome):
 @running("validate_workbooks", "awkward")
 def test_each_fault_gets_its_status(outcome):
     dish_files = sorted(row for row in outcome.rows if row[0] == "dish")
-    assert [row[3] for row in dish_files] == (
-        ["ok"] * 4 + ["skipped"] * 2 + ["unreadable"] * 4 + ["missing_header"] * 2
-    ) + ["bad_number", "missing_header", "unreadable", "ok", "ok"]
+    statuses = ["ok"] * 4 + ["skipped"] * 2 + ["unreadable"] * 4 + ["missing_header"] * 2
+    assert [row[3] for row in dish_files] == [*statuses, "bad_number", "missing_header", "unreadable", "ok", "ok"]
     assert [row[4] for row in dish_files[:4]] == [2, 2, 5, 0]
     assert dish_files[12][5:7] == (2, "Qty 1 (g)")
 
