@@ -93,6 +93,23 @@ def test_a_late_price_becomes_the_previous_one(spark, tmp_path, deliver):
     assert contents(job.table("set_aside").read()) == [(9, 1, "Egg", 0.9)]
 
 
+def test_a_job_can_keep_running_and_take_one_file_a_batch(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for row_no in (1, 2):
+        pq.write_table(arrow_table(schema.PRICES, [(1, row_no, "Egg", row_no / 10)]), landing / f"{row_no}.parquet")
+    job = VenuePrices(spark, tmp_path / "job", frame(spark, schema.PRICE_LISTS, [(1, 7, JANUARY)]))
+
+    query = job.start(read_stream(spark, landing, schema.PRICES, max_files=1), every="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert contents(job.result()) == [(7, "Egg", 1, 0.2, None, None)]
+    assert job.table("prices").next_batch_id() == 2
+
+
 def test_a_dish_is_stored_at_once_and_follows_its_prices(spark, tmp_path, deliver):
     job = Recosting(spark, tmp_path / "job", frame(spark, schema.MENUS, [(1, 7, "a.xlsx", 4)]))
     steak, unpriced = (1, 2, 6.0, 40.0, 4.0, True, 0), (1, 1, 0.0, 100.0, 10.0, False, 0)
