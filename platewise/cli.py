@@ -82,7 +82,7 @@ def _run_uploads(spark: SparkSession, options: argparse.Namespace) -> None:
         share_prices=options.prices is not None and Folder(spark, options.prices).is_file(),
     )
     if options.workbooks:
-        exports.export_uploads(done, f"{options.output}/workbooks")
+        publish(exports.export_uploads(done, f"{options.output}/workbooks"), f"{options.output}/workbook_files")
     _report_on(done.analysis.withColumnRenamed("upload_id", "menu_id"), options)
     for kind, loaded in ("dish_files", done.dish_files), ("price_files", done.price_files):
         if loaded is not None:
@@ -94,7 +94,7 @@ def _run_tables(spark: SparkSession, options: argparse.Namespace) -> None:
     inputs = tables.dishes, tables.prices, tables.carbon_factors, tables.menus
     analysis = publish(analyze_dishes(*inputs, _limits(options), options.slots), f"{options.output}/analysis")
     if options.workbooks:
-        exports.export_analysis(analysis, f"{options.output}/workbooks")
+        publish(exports.export_analysis(analysis, f"{options.output}/workbooks"), f"{options.output}/workbook_files")
     _report_on(analysis, options)
     publish(dish_summary(analysis), f"{options.output}/summary").show()
 
@@ -107,7 +107,8 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _report_on(analysis: DataFrame, options: argparse.Namespace) -> None:
     if options.pdf:
-        exports.export_pdf_reports(analysis, f"{options.output}/reports", options.date, _limits(options))
+        files = exports.export_pdf_reports(analysis, f"{options.output}/reports", options.date, _limits(options))
+        publish(files, f"{options.output}/report_files")
     if options.dashboards:
         refresh_dashboards(analysis, f"{options.output}/dashboards", options.date, _limits(options))
 

@@ -21,6 +21,8 @@ def test_one_dish_file_and_one_price_file_give_tables_a_workbook_and_a_report(sp
     ]
     assert [path.name for path in tmp_path.glob("out/workbooks/*")] == ["upload-lunch.xlsx"]
     assert [path.name for path in tmp_path.glob("out/reports/*")] == ["menu-lunch-1.pdf"]
+    assert read_table(spark, tmp_path / "out/workbook_files").first().path.endswith("/workbooks/upload-lunch.xlsx")
+    assert read_table(spark, tmp_path / "out/report_files").first().n_pages == 1
     assert "ok" in capsys.readouterr().out
 
 
