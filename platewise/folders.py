@@ -33,6 +33,10 @@ class Folder:
         """Make the folder and any missing parents."""
         self.file_system.mkdirs(self.path)
 
+    def remove(self) -> None:
+        """Delete the folder and all in it. Only for folders that the caller made itself."""
+        self.file_system.delete(self.path, True)
+
     def touch(self, name: str) -> None:
         """Create an empty file, which appears atomically even on an object store."""
         self.file_system.create(self._new_path(self.path, name), False).close()

@@ -14,7 +14,7 @@ from platewise.functions.columns import named, sums
 from platewise.functions.metrics import STANDARD_LIMITS, Limits
 from platewise.operators.analysis import analyze_some_menus
 from platewise.operators.menu_figures import additive_totals
-from platewise.scaling.checkpoints import passing_copies
+from platewise.scaling.checkpoints import Steps
 from platewise.scaling.joins import lookup
 from platewise.sinks.stored_table import StoredTable
 
@@ -66,8 +66,8 @@ class MonthlyArchive:
         if archived is not None:
             due = due.join(archived, "menu_id", "anti")
 
-        with passing_copies(self.spark) as keep:
-            due = keep(due)
+        with Steps(self.spark) as steps:
+            due = steps.store(due)
             filing = due.selectExpr(
                 "menu_id",
                 f"coalesce({month_label('uploaded_at')}, 'unknown') AS upload_month",

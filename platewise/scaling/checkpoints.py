@@ -2,14 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.folders import Folder
 
 _ROW_BY_ROW_STEPS = {"Project", "Filter", "Generate", "SubqueryAlias", "Union"}
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,20 +53,49 @@ def stored_copy(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the copy has a measured size. Loops need that: estimates multiply at every
     join, so after a few passes nothing would look small enough to broadcast.
     """
-    return _copy(rows.sparkSession, rows, new_folder(rows.sparkSession, "step"))
+    return _copy(rows, new_folder(rows.sparkSession, "step"))
 
 
-@contextmanager
-def passing_copies(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a ``stored_copy`` whose tables go into a new folder that is removed when the block ends."""
-    folder = new_folder(spark, "passing")
-    try:
-        yield lambda rows: _copy(spark, rows, f"{folder}/{uuid.uuid4().hex}")
-    finally:
-        made = Folder(spark, folder)
-        made.file_system.delete(made.path, True)
+class Steps:
+    """The tables that a job writes on its way, in a new folder that is removed when the ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_folder(spark, "passing")
+        self._paths: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> "Steps":
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        Folder(self._spark, self._folder).remove()
 
+    def new_path(self) -> str:
+        """An unused path in the folder."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
 
-def _copy(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    def store(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Like ``stored_copy``. A loop names the table of its previous pass as ``replacing`` to retire it."""
+        path = self.new_path()
+        stored = _copy(rows, path, self._spark)
+        self._paths[stored] = path
+        if replacing is not None:
+            self.retire(replacing)
+        return stored
+
+    def retire(self, *tables: DataFrame) -> None:
+        """Remove tables that ``store`` returned and that nothing will read again."""
+        for table in tables:
+            Folder(self._spark, self._paths.pop(table)).remove()
+
+
+def _copy(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
+    # Nothing reads the shuffles behind a written table again, so their files need not wait for a garbage collection.
+    settings = rows.sparkSession.conf
+    before = settings.get(_DROP_SHUFFLE_FILES)
+    settings.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        settings.set(_DROP_SHUFFLE_FILES, before)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)

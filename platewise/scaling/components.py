@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from platewise.functions.columns import named
-from platewise.scaling.checkpoints import stored_copy
+from platewise.scaling.checkpoints import Steps, stored_copy
 from platewise.scaling.joins import lookup
 
 _LINKS_IN_MEMORY = 2_000_000
@@ -25,15 +25,20 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame, name: str) ->
     ``edges`` has two BIGINT columns; direction, repeats and loops do not matter.
     """
     links = edges.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS child", "least(a, b) AS parent")
-    while True:
-        links = stored_copy(links.distinct().mapInArrow(_shorten_chains, "child BIGINT, parent BIGINT"))
-        if _are_stars(links):
-            break
-        links = _small_star(stored_copy(_large_star(links)))
-    labelled = lookup(nodes, links.toDF("child", "_root"), {node: "child"})
+    with Steps(nodes.sparkSession) as steps:
+        links = steps.store(_shortened(links))
+        while not _are_stars(links):
+            links = steps.store(_large_star(links), replacing=links)
+            links = steps.store(_shortened(_small_star(links)), replacing=links)
+        roots = stored_copy(links.toDF("child", "_root"))
+    labelled = lookup(nodes, roots, {node: "child"})
     return labelled.selectExpr(*nodes.columns, f"coalesce(_root, {node}) AS {name}")
 
 
+def _shortened(links: DataFrame) -> DataFrame:
+    return links.distinct().mapInArrow(_shorten_chains, "child BIGINT, parent BIGINT")
+
+
 def _lowest_parents(links: DataFrame) -> DataFrame:
     return links.groupBy("child").agg(*named(lowest="min(parent)"))
 

@@ -5,7 +5,23 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.scaling.sizes import shuffle_partitions
+from platewise.scaling.sizes import estimated_bytes, shuffle_partitions
+
+# The most that ``is_small`` accepts. The session setting overrides the number of rows.
+SMALL_TABLE_SETTING = "spark.platewise.smallTableRows"
+SMALL_TABLE_ROWS = 500_000
+_SMALL_TABLE_BYTES = 16 << 20
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table, by its measured bytes and rows, fits in the memory of every executor."""
+    limit = int(table.sparkSession.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_ROWS)))
+    return estimated_bytes(table) <= _SMALL_TABLE_BYTES and table.count() <= limit
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Spare the wide side of a join its shuffle if this stored table allows it. A larger one is shuffled as usual."""
+    return F.broadcast(table) if is_small(table) else table
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str] | Mapping[str, str], how: str = "left") -> DataFrame:

@@ -127,12 +127,13 @@ def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
     # A group outside the `partitions` largest holds at most one task's fair share of the rows.
     sizes = rows.groupBy(*keys).agg(*named(_size="count(*)"))
-    hot = sizes.where(f"_size > {limit}").orderBy(F.desc("_size")).limit(partitions).toArrow()
-    if hot.num_rows == 0:
+    hot = sizes.where(f"_size > {limit}").orderBy(F.desc("_size")).limit(partitions)
+    n_hot_rows = sum(group["_size"] for group in hot.select("_size").collect())
+    if n_hot_rows == 0:
         return OrderedGroups(keys, order, rows)
 
-    hot_keys = F.broadcast(spark.createDataFrame(hot, sizes.schema))
-    n_slices = min(partitions, 4 * sum(hot["_size"].to_pylist()) // limit)
+    hot_keys = F.broadcast(checkpoint(hot))
+    n_slices = min(partitions, 4 * n_hot_rows // limit)
     sort = [*keys, *map(_sort_column, order)]
     sliced = (
         lookup(rows, hot_keys, keys, "semi")

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from platewise.scaling.checkpoints import passing_copies
+from platewise.scaling.checkpoints import Steps
 from platewise.sinks.stored_table import StoredTable
 
 Keep = Callable[[DataFrame], DataFrame]
@@ -67,8 +67,8 @@ class StreamingJob(ABC):
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Storing the batch runs its stateful steps once, and gives it a size for Spark to plan joins by.
-        with passing_copies(self.spark) as keep:
-            self.apply(keep(batch), batch_id, keep)
+        with Steps(self.spark) as steps:
+            self.apply(steps.store(batch), batch_id, steps.store)
 
 
 @contextmanager

@@ -6,10 +6,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from platewise.folders import Folder
 from platewise.scaling import components, ordered
-from platewise.scaling.checkpoints import passing_copies, reusable, shared_folder
+from platewise.scaling.checkpoints import Steps, reusable, shared_folder
 from platewise.scaling.distributions import lower_median
-from platewise.scaling.joins import lookup, rows_for, tiled_join
+from platewise.scaling.joins import SMALL_TABLE_SETTING, is_small, lookup, rows_for, tiled_join
 from tests.support import plain
 from tests.support.awkward import frame
 
@@ -112,13 +113,21 @@ def test_only_derived_rows_are_checkpointed(spark, data_dirs):
     assert reusable(stored.where("rand() < 0.5")).inputFiles() == []
 
 
-def test_passing_copies_leave_nothing_behind(spark):
-    with passing_copies(spark) as keep:
-        copy = keep(spark.range(3))
-        assert copy.count() == 3
-        assert spark.conf.get("spark.checkpoint.dir") in copy.inputFiles()[0]
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
-        spark.read.parquet(copy.inputFiles()[0])
+def test_steps_retire_replaced_tables_and_leave_nothing_behind(spark):
+    with Steps(spark) as steps:
+        first = steps.store(spark.range(3))
+        second = steps.store(first.union(first), replacing=first)
+        assert second.count() == 6
+        assert spark.conf.get("spark.checkpoint.dir") in second.inputFiles()[0]
+        assert not Folder(spark, first.inputFiles()[0]).exists()
+    assert not Folder(spark, second.inputFiles()[0]).exists()
+
+
+def test_a_table_is_small_by_its_measured_rows(spark):
+    session = spark.newSession()
+    session.conf.set(SMALL_TABLE_SETTING, "3")
+    with Steps(session) as steps:
+        assert [is_small(steps.store(session.range(n))) for n in (3, 4)] == [True, False]
 
 
 def test_a_cluster_must_name_its_checkpoint_folder():
