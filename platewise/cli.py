@@ -91,7 +91,7 @@ def _run_uploads(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run_tables(spark: SparkSession, options: argparse.Namespace) -> None:
     tables = Tables(spark, options.data)
-    inputs = tables.dishes, tables.prices, tables.carbon_factors, tables.menus
+    inputs = tables.dishes, tables.optional("prices"), tables.optional("carbon_factors"), tables.menus
     analysis = publish(analyze_dishes(*inputs, _limits(options), options.slots), f"{options.output}/analysis")
     if options.workbooks:
         publish(exports.export_analysis(analysis, f"{options.output}/workbooks"), f"{options.output}/workbook_files")

@@ -14,7 +14,9 @@ _LINE_KEY = [*DISH_KEY, "slot"]
 
 def analyze_dishes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cost, footprint, margin, profit and warnings of every dish, stored with all its input columns."""
-    stored = publish(analysis_of(spark, data_dir), f"{output or new_folder(spark, 'dishes')}/analysis")
+    tables = Tables(spark, data_dir)
+    inputs = tables.dishes, tables.optional("prices"), tables.optional("carbon_factors"), tables.menus
+    stored = publish(analysis.analyze_dishes(*inputs), f"{output or new_folder(spark, 'dishes')}/analysis")
     return stored.selectExpr(*DISH_KEY, "dish_name", "selling_price", *RESULT_COLUMNS)
 
 

@@ -39,9 +39,8 @@ def analyze_workbook_uploads(spark: SparkSession, data_dir: str, output: str | N
     """The analysed, flagged dishes of every uploaded dish file and its optional price file."""
     tables = Tables(spark, data_dir)
     output = output or new_folder(spark, "uploads")
-    done = uploads.process_uploads(
-        spark, tables.dish_workbooks, tables.price_workbooks, output, factors=tables.carbon_factors
-    )
+    price_files, factors = tables.optional("price_workbooks"), tables.optional("carbon_factors")
+    done = uploads.process_uploads(spark, tables.dish_workbooks, price_files, output, factors=factors)
     return done.analysis.selectExpr(
         "upload_id", "row_no", "dish_name", "selling_price", *RESULT_COLUMNS, "price_status"
     )

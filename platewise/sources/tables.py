@@ -7,17 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewise import schema
 from platewise.folders import Folder
-from platewise.operators.factors import carbon_factors
-from platewise.scaling.sizes import estimated_bytes
 
 _log = logging.getLogger(__name__)
 
-# A Parquet table of this size is work enough for several cores, but has only a row group or two.
-_FEW_SPLITS_BYTES = range(1 << 20, 12 << 20)
-
 
 class Tables:
-    """Reads each table from ``folder/NAME.parquet``, which may be a file or a directory."""
+    """Reads each table from ``folder/NAME.parquet``, which may be a file or a directory, and must exist."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -26,11 +21,7 @@ class Tables:
     @cached_property
     def dishes(self) -> DataFrame:
         """Rows of the dish sheets. Venues add and omit columns, so the files' own schema is used."""
-        dishes = self.spark.read.parquet(f"{self.folder}/dishes.parquet")
-        if estimated_bytes(dishes) in _FEW_SPLITS_BYTES:
-            # Moves the shuffle by dish ahead of the costing, which a single task would otherwise do.
-            return dishes.repartition(*schema.DISH_KEY)
-        return dishes
+        return self.spark.read.parquet(f"{self.folder}/dishes.parquet")
 
     @cached_property
     def menus(self) -> DataFrame:
@@ -39,8 +30,8 @@ class Tables:
 
     @cached_property
     def prices(self) -> DataFrame:
-        """Rows of the price sheets; none if the folder has no such table."""
-        return self._read_optional("prices", schema.PRICES)
+        """Rows of the price sheets."""
+        return self._read("prices", schema.PRICES)
 
     @cached_property
     def price_lists(self) -> DataFrame:
@@ -49,9 +40,7 @@ class Tables:
 
     @cached_property
     def carbon_factors(self) -> DataFrame:
-        """Kilograms of CO2e per kilogram of each ingredient; the built-in ones if the folder has no such table."""
-        if not self._has("carbon_factors"):
-            return carbon_factors(self.spark)
+        """Kilograms of CO2e per kilogram of each ingredient."""
         return self._read("carbon_factors", schema.CARBON_FACTORS)
 
     @cached_property
@@ -61,17 +50,15 @@ class Tables:
 
     @cached_property
     def price_workbooks(self) -> DataFrame:
-        """Uploaded price files, not yet loaded; none if the folder has no such table."""
-        return self._read_optional("price_workbooks", schema.WORKBOOKS)
+        """Uploaded price files, not yet loaded."""
+        return self._read("price_workbooks", schema.WORKBOOKS)
+
+    def optional(self, name: str) -> DataFrame | None:
+        """A table that the caller can do without; None if the folder lacks it."""
+        if Folder(self.spark, f"{self.folder}/{name}.parquet").exists():
+            return getattr(self, name)
+        _log.warning("%s has no table %s; going on without it.", self.folder, name)
+        return None
 
     def _read(self, name: str, columns: str) -> DataFrame:
         return self.spark.read.schema(columns).parquet(f"{self.folder}/{name}.parquet")
-
-    def _read_optional(self, name: str, columns: str) -> DataFrame:
-        return self._read(name, columns) if self._has(name) else self.spark.createDataFrame([], columns).limit(0)
-
-    def _has(self, name: str) -> bool:
-        exists = Folder(self.spark, f"{self.folder}/{name}.parquet").exists()
-        if not exists:
-            _log.warning("%s has no table %s; going on without it.", self.folder, name)
-        return exists

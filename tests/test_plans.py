@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from platewise import Tables
 from platewise.plans.catalog import all_queries
 
 QUERIES = all_queries()
@@ -53,3 +54,9 @@ def test_costs_need_no_factors(unbroadcast, data_dirs):
 
 def test_preview_limits_rows_before_gathering_a_menu(spark, data_dirs):
     assert re.search(r"WindowGroupLimit .* 5, Partial", plan_of(spark, data_dirs, "preview"))
+
+
+@pytest.mark.parametrize("n_rows", [10, 500_000, 2_000_000])
+def test_dishes_are_a_bare_scan_at_every_size(spark, tmp_path, n_rows):
+    spark.range(n_rows).selectExpr("xxhash64(id) AS menu_id", "1L AS row_no").write.parquet(f"{tmp_path}/dishes.parquet")
+    assert Tables(spark, tmp_path).dishes._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
