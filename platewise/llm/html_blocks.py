@@ -2,15 +2,15 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
+from typing import NamedTuple
 
 # Where a block lies: in an element that declares page furniture, in none that declares anything, in one that
 # declares the main content, or in an article.
 FURNITURE, UNDECLARED, MAIN, ARTICLE = range(4)
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = set("audio button canvas iframe noscript object select svg template video".split())
 _FURNITURE_TAGS = set("aside dialog footer form header menu nav".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _LIST_ITEMS = set("dd dt li td th tr".split())
@@ -30,9 +30,20 @@ _CONTENT_NAME = re.compile(r"(?<![a-z])(article|content|entry|main|post|story)(?
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _CAMEL_CASE = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
+# A comment, a tag or a declaration. One that is never closed runs to the end, so the search never backtracks.
+_MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+      | <(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?
+      | <[!?/][^>]*+>?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_END_OF_RAW_TEXT = {tag: re.compile(rf"(?i)</{tag}\b[^>]*+>?|\Z") for tag in ("script", "style", "textarea", "title")}
+# Decoding would fail on a number with thousands of digits.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+
 
-@dataclass(frozen=True)
-class Block:
+class Block(NamedTuple):
     """Text between two block boundaries, with single spaces. ``heading`` is its level, or 0."""
 
     text: str
@@ -43,15 +54,25 @@ class Block:
 
 def blocks_of(html: str) -> list[Block]:
     """The blocks that have visible text, in page order. Broken markup is read as far as it makes sense."""
-    reader = _Reader()
-    reader.feed(html)
-    reader.close()
+    reader, place = _Reader(), 0
+    while markup := _MARKUP.search(html, place):
+        reader.add_text(html[place : markup.start()])
+        place, (is_end, tag, attributes) = markup.end(), markup.groups("")
+        tag = tag.lower()
+        if is_end:
+            reader.close(tag)
+        elif attributes.endswith("/") and (tag in _UNSEEN or tag in _END_OF_RAW_TEXT):
+            continue
+        elif tag in _END_OF_RAW_TEXT:
+            place = _END_OF_RAW_TEXT[tag].search(html, place).end()
+        elif tag:
+            reader.open(tag, attributes)
+    reader.add_text(html[place:])
     reader.end_block()
     return reader.blocks
 
 
-@dataclass(frozen=True)
-class _Element:
+class _Element(NamedTuple):
     tag: str = ""
     block_tag: str = ""
     zone: int = UNDECLARED
@@ -60,9 +81,10 @@ class _Element:
     is_unseen: bool = False
 
 
-class _Reader(HTMLParser):
+class _Reader:
+    """Follows the open elements and gathers the text of the current block."""
+
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self._open = [_Element()]
         self._n_open: Counter[str] = Counter()
@@ -71,7 +93,7 @@ class _Reader(HTMLParser):
         self._context: _Element | None = None
         self._after_break = False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS or tag == "br" and self._after_break:
             self.end_block()
         if tag == "br":
@@ -81,13 +103,13 @@ class _Reader(HTMLParser):
             return
         # HTML lets a paragraph, an item or a link end where the next one begins.
         if tag in _BLOCKS and self._open[-1].block_tag == "p":
-            self.handle_endtag("p")
+            self.close("p")
         if tag == "a" or tag in _LIST_ITEMS and self._open[-1].block_tag == tag:
-            self.handle_endtag(tag)
-        self._open.append(_nested(self._open[-1], tag, dict(attrs)))
+            self.close(tag)
+        self._open.append(_nested(self._open[-1], tag, attributes))
         self._n_open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def close(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.end_block()
         closed = None if self._n_open[tag] else tag
@@ -95,10 +117,12 @@ class _Reader(HTMLParser):
             closed = self._open.pop().tag
             self._n_open[closed] -= 1
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         element = self._open[-1]
-        if element.is_unseen:
+        if element.is_unseen or not data:
             return
+        if "&" in data:
+            data = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", data))
         self._pieces.append(data)
         if not data.isspace():
             self._context, self._after_break = self._context or element, False
@@ -112,12 +136,13 @@ class _Reader(HTMLParser):
         self._pieces, self._link_chars, self._context = [], 0, None
 
 
-def _nested(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
+def _nested(parent: _Element, tag: str, written_attributes: str) -> _Element:
+    attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(written_attributes)}
     names, is_hidden = "", False
     if attributes and tag not in ("html", "body"):
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
+        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
         names = _CAMEL_CASE.sub("-", names).lower()
-        is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+        is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     is_furniture = tag in _FURNITURE_TAGS or bool(names and _FURNITURE_NAME.search(names))
 
     zone, title_zone = parent.zone, parent.title_zone
