@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.folders import Folder
-from platewise.functions.columns import literal, named
+from platewise.functions.columns import named
 from platewise.llm.batches import batched_by_size
 from platewise.llm.packs import read_parts, start_output, write_pack
 from platewise.llm.run_merge import BLOCK_LINES, BLOCKS, FAN_IN, merge_runs, read_lines, write_run
@@ -64,7 +64,7 @@ class WebArchive:
         """
         seconds = f"coalesce(unix_seconds(timestamp({captured_at})), 0)"
         in_utc = f"timestampadd(SECOND, {seconds}, TIMESTAMP_NTZ '1970-01-01')"
-        date = f"date_format({in_utc}, {literal("yyyy-MM-dd'T'HH:mm:ss'Z'")})"
+        date = f"concat(replace(string({in_utc}), ' ', 'T'), 'Z')"
         captures = pages.selectExpr(
             f"named_struct('page_id', bigint(page_id), 'url', string(url), 'date', {date}) AS capture",
             "binary(coalesce(html, '')) AS payload",
