@@ -50,7 +50,7 @@ class Policy:
 RULES = (
     Rule(0, "too_few_words", "n_words < 20"),
     Rule(1, "repeated_passages", "100 * n_repeat_words > 30 * n_words"),
-    Rule(2, "repeated_lines", "100 * n_dup_lines > 30 * n_lines AND 100 * n_repeat_words > 20 * n_words"),
+    Rule(2, "repeated_lines", "100 * n_dup_lines > 50 * n_lines AND 100 * n_repeat_words > 20 * n_words"),
     Rule(3, "many_symbols", "100 * n_symbols > 25 * n_words"),
     Rule(4, "few_letters", "100 * n_non_letters > 50 * word_chars"),
     Rule(5, "mostly_capitals", "100 * n_capitals > 50 * (word_chars - n_non_letters)"),
