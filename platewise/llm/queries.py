@@ -1,6 +1,7 @@
 """The corpus operators applied to the tables of a folder. Those that write files take a folder for them."""
 
 import os
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -130,6 +131,11 @@ def stored_token_digests(docs: DataFrame, out_dir: str | None = None, tokenizer_
     return read_token_store(spark, folder).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
+def statement(name: str) -> str:
+    """The DuckDB statement beside a query of this name, over views of tables with unique ids."""
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def _in_fold(fold: int, of: int) -> str:
     """Whether a document's id falls into one of so many folds. A null id is in none."""
     return f"(crc32(binary(string(doc_id))) % {of} <=> {fold})"
