@@ -1,7 +1,8 @@
 """Cost, footprint, margin, profit and warnings of every dish.
 
-The plan unpivots the slots, joins prices and factors to the lines, and groups the lines by dish.
-Whatever the number of slots, the price table is joined once, and nothing is grouped by menu.
+Footprints and a recipe's own costs are worked out on the dish's row. Only the slots that need a list
+price are unpivoted, so the price table is joined once whatever the number of slots, and nothing is
+grouped by menu. Analyses that compare other prices line by line build on ``costed_slots`` instead.
 """
 
 from collections.abc import Sequence
@@ -12,10 +13,10 @@ from pyspark.sql import functions as F
 from platewise.functions.columns import named, quoted
 from platewise.functions.metrics import STANDARD_LIMITS, Limits, margin_at, profit_at
 from platewise.functions.rounding import round_exact, round_scaled
-from platewise.functions.slots import slot_sum, slot_value
+from platewise.functions.slots import is_filled, slot_sum, slot_value
 from platewise.functions.text import stripped
-from platewise.operators.factors import with_carbon_factor
-from platewise.operators.prices import prices_used_by, with_price_list, with_unit_cost
+from platewise.operators.factors import factor_or_zero, line_co2e, with_carbon_factor, with_factor_of
+from platewise.operators.prices import line_cost, prices_used_by, with_list_price, with_price_list, with_unit_cost
 from platewise.operators.recipes import conform_dishes, distinct_recipes, ingredient_keys, slot_lines, valid_lines
 from platewise.scaling.joins import rows_for
 from platewise.schema import DISH_KEY, RESULT_COLUMNS, STANDARD_SLOTS, dish_columns, slot_numbers
@@ -41,10 +42,54 @@ def analyze_dishes(
     as ``unit_cost_1`` and so on.
     """
     dishes = conform_dishes(dishes.drop(*set(RESULT_COLUMNS) & set(dishes.columns)), slots)
-    details = {f"{name}_{slot}": slot_value(name, slot) for name in per_slot for slot in slot_numbers(slots)}
-    totals = dish_totals(costed_slots(dishes, prices, factors, menus, slots), slots, **details)
+    inputs = [quoted(name) for name in dishes.columns]
+    rows = dishes
+    for slot in slot_numbers(slots):
+        rows = with_factor_of(rows, stripped(f"ingredient_{slot}"), f"_factor_{slot}", factors)
+    grams = [f"if({is_filled(slot)}, qty_g_{slot}, NULL) AS _grams_{slot}" for slot in slot_numbers(slots)]
+    rows = rows.selectExpr("*", *grams).dropDuplicates(DISH_KEY)
+    if prices is not None:
+        # Both sides are already partitioned by dish, so there is nothing to gain from a broadcast.
+        rows = rows.join(_list_prices_by_slot(dishes, prices, menus, slots).hint("merge"), DISH_KEY, "left")
+
+    lines = {slot: _line_figures(slot, prices is not None) for slot in slot_numbers(slots)}
+    details = {
+        f"{name}_{slot}": f"if(_grams_{slot} IS NULL, NULL, {line[name]})"
+        for name in per_slot
+        for slot, line in lines.items()
+    }
+    totals = rows.selectExpr(
+        *inputs,
+        f"{' + '.join(line['line_co2e_kg'] for line in lines.values())} AS co2e_kg",
+        f"{' + '.join(line['line_cost'] for line in lines.values())} AS total_cost",
+        *(f"{value} AS {name}" for name, value in details.items()),
+    )
+    totals = round_measures(totals, ["co2e_kg", "total_cost"])
     results = dish_flags(co2e_per_profit(dish_profit(dish_margin(totals))), limits)
-    return with_input_columns(results, dishes).selectExpr(*map(quoted, dishes.columns), *RESULT_COLUMNS, *details)
+    return results.selectExpr(*inputs, *RESULT_COLUMNS, *details)
+
+
+def _list_prices_by_slot(dishes: DataFrame, prices: DataFrame, menus: DataFrame | None, slots: int) -> DataFrame:
+    """The list prices that conformed dishes take, as ``_list_price_1`` and so on. Other dishes have no row."""
+    recipes = dishes.select(*DISH_KEY, *dish_columns(slots))
+    if menus is not None:
+        recipes = with_price_list(recipes, menus).where("price_list_id IS NOT NULL")
+    uncosted = ingredient_keys(valid_lines(slot_lines(recipes, slots)).where("cost_per_g IS NULL"))
+    by_slot = {f"_list_price_{slot}": slot_value("list_price", slot) for slot in slot_numbers(slots)}
+    return with_list_price(uncosted, prices, "inner").groupBy(*DISH_KEY).agg(*named(**by_slot))
+
+
+def _line_figures(slot: int, has_prices: bool) -> dict[str, str]:
+    """The numeric columns of ``costed_lines`` for one slot of a dish's row."""
+    grams, factor = f"_grams_{slot}", factor_or_zero(f"_factor_{slot}")
+    list_price = f"_list_price_{slot}" if has_prices else "NULL"
+    unit_cost = f"coalesce(cost_per_g_{slot}, {list_price})"
+    return {
+        "co2e_per_kg": factor,
+        "line_co2e_kg": line_co2e(grams, factor),
+        "unit_cost": unit_cost,
+        "line_cost": line_cost(grams, unit_cost),
+    }
 
 
 def analyze_some_menus(

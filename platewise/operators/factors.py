@@ -45,15 +45,27 @@ def with_carbon_factor(lines: DataFrame, factors: DataFrame | None = None) -> Da
 
     ``factors`` has one row per ingredient and defaults to the built-in ones.
     """
-    if factors is None:
-        # Unlike a join, a literal map drops out of the plan when no footprint is asked for.
-        found = lines.selectExpr("*", f"try_element_at(map({', '.join(_BUILTIN_PAIRS)}), ingredient_key) AS _factor")
-    else:
-        table = factors.selectExpr("ingredient AS ingredient_key", "co2e_per_kg AS _factor")
-        found = lookup(lines, table, ["ingredient_key"])
-    return found.selectExpr(
+    return with_factor_of(lines, "ingredient_key", "_factor", factors).selectExpr(
         "* EXCEPT (_factor)",
         "_factor IS NOT NULL AS has_factor",
-        "nanvl(coalesce(_factor, 0D), 0D) AS co2e_per_kg",
-        "coalesce(qty_g / 1000D * co2e_per_kg, 0D) + 0D AS line_co2e_kg",
+        f"{factor_or_zero('_factor')} AS co2e_per_kg",
+        f"{line_co2e('qty_g', 'co2e_per_kg')} AS line_co2e_kg",
     )
+
+
+def with_factor_of(rows: DataFrame, ingredient_key: str, name: str, factors: DataFrame | None = None) -> DataFrame:
+    """Append as ``name`` the factor of the ingredient that a SQL expression gives; null if it is unknown."""
+    if factors is None:
+        # Unlike a join, a literal map drops out of the plan when no footprint is asked for.
+        return rows.selectExpr("*", f"try_element_at(map({', '.join(_BUILTIN_PAIRS)}), {ingredient_key}) AS {name}")
+    return lookup(rows, factors.selectExpr("ingredient", f"co2e_per_kg AS {name}"), {ingredient_key: "ingredient"})
+
+
+def factor_or_zero(factor: str) -> str:
+    """A looked-up factor, or 0 if there is none."""
+    return f"nanvl(coalesce({factor}, 0D), 0D)"
+
+
+def line_co2e(qty_g: str, co2e_per_kg: str) -> str:
+    """The footprint of a recipe line in kilograms; 0 without a quantity."""
+    return f"(coalesce({qty_g} / 1000D * {co2e_per_kg}, 0D) + 0D)"

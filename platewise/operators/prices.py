@@ -6,6 +6,7 @@ Names in a list are compared exactly as typed, so a padded entry never matches a
 from pyspark.sql import DataFrame
 
 from platewise.functions.columns import named
+from platewise.scaling.checkpoints import stored_copy
 from platewise.scaling.distributions import lower_median
 from platewise.scaling.joins import lookup, rows_for
 
@@ -13,7 +14,9 @@ PRICE = "nanvl(price_per_g, NULL)"
 
 
 def latest_prices(prices: DataFrame) -> DataFrame:
-    """One row per list and name. The last row wins, even if its price is blank."""
+    """One row per list and name. The last row wins, even if its price is blank. Its own result passes through."""
+    if "n_entries" in prices.columns:
+        return prices
     entries = prices.where("ingredient IS NOT NULL").groupBy("price_list_id", "ingredient")
     return entries.agg(
         *named(row_no="max(row_no)", price_per_g=f"max_by({PRICE}, row_no)", n_entries="count(DISTINCT row_no)")
@@ -43,6 +46,13 @@ def market_prices(list_prices: DataFrame) -> DataFrame:
     return medians.toDF("ingredient", "median_price", "n_quotes")
 
 
+def standing_prices(prices: DataFrame | None) -> DataFrame | None:
+    """``latest_prices`` stored in the order of their lists, for a job that looks up a few lists again and again."""
+    if prices is None:
+        return None
+    return stored_copy(latest_prices(prices).sortWithinPartitions("price_list_id"))
+
+
 def prices_used_by(menus: DataFrame, prices: DataFrame | None) -> DataFrame | None:
     """The rows of the lists that these menus name, so that costing a few menus does not read every list."""
     return None if prices is None else rows_for(prices, menus, ["price_list_id"])
@@ -59,19 +69,27 @@ def with_unit_cost(lines: DataFrame, prices: DataFrame | None = None) -> DataFra
     A line's own cost wins, even when it is 0. Lines that carry a ``price_list_id`` are priced from
     that list; lines without the column share one list merged from all of ``prices``.
     """
-    if prices is None:
-        listed = lines.selectExpr("*", "double(NULL) AS list_price")
-    else:
-        on = {"ingredient_key": "ingredient"}
-        if "price_list_id" in lines.columns:
-            table, on = latest_prices(prices), {"price_list_id": "price_list_id", **on}
-        else:
-            table = shared_prices(prices)
-        listed = lookup(lines, table.selectExpr(*on.values(), "price_per_g AS list_price"), on)
+    listed = lines.selectExpr("*", "double(NULL) AS list_price") if prices is None else with_list_price(lines, prices)
     return listed.selectExpr(
         "*",
         "coalesce(cost_per_g, list_price) AS unit_cost",
         "CASE WHEN cost_per_g IS NOT NULL THEN 'own' WHEN list_price IS NOT NULL THEN 'list' ELSE 'none' END"
         " AS cost_source",
-        "coalesce(qty_g * unit_cost, 0D) + 0D AS line_cost",
+        f"{line_cost('qty_g', 'unit_cost')} AS line_cost",
     )
+
+
+def with_list_price(lines: DataFrame, prices: DataFrame, how: str = "left") -> DataFrame:
+    """Append the ``list_price`` of ``with_unit_cost`` alone. An ``inner`` join keeps only the lines that have one."""
+    on = {"ingredient_key": "ingredient"}
+    if "price_list_id" in lines.columns:
+        table, on = latest_prices(prices), {"price_list_id": "price_list_id", **on}
+    else:
+        table = shared_prices(prices)
+    table = table.where("price_per_g IS NOT NULL").selectExpr(*on.values(), "price_per_g AS list_price")
+    return lookup(lines, table, on, how)
+
+
+def line_cost(qty_g: str, unit_cost: str) -> str:
+    """The cost of a recipe line; 0 if it is unpriced."""
+    return f"(coalesce({qty_g} * {unit_cost}, 0D) + 0D)"

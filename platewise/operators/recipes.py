@@ -47,12 +47,11 @@ def preview(dishes: DataFrame, n: int = 5, slots: int = STANDARD_SLOTS) -> DataF
 
     Spark applies the limit within each task before the shuffle, so a huge menu is never gathered.
     """
-    placed = distinct_dishes(dishes, slots).selectExpr(
-        "*", "row_number() OVER (PARTITION BY menu_id ORDER BY row_no) AS position"
-    )
-    return placed.where(f"position <= {n}").selectExpr(
-        *DISH_KEY, "bigint(position) AS position", "* EXCEPT (menu_id, row_no, position)"
+    placed = conform_dishes(dishes, slots).selectExpr(
+        "*", "dense_rank() OVER (PARTITION BY menu_id ORDER BY row_no) AS position"
     )
+    first = placed.where(f"position <= {n}").dropDuplicates(DISH_KEY)
+    return first.selectExpr(*DISH_KEY, "bigint(position) AS position", "* EXCEPT (menu_id, row_no, position)")
 
 
 def slot_lines(dishes: DataFrame, slots: int = STANDARD_SLOTS) -> DataFrame:

@@ -4,14 +4,16 @@ import re
 
 import pytest
 
-from platewise import Tables
+from platewise import Tables, analyze_dishes, schema
 from platewise.plans.catalog import all_queries
+from tests.support.awkward import frame
+from tests.support.metrics import measured
 
 QUERIES = all_queries()
 
 
 def plan_of(spark, data_dirs, name):
-    return QUERIES[name](spark, data_dirs["small"])._jdf.queryExecution().executedPlan().toString()
+    return QUERIES[name](spark, data_dirs["awkward"])._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.fixture(scope="module")
@@ -38,12 +40,22 @@ def test_no_python_no_cross_join_and_no_unchecked_broadcast(unbroadcast, data_di
     assert not re.search("Python|Arrow|Cartesian|Broadcast|SinglePartition", plan_of(unbroadcast, data_dirs, name))
 
 
-def test_menu_figures_read_each_table_once_and_no_text_they_do_not_need(unbroadcast, data_dirs):
+def test_menu_figures_read_no_text_they_do_not_need(unbroadcast, data_dirs):
     plan = plan_of(unbroadcast, data_dirs, "menu_averages")
-    assert plan.count("FileScan") == 4
+    assert [plan.count(f"/{table}.parquet") for table in ("dishes", "menus", "prices")] == [2, 1, 1]
     assert not re.search("dish_name|notes|ingredient_4|file_name", plan)
 
 
+def test_only_lines_that_need_a_list_price_reach_the_price_shuffle(unbroadcast):
+    recipe = ("Ragu", 9.0, "Pasta", 100.0, None, "Beef Mince", 50.0, 0.02, "Salt", None, None)
+    dishes = frame(unbroadcast, schema.DISHES, [(menu_id, 1, *recipe) for menu_id in (1, 2, 3)])
+    menus = frame(unbroadcast, schema.MENUS, [(1, 7, "with a list", 4), (2, 7, "without", None)])
+    analysis = analyze_dishes(dishes, frame(unbroadcast, schema.PRICES, [(4, 1, "Pasta", 0.01)]), menus=menus)
+
+    assert sorted(dish.total_cost for dish in analysis.collect()) == [1.0, 1.0, 2.0]
+    assert measured(analysis, r"Exchange .*price_list_id.*ingredient_key", "shuffleRecordsWritten") == [1]
+
+
 def test_footprints_need_no_costs(unbroadcast, data_dirs):
     assert not re.search("prices.parquet|cost_per_g", plan_of(unbroadcast, data_dirs, "dish_co2e"))
 
@@ -53,10 +65,12 @@ def test_costs_need_no_factors(unbroadcast, data_dirs):
 
 
 def test_preview_limits_rows_before_gathering_a_menu(spark, data_dirs):
-    assert re.search(r"WindowGroupLimit .* 5, Partial", plan_of(spark, data_dirs, "preview"))
+    _, below_the_only_shuffle = plan_of(spark, data_dirs, "preview").split("Exchange")
+    assert re.search(r"WindowGroupLimit .* 5, Partial", below_the_only_shuffle)
 
 
 @pytest.mark.parametrize("n_rows", [10, 500_000, 2_000_000])
 def test_dishes_are_a_bare_scan_at_every_size(spark, tmp_path, n_rows):
-    spark.range(n_rows).selectExpr("xxhash64(id) AS menu_id", "1L AS row_no").write.parquet(f"{tmp_path}/dishes.parquet")
+    dishes = spark.range(n_rows).selectExpr("xxhash64(id) AS menu_id", "1L AS row_no")
+    dishes.write.parquet(f"{tmp_path}/dishes.parquet")
     assert Tables(spark, tmp_path).dishes._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
