@@ -24,7 +24,8 @@ def dish_segments(analysis: DataFrame, n_segments: int = 6, settled_share: float
     """A ``segment``, from 1, for every dish whose price, cost and footprint are all positive.
 
     Dishes are compared by the standardized logarithms of the three. Passes end once ``settled_share``
-    of them lie nearest to the mean of their own segment. The report has each segment's size and centre.
+    of them lie nearest to the mean of their own segment; it is an error if ``max_passes`` do not get there.
+    The report has each segment's size and centre.
     """
     positive = " AND ".join(f"{name} > 0" for name in _MEASURES)
     points = _standardized(reusable(analysis.where(positive).selectExpr(*DISH_KEY, *_MEASURES)))
@@ -91,7 +92,7 @@ def _refine(
     for _ in range(max_passes):
         by_segment = sorted(points.groupBy(*named(segment=_nearest(centres))).avg(*_AXES).collect())
         if not by_segment:
-            break
+            return centres
         means = [tuple(map(steady, row[1:])) for row in by_segment]
         if len(means) < n_segments:
             outsider = _farthest_of_a_mixed_segment(points, centres)
@@ -103,7 +104,7 @@ def _refine(
         if staying >= settled_share:
             return used
         centres = means
-    return centres
+    raise RuntimeError(f"The segments did not settle within {max_passes} passes.")
 
 
 def _farthest_of_a_mixed_segment(points: DataFrame, centres: list[tuple]) -> tuple | None:

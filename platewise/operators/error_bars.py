@@ -1,105 +1,78 @@
 """Bootstrap error bars for the means of repeated dish names.
 
-A resample is fully described by how often it draws each value, which is a multinomial vector, so
-its sum is a dot product. Values are whole hundredths and seeds depend only on the data: the result
-is the same under any partitioning.
+Every group is dealt at random into shards of a few hundred values, most groups into just one. Each
+shard resamples its own values, and a group's resample is the sum of its shards'. Drawing within
+shards narrows the bar of a large group by about one part in a thousand, far less than the noise of a
+thousand resamples. Values are whole hundredths and seeds depend only on the data, so the result is
+the same under any partitioning.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.columns import named
 from platewise.functions.rounding import hundredths, mean_of_hundredths
-from platewise.operators.rankings import METRICS, metric_values
-from platewise.scaling.checkpoints import checkpoint, reusable
+from platewise.operators.rankings import METRICS
+from platewise.scaling.checkpoints import reusable
 from platewise.scaling.joins import lookup
 from platewise.schema import DISH_KEY
 
-_GROUP = ["menu_id", "metric", "dish_name"]
+_NAME = ["menu_id", "dish_name"]
+_GROUP = ["menu_id", "metric", "dish_name", "n"]
 _TAILS = (0.025, 0.975)
 
 
 def mean_ci_by_dish_name(
     analysis: DataFrame, metrics: Sequence[str] = METRICS, n_boot: int = 1000, seed: int = 0, shard_size: int = 512
 ) -> DataFrame:
-    """The 95% interval of the mean for each menu, metric and name that has at least two values.
-
-    A group of up to ``shard_size`` values is resampled in one piece. A larger one is reduced to
-    counts of its distinct values, which are spread over shards of about that size.
-    """
-    dishes = reusable(analysis.where("dish_name IS NOT NULL").selectExpr(*DISH_KEY, "dish_name", *METRICS))
-    sizes = dishes.groupBy("menu_id", "dish_name").agg(*named(n_dishes="count(*)")).where("n_dishes >= 2")
-    sizes = checkpoint(sizes)
-
-    def values_of(names: DataFrame) -> DataFrame:
-        values = metric_values(lookup(dishes, names, ["menu_id", "dish_name"], "semi"), metrics)
-        return values.where("value IS NOT NULL").selectExpr(*_GROUP, f"{hundredths('value')} AS value")
-
-    bounds = _resample_whole(values_of(sizes.where(f"n_dishes <= {shard_size}")), n_boot, seed)
-    large = sizes.where(f"n_dishes > {shard_size}")
-    if not large.isEmpty():
-        bounds = bounds.unionByName(_resample_in_shards(values_of(large), n_boot, seed, shard_size))
-    return bounds.selectExpr(
-        *_GROUP,
-        "n",
-        f"{mean_of_hundredths('total', 'n')} AS mean",
-        f"{mean_of_hundredths('bounds[0]', 'n')} AS ci_low",
-        f"{mean_of_hundredths('bounds[1]', 'n')} AS ci_high",
+    """The 95% interval of the mean for each menu, metric and name that has at least two values."""
+    dishes = reusable(analysis.where("dish_name IS NOT NULL").selectExpr(*DISH_KEY, "dish_name", *metrics))
+    sizes = dishes.groupBy(*_NAME).agg(*named(n_dishes="count(*)", **{f"n_{m}": f"count({m})" for m in metrics}))
+    stacked = ", ".join(f"'{metric}', n_{metric}, {hundredths(metric)}" for metric in metrics)
+    values = lookup(dishes, sizes.where("n_dishes >= 2"), _NAME, "inner").selectExpr(
+        *_NAME, "row_no", f"stack({len(metrics)}, {stacked}) AS (metric, n, value)"
+    )
+    shards = (
+        values.where("n >= 2 AND value IS NOT NULL")
+        .groupBy(*_GROUP, *named(shard=f"pmod(xxhash64(row_no), ceil(n / {shard_size}))"))
+        .agg(*named(total="sum(value)", sample="sort_array(collect_list(value))", is_whole="count(*) = n"))
+    )
+    parts = shards.select(*_GROUP, "total", "is_whole", F.posexplode(_sums(n_boot, seed)).alias("resample", "part"))
+    resamples = parts.groupBy(*_GROUP, "is_whole", "resample").agg(*named(total="sum(total)", drawn="sum(part)"))
+    bounds = f"if(is_whole, array(min(drawn), max(drawn)), percentile(drawn, array{_TAILS}))"
+    return (
+        resamples.groupBy(*_GROUP, "is_whole")
+        .agg(*named(total="max(total)", bounds=bounds))
+        .selectExpr(
+            *_GROUP,
+            f"{mean_of_hundredths('total', 'n')} AS mean",
+            f"{mean_of_hundredths('bounds[0]', 'n')} AS ci_low",
+            f"{mean_of_hundredths('bounds[1]', 'n')} AS ci_high",
+        )
     )
 
 
-def _resample_whole(values: DataFrame, n_boot: int, seed: int) -> DataFrame:
-    """Groups of equal size share their draws, so a batch takes one matrix product per size."""
-
-    @F.arrow_udf("array<double>")
-    def sum_bounds(samples: pa.Array) -> pa.Array:
-        sizes = samples.value_lengths().to_numpy()
-        bounds = np.empty((len(sizes), 2))
-        for n in np.unique(sizes):
-            chosen = np.flatnonzero(sizes == n)
-            matrix = samples.take(chosen).flatten().to_numpy().reshape(-1, n)
-            draws = np.random.default_rng([seed, n]).multinomial(n, np.full(n, 1 / n), n_boot)
-            bounds[chosen] = np.quantile(matrix @ draws.T, _TAILS, axis=1).T
-        return pa.array(bounds.tolist(), pa.list_(pa.float64()))
-
-    groups = values.groupBy(*_GROUP).agg(*named(n="count(*)", total="sum(value)", sample="collect_list(value)"))
-    return groups.where("n >= 2").select(*_GROUP, "n", "total", sum_bounds(F.sort_array("sample")).alias("bounds"))
-
+def _sums(n_boot: int, seed: int) -> Column:
+    """The sums of a shard's resamples. With no other shard to add, only their two percentiles are passed on.
 
-def _resample_in_shards(values: DataFrame, n_boot: int, seed: int, shard_size: int) -> DataFrame:
-    """Every shard derives the same split of each resample's draws among the shards, then draws its part."""
+    A resample is a vector of how often it draws each value. Shards of equal size and number share their draws, so
+    a batch takes one matrix product for each such kind.
+    """
 
     @F.arrow_udf("array<double>")
-    def partial_sums(shards: pa.Array) -> pa.Array:
-        sums = []
-        for shard in shards.to_pylist():
-            numbers, sizes = _columns(shard["layout"])
-            distinct, counts = _columns(shard["counts"])
-            split = np.random.default_rng([seed, sizes.sum()]).multinomial(sizes.sum(), sizes / sizes.sum(), n_boot)
-            own_draws = split[:, np.searchsorted(numbers, shard["shard"])]
-            random = np.random.default_rng([seed, sizes.sum(), shard["shard"] + 1])
-            sums.append(random.multinomial(own_draws, counts / counts.sum()) @ distinct)
-        return pa.array(sums, pa.list_(pa.float64()))
-
-    counts = checkpoint(values.groupBy(*_GROUP, "value").agg(*named(copies="count(*)")))
-    groups = counts.groupBy(*_GROUP).agg(
-        *named(n="sum(copies)", total="sum(value * copies)", n_shards=f"ceil(count(*) / {shard_size})")
-    )
-    shards = checkpoint(
-        lookup(counts, groups.where("n >= 2"), _GROUP, "inner")
-        .groupBy(*_GROUP, "n", "total", *named(shard="pmod(xxhash64(value), n_shards)"))
-        .agg(*named(size="sum(copies)", counts="sort_array(collect_list(struct(value, copies)))"))
-    )
-    layouts = shards.groupBy(*_GROUP).agg(*named(layout="sort_array(collect_list(struct(shard, size)))"))
-    sums = F.posexplode(partial_sums(F.struct("shard", "counts", "layout"))).alias("resample", "part")
-    parts = lookup(shards, layouts, _GROUP, "inner").select(*_GROUP, "n", "total", sums)
-    resamples = parts.groupBy(*_GROUP, "n", "total", "resample").agg(*named(resampled="sum(part)"))
-    return resamples.groupBy(*_GROUP, "n", "total").agg(*named(bounds=f"percentile(resampled, array{_TAILS})"))
-
-
-def _columns(records: list[dict]) -> np.ndarray:
-    return np.array([list(record.values()) for record in records]).T
+    def resample(samples: pa.Array, shards: pa.Array, is_whole: pa.Array) -> pa.Array:
+        kinds, kind = np.unique(np.c_[samples.value_lengths(), shards, is_whole], axis=0, return_inverse=True)
+        results = []
+        for number, (size, shard, whole) in enumerate(kinds):
+            values = samples.filter(kind == number).flatten().to_numpy().reshape(-1, size)
+            draws = np.random.default_rng([seed, size, shard]).multinomial(size, np.full(size, 1 / size), n_boot)
+            sums = values @ draws.T
+            sums = np.quantile(sums, _TAILS, axis=1).T if whole else sums
+            results.append(pa.FixedSizeListArray.from_arrays(sums.ravel(), sums.shape[1]).cast(pa.list_(pa.float64())))
+        return pa.concat_arrays(results).take(np.argsort(np.argsort(kind, kind="stable")))
+
+    return resample("sample", "shard", "is_whole")
