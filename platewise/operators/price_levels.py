@@ -1,18 +1,23 @@
 """How dearly each venue buys, allowing for the different ingredients that venues list.
 
-The model is ln(price) = venue effect + ingredient effect, fitted by least squares. With the
-ingredient effects eliminated, the venue effects solve a graph Laplacian system. Conjugate gradients
-solve it without ever forming the venue-by-venue matrix: a pass is two joins with partial sums over
-the (venue, ingredient) cells, and only five scalars per pass leave the cluster.
+The model is ln(price) = venue effect + ingredient effect, fitted by least squares. Venues and names
+are the nodes of a graph, and the quotes of a venue for a name are an arc that asks for a certain
+``gap`` between the levels of its two ends, with a certain ``weight``.
+
+Iterating would take a pass for every venue along a chain. So nodes with one or two neighbours are
+first eliminated exactly, like resistors in series, which shortens every chain by a third per pass
+and dissolves small markets. Conjugate gradients solve what is left, with five scalars per pass
+leaving the cluster, and the eliminated nodes are then filled in from their neighbours.
 """
 
 from pyspark.sql import DataFrame
 
 from platewise.functions.columns import double, named
-from platewise.scaling.checkpoints import stored_copy
+from platewise.scaling.checkpoints import Steps, stored_copy
 from platewise.scaling.components import with_component
 from platewise.scaling.joins import lookup
 
+_VENUE_NODE = "concat('venue ', venue_id)"
 _PASS_TOTALS = {
     "imbalance": "max(abs(residual / diagonal))",
     "residual_norm": "sum(residual * residual / diagonal)",
@@ -22,73 +27,99 @@ _PASS_TOTALS = {
 }
 
 
-def venue_price_levels(quotes: DataFrame, tolerance: float = 1e-11, max_passes: int = 10_000) -> DataFrame:
+def venue_price_levels(quotes: DataFrame, tolerance: float = 1e-11) -> DataFrame:
     """Each venue's ``price_level``, where 1.1 means 10% dearer than is usual in its market.
 
     A market is a set of venues connected through shared names; levels compare only within one.
-    The fit stops once no venue's effect is out of balance by more than ``tolerance``.
+    The fit ends once no effect is out of balance by more than ``tolerance``. If rounding keeps it from
+    getting there, an error says what it reached.
     """
-    cells = stored_copy(
-        quotes.groupBy("venue_id", "ingredient").agg(*named(n="count(*)", log_sum="sum(ln(price_per_g))"))
-    )
-    names = cells.groupBy("ingredient").agg(
-        *named(name_n="sum(n)", name_mean="sum(log_sum) / sum(n)", first_venue="min(venue_id)")
-    )
-    # A name that a single venue lists says nothing about that venue.
-    shared = stored_copy(lookup(cells, names, ["ingredient"]).where("n < name_n"))
-
-    venues = cells.groupBy("venue_id").agg(*named(n_quotes="sum(n)"))
-    venues = with_component(venues, "venue_id", shared.selectExpr("venue_id", "first_venue"), "market_id")
-    fitted = venues.join(_venue_effects(shared, tolerance, max_passes), "venue_id", "left").fillna({"effect": 0.0})
-    centres = fitted.groupBy("market_id").agg(*named(centre="avg(effect)"))
-    return lookup(fitted, centres, ["market_id"]).selectExpr(
-        "venue_id", "n_quotes", "market_id", "exp(effect - centre) AS price_level"
+    with Steps(quotes.sparkSession) as steps:
+        cells = quotes.groupBy("venue_id", "ingredient").agg(*named(n="count(*)", gap="avg(ln(price_per_g))"))
+        cells = steps.store(cells)
+        names = cells.groupBy("ingredient").agg(
+            *named(n_venues="count(*)", first_venue="min(venue_id)", usual="sum(n * gap) / sum(n)")
+        )
+        # A name that a single venue lists says nothing about that venue.
+        shared = steps.store(lookup(cells, names, ["ingredient"]).where("n_venues > 1"))
+        arcs = shared.selectExpr(_VENUE_NODE, "concat('name ', ingredient)", "double(n)", "gap - usual")
+
+        venues = cells.groupBy("venue_id").agg(*named(n_quotes="sum(n)"))
+        venues = with_component(venues, "venue_id", shared.selectExpr("venue_id", "first_venue"), "market_id")
+        fitted = lookup(venues, _levels(_both_ways(arcs), tolerance, steps), {_VENUE_NODE: "node"})
+        fitted = fitted.fillna({"level": 0.0})
+        centres = fitted.groupBy("market_id").agg(*named(centre="avg(level)"))
+        columns = "venue_id", "n_quotes", "market_id", "exp(level - centre) AS price_level"
+        return stored_copy(lookup(fitted, centres, ["market_id"]).selectExpr(*columns))
+
+
+def _both_ways(arcs: DataFrame) -> DataFrame:
+    mirrored = "stack(2, a, b, weight, gap, b, a, weight, -gap) AS (node, other, weight, gap)"
+    return arcs.toDF("a", "b", "weight", "gap").selectExpr(mirrored)
+
+
+def _levels(arcs: DataFrame, tolerance: float, steps: Steps) -> DataFrame:
+    """The ``level`` of each node. The last node of a market that dissolves has no row and counts as 0."""
+    arcs, eliminated = steps.store(arcs), []
+    while not (thin := steps.store(_thin_nodes(arcs, len(eliminated)))).isEmpty():
+        eliminated.append(thin)
+        arcs = steps.store(_without(arcs, thin), replacing=arcs)
+    levels = steps.store(_conjugate_gradients(arcs, tolerance, steps))
+    for thin in reversed(eliminated):
+        asked = lookup(thin.selectExpr("node", "inline(arcs)"), levels, {"other": "node"}).groupBy("node")
+        filled = asked.agg(*named(level="sum(weight * (coalesce(level, 0) + gap)) / sum(weight)"))
+        levels = steps.store(levels.union(filled), replacing=levels)
+    return levels
+
+
+def _thin_nodes(arcs: DataFrame, seed: int) -> DataFrame:
+    """Nodes with one or two ``arcs``, of which no two are neighbours. Leaves come first, and otherwise lots decide."""
+    few = arcs.groupBy("node").agg(*named(turn=f"struct(count(*) AS n, xxhash64({seed}, node) AS lot, node)"))
+    few = few.where("turn.n <= 2")
+    own = lookup(lookup(arcs, few, ["node"], "inner"), few.toDF("node", "other_turn"), {"other": "node"})
+    nodes = own.groupBy("node").agg(
+        *named(arcs="sort_array(collect_list(struct(other, weight, gap)))", n_before="count_if(other_turn < turn)")
     )
+    return nodes.where("n_before = 0").drop("n_before")
 
 
-def _venue_effects(cells: DataFrame, tolerance: float, max_passes: int) -> DataFrame:
-    """Conjugate gradients with the Laplacian's diagonal as preconditioner."""
-    state = stored_copy(
-        cells.groupBy("venue_id").agg(
-            *named(
-                diagonal="sum(n * (1 - n / name_n))",
-                residual="sum(log_sum - n * name_mean)",
-                effect="0D",
-                direction="0D",
-                image="0D",
-            )
-        )
+def _without(arcs: DataFrame, thin: DataFrame) -> DataFrame:
+    """The graph in which a direct arc stands in for the two of each thin node."""
+    kept = lookup(lookup(arcs, thin, ["node"], "anti"), thin, {"other": "node"}, "anti")
+    bridges = thin.where("size(arcs) = 2").selectExpr(
+        "arcs[0].other", "arcs[1].other", "1 / (1 / arcs[0].weight + 1 / arcs[1].weight)", "arcs[1].gap - arcs[0].gap"
     )
-    step = momentum = 0.0
-    best, least_imbalance = state, float("inf")
-    for _ in range(max_passes):
+    parallel = kept.union(_both_ways(bridges)).groupBy("node", "other")
+    return parallel.agg(*named(weight="sum(weight)", gap="sum(weight * gap) / sum(weight)"))
+
+
+def _conjugate_gradients(arcs: DataFrame, tolerance: float, steps: Steps) -> DataFrame:
+    """Solve the graph's Laplacian system, with its diagonal as preconditioner."""
+    start = named(diagonal="sum(weight)", residual="sum(weight * gap)", level="0D", direction="0D", image="0D")
+    state = steps.store(arcs.groupBy("node").agg(*start))
+    step, momentum, reached = 0.0, 0.0, float("inf")
+    # Without rounding, one pass per node would always do.
+    for _ in range(4 * state.count() + 1):
         residual = f"(residual - {double(step)} * image)"
         moved = state.selectExpr(
-            "venue_id",
+            "node",
             "diagonal",
             f"{residual} AS residual",
-            f"effect + {double(step)} * direction AS effect",
+            f"level + {double(step)} * direction AS level",
             f"{residual} / diagonal + {double(momentum)} * direction AS direction",
         )
-        state = stored_copy(moved.join(_laplacian_image(cells, moved), "venue_id"))
+        pulls = lookup(arcs, moved.select("node", "direction"), {"other": "node"}).groupBy("node")
+        pulled = moved.join(pulls.agg(*named(pull="sum(weight * direction)")), "node")
+        state = steps.store(pulled.selectExpr(*moved.columns, "diagonal * direction - pull AS image"), replacing=state)
+
         total = state.select(*named(**_PASS_TOTALS)).first()
-        imbalance = total["imbalance"] or 0
-        if imbalance < least_imbalance:
-            best, least_imbalance = state, imbalance
-        # Once only rounding noise is left, further passes amplify it.
-        only_noise_left = least_imbalance < tolerance**0.5 and imbalance > 100 * least_imbalance
-        if imbalance <= tolerance or only_noise_left or total["curvature"] <= 0:
-            return best.selectExpr("venue_id", "effect")
+        reached = min(reached, total["imbalance"] or 0)
+        if reached <= tolerance:
+            return state.select("node", "level")
+        if not total["curvature"] > 0:
+            break
         step = total["residual_norm"] / total["curvature"]
         # The next residual's norm follows from these sums, which saves summing twice in every pass.
         next_norm = total["residual_norm"] - 2 * step * total["overlap"] + step**2 * total["image_norm"]
         momentum = max(next_norm, 0) / total["residual_norm"]
-    raise RuntimeError(f"The price levels did not settle within {max_passes} passes.")
-
-
-def _laplacian_image(cells: DataFrame, state: DataFrame) -> DataFrame:
-    """Per venue, how far its ``direction`` lies above the mean direction of the names that it lists."""
-    cells = lookup(cells, state.selectExpr("venue_id", "direction"), ["venue_id"])
-    means = cells.groupBy("ingredient").agg(*named(mean_direction="sum(direction * n / name_n)"))
-    by_venue = lookup(cells, means, ["ingredient"]).groupBy("venue_id")
-    return by_venue.agg(*named(image="sum(n * (direction - mean_direction))"))
+    raise RuntimeError(f"The price levels came within {reached:.1e} of balance, but not within {tolerance:.1e}.")

@@ -4,12 +4,16 @@ import math
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from platewise.operators.price_levels import venue_price_levels
+from platewise.scaling.checkpoints import Steps
 from tests.support.awkward import frame
 from tests.support.compare import assert_same_rows, running
 from tests.support.plain import components
 
+QUOTES = "venue_id BIGINT, ingredient STRING, price_per_g DOUBLE"
+
 
 def solve_densely(quotes):
     venues = Counter(venue for venue, _, _ in quotes)
@@ -41,8 +45,30 @@ def test_a_chain_of_venues_a_separate_market_and_a_venue_alone(spark):
     pair = [(10, "Salt", 1.0), (10, "Salt", 4.0), (11, "Salt", 8.0), (11, "Sumac", 5.0)]
     quotes = [*chain, *pair, (20, "Yuzu", 3.0), (20, "Yuzu", 30.0)]
 
-    levels = venue_price_levels(
-        frame(spark, "venue_id BIGINT, ingredient STRING, price_per_g DOUBLE", quotes)
-    ).collect()
+    levels = venue_price_levels(frame(spark, QUOTES, quotes)).collect()
     assert_same_rows(levels, solve_densely(quotes))
     assert_same_rows(sorted(levels)[-3:], [(10, 2, 10, 0.5), (11, 2, 10, 2.0), (20, 2, 20, 1.0)])
+
+
+def test_a_chain_of_a_thousand_venues_takes_a_few_dozen_passes(spark, monkeypatch):
+    chance, stored = np.random.default_rng(5), []
+
+    class CountedSteps(Steps):
+        def store(self, rows, replacing=None):
+            stored.append(rows)
+            return super().store(rows, replacing)
+
+    monkeypatch.setattr("platewise.operators.price_levels.Steps", CountedSteps)
+    quotes = [
+        (venue, f"link {place + side}", chance.uniform(0.9, 1.1))
+        for place, venue in enumerate(chance.permutation(1000).tolist())
+        for side in (0, 1)
+    ]
+    assert_same_rows(venue_price_levels(frame(spark, QUOTES, quotes)).collect(), solve_densely(quotes))
+    assert len(stored) < 70
+
+
+def test_a_balance_that_rounding_forbids_is_reported(spark):
+    quotes = [(venue, name, 1 + venue * ord(name) % 7) for venue in range(3) for name in "abc"]
+    with pytest.raises(RuntimeError, match="came within .* of balance"):
+        venue_price_levels(frame(spark, QUOTES, quotes), tolerance=-1)
