@@ -1,24 +1,30 @@
 """Menus that share most of their dish names, by the Jaccard similarity of their folded names.
 
-Three steps keep this from comparing everything with everything:
+Four steps keep this from comparing everything with everything:
 
 1. Copies collapse. Menus that differ only in a few names nobody else uses, and have equally many,
    relate to every other menu alike. They form one *kind*, and only its first menu is compared.
 2. Kinds meet only if they share a signature that unrelated menus rarely share.
-3. A size test and a 256-bit summary reject most of those inside the join; the rest are counted exactly.
+3. A size test and a 256-bit summary reject most of those inside the join.
+4. The rest are counted exactly, a block of near copies against another at a time. Only pairs of
+   blocks are shuffled, so the many pairs within a restaurant chain exist only inside a task.
 
 No step gathers the names of a large menu in one place.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
+from itertools import batched
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from platewise.functions.columns import named
 from platewise.functions.text import folded
 from platewise.scaling.checkpoints import checkpoint, stored_copy
-from platewise.scaling.components import with_component
+from platewise.scaling.components import lowest_within_reach, with_component
 from platewise.scaling.joins import lookup, tiled_join
 from platewise.scaling.ordered import numbered
 from platewise.scaling.sizes import spread
@@ -30,14 +36,19 @@ _PAIRED_UP_TO = 200
 _N_SHARDS = "shiftleft(1L, int(ceil(log2(ceil(size / 1024)))))"
 
 _SUMMARY_WORDS = [f"bits_{word}" for word in range(4)]
+_KINDS_PER_BLOCK = 128
+_KINDS_IN_MEMORY = 1_000_000
+
+_X_IS_SMALLER = "x.size < y.size OR (x.size = y.size AND x.kind < y.kind)"
+_PAIR = {"x.kind": "a", "y.kind": "b", "x.n_menus": "n_menus_a", "y.n_menus": "n_menus_b", "x.size + y.size": "sizes"}
 
 
 class _Kinds(NamedTuple):
     """The menus that have a name, sorted into kinds.
 
     ``members`` has each menu's ``kind`` and that kind's ``n_menus``. ``kinds`` adds its ``size``, its
-    summary and the ``n_common`` names that other menus use too. ``names`` lists the names of every
-    kind that could reach the threshold, with the ``n_users`` menus that use each.
+    ``block``, its summary and the ``n_common`` names that other menus use too. ``names`` lists the names
+    of every kind that could reach the threshold, with the ``n_users`` menus that use each.
     """
 
     members: DataFrame
@@ -51,11 +62,12 @@ def menu_families(dishes: DataFrame, threshold: Fraction = Fraction(4, 5)) -> Da
     The search is exact. ``n_links`` counts the menus directly similar to this one.
     """
     found = _find_kinds(dishes, threshold)
-    links = stored_copy(_similar_kinds(found, _rare_name_signatures(found.names, threshold), threshold))
+    links = _similar_kinds(found, _rare_name_signatures(found.names, threshold), threshold)
+    links = links.selectExpr("a", "b", "n_menus_b", "if(a = b, -1L, n_menus_a)")
+    tallies = stored_copy(links.mapInArrow(_tally_links, "kind BIGINT, root BIGINT, n_partners BIGINT"))
 
-    ends = links.selectExpr("stack(2, a, n_menus_b, b, if(a = b, -1L, n_menus_a)) AS (kind, n_partners)")
-    degrees = ends.groupBy("kind").agg(*named(n_links="sum(n_partners)"))
-    kinds = with_component(found.kinds.selectExpr("kind", "n_menus"), "kind", links.selectExpr("a", "b"), "family_id")
+    degrees = tallies.groupBy("kind").agg(*named(n_links="sum(n_partners)"))
+    kinds = with_component(found.kinds.select("kind", "n_menus"), "kind", tallies.select("kind", "root"), "family_id")
     sizes = kinds.groupBy("family_id").agg(*named(family_size="sum(n_menus)"))
     families = lookup(found.members, lookup(kinds, sizes, ["family_id"]).join(degrees, "kind", "left"), ["kind"])
 
@@ -88,6 +100,20 @@ def similar_menus(
     )
 
 
+def _tally_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce a task's links, given as two kinds and the partners that each gains, to one link and count per kind."""
+    tally = np.zeros((4, 0), np.int64)
+    for some in batched(batches, 100):
+        links = np.hstack([tally, *(np.array(batch.columns) for batch in some)])
+        kinds, roots = lowest_within_reach(links[:2])
+        tally = np.stack([kinds, roots, *np.zeros((2, len(kinds)), np.int64)])
+        np.add.at(tally[2], np.searchsorted(kinds, links[:2]), links[2:])
+        if len(kinds) > _KINDS_IN_MEMORY:
+            yield pa.record_batch(list(tally[:3]), ["kind", "root", "n_partners"])
+            tally = tally[:, :0]
+    yield pa.record_batch(list(tally[:3]), ["kind", "root", "n_partners"])
+
+
 def _at_least(part: str, whole: str, share: Fraction) -> str:
     return f"({part}) * {share.denominator} >= ({whole}) * {share.numerator}"
 
@@ -103,7 +129,9 @@ def _find_kinds(dishes: DataFrame, threshold: Fraction) -> _Kinds:
         for number, word in enumerate(_SUMMARY_WORDS)
     }
     fingerprint = {f"print_{half}": f"bit_xor(if(n_users > 1, xxhash64({half}, name), 0L))" for half in (0, 1)}
-    profile = named(size="count(*)", n_common="count_if(n_users > 1)", **fingerprint, **summary)
+    minima = ", ".join(f"min(xxhash64({seed}, name)) FILTER (WHERE n_users > 1)" for seed in range(6))
+    likeness = f"xxhash64({minima}, if({_N_SHARDS.replace('size', 'count(*)')} > 1, menu_id, NULL))"
+    profile = named(size="count(*)", n_common="count_if(n_users > 1)", likeness=likeness, **fingerprint, **summary)
     menus = stored_copy(names.groupBy("menu_id").agg(*profile))
 
     # Menus with too many names of their own are not similar to each other, so they stay apart.
@@ -113,8 +141,12 @@ def _find_kinds(dishes: DataFrame, threshold: Fraction) -> _Kinds:
     firsts = menus.groupBy(*identity).agg(*named(kind="min(menu_id)", n_menus="count(*)"))
     menus = stored_copy(lookup(menus, firsts, identity))
 
-    kinds = menus.where("menu_id = kind").selectExpr("kind", "n_menus", "size", "n_common", *summary)
-    hopeful = kinds.where(_at_least("n_common", "size", threshold)).selectExpr("kind", "size")
+    # Kinds that agree in several MinHash values are nearly always near copies. One with shards is a block alone.
+    kinds = menus.where("menu_id = kind")
+    kinds = lookup(kinds, kinds.groupBy("likeness").agg(*named(n_alike="count(*)")), ["likeness"])
+    block = f"xxhash64(likeness, pmod(hash(kind), ceil(n_alike / {_KINDS_PER_BLOCK}))) AS block"
+    kinds = stored_copy(kinds.selectExpr("kind", "n_menus", "size", block, "n_common", *summary))
+    hopeful = kinds.where(_at_least("n_common", "size", threshold)).selectExpr("kind", "n_menus", "size", "block")
     names = lookup(names.withColumnRenamed("menu_id", "kind"), hopeful, ["kind"], "inner")
     names = names.selectExpr("*", "xxhash64(name) AS token", f"pmod(token, {_N_SHARDS}) AS shard")
     return _Kinds(menus.selectExpr("menu_id", "kind", "n_menus"), kinds, names)
@@ -160,11 +192,11 @@ def _min_hash_signatures(names: DataFrame, bands: int, band_size: int) -> DataFr
 
 
 def _candidates(kinds: DataFrame, signatures: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of kinds that share a signature and whose summaries allow a match; ``a`` is the smaller."""
+    """The blocks of kinds that share a signature and whose summaries allow a match; ``block_a`` has the smaller."""
     signatures = checkpoint(signatures)
     buckets = signatures.groupBy("signature").agg(*named(n_kinds="count(*)", led="bool_or(leads)"))
     shared = lookup(signatures, buckets.where("n_kinds > 1 AND led"), ["signature"], "inner")
-    profile = f"struct(size, kind, n_menus, {_N_SHARDS} AS n_shards, {', '.join(_SUMMARY_WORDS)})"
+    profile = f"struct(size, kind, block, {_N_SHARDS} AS n_shards, {', '.join(_SUMMARY_WORDS)})"
     entries = checkpoint(lookup(shared, kinds.selectExpr("kind", f"{profile} AS profile"), ["kind"], "inner"))
     smaller = entries.where("leads").selectExpr("signature", "n_kinds", "profile AS x")
     larger = entries.selectExpr("signature", "n_kinds", "profile AS y")
@@ -174,32 +206,35 @@ def _candidates(kinds: DataFrame, signatures: DataFrame, threshold: Fraction) ->
     unshared = f"greatest(y.size - x.size, {flipped})"
     return (
         tiled_join(smaller, larger, "signature", "n_kinds")
-        .where("x.size < y.size OR (x.size = y.size AND x.kind < y.kind)")
+        .where(_X_IS_SMALLER)
         .where(_at_least(f"x.size + y.size - {unshared}", f"x.size + y.size + {unshared}", threshold))
-        .selectExpr(
-            "x.kind AS a",
-            "y.kind AS b",
-            "x.n_menus AS n_menus_a",
-            "y.n_menus AS n_menus_b",
-            "x.size + y.size AS sizes",
-            "x.n_shards AS n_shards_a",
-        )
+        .select(*named(block_a="x.block", block_b="y.block", n_shards_a="x.n_shards", is_split="y.n_shards > 1"))
         .distinct()
     )
 
 
 def _similar_kinds(found: _Kinds, signatures: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs ``a``, ``b`` of similar kinds, each once. A kind with several menus is paired with itself."""
-    candidates = _candidates(found.kinds, signatures, threshold)
-    shards = found.names.where("n_users > 1").groupBy("kind", "shard").agg(*named(tokens="collect_list(token)"))
-
-    # A shard of the larger menu can overlap only one shard of the smaller.
-    of_b = lookup(candidates, shards.toDF("b", "shard_b", "tokens_b"), ["b"], "inner")
-    of_b = of_b.selectExpr("*", "shard_b % n_shards_a AS shard_a")
-    of_both = lookup(of_b, shards.toDF("a", "shard_a", "tokens_a"), ["a", "shard_a"], "inner")
-    across = of_both.groupBy("a", "b", "n_menus_a", "n_menus_b", "sizes").agg(
-        *named(n_shared="sum(size(array_intersect(tokens_a, tokens_b)))")
-    )
+    candidates = stored_copy(_candidates(found.kinds, signatures, threshold))
+    common = found.names.where("n_users > 1").repartition("block", "shard")
+    shards = common.groupBy("block", "shard", "size", "kind", "n_menus").agg(*named(tokens="collect_list(token)"))
+    blocks = shards.groupBy("block", "shard").agg(*named(kinds="collect_list(struct(size, kind, n_menus, tokens))"))
+
+    def overlaps(pairs: DataFrame) -> DataFrame:
+        # A shard of the larger menu can overlap only one shard of the smaller.
+        of_b = lookup(pairs, blocks.toDF("block_b", "shard_b", "kinds_b"), ["block_b"], "inner")
+        of_b = of_b.selectExpr("*", "shard_b % n_shards_a AS shard_a")
+        of_both = lookup(of_b, blocks.toDF("block_a", "shard_a", "kinds_a"), ["block_a", "shard_a"], "inner")
+        return (
+            spread(of_both, "block_a", "block_b", "shard_b")
+            .selectExpr("kinds_b", "explode(kinds_a) AS x")
+            .selectExpr("x", "explode(kinds_b) AS y")
+            .where(_X_IS_SMALLER)
+            .selectExpr(*map(" AS ".join, _PAIR.items()), "size(array_intersect(x.tokens, y.tokens)) AS n_shared")
+        )
+
+    summed = overlaps(candidates.where("is_split")).groupBy(*_PAIR.values()).sum("n_shared")
+    across = overlaps(candidates.where("NOT is_split")).union(summed)
     within = found.kinds.where("n_menus > 1").selectExpr("kind", "kind", "n_menus", "n_menus", "2 * size", "n_common")
     return (
         across.union(within)

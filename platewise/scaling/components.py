@@ -76,6 +76,12 @@ def _shorten_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _as_stars(links: np.ndarray) -> pa.RecordBatch:
     """Links with the same connectivity, each leading straight to the lowest node within reach."""
+    nodes, roots = lowest_within_reach(links)
+    return pa.record_batch({"child": nodes[roots != nodes], "parent": roots[roots != nodes]})
+
+
+def lowest_within_reach(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted nodes in an array of links, one per column, and the lowest node that each is connected to."""
     nodes, ends = np.unique(links, return_inverse=True)
     ends = ends.reshape(links.shape)
     root = np.arange(len(nodes))
@@ -83,5 +89,4 @@ def _as_stars(links: np.ndarray) -> pa.RecordBatch:
         np.minimum.at(root, joined.max(axis=0), joined.min(axis=0))
         while ((higher := root[root]) != root).any():
             root = higher
-    is_child = nodes[root] != nodes
-    return pa.record_batch({"child": nodes[is_child], "parent": nodes[root][is_child]})
+    return nodes, nodes[root]

@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from platewise.operators import menu_similarity
+from platewise.scaling.checkpoints import stored_copy
 from tests.support.awkward import frame
 from tests.support.compare import assert_same_rows, running
 from tests.support.plain import components, edit_distance, fold, grouped
@@ -103,3 +104,18 @@ def test_no_family_link_is_missed(spark, drifting_menus):
 def test_copies_with_their_own_specials_are_measured_exactly(spark, drifting_menus):
     found = menu_similarity.similar_menus(frame(spark, "menu_id BIGINT, dish_name STRING", drifting_menus))
     assert_nearly_all(list(map(tuple, found.collect())), similar_pairs(name_sets(drifting_menus), Fraction(3, 5)))
+
+
+def test_the_links_among_many_near_copies_are_counted_but_not_stored(spark, monkeypatch):
+    omissions = random.Random(4).sample(list(combinations(range(30), 2)), 400)
+    dishes = [(menu, f"dish {n}") for menu, omitted in enumerate(omissions) for n in range(30) if n not in omitted]
+    stored = []
+
+    def recorded_copy(rows):
+        stored.append(stored_copy(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(menu_similarity, "stored_copy", recorded_copy)
+    families = menu_similarity.menu_families(frame(spark, "menu_id BIGINT, dish_name STRING", dishes))
+    assert_same_rows(families.collect(), [(menu_id, 0, 400, 399) for menu_id in range(400)])
+    assert max(table.count() for table in stored) <= len(dishes) < 400 * 399 / 2
