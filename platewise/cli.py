@@ -17,7 +17,7 @@ from platewise.jobs.uploads import process_uploads
 from platewise.operators.analysis import analyze_dishes, dish_summary
 from platewise.plans.catalog import all_queries
 from platewise.session import build_session
-from platewise.sinks.stored_table import publish
+from platewise.sinks.tables import publish
 from platewise.sources.tables import Tables
 
 
@@ -53,6 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("data", help="the folder that holds the input tables")
     query.add_argument("output")
+    _add_volume_option(query)
     query.set_defaults(run=_run_query)
 
     commands.add_parser("list", help="show the ready-made queries")
@@ -68,6 +69,12 @@ def _add_analysis_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--pdf", action="store_true", help="write a PDF report of each menu")
     command.add_argument("--dashboards", action="store_true", help="store the tables behind charts and reports")
     command.add_argument("--date", type=date.fromisoformat, help="the date on the reports; today by default")
+    _add_volume_option(command)
+
+
+def _add_volume_option(command: argparse.ArgumentParser) -> None:
+    purpose = "dishes after which a PDF report continues in a further file"
+    command.add_argument("--rows-per-volume", type=int, default=exports.PDF_VOLUME_ROWS, help=purpose)
 
 
 def _run_uploads(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -101,13 +108,14 @@ def _run_tables(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
     query = all_queries()[options.name]
-    own_output = {"output": options.output} if "output" in inspect.signature(query).parameters else {}
-    publish(query(spark, options.data, **own_output), f"{options.output}/result").show()
+    taken = {name: value for name, value in vars(options).items() if name in inspect.signature(query).parameters}
+    publish(query(spark, options.data, **taken), f"{options.output}/result").show()
 
 
 def _report_on(analysis: DataFrame, options: argparse.Namespace) -> None:
     if options.pdf:
-        files = exports.export_pdf_reports(analysis, f"{options.output}/reports", options.date, _limits(options))
+        folder = f"{options.output}/reports"
+        files = exports.export_pdf_reports(analysis, folder, options.date, _limits(options), options.rows_per_volume)
         publish(files, f"{options.output}/report_files")
     if options.dashboards:
         refresh_dashboards(analysis, f"{options.output}/dashboards", options.date, _limits(options))

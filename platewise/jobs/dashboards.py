@@ -12,7 +12,7 @@ from platewise.operators.menu_figures import impact_quadrants
 from platewise.operators.reports import key_observations, menu_report
 from platewise.scaling.checkpoints import reusable
 from platewise.schema import DISH_KEY, RESULT_COLUMNS
-from platewise.sinks.stored_table import publish
+from platewise.sinks.tables import publish
 
 # A report stays in one file unless it runs to more lines than this.
 _LINES_PER_FILE = 50_000
@@ -33,15 +33,19 @@ def refresh_dashboards(
 def export_chart_tables(analysis: DataFrame, path: str) -> DataFrame:
     """Store the marks of each chart as its own Parquet table, ``chart=NAME``, and return them all.
 
-    The six are committed together, so a dashboard never mixes charts from different runs.
+    The six are written and replaced together, so a dashboard never mixes charts from different runs.
     """
     return publish(chart_marks(analysis), path, partition_by=["chart"])
 
 
 def export_reports(
-    analysis: DataFrame, path: str, as_of: date | None = None, limits: Limits = STANDARD_LIMITS
+    analysis: DataFrame,
+    path: str,
+    as_of: date | None = None,
+    limits: Limits = STANDARD_LIMITS,
+    menus: DataFrame | None = None,
 ) -> DataFrame:
     """Store all report lines as a table whose files are sorted by menu and line, and return it."""
-    lines = menu_report(analysis, as_of, limits)
+    lines = menu_report(analysis, as_of, limits, menus)
     blocks = lines.repartition("menu_id", *named(block=f"line_no div {_LINES_PER_FILE}"))
     return publish(blocks.sortWithinPartitions("menu_id", "line_no"), path)

@@ -8,7 +8,7 @@ from platewise.functions.metrics import STANDARD_LIMITS, Limits
 from platewise.operators.analysis import SUMMARY_COLUMNS, analyze_dishes
 from platewise.scaling.joins import lookup
 from platewise.schema import STANDARD_SLOTS
-from platewise.sinks.stored_table import publish
+from platewise.sinks.tables import publish
 from platewise.sources.workbooks import (
     PRICE_LAYOUT,
     LoadedWorkbooks,
@@ -21,6 +21,8 @@ from platewise.sources.workbooks import (
 
 Source = DataFrame | str
 
+PREVIEW_ROWS = 5
+
 
 @dataclass(frozen=True)
 class AnalyzedUploads:
@@ -30,6 +32,11 @@ class AnalyzedUploads:
     price_files: LoadedWorkbooks | None
     analysis: DataFrame
 
+    @property
+    def preview(self) -> DataFrame:
+        """The first rows of each accepted file, with all their source columns. A sheet's row numbers have no gaps."""
+        return self.dish_files.rows.where(f"row_no <= {PREVIEW_ROWS}")
+
 
 def quarantined(files: DataFrame, loaded: LoadedWorkbooks) -> DataFrame:
     """The rejected files, whole, with their reasons."""
@@ -102,14 +109,15 @@ def process_uploads(
 ) -> AnalyzedUploads:
     """Run ``analyze_uploads``, which takes the ``options``, and store the outcome. A rerun replaces it.
 
-    The tables in ``output`` are ``analysis``, ``summary``, ``quarantine`` with the bad dish files and
-    ``price_errors`` with the price files that had to be done without.
+    The tables in ``output`` are ``preview``, ``analysis``, ``summary``, ``quarantine`` with the bad dish files
+    and ``price_errors`` with the price files that had to be done without.
     """
     files = workbook_files(spark, dish_source)
     uploads = analyze_uploads(spark, files, price_source, **options)
     no_errors = uploads.dish_files.rejected.limit(0)
     publish(quarantined(files, uploads.dish_files), f"{output}/quarantine")
     publish(no_errors if uploads.price_files is None else uploads.price_files.rejected, f"{output}/price_errors")
+    publish(uploads.preview, f"{output}/preview")
     analysis = publish(uploads.analysis, f"{output}/analysis")
     publish(analysis.selectExpr("upload_id", "row_no", *SUMMARY_COLUMNS), f"{output}/summary")
     return AnalyzedUploads(uploads.dish_files, uploads.price_files, analysis)

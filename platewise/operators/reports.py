@@ -50,9 +50,19 @@ def report_rows(analysis: DataFrame) -> DataFrame:
 
 def key_observations(analysis: DataFrame, limits: Limits = STANDARD_LIMITS) -> DataFrame:
     """Each menu's numbers of low-margin and high-carbon dishes, and a sentence for each."""
-    counts = analysis.groupBy("menu_id").agg(
-        *named(n_low_margin=f"count_if({limits.low()})", n_high_co2e=f"count_if({limits.high()})")
-    )
+    return report_totals(analysis, limits).drop("n_dishes")
+
+
+def report_totals(analysis: DataFrame, limits: Limits = STANDARD_LIMITS, menus: DataFrame | None = None) -> DataFrame:
+    """``key_observations`` with ``n_dishes``. Given ``menus``, each of them has a row, with or without dishes."""
+    figures = {
+        "n_dishes": "count(*)",
+        "n_low_margin": f"count_if({limits.low()})",
+        "n_high_co2e": f"count_if({limits.high()})",
+    }
+    counts = analysis.groupBy("menu_id").agg(*named(**figures))
+    if menus is not None:
+        counts = menus.select("menu_id").join(counts, "menu_id", "left").fillna(0, list(figures))
     return counts.selectExpr(
         "*",
         f"concat('• ', n_low_margin, ' dish(es) have a margin below {limits.min_margin:g}%') AS low_text",
@@ -60,8 +70,13 @@ def key_observations(analysis: DataFrame, limits: Limits = STANDARD_LIMITS) -> D
     )
 
 
-def menu_report(analysis: DataFrame, as_of: date | None = None, limits: Limits = STANDARD_LIMITS) -> DataFrame:
-    """Each menu's report as numbered lines, so that a report of any length stays spread over rows."""
+def menu_report(
+    analysis: DataFrame, as_of: date | None = None, limits: Limits = STANDARD_LIMITS, menus: DataFrame | None = None
+) -> DataFrame:
+    """Each menu's report as numbered lines, so that a report of any length stays spread over rows.
+
+    A table of all ``menus`` gets those without dishes a report too.
+    """
     dishes = reusable(dish_summary(analysis))
     opening = [
         ("title", literal(TITLE)),
@@ -78,6 +93,5 @@ def menu_report(analysis: DataFrame, as_of: date | None = None, limits: Limits =
 
     lines = [f"{n}L, '{kind}', {text}" for n, (kind, text) in enumerate(opening, 1)]
     lines += [f"n_dishes + {n}, '{kind}', {text}" for n, (kind, text) in enumerate(closing, len(opening) + 1)]
-    sizes = dishes.groupBy("menu_id").agg(*named(n_dishes="count(*)"))
-    frame = key_observations(dishes, limits).join(sizes, "menu_id")
+    frame = report_totals(dishes, limits, menus)
     return table.union(frame.selectExpr("menu_id", f"stack({len(lines)}, {', '.join(lines)})"))

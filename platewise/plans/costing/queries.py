@@ -6,7 +6,7 @@ from platewise.operators import analysis, factors, prices, recipes
 from platewise.plans.inputs import analysis_of, costed_lines_of, costs_of
 from platewise.scaling.checkpoints import new_folder
 from platewise.schema import DISH_KEY, RESULT_COLUMNS, STORED_SLOTS
-from platewise.sinks.stored_table import publish
+from platewise.sinks.tables import publish
 from platewise.sources.tables import Tables
 
 _LINE_KEY = [*DISH_KEY, "slot"]

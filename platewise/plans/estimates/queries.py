@@ -4,12 +4,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.models import carbon_screen, list_prices, segments, selling_prices
+from platewise.models import carbon_screen, list_prices, sales_forecast, segments, selling_prices
 from platewise.models.fit import Fit
 from platewise.operators import sketches
 from platewise.plans.inputs import analysis_of, footprints_of
 from platewise.scaling.checkpoints import new_folder
-from platewise.sinks.stored_table import publish
+from platewise.sinks.tables import publish
 from platewise.sources.tables import Tables
 
 _log = logging.getLogger(__name__)
@@ -56,6 +56,13 @@ def dish_segments(spark: SparkSession, data_dir: str, output: str | None = None)
     return _reported(segments.dish_segments(analysis_of(spark, data_dir)), output or new_folder(spark, "segments"))
 
 
+def forecast_dish_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The portions of each dish that a venue will sell in the next four weeks, and the same for four held-out ones."""
+    tables = Tables(spark, data_dir)
+    fit = sales_forecast.forecast_dish_sales(tables.dish_sales, tables.dishes, tables.menus)
+    return _reported(fit, output or new_folder(spark, "sales-forecast"))
+
+
 def _reported(fit: Fit, output: str) -> DataFrame:
     report = publish(fit.report, f"{output}/report")
     if _log.isEnabledFor(logging.INFO):

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.jobs import exports, uploads
+from platewise.jobs import deliveries, exports, uploads
 from platewise.plans.dashboards.queries import YEAR_END_REPORT_DATE
 from platewise.plans.inputs import analysis_of
 from platewise.scaling.checkpoints import new_folder
 from platewise.schema import RESULT_COLUMNS
-from platewise.sinks.stored_table import publish
+from platewise.sinks.tables import publish
 from platewise.sources.tables import Tables
 
 
@@ -61,7 +61,26 @@ def export_analysis(spark: SparkSession, data_dir: str, output: str | None = Non
     return exports.control_totals(exports.export_analysis(analysis_of(spark, data_dir), folder))
 
 
-def export_pdf_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_pdf_reports(
+    spark: SparkSession, data_dir: str, output: str | None = None, rows_per_volume: int = exports.PDF_VOLUME_ROWS
+) -> DataFrame:
     """Every menu's year-end report as a letter-size PDF file; returns the list of files."""
     folder = f"{output or new_folder(spark, 'exports')}/reports"
-    return exports.export_pdf_reports(analysis_of(spark, data_dir), folder, YEAR_END_REPORT_DATE)
+    analysis = analysis_of(spark, data_dir)
+    return exports.export_pdf_reports(analysis, folder, YEAR_END_REPORT_DATE, rows_per_volume=rows_per_volume)
+
+
+def report_workbook_uploads(
+    spark: SparkSession, data_dir: str, output: str | None = None, rows_per_volume: int = exports.PDF_VOLUME_ROWS
+) -> DataFrame:
+    """The preview, charts, report, workbook and PDF file of every upload; returns a row for each item of them."""
+    tables = Tables(spark, data_dir)
+    return deliveries.report_uploads(
+        spark,
+        tables.dish_workbooks,
+        tables.optional("price_workbooks"),
+        output or new_folder(spark, "upload-reports"),
+        YEAR_END_REPORT_DATE,
+        rows_per_volume=rows_per_volume,
+        factors=tables.optional("carbon_factors"),
+    )

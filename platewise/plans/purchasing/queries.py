@@ -7,7 +7,7 @@ from platewise.operators import price_levels, price_trends
 from platewise.operators.analysis import costed_lines
 from platewise.plans.inputs import quotes_of
 from platewise.scaling.checkpoints import new_folder
-from platewise.sinks.stored_table import publish
+from platewise.sinks.tables import publish
 from platewise.sources.tables import Tables
 
 

@@ -1,8 +1,9 @@
 """Joins on keys that may be hot."""
 
 from collections.abc import Mapping, Sequence
+from itertools import batched, chain, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.scaling.sizes import estimated_bytes, shuffle_partitions
@@ -12,6 +13,8 @@ SMALL_TABLE_SETTING = "spark.platewise.smallTableRows"
 SMALL_TABLE_ROWS = 500_000
 _SMALL_TABLE_BYTES = 16 << 20
 
+_KEY_BUCKETS, _KEY_RANGES = 4096, 16
+
 
 def is_small(table: DataFrame) -> bool:
     """Whether a stored table, by its measured bytes and rows, fits in the memory of every executor."""
@@ -45,12 +48,25 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str] | Mapping[str, s
 def rows_for(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a large stored table whose keys occur in ``wanted``, a batch that is cheap to read.
 
-    A join alone would read the whole table for every batch. The range of the first key is given as a
-    filter too, which lets the scan skip all files and row groups outside it.
+    A join alone would read the whole table for every batch. The ranges of the first key are given as a
+    filter too, which lets the scan skip all files, row groups and pages outside them.
     """
-    lowest, highest = wanted.selectExpr(f"min({keys[0]})", f"max({keys[0]})").first()
-    within_range = table.where(F.col(keys[0]).between(lowest, highest))
-    return lookup(within_range, wanted.selectExpr(*keys).distinct(), keys, "semi")
+    return lookup(table.where(key_ranges(wanted, keys[0])), wanted.selectExpr(*keys).distinct(), keys, "semi")
+
+
+def key_ranges(wanted: DataFrame, key: str) -> Column:
+    """A filter that all non-null values of ``key`` pass. For whole numbers it leaves out the widest gaps between them,
+    so one late key does not widen it to everything."""
+    lowest, highest = wanted.selectExpr(f"min({key})", f"max({key})").first()
+    if not isinstance(lowest, int):
+        return F.col(key).between(lowest, highest)
+    width = (highest - lowest) // _KEY_BUCKETS + 1
+    by_bucket = wanted.where(f"{key} IS NOT NULL").groupBy(F.expr(f"{key} DIV {width}"))
+    buckets = sorted(row[1:] for row in by_bucket.agg(F.min(key), F.max(key)).collect())
+    gaps = [(before[1], after[0]) for before, after in pairwise(buckets) if after[0] - before[1] > 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _KEY_RANGES - 1]
+    bounds = sorted([lowest, *chain(*widest), highest])
+    return F.expr(" OR ".join(f"({key} >= {low} AND {key} <= {high})" for low, high in batched(bounds, 2)))
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str, right_count: str, tile_rows: int = 256) -> DataFrame:

@@ -55,4 +55,5 @@ MENUS = (
 PRICES = "price_list_id BIGINT, row_no BIGINT, ingredient STRING, price_per_g DOUBLE"
 PRICE_LISTS = "price_list_id BIGINT, venue_id BIGINT, uploaded_at TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ"
 CARBON_FACTORS = "ingredient STRING, co2e_per_kg DOUBLE"
+DISH_SALES = "menu_id BIGINT, row_no BIGINT, week_start DATE, reported_at TIMESTAMP_NTZ, portions BIGINT"
 WORKBOOKS = "upload_id BIGINT, file_name STRING, uploaded_at TIMESTAMP_NTZ, content BINARY"

@@ -1,10 +1,12 @@
 """Setting one report on letter-size PDF pages, a page at a time.
 
-Only the fonts built into every PDF viewer are used. They cover Western European text; any other
-character is printed as its escape, such as ``\\u5473``. Long names wrap and are never cut.
+Only the fonts built into every PDF viewer are used. They cover Western European text, which is printed
+unchanged. Other Latin letters lose their accents and symbols are printed as their names. What is left,
+such as Chinese, is printed as escapes like ``\\u5473``. Long names wrap and are never cut.
 """
 
 import operator
+import re
 import textwrap
 import unicodedata
 import zlib
@@ -19,6 +21,9 @@ _FONTS = ["Helvetica", "Helvetica-Bold", "Courier", "Courier-Bold"]
 _COLUMN_WIDTHS = [39, 10, 10, 9, 37]
 _ROW_FORMAT = "  ".join(f"{{:{side}{width}}}" for side, width in zip("<>>><", _COLUMN_WIDTHS))
 
+_BEYOND_THE_FONTS = re.compile(f"[^{re.escape(bytes(range(256)).decode('cp1252', 'ignore'))}]")
+_LATIN_LETTER = re.compile(r"LATIN (SMALL|CAPITAL) LETTER (?:DOTLESS )?([A-Z])\b")
+
 
 class Line(NamedTuple):
     """A line of printable text and the height that it takes, in points."""
@@ -79,7 +84,20 @@ def write_document(stream: BinaryIO, lines: Iterable[Line], table_header: Sequen
 
 
 def _printable(text: str) -> str:
-    return unicodedata.normalize("NFKC", text).encode("cp1252", "backslashreplace").decode("cp1252")
+    return _BEYOND_THE_FONTS.sub(lambda match: _stand_in(match[0]), unicodedata.normalize("NFC", text))
+
+
+def _stand_in(character: str) -> str:
+    """What is printed for a character that the fonts lack."""
+    category, name = unicodedata.category(character), unicodedata.name(character, "")
+    if category in ("Mn", "Me", "Cf") or name.startswith("EMOJI MODIFIER"):
+        return ""
+    if letter := _LATIN_LETTER.match(name):
+        return letter[2].lower() if letter[1] == "SMALL" else letter[2]
+    plain = unicodedata.normalize("NFKC", character).replace("\N{FRACTION SLASH}", "/")
+    if not _BEYOND_THE_FONTS.search(plain):
+        return plain
+    return f"[{name.lower()}]" if category == "So" and name else character.encode("unicode_escape").decode()
 
 
 def _page_contents(lines: Iterable[Line], table_header: Sequence[Line]) -> Iterator[bytes]:

@@ -43,6 +43,11 @@ class Tables:
         """Kilograms of CO2e per kilogram of each ingredient."""
         return self._read("carbon_factors", schema.CARBON_FACTORS)
 
+    @cached_property
+    def dish_sales(self) -> DataFrame:
+        """Portions sold per dish and week, as the tills report and correct them."""
+        return self._read("dish_sales", schema.DISH_SALES)
+
     @cached_property
     def dish_workbooks(self) -> DataFrame:
         """Uploaded dish files, not yet loaded."""

@@ -6,7 +6,7 @@ from platewise.functions.columns import named, sums
 from platewise.functions.metrics import STANDARD_LIMITS, Limits
 from platewise.operators.analysis import analyze_dishes, dish_warnings
 from platewise.operators.menu_figures import AVERAGES, additive_totals, menu_totals
-from platewise.operators.prices import prices_used_by
+from platewise.operators.prices import prices_used_by, standing_prices
 from platewise.scaling.joins import lookup, rows_for
 from platewise.schema import DISH_KEY
 from platewise.streaming.job import Keep, StreamingJob
@@ -25,7 +25,7 @@ class DishJob(StreamingJob):
         limits: Limits = STANDARD_LIMITS,
     ):
         super().__init__(spark, folder)
-        self.menus, self.prices, self.factors, self.limits = menus, prices, factors, limits
+        self.menus, self.prices, self.factors, self.limits = menus, standing_prices(prices), factors, limits
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """State is one key per dish, so even the largest menu is spread over all partitions."""
@@ -54,15 +54,17 @@ class FlagAlerts(DishJob):
 class MenuObservations(DishJob):
     """Keeps each menu's counts, means and worst-margin dish in the table ``menus``."""
 
+    LAYOUTS = {"menus": {"keys": ["menu_id"]}}
+
     def apply(self, batch: DataFrame, batch_id: int, keep: Keep) -> None:
         worst = "min(struct(margin_pct, row_no)) FILTER (WHERE margin_pct IS NOT NULL)"
         totals = keep(menu_totals(self.analyze(batch, keep), self.limits, worst=worst))
         combined = [*sums(additive_totals()), *named(worst="min(worst)")]
-        self.table("menus", ["menu_id"]).merge(totals, batch_id, lambda parts: parts.groupBy("menu_id").agg(*combined))
+        self.table("menus").merge(totals, batch_id, lambda parts: parts.groupBy("menu_id").agg(*combined))
 
     def result(self) -> DataFrame:
         return (
-            self.table("menus", ["menu_id"])
+            self.table("menus")
             .read()
             .selectExpr(
                 "menu_id",

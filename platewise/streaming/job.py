@@ -1,8 +1,9 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -32,11 +33,15 @@ class StreamingJob(ABC):
 
     Spark redelivers a batch that did not finish under the same id. A stored table ignores an id that
     it has committed and can be read as it was before, so redoing a batch is harmless.
+    ``LAYOUTS`` holds the ``StoredTable`` options of each table that is not a plain log.
     """
 
+    LAYOUTS: ClassVar[dict[str, dict]] = {}
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
+        self._tables: dict[str, StoredTable] = {}
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Work off what has arrived and stop, or with ``every``, such as ``"1 minute"``, keep running."""
@@ -61,9 +66,11 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """The state after the last complete batch."""
 
-    def table(self, name: str, keys: Sequence[str] = ()) -> StoredTable:
-        """One of the job's tables."""
-        return StoredTable(self.spark, f"{self.folder}/{name}", keys)
+    def table(self, name: str) -> StoredTable:
+        """One of the job's tables. It is the same object for every batch, and so knows which commits are its own."""
+        if name not in self._tables:
+            self._tables[name] = StoredTable(self.spark, f"{self.folder}/{name}", **self.LAYOUTS.get(name, {}))
+        return self._tables[name]
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Storing the batch runs its stateful steps once, and gives it a size for Spark to plan joins by.

@@ -7,8 +7,9 @@ from platewise.functions.columns import named
 from platewise.functions.metrics import STANDARD_LIMITS, Limits
 from platewise.operators.analysis import analyze_some_menus
 from platewise.operators.menu_figures import menu_totals
+from platewise.operators.prices import standing_prices
 from platewise.operators.revisions import MENU_FILE, current_menus
-from platewise.scaling.joins import lookup, rows_for
+from platewise.scaling.joins import lookup
 from platewise.streaming.job import Keep, StreamingJob
 
 
@@ -25,7 +26,7 @@ class UploadJob(StreamingJob):
         limits: Limits = STANDARD_LIMITS,
     ):
         super().__init__(spark, folder)
-        self.dishes, self.prices, self.factors, self.limits = dishes, prices, factors, limits
+        self.dishes, self.prices, self.factors, self.limits = dishes, standing_prices(prices), factors, limits
 
     def analyze(self, uploads: DataFrame) -> DataFrame:
         """The analysed dishes of these uploads."""
@@ -39,15 +40,16 @@ class CurrentMenus(UploadJob):
     winner without dishes still bars older uploads, and one commit changes both.
     """
 
+    LAYOUTS = {"current": {"keys": MENU_FILE}}
     RESULTS = ["dish_name", "total_cost", "margin_pct", "co2e_kg", "flag"]
 
     def apply(self, batch: DataFrame, batch_id: int, keep: Keep) -> None:
-        table = self.table("current", MENU_FILE)
+        table = self.table("current")
         winners = current_menus(batch)
-        held = table.read_before(batch_id)
+        held = table.rows_for(batch, MENU_FILE, batch_id)
         if held is not None:
             version = "struct(uploaded_at, menu_id)"
-            held = rows_for(held.where("row_no IS NULL"), batch, MENU_FILE).selectExpr(*MENU_FILE, f"{version} AS held")
+            held = held.where("row_no IS NULL").selectExpr(*MENU_FILE, f"{version} AS held")
             winners = winners.join(held, MENU_FILE, "left").where(f"held IS NULL OR {version} > held")
         winners = keep(winners)
 
@@ -56,7 +58,7 @@ class CurrentMenus(UploadJob):
         table.commit(dishes.unionByName(records, allowMissingColumns=True), batch_id)
 
     def result(self) -> DataFrame:
-        rows = self.table("current", MENU_FILE).read()
+        rows = self.table("current").read()
         return rows.where("row_no IS NOT NULL").selectExpr(*MENU_FILE, "row_no", "menu_id", *self.RESULTS)
 
 
@@ -66,6 +68,7 @@ class WeeklyFlags(UploadJob):
     The log ``venue_weeks`` remembers who has been counted in which week, which keeps ``n_venues`` exact.
     """
 
+    LAYOUTS = {"weeks": {"keys": ["week_start"]}, "venue_weeks": {"sort_by": "week_start"}}
     COUNTS = ["n_uploads", "n_venues", "n_late", "n_dishes", "n_low", "n_high"]
 
     def apply(self, batch: DataFrame, batch_id: int, keep: Keep) -> None:
@@ -77,18 +80,18 @@ class WeeklyFlags(UploadJob):
         )
         counted = self.table("venue_weeks")
         newcomers = uploads.selectExpr("week_start", "venue_id").distinct()
-        seen = counted.read_before(batch_id)
+        seen = counted.rows_for(uploads, newcomers.columns, batch_id)
         if seen is not None:
-            newcomers = newcomers.join(rows_for(seen, uploads, newcomers.columns), newcomers.columns, "anti")
+            newcomers = newcomers.join(seen, newcomers.columns, "anti")
         counted.commit(newcomers, batch_id)
 
         additions = uploads.join(menu_totals(self.analyze(batch), self.limits), "menu_id", "left").unionByName(
             newcomers.selectExpr("week_start", "1L AS n_venues"), allowMissingColumns=True
         )
-        self.table("weeks", ["week_start"]).merge(keep(self._by_week(additions)), batch_id, self._by_week)
+        self.table("weeks").merge(keep(self._by_week(additions)), batch_id, self._by_week)
 
     def result(self) -> DataFrame:
-        return self.table("weeks", ["week_start"]).read()
+        return self.table("weeks").read()
 
     def _by_week(self, counts: DataFrame) -> DataFrame:
         return counts.groupBy("week_start").agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in self.COUNTS}))

@@ -9,7 +9,7 @@ import pytest
 from platewise import build_session
 from platewise.plans.catalog import all_queries
 from platewise.scaling.ordered import HOT_GROUP_SETTING
-from tests.support import awkward
+from tests.support import awkward, worked
 from tests.support.compare import Outcome
 
 
@@ -40,15 +40,22 @@ def strained(spark):
     return session
 
 
+class DataDirs(dict):
+    """Data folders by name. A test that needs one of the supplied ones is skipped if ``TEST_DATA_DIR`` is unset."""
+
+    def __missing__(self, name):
+        pytest.skip(f"TEST_DATA_DIR is not set, so there is no {name} data set.")
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
-    root = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        "small": str(root / "sf0.001"),
-        "medium": str(root / "sf0.01"),
-        "awkward": awkward.write_tables(tmp_path_factory.mktemp("awkward"), awkward.tables()),
-        "empty": awkward.write_tables(tmp_path_factory.mktemp("empty"), {}),
-    }
+    root = os.environ.get("TEST_DATA_DIR")
+    return DataDirs(
+        {"small": str(Path(root, "sf0.001")), "medium": str(Path(root, "sf0.01"))} if root else {},
+        awkward=awkward.write_tables(tmp_path_factory.mktemp("awkward"), awkward.tables()),
+        worked=awkward.write_tables(tmp_path_factory.mktemp("worked"), worked.TABLES),
+        empty=awkward.write_tables(tmp_path_factory.mktemp("empty"), {}),
+    )
 
 
 @pytest.fixture(scope="session")
@@ -62,11 +69,12 @@ def started_queries(request, spark, strained, data_dirs):
 
     cases = [item.callspec.params["outcome"] for item in request.session.items if "outcome" in item.fixturenames]
     pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(run, *case) for case in dict.fromkeys(cases)}
+    yield {case: pool.submit(run, *case) for case in dict.fromkeys(cases) if case[1] in data_dirs}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
-def outcome(request, started_queries):
+def outcome(request, started_queries, data_dirs):
     """The result of the query and data set that ``running`` names."""
+    assert data_dirs[request.param[1]]
     return started_queries[request.param].result()

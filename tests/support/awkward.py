@@ -1,7 +1,7 @@
 """Small made-up tables that are full of ties, blanks, repeats and hot keys."""
 
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,6 +16,7 @@ SCHEMAS = {
     "prices": schema.PRICES,
     "price_lists": schema.PRICE_LISTS,
     "carbon_factors": schema.CARBON_FACTORS,
+    "dish_sales": schema.DISH_SALES,
     "dish_workbooks": schema.WORKBOOKS,
     "price_workbooks": schema.WORKBOOKS,
 }
@@ -24,6 +25,7 @@ ARROW_TYPES = {
     "DOUBLE": pa.float64(),
     "STRING": pa.string(),
     "BINARY": pa.binary(),
+    "DATE": pa.date32(),
     "TIMESTAMP_NTZ": pa.timestamp("us"),
 }
 
@@ -74,6 +76,7 @@ DISH_NAMES = [
 ]
 SELLING_PRICES = [None, NAN, 0.0, -4.0, 1.0, 2.0, 2.675, 5.0, 5.0, 10.0, 10.0, 10.005, 12.5, 0.0000001]
 QUANTITIES = [None, NAN, 0.0, -50.0, 0.1, 1.0, 100.0, 100.0, 100.0, 100.0, 150.0, 200.0, 200.0]
+PORTIONS = [None, -3, 0, 1, 7, 10, 10]
 OWN_COSTS = [None, None, None, None, NAN, 0.0, 0.01, 0.01, 0.02, 0.165, -0.01, 12.0]
 LIST_PRICES = [None, NAN, 0.0, -0.01, 0.01, 0.01, 0.01, 0.011, 0.012, 0.013, 0.02, 0.02, 10.0, 0.0001]
 
@@ -85,6 +88,7 @@ MOMENTS = [
     datetime(2025, 1, 6),
     *(datetime(2025, month, 28, 2, 30) for month in (2, 3, 5, 6, 9)),
 ]
+SALE_WEEKS = [date(2024, 12, 30), date(2025, 1, 6), date(2025, 1, 8), date(2025, 1, 13), date(2025, 2, 3)]
 DELAYS = [timedelta(0), timedelta(seconds=1), timedelta(days=6), timedelta(days=200)]
 
 
@@ -126,12 +130,19 @@ def tables(seed: int = 0) -> dict[str, list[tuple]]:
         for list_id in range(1, 41)
         for row_no in range(1, 150 if list_id == 1 else pick([2, 8, 15]))
     ]
+
+    def sales():
+        reports = dict.fromkeys((*pick([*dishes, (1, 2), (999, 1)])[:2], pick(SALE_WEEKS)) for _ in range(1500))
+        rows = [(*sale, moment, pick(PORTIONS)) for sale in reports for moment in MOMENTS[: pick([1, 2])]]
+        return rows + rows[::6]
+
     return {
         "dishes": dishes + dishes[::7] + [dishes[3]] * 250,
         "menus": menus,
         "prices": prices + prices[::5],
         "price_lists": [(list_id, pick(venues), *times()) for list_id in [1, *range(3, 43)]],
         "carbon_factors": list(FACTORS.items()),
+        "dish_sales": sales(),
         "dish_workbooks": [
             (number, name, MOMENTS[0], content) for number, (name, content) in workbooks.DISH_FILES.items()
         ],

@@ -12,7 +12,7 @@ import pytest
 
 from platewise.plans.catalog import all_statements
 
-TABLES = ["dishes", "menus", "prices", "price_lists", "carbon_factors"]
+TABLES = ["dishes", "menus", "prices", "price_lists", "carbon_factors", "dish_sales"]
 STATEMENTS = all_statements()
 
 

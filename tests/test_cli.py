@@ -19,8 +19,8 @@ def test_one_dish_file_and_one_price_file_give_tables_a_workbook_and_a_report(sp
         ("lunch.xlsx", 1, "Ragu", 10.0, 4.5, 55.0, 1.5, "⚠️ Low margin  🌍 High CO₂"),
         ("lunch.xlsx", 2, "Penne", 8.0, 0.4, 95.0, 0.0, ""),
     ]
-    assert [path.name for path in tmp_path.glob("out/workbooks/*")] == ["upload-lunch.xlsx"]
-    assert [path.name for path in tmp_path.glob("out/reports/*")] == ["menu-lunch-1.pdf"]
+    assert [path.name for path in tmp_path.glob("out/workbooks/[!_]*")] == ["upload-lunch.xlsx"]
+    assert [path.name for path in tmp_path.glob("out/reports/[!_]*")] == ["menu-lunch-1.pdf"]
     assert read_table(spark, tmp_path / "out/workbook_files").first().path.endswith("/workbooks/upload-lunch.xlsx")
     assert read_table(spark, tmp_path / "out/report_files").first().n_pages == 1
     assert "ok" in capsys.readouterr().out

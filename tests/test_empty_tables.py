@@ -8,6 +8,7 @@ EAGER_QUERIES = [
     "archive_analysis_by_month",
     "dish_segments",
     "export_analysis",
+    "forecast_dish_sales",
     "impute_list_prices",
     "ingredient_pairings",
     "ingredient_spelling_groups",
@@ -15,6 +16,8 @@ EAGER_QUERIES = [
     "menu_chart_tables",
     "menu_families",
     "predict_high_co2e_from_name",
+    "profit_bridge",
+    "report_workbook_uploads",
     "stream_flag_alerts",
     "stream_recost_on_price_arrival",
     "sub_recipe_rollup",

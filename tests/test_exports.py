@@ -14,11 +14,12 @@ from platewise import analyze_dishes, schema
 from platewise.jobs import dashboards, exports
 from platewise.operators.charts import CHARTS
 from platewise.scaling.checkpoints import checkpoint
+from platewise.sinks import pdf
 from platewise.sinks.files import write_files
 from tests.support.awkward import frame
 from tests.support.compare import assert_same_rows, running
 from tests.support.plain import grouped
-from tests.support.workbooks import read_cells
+from tests.support.workbooks import read_cells, workbook
 
 LONG_NAME = " ".join(f"word{number}" for number in range(900))
 
@@ -79,11 +80,29 @@ def test_a_large_menu_fills_volumes_and_a_rerun_replaces_them(analysis, tmp_path
     exports.export_analysis(analysis.replace("Tea", "Coffee"), str(folder), rows_per_volume=2)
     files = exports.export_analysis(analysis, str(folder), rows_per_volume=2)
 
-    assert sorted(path.name for path in folder.iterdir()) == ["menu-1-1.xlsx", "menu-1-2.xlsx", "menu-1-3.xlsx"]
+    assert sorted(path.name for path in folder.glob("[!_]*")) == ["menu-1-1.xlsx", "menu-1-2.xlsx", "menu-1-3.xlsx"]
     totals = exports.control_totals(files).select("volume", "n_rows", "first_dish_name").collect()
     assert_same_rows(totals, [(1, 2, "Soup (small) \\ cup"), (2, 2, LONG_NAME), (3, 1, "Tea")])
 
 
+def test_a_rerun_sets_aside_the_volumes_that_it_no_longer_writes_and_nothing_else(analysis, tmp_path):
+    (tmp_path / "menu-9-1.xlsx").write_text("someone else's")
+    exports.export_analysis(analysis, str(tmp_path), rows_per_volume=2)
+    exports.export_analysis(analysis.where("row_no = 10"), str(tmp_path), rows_per_volume=2)
+
+    assert sorted(path.name for path in tmp_path.glob("*.xlsx")) == ["menu-1-1.xlsx", "menu-9-1.xlsx"]
+    assert sorted(path.name for path in tmp_path.glob("_replaced/*/*")) == ["menu-1-2.xlsx", "menu-1-3.xlsx"]
+
+
+def test_control_totals_notice_a_sheet_that_is_not_valid_xml(analysis, tmp_path):
+    files = exports.export_analysis(analysis, str(tmp_path))
+    # The broken markup is made up for the test.
+    headers = ["Dish Name", *schema.RESULT_HEADERS.values()]
+    (tmp_path / "menu-1-1.xlsx").write_bytes(workbook([headers, ["Soup"]], tail="</worksheet>"))
+    with pytest.raises(Exception, match="Cannot read back"):
+        exports.control_totals(files).collect()
+
+
 def test_menus_named_by_paths_with_a_column_of_their_own(strained, tmp_path):
     ids = ["north/café 100%.xlsx", "../up", "a.XLSX", "a.XLSX.xlsx", "x" + "é" * 200, "y" + "é" * 200]
     columns = "menu_id STRING, row_no BIGINT, dish_name STRING, selling_price DOUBLE, size DOUBLE"
@@ -127,7 +146,11 @@ def test_a_task_that_is_lost_halfway_is_redone_without_a_trace(spark, tmp_path):
 
     files = write_files(spark.range(6).selectExpr("id", "id % 3 AS n"), str(tmp_path), ["n"], "{n}.txt", "id", encode)
     assert sorted((file.n, file.n_written) for file in files.collect()) == [(0, 2), (1, 2), (2, 2)]
-    assert [path.read_text().split() for path in sorted(tmp_path.iterdir())] == [["0", "3"], ["1", "4"], ["2", "5"]]
+    assert [path.read_text().split() for path in sorted(tmp_path.glob("[!_]*"))] == [
+        ["0", "3"],
+        ["1", "4"],
+        ["2", "5"],
+    ]
 
 
 @running("export_pdf_reports", "small", "awkward")
@@ -154,11 +177,24 @@ def test_pdf_names_wrap_across_pages_and_volumes_are_numbered(analysis, tmp_path
     assert second[0][-2] == "• 5 dish(es) have a margin below 60%"
 
 
+@pytest.mark.parametrize(
+    ("name", "printed"),
+    [
+        ("½ Roast Chicken™ – “Žito”", "½ Roast Chicken™ – “Žito”"),
+        ("Şiş Köfte, Pırasa, Gołąbki, Phở", "Sis Köfte, Pirasa, Golabki, Pho"),
+        ("Cafe\N{COMBINING ACUTE ACCENT} ⅓ CO₂", "Café 1/3 CO2"),
+        ("Hot 🌶\N{VARIATION SELECTOR-16}\N{ZERO WIDTH SPACE}", "Hot [hot pepper]"),
+    ],
+)
+def test_pdf_text_keeps_what_the_fonts_have_and_stays_readable_otherwise(name, printed):
+    assert pdf.paragraph(name).text == printed
+
+
 def test_stored_reports_are_in_reading_order(analysis, tmp_path):
     dashboards.export_reports(analysis, tmp_path)
-    assert pq.read_table(tmp_path / "commit=0")["line_no"].to_pylist() == list(range(1, 13))
+    assert pq.read_table(tmp_path)["line_no"].to_pylist() == list(range(1, 13))
 
 
 def test_each_chart_has_a_table_of_its_own(analysis, tmp_path):
     dashboards.export_chart_tables(analysis, tmp_path)
-    assert {path.name for path in tmp_path.glob("commit=0/*/chart=*")} == {f"chart={chart}" for chart in CHARTS}
+    assert {path.name for path in tmp_path.glob("chart=*")} == {f"chart={chart}" for chart in CHARTS}

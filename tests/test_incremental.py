@@ -84,6 +84,15 @@ def test_menu_observations_count_each_row_once(spark, tmp_path, deliver):
     ]
 
 
+def test_standing_prices_are_reduced_once_and_not_for_every_batch(spark, tmp_path):
+    prices = frame(spark, schema.PRICES, [(4, 1, "Pasta", 0.01), (4, 2, "Pasta", 0.05)])
+    job = FlagAlerts(spark, tmp_path / "job", frame(spark, schema.MENUS, [(1, 7, "a.xlsx", 4)]), prices)
+    analysis = job.analyze(frame(spark, schema.DISHES, [(1, 1, *PENNE)]), keep=lambda rows: rows)
+
+    assert [dish.total_cost for dish in analysis.collect()] == [5.0]
+    assert "max_by" not in analysis._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_late_price_becomes_the_previous_one(spark, tmp_path, deliver):
     lists = frame(spark, schema.PRICE_LISTS, [(1, 7, JANUARY), (2, 7, FEBRUARY), (3, 7, MARCH)])
     job = VenuePrices(spark, tmp_path / "job", lists)
@@ -119,7 +128,7 @@ def test_a_dish_is_stored_at_once_and_follows_its_prices(spark, tmp_path, delive
     assert priced == [(1, 1, 5.0, 50.0, 5.0, True, 1), steak]
     blanked = [(4, 1, "Pasta", 0.01), (4, 3, "Pasta", None), (4, 4, "Beef Mince", 1.0)]
     assert deliver(job, (schema.DISHES, []), (schema.PRICES, blanked)) == [unpriced, steak]
-    assert pq.read_table(tmp_path / "job/dishes/commit=2")["row_no"].to_pylist() == [1]
+    assert pq.read_table(max(tmp_path.glob("job/dishes/commit=*")))["row_no"].to_pylist() == [1]
 
 
 def test_an_empty_upload_wins_and_an_older_one_cannot_refill_it(spark, tmp_path, deliver):

@@ -71,13 +71,14 @@ def test_lookup_lets_spark_split_a_hot_key_between_two_aggregates(spark):
     assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
 
 
-def test_the_key_range_of_a_batch_reaches_the_scan(spark, tmp_path):
+def test_the_key_ranges_of_a_batch_reach_the_scan(spark, tmp_path):
     spark.range(100).write.parquet(str(tmp_path / "table"))
     table = spark.read.parquet(str(tmp_path / "table"))
     found = rows_for(table, frame(spark, "id BIGINT", [(40,), (42,), (42,), (None,)]), ["id"])
 
     assert sorted(row.id for row in found.collect()) == [40, 42]
-    assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,42)" in found._jdf.queryExecution().executedPlan().toString()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Or(And(GreaterThanOrEqual(id,40),LessThanOrEqual(id,40)),And(" in plan
     assert rows_for(table, spark.range(0), ["id"]).isEmpty()
 
 

@@ -1,11 +1,14 @@
-"""Commits are atomic, repeatable and never delete."""
+"""Reruns replace plain tables; commits are atomic and repeatable; neither removes what is not its own."""
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from platewise.sinks.stored_table import StoredTable, publish, read_table
+from platewise.sinks.stored_table import StoredTable, read_table
+from platewise.sinks.tables import publish
 from tests.support.awkward import frame
+from tests.support.metrics import measured
 
 COLUMNS = "key STRING, value BIGINT"
 
@@ -14,15 +17,29 @@ def contents(rows):
     return sorted(map(tuple, rows.collect()))
 
 
-def test_publishing_again_replaces_the_rows_and_a_failed_run_changes_nothing(spark, tmp_path):
-    (tmp_path / "someone else's.txt").write_text("keep me")
+def numbers(folders):
+    return sorted(int(Path(folder).name.removeprefix("commit=").partition("-")[0]) for folder in folders)
+
+
+def test_publishing_again_replaces_the_rows_for_any_reader_and_a_failed_run_changes_nothing(spark, tmp_path):
     publish(frame(spark, COLUMNS, [("a", 1)]), tmp_path)
     publish(frame(spark, COLUMNS, [("b", 2)]), tmp_path)
     with pytest.raises(Exception, match="power cut"):
         publish(spark.range(4).selectExpr("'c' AS key", "if(id < 3, id, raise_error('power cut')) AS value"), tmp_path)
 
-    assert contents(read_table(spark, tmp_path)) == [("b", 2)]
-    assert (tmp_path / "someone else's.txt").exists()
+    assert contents(spark.read.parquet(str(tmp_path))) == contents(read_table(spark, tmp_path)) == [("b", 2)]
+    assert pq.read_table(tmp_path).to_pylist() == [{"key": "b", "value": 2}]
+    assert not list(tmp_path.glob("_draft*"))
+
+
+def test_publishing_sets_earlier_partitions_aside_and_leaves_other_files(spark, tmp_path):
+    publish(frame(spark, COLUMNS, [("a", 1), ("b", 1)]), tmp_path, ["key"])
+    (tmp_path / "_someone else's.txt").write_text("keep me")
+    publish(frame(spark, COLUMNS, [("b", 2)]), tmp_path, ["key"])
+
+    assert contents(spark.read.parquet(str(tmp_path))) == [(2, "b")]
+    assert sorted(path.name for path in tmp_path.glob("_replaced/*/key=*")) == ["key=a", "key=b"]
+    assert (tmp_path / "_someone else's.txt").exists()
 
 
 def test_a_log_takes_each_batch_once(spark, tmp_path):
@@ -38,18 +55,37 @@ def test_a_log_takes_each_batch_once(spark, tmp_path):
     assert log.superseded() == []
 
 
+def test_a_log_is_compacted_level_by_level_and_its_writer_retires_what_it_wrote(spark, tmp_path):
+    log = StoredTable(spark, tmp_path, fan_in=2)
+    for batch_id in range(7):
+        log.commit(frame(spark, COLUMNS, [("a", batch_id)]), batch_id)
+
+    assert contents(log.read()) == [("a", batch_id) for batch_id in range(7)]
+    assert numbers(tmp_path.glob("commit=*")) == [3, 5, 6]
+
+
 def test_a_reader_need_not_know_the_keys(spark, tmp_path):
     for batch_id in (0, 1):
         StoredTable(spark, tmp_path, ["key"]).commit(frame(spark, COLUMNS, [("a", batch_id)]), batch_id)
     assert contents(read_table(spark, tmp_path)) == [("a", 1)]
 
 
-def test_upserts_replace_all_rows_of_a_key_and_are_compacted(spark, tmp_path):
-    table = StoredTable(spark, tmp_path, ["key"], max_commits=2)
+def test_upserts_replace_all_rows_of_a_key_and_commits_of_earlier_runs_are_only_listed(spark, tmp_path):
     batches = [[("a", 1), ("a", 2), ("b", 1)], [("a", 3), ("c", 1)], [("c", 2), ("c", 3)], [("d", 1)]]
     for batch_id, batch in enumerate(batches):
+        table = StoredTable(spark, tmp_path, ["key"], fan_in=3)
         table.commit(frame(spark, COLUMNS, batch), batch_id)
 
     assert contents(table.read_before(2)) == [("a", 3), ("b", 1), ("c", 1)]
     assert contents(table.read()) == [("a", 3), ("b", 1), ("c", 2), ("c", 3), ("d", 1)]
-    assert [Path(folder).name for folder in table.superseded()] == ["commit=0", "commit=1"]
+    assert numbers(table.superseded()) == [0, 1]
+
+
+def test_a_batch_with_one_late_key_reads_only_the_parts_that_hold_its_keys(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, ["id"])
+    table.commit(spark.range(0, 1_000_000, 1, 2).selectExpr("id * 7919 % 1000000 AS id", "0 AS version"), 0)
+    table.commit(spark.range(999_990, 1_000_000).selectExpr("id", "1 AS version"), 1)
+
+    held = table.rows_for(frame(spark, "id BIGINT", [(17,), (999_989,), (999_990,)]), ["id"], 2)
+    assert contents(held) == [(17, 0), (999_989, 0), (999_990, 1)]
+    assert sum(measured(held, "FileScan", "numOutputRows")) < 100_000

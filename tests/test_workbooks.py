@@ -1,23 +1,28 @@
 """Loading spreadsheets, against a plain reading of the same files."""
 
-import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
 
 from platewise import read_table, schema
-from platewise.jobs import uploads
-from platewise.sources.workbooks import MISSING_TEXTS
+from platewise.jobs import exports, uploads
+from platewise.sources.workbooks import MISSING_TEXTS, cell_number, workbook_files
 from tests.support import workbooks
 from tests.support.awkward import frame
 from tests.support.compare import assert_same_rows, running
+from tests.support.plain import grouped
 
+FILES = "upload_id BIGINT, file_name STRING, content BINARY"
 HEADERS = {"dish": list(schema.dish_headers(3).values()), "price": workbooks.PRICE_HEADERS}
 
 
 def number(cell):
     text, is_number = cell
-    return float(text) if is_number or re.fullmatch(r"-?\d+(\.\d+)?", text) else None
+    try:
+        return float(text) if is_number or not text.strip("0123456789+-.eE \t\r\n") else None
+    except ValueError:
+        return None
 
 
 def load_plainly(file, kind):
@@ -155,11 +160,74 @@ def test_uploads_come_back_whole_with_six_more_columns(outcome):
     assert_same_rows(outcome.rows, expected)
 
 
+def test_which_texts_count_as_numbers(spark):
+    expected = {"+5": 5.0, ".5": 0.5, "5.": 5.0, "1e3": 1000.0, " 120 ": 120.0, "\t-2E-1\n": -0.2}
+    expected |= dict.fromkeys(["12,50", "80 g", "1e999", "Infinity", "1e", "5d", "٣", "1 2", " "])
+    texts = frame(spark, "text STRING", [(text,) for text in expected])
+    assert dict(texts.selectExpr("text", cell_number("text", "false")).collect()) == expected
+
+
+def test_a_result_overwrites_the_column_that_has_its_header(spark, tmp_path):
+    sheet = [["Flag", "Dish Name", "Selling Price (€)", "Profit (€)", "Flag"], ["old", "Tea", 3, "stale", "own"]]
+    files = frame(spark, FILES, [(1, "a.xlsx", workbooks.workbook(sheet))])
+    [file] = exports.export_uploads(uploads.analyze_uploads(spark, files), str(tmp_path)).collect()
+
+    cells = workbooks.read_cells(Path(file.path).read_bytes())
+    assert [(cells[0, column][0], cells.get((1, column), [None])[0]) for column in range(max(cells)[1] + 1)] == [
+        *[("Flag", None), ("Dish Name", "Tea"), ("Selling Price (€)", "3"), ("Profit (€)", "3.0"), ("Flag.1", "own")],
+        *[("Estimated CO₂e (kg)", "0.0"), ("Total Cost (€)", "0.0"), ("Margin (%)", "100.0")],
+        ("CO₂e per € profit", "0.0"),
+    ]
+
+
+@running("report_workbook_uploads", "small", "awkward")
+def test_every_upload_gets_its_preview_charts_report_and_files(outcome):
+    analysis, delivered = list(analyze_plainly(outcome)), grouped(outcome.records, "upload_id", "section")
+
+    def items(upload_id, section, *columns):
+        rows = sorted(delivered.pop((upload_id, section), []), key=lambda item: item["item_no"])
+        return [tuple(item[name] for name in ("item_no", *columns)) for item in rows]
+
+    for upload_id, sheet in sheets_of(outcome, "dish").items():
+        if sheet.status != "ok":
+            assert items(upload_id, "rejected", "text") == [(0, sheet.status)]
+            continue
+        dishes = [dish[1:] for dish in analysis if dish[0] == upload_id]
+        assert items(upload_id, "preview", "text", "x") == [dish[:3] for dish in dishes[:5]]
+        assert items(upload_id, "cost_vs_co2e", "y", "x")[1:] == [(dish[0], *dish[3:5]) for dish in dishes]
+        assert items(upload_id, "profit_share", "text") == [dish[:2] for dish in dishes]
+        for chart in ("margin_pct", "co2e_kg", "profit", "co2e_per_profit"):
+            assert {name for _, name in items(upload_id, chart, "text")} == {dish[1] for dish in dishes} - {None}
+        report = items(upload_id, "report", "text")
+        assert (len(report), report[1]) == (len(dishes) + 7, (2, "Date: January 05, 2026"))
+        for section, magic in ("workbook", b"PK"), ("pdf", b"%PDF"):
+            [(item_no, n_dishes, path)] = items(upload_id, section, "x", "path")
+            assert (item_no, n_dishes) == (1, len(dishes)) and Path(path).read_bytes().startswith(magic)
+    assert not delivered
+
+
+def test_a_second_run_leaves_one_set_of_rows_for_any_reader(spark, tmp_path):
+    files = frame(spark, FILES, [(1, "a.xlsx", workbooks.PLAIN)])
+    for _ in range(2):
+        uploads.process_uploads(spark, files, None, str(tmp_path))
+    assert [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("preview", "analysis", "summary")] == [2] * 3
+
+
+def test_empty_files_are_found_at_any_depth_unless_hidden(spark, tmp_path):
+    for name in ("top.xlsx", "a b/c/deep %.xlsx", "a b/_hidden.xlsx", ".git/index.xlsx"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).touch()
+
+    assert sorted(map(tuple, workbook_files(spark, str(tmp_path)).collect())) == [
+        ("a b/c/deep %.xlsx", "deep %.xlsx", b""),
+        ("top.xlsx", "top.xlsx", b""),
+    ]
+    assert [file.upload_id for file in workbook_files(spark, f"{tmp_path}/top.xlsx").collect()] == ["top.xlsx"]
+
+
 def test_loading_keeps_extra_cells_and_quarantines_bad_files_whole(spark, tmp_path):
     files = [(number, *workbooks.DISH_FILES[number]) for number in (3, 13)]
-    dishes = uploads.load_dishes(
-        spark, frame(spark, "upload_id BIGINT, file_name STRING, content BINARY", files), tmp_path
-    )
+    dishes = uploads.load_dishes(spark, frame(spark, FILES, files), tmp_path)
 
     extras = [tuple(cell) for cell in dishes.where("row_no = 1").first().extras]
     assert extras == [
