@@ -1,6 +1,7 @@
 """Cutting a web page into blocks of text, with what its markup says about each."""
 
 import re
+import zlib
 from collections import Counter
 from html import unescape
 from typing import NamedTuple
@@ -8,12 +9,15 @@ from typing import NamedTuple
 # Where a block lies: in an element that declares page furniture, in none that declares anything, in one that
 # declares the main content, or in an article.
 FURNITURE, UNDECLARED, MAIN, ARTICLE = range(4)
+# A form outside the content is furniture too, unless it proves to wrap the whole page.
+_OUTER_FORM = -1
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set("audio button canvas iframe noscript object select svg template video".split())
 _FURNITURE_TAGS = set("aside dialog footer form header menu nav".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _LIST_ITEMS = set("dd dt li td th tr".split())
+_PROSE = _HEADINGS | set("blockquote dd dl dt li ol p pre ul".split())
 _BLOCKS = _FURNITURE_TAGS | _HEADINGS | _LIST_ITEMS
 _BLOCKS |= set("address article blockquote body caption center details div dl fieldset figcaption figure hr".split())
 _BLOCKS |= set("hgroup html legend main ol p pre section summary table tbody tfoot thead ul".split())
@@ -44,12 +48,17 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 class Block(NamedTuple):
-    """Text between two block boundaries, with single spaces. ``heading`` is its level, or 0."""
+    """Text between two block boundaries, with single spaces. ``heading`` is its level, or 0.
+
+    ``holder`` is the same for paragraphs, headings and items whose enclosing elements have the same tags and classes.
+    It is None for any other block.
+    """
 
     text: str
     link_density: float
     zone: int
     heading: int
+    holder: int | None
 
 
 def blocks_of(html: str) -> list[Block]:
@@ -79,6 +88,7 @@ class _Element(NamedTuple):
     title_zone: int = UNDECLARED
     is_link: bool = False
     is_unseen: bool = False
+    holder: int = 0
 
 
 class _Reader:
@@ -132,7 +142,8 @@ class _Reader:
         if self._context and (text := " ".join("".join(self._pieces).split())):
             heading = int(self._context.block_tag[1]) if self._context.block_tag in _HEADINGS else 0
             zone = self._context.title_zone if heading == 1 else self._context.zone
-            self.blocks.append(Block(text, self._link_chars / len(text), zone, heading))
+            holder = self._context.holder if self._context.block_tag in _PROSE else None
+            self.blocks.append(Block(text, self._link_chars / len(text), max(zone, FURNITURE), heading, holder))
         self._pieces, self._link_chars, self._context = [], 0, None
 
 
@@ -144,17 +155,20 @@ def _nested(parent: _Element, tag: str, written_attributes: str) -> _Element:
         names = _CAMEL_CASE.sub("-", names).lower()
         is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     is_furniture = tag in _FURNITURE_TAGS or bool(names and _FURNITURE_NAME.search(names))
+    is_holder = tag in _BLOCKS and tag not in _PROSE
 
     zone, title_zone = parent.zone, parent.title_zone
     if tag == "main" or attributes.get("role") == "main":
         zone = title_zone = max(zone, MAIN)
+    elif tag == "form" and zone == UNDECLARED:
+        zone = title_zone = _OUTER_FORM
     elif is_furniture and (tag in _BLOCKS or parent.block_tag != "p"):
         # An article's own header is furniture except for the title.
         zone, title_zone = FURNITURE, title_zone if title_zone >= MAIN and "header" in tag + names else FURNITURE
     elif tag == "article" and zone != FURNITURE:
         # By the HTML standard, an article inside another is a comment on it.
         zone = title_zone = FURNITURE if zone == ARTICLE else ARTICLE
-    elif zone == UNDECLARED and names and _CONTENT_NAME.search(names):
+    elif zone in (UNDECLARED, _OUTER_FORM) and names and _CONTENT_NAME.search(names):
         zone = title_zone = MAIN
     return _Element(
         tag,
@@ -163,4 +177,5 @@ def _nested(parent: _Element, tag: str, written_attributes: str) -> _Element:
         title_zone,
         parent.is_link or tag == "a" and "href" in attributes,
         parent.is_unseen or is_hidden or tag in _UNSEEN,
+        zlib.crc32(f"{tag} {attributes.get('class')}".encode(), parent.holder) if is_holder else parent.holder,
     )

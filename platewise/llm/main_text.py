@@ -6,8 +6,10 @@ page's article length is evidence enough. Short blocks cannot be judged alone, s
 the label of their nearest decided neighbours.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,7 +30,7 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
-_BAD, _SHORT, _NEARLY_GOOD, _GOOD = range(4)
+_BAD, _SHORT, _FEW_STOP_WORDS, _NEARLY_GOOD, _GOOD = range(5)
 _PUNCTUATION = "\"'()*,.:;!?«»“”„‘’¿¡…"
 
 
@@ -71,7 +73,11 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
         # An advert between two paragraphs of an article says nothing about them.
         blocks = [block for block in blocks if block.zone >= zone]
     labels = [_judge(block, is_declared, rules) for block in blocks]
-    labels = _inherit(blocks, labels, edge=_GOOD if is_declared else _BAD)
+    if is_declared:
+        labels = _inherit(blocks, labels, [True] * len(blocks), edge=_GOOD)
+    else:
+        at_home = _at_home(blocks, labels)
+        labels = _inherit(blocks, _given_home(labels, at_home), at_home, edge=_BAD)
     return "\n".join(block.text for block, label in zip(blocks, labels) if label == _GOOD)
 
 
@@ -91,7 +97,7 @@ def _judge(block: Block, is_declared: bool, rules: BlockRules) -> int:
     if is_declared and block.heading == 1:
         return _GOOD
     max_link_density = rules.max_article_link_density if is_declared else rules.max_link_density
-    if block.zone == FURNITURE or block.link_density > max_link_density:
+    if block.zone == FURNITURE or block.link_density > max_link_density or block.text[0] == "©" and not is_declared:
         return _BAD
     if len(block.text) < rules.short:
         return _SHORT
@@ -99,24 +105,47 @@ def _judge(block: Block, is_declared: bool, rules: BlockRules) -> int:
         return _GOOD
     words = block.text.lower().split()
     density = sum(word.strip(_PUNCTUATION) in rules.stop_words for word in words) / len(words)
-    if density < rules.some_stop_words or block.text.startswith("©"):
-        return _BAD
+    if density < rules.some_stop_words:
+        return _BAD if is_declared else _FEW_STOP_WORDS
     return _GOOD if density >= rules.many_stop_words and len(block.text) >= rules.long else _NEARLY_GOOD
 
 
-def _inherit(blocks: Sequence[Block], labels: list[int], edge: int) -> list[int]:
+def _at_home(blocks: Sequence[Block], labels: Sequence[int]) -> list[bool]:
+    """Whether each block stands among the paragraphs that hold the most and best text; a title doubles theirs."""
+    titled = {block.holder for block in blocks if block.heading == 1}
+    weights = Counter({None: 0})
+    for block, label in zip(blocks, labels):
+        weights[block.holder] += label * len(block.text) * (1 + (block.holder in titled))
+    [(home, _)] = weights.most_common(1)
+    return [home is not None and block.holder == home for block in blocks]
+
+
+def _given_home(labels: Sequence[int], at_home: Sequence[bool]) -> list[int]:
+    """A page's best blocks are good, also in a language without a list of stop words. Prose elsewhere is doubtful."""
+    counts = at_home if any(at_home) else [True] * len(labels)
+    best = max([_SHORT if any(at_home) else _FEW_STOP_WORDS, *compress(labels, counts)])
+
+    def adjusted(label: int, is_home: bool, can_be_best: bool) -> int:
+        if can_be_best and label == best:
+            return _GOOD
+        if label == _FEW_STOP_WORDS:
+            return _NEARLY_GOOD if is_home else _BAD
+        return min(label, _NEARLY_GOOD)
+
+    return list(map(adjusted, labels, at_home, counts))
+
+
+def _inherit(blocks: Sequence[Block], labels: list[int], at_home: Sequence[bool], edge: int) -> list[int]:
     """Settle the undecided blocks. ``edge`` is the label that lies beyond the first and the last."""
-    if _GOOD not in labels:
-        labels = [_GOOD if label == _NEARLY_GOOD else label for label in labels]
     # Nearly good text needs one good neighbour, and a heading belongs to what follows it.
     labels = [
         (max(before, after) if label == _NEARLY_GOOD else after if label == _SHORT and block.heading else label)
         for block, label, before, after in zip(blocks, labels, *_neighbours(labels, edge))
     ]
-    # Where a short block's neighbours disagree, it is content only inside a declared article.
+    # A short block needs two good neighbours, or one if it stands among the main paragraphs.
     return [
-        (before if before == after else edge) if label == _SHORT else label
-        for label, before, after in zip(labels, *_neighbours(labels, edge))
+        (max if is_home else min)(before, after) if label == _SHORT else label
+        for label, is_home, before, after in zip(labels, at_home, *_neighbours(labels, edge))
     ]
 
 

@@ -12,6 +12,7 @@ from tests.support.awkward import frame
 ONE, TWO, NOISE = (prose(seed, 70) for seed in ("one", "two", "noise"))
 KEYWORDS = "cheap flights hotels cars cruises tickets bargains holidays insurance loans casinos offers"
 LINKS = "<ul>" + "<li><a href='/x'>Some other page</a>" * 3 + "</ul>"
+SCRAPS = [*"<>/&#;\"'= x\n", "<p", "</p>", "<a href", "<![", "<!--", "<li>", "<article>", "<?", "<script"]
 FURNITURE = [
     f"<nav>{LINKS}</nav>",
     f"<aside><p>{NOISE}</p></aside>",
@@ -29,7 +30,8 @@ FURNITURE = [
 @pytest.mark.parametrize("holder", ["article", "main", "div class=post-body", "div"])
 def test_furniture_is_dropped_around_and_within_the_content(furniture, holder):
     content = f"<h1>The title</h1><p>{ONE}<p>Short.</p><p>{TWO}</p>{furniture}<h2>More</h2><p>{ONE}</p>"
-    page = f"<title>{NOISE}</title><body class=has-sidebar>{furniture}<{holder}>{content}</{holder.split()[0]}>{furniture}"
+    body = f"{furniture}<{holder}>{content}</{holder.split()[0]}>{furniture}"
+    page = f"<title>{NOISE}</title><body class=has-sidebar>{body}"
     assert main_text(page).split("\n") == ["The title", ONE, "Short.", TWO, "More", ONE]
 
 
@@ -45,6 +47,21 @@ def test_an_article_keeps_its_own_odd_blocks_and_outranks_prose_outside():
     assert main_text(page).split("\n") == ["Title", KEYWORDS, "End."]
 
 
+def test_unnamed_comments_behind_a_list_of_links_go_and_a_short_last_paragraph_stays():
+    comment = f"<div class=x3><p>Someone wrote:<p>{NOISE}</div>"
+    page = f"<div class=x1><p>Hello.<p>{ONE}<p>{TWO}<p>Goodbye.</div>{LINKS}<div class=x2>{comment}</div>"
+    assert main_text(page).split("\n") == ["Hello.", ONE, TWO, "Goodbye."]
+
+
+def test_a_language_without_a_list_of_stop_words_is_judged_by_length_and_links():
+    sentence = "今日のスープはとても美味しいです。" * 6
+    assert main_text(f"{LINKS}<div><p>{sentence}<p>以上。</div>{LINKS}") == f"{sentence}\n以上。"
+
+
+def test_a_form_around_the_whole_page_does_not_hide_its_article():
+    assert main_text(f"<form><p>{NOISE}<div id=content><p>{ONE}<form>Search</form></div></form>") == ONE
+
+
 def test_a_small_teaser_is_not_taken_for_the_article():
     assert main_text(f"<div><p>{ONE}<p>{TWO}</div>{LINKS}<article>Next week: soup</article>") == f"{ONE}\n{TWO}"
 
@@ -54,7 +71,7 @@ def test_references_white_space_inline_markup_and_breaks():
     assert main_text(page) == "a&b <p> é unbroken link on\n1 < 2"
 
 
-@given(st.lists(st.sampled_from([*"<>/&#;\"'= x\n", "<p", "</p>", "<a href", "<![", "<!--", "<li>", "<article>", "<?"])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_makes_it_fail(pieces):
     assert all(line == " ".join(line.split()) for line in main_text("<main>" + "".join(pieces)).split("\n"))
 
