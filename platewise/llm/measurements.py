@@ -33,6 +33,7 @@ def _repeated_words() -> str:
 MEASUREMENTS = {
     "n_words": "size(words)",
     "n_distinct_words": "size(array_distinct(words))",
+    "n_short_words": "size(filter(words, word -> length(word) <= 3))",
     "n_repeat_words": _repeated_words(),
     "word_chars": "length(concat_ws('', words))",
     "n_symbols": count_matches("marks", "[#*$%&|<>]"),
@@ -40,6 +41,7 @@ MEASUREMENTS = {
     "n_digits": count_matches("marks", r"\p{Nd}"),
     "n_non_letters": count_matches("marks", r"[^\p{L}\p{M}]"),
     "n_exclamations": count_matches("marks", "!"),
+    "n_commas": count_matches("marks", "[,，]"),
     "n_full_stops": count_matches("marks", r"[.?。]"),
     "n_lines": "size(lines)",
     "n_dup_lines": "size(lines) - size(array_distinct(lines))",

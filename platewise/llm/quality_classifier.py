@@ -20,9 +20,11 @@ MAX_TRAINING_ROWS = 50_000
 _RATIOS = [
     ("word_chars", "n_words"),
     ("n_distinct_words", "n_words"),
+    ("n_short_words", "n_words"),
     ("n_repeat_words", "n_words"),
     ("n_symbols", "n_words"),
     ("n_exclamations", "n_words"),
+    ("n_commas", "n_words"),
     ("n_full_stops", "n_words"),
     ("n_capitals", "word_chars"),
     ("n_digits", "word_chars"),
