@@ -31,7 +31,8 @@ BLOCKS = "run STRING, file STRING, offset BIGINT, length BIGINT, n_lines BIGINT,
 
 def write_run(folder_uri: str, lines: Iterable[bytes], run: str, block_lines: int = BLOCK_LINES) -> pa.RecordBatch:
     """Write some sorted lines, at least one, as a file of the ``run``, and return its rows for the table of blocks."""
-    blocks = [(zlib.compress(b"\n".join(some), 1), len(some), some[0], some[-1]) for some in batched(lines, block_lines)]
+    pieces = batched(lines, block_lines)
+    blocks = [(zlib.compress(b"\n".join(some), 1), len(some), some[0], some[-1]) for some in pieces]
     contents, n_lines, first, last = map(list, zip(*blocks))
     file, lengths = write_pack(folder_uri, "lines-{}.zlib", contents), np.array([len(block) for block in contents])
     place = {"file": [file] * len(blocks), "offset": starts_of(lengths), "length": lengths}
@@ -132,7 +133,7 @@ def _key_ranges(blocks: DataFrame, blocks_per_range: int, steps: Steps) -> DataF
 
 def _merged(ranges: DataFrame, runs_uri: str, merged_uri: str, block_lines: int) -> DataFrame:
     def lines_of(blocks: list[dict], lower: bytes, upper: bytes | None) -> Iterator[bytes]:
-        contents = (content for block in blocks for content in read_parts(runs_uri, pa.RecordBatch.from_pylist([block])))
+        contents = (part for block in blocks for part in read_parts(runs_uri, pa.RecordBatch.from_pylist([block])))
         lines = (line for content in contents for line in zlib.decompress(content).split(b"\n"))
         return takewhile(lambda line: upper is None or line < upper, dropwhile(lambda line: line < lower, lines))
 
@@ -143,4 +144,5 @@ def _merged(ranges: DataFrame, runs_uri: str, merged_uri: str, block_lines: int)
             yield write_run(merged_uri, loser_tree_merge(runs), str(work["merge_group"]), block_lines)
 
     # A range is one small row but much work, so adaptive execution must not gather them again.
-    return ranges.repartition(shuffle_partitions(ranges.sparkSession), "merge_group", "number").mapInArrow(merge, BLOCKS)
+    dealt = ranges.repartition(shuffle_partitions(ranges.sparkSession), "merge_group", "number")
+    return dealt.mapInArrow(merge, BLOCKS)

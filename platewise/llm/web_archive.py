@@ -127,7 +127,7 @@ def with_history(captures: DataFrame) -> DataFrame:
 def _write_files(
     batches: Iterator[pa.RecordBatch], warc_uri: str, runs_uri: str, level: int, block_lines: int
 ) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for start in range(0, len(batch), 64) for row in batch.slice(start, 64).to_pylist())
+    rows = (row for batch in batches for at in range(0, len(batch), 64) for row in batch.slice(at, 64).to_pylist())
     records = ((row["capture"], row["digest"], encode_record(**row, level=level)) for row in rows)
     for part, some in enumerate(batched_by_size(records, lambda record: len(record[2]) + 1000, _FILE_BYTES)):
         name = f"{TaskContext.get().partitionId():07d}-{part:04d}-{{}}.warc.gz"

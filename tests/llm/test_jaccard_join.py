@@ -27,7 +27,7 @@ def drifting_texts():
                 place = chance.choice([0, len(words), chance.randrange(len(words))])
                 words[place : place + chance.randint(0, 1)] = [f"new{size}.{step}"] * chance.randint(0, 1)
     texts += [f"{prose('shared', 40)} {prose(('own', n), n % 16)}" for n in range(48)]
-    at_the_threshold = [numbered_words(0, 34), numbered_words(0, 44), numbered_words(100, 133), numbered_words(100, 143)]
+    at_the_threshold = [numbered_words(*span) for span in [(0, 34), (0, 44), (100, 133), (100, 143)]]
     short = ["a b", "A\tB\n", "a b c", "É b", "é b", "a b c d e", "a a a a a", "a " * 50]
     return chance.sample(texts + at_the_threshold + short, len(texts) + 12)
 

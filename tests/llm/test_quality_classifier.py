@@ -48,7 +48,8 @@ def test_odd_documents_and_labels(spark):
     texts = [prose(n, 60) if n % 2 else prose(n, 60).replace(" ", "$$$ ") for n in range(40)]
     labels = [(n, n % 2) for n in range(40)] + [(1, 1), (2, None), (None, 0), (12345, 0)]
     measured = with_measurements(documents(spark, [*enumerate(texts), *odd_rows()]))
-    rows = with_quality(measured, fit_quality(measured, frame(spark, "doc_id BIGINT, quality BIGINT", labels))).collect()
+    model = fit_quality(measured, frame(spark, "doc_id BIGINT, quality BIGINT", labels))
+    rows = with_quality(measured, model).collect()
 
     assert [row.score > 0.5 for row in rows[:40]] == [n % 2 == 1 for n in range(40)]
     assert len(rows) == 40 + len(odd_rows()) and all(0 < row.score < 1 and row.target == "theirs" for row in rows)

@@ -111,4 +111,5 @@ def test_a_filter_on_the_verdict_still_measures_once_without_python_or_a_shuffle
 
 
 def test_no_documents(spark, corpus):
-    assert queries.quality_verdicts(spark, corpus()).collect() == queries.rule_ablations(spark, corpus()).collect() == []
+    assert queries.quality_verdicts(spark, corpus()).collect() == []
+    assert queries.rule_ablations(spark, corpus()).collect() == []
