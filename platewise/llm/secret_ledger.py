@@ -28,7 +28,7 @@ _LEDGER = f"blob BINARY, rules ARRAY<STRING>, matches {_MATCHES}"
 
 @dataclass(frozen=True)
 class SecretRule:
-    """A pattern that both RE2 and Python read. Matches whose ``group`` is shorter than ``min_length`` are dropped."""
+    """A pattern that both RE2 and Python read. Its ``group`` is the secret, if that has at least ``min_length``."""
 
     kind: str
     pattern: str
@@ -53,8 +53,8 @@ STANDARD_RULES = (
     *BASE_RULES,
     SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/= \r\n]*(-----END [A-Z ]+-----)?"),
     SecretRule("web_token", r"\beyJ[A-Za-z0-9_-]{8,512}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    SecretRule("bearer", r"\bBearer [A-Za-z0-9._~+/-]{32,}=*"),
-    SecretRule("url_password", r"://[^ \t\r\n/:@]+:[^ \t\r\n/:@]{4,}@"),
+    SecretRule("bearer", r"\bBearer ([A-Za-z0-9._~+/-]{32,}=*)", group=1),
+    SecretRule("url_password", r"://[^ \t\r\n/:@]+:([^ \t\r\n/:@]{4,})@", group=1),
     SecretRule("service_token", r"\b(gh[opsur]_[A-Za-z0-9]{30,}|xox[abprs]-[A-Za-z0-9-]{20,}|[rs]k_live_\w{16,})"),
 )
 
@@ -98,7 +98,7 @@ class SecretLedger:
     def with_findings(self, versions: DataFrame) -> DataFrame:
         """Bring the ledger up to date, then append each row's ``blob`` and its ``findings`` under the present rules.
 
-        A finding has a ``kind`` and the ``start`` and exclusive ``end`` of the whole match, in code points. Each
+        A finding has a ``kind`` and the ``start`` and exclusive ``end`` of the secret itself, in code points. Each
         rule's matches are the leftmost that do not overlap. They are ordered by start, then as the rules are
         listed. A null text is the empty blob. Every row is answered, repeated ones too. Paths, revisions and any
         other columns pass through, null or not, unless a result takes their name.
@@ -128,8 +128,8 @@ def _scanner(rules: Sequence[SecretRule]):
             # RE2 passes over clean texts many times faster, but cannot list the matches of the others.
             suspect = pc.match_substring_regex(texts if len(rows) == len(texts) else texts.take(rows), rule.pattern)
             for row in np.asarray(rows.filter(suspect)):
-                matches = pattern.finditer(texts[row].as_py())
-                found[row] += [(version, *m.span()) for m in matches if len(m[rule.group]) >= rule.min_length]
+                spans = (match.span(rule.group) for match in pattern.finditer(texts[row].as_py()))
+                found[row] += [(version, start, end) for start, end in spans if end - start >= rule.min_length]
         return pa.array(found, pa.list_(match_type))
 
     return scan

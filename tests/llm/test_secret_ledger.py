@@ -31,7 +31,7 @@ def scan_plainly(doc_id, text):
         ("hex", "[0-9a-f]+", 0, 32),
     ]
     found = sorted(
-        (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
+        (match.start(group), place, f"{kind}:{match.start(group)}:{match.end(group)}")
         for place, (kind, pattern, group, least) in enumerate(rules)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -51,11 +51,12 @@ def test_the_further_rules(spark, tmp_path):
     secrets = {
         "private_key": "-----BEGIN RSA PRIVATE KEY-----\nbWFkZSB1cA==\n-----END RSA PRIVATE KEY-----",
         "web_token": "eyJtYWRlIjoxfQ.eyJ1cCI6Mn0x.bm90IHJlYWw",
-        "bearer": "Bearer " + "madeup" * 6,
-        "url_password": "://cook:made-up@",
+        "bearer": "madeup" * 6,
+        "url_password": "made-up",
         "service_token": "xoxb-" + "made-up-" * 2 + "token",
     }
-    versions = frame(spark, VERSIONS, [(kind, 1, f"see {secret} here") for kind, secret in secrets.items()])
+    settings = {"bearer": "Authorization: Bearer {}", "url_password": "ftp://cook:{}@example.org"}
+    versions = frame(spark, VERSIONS, [(k, 1, settings.get(k, "see {} here").format(v)) for k, v in secrets.items()])
     for row in SecretLedger(spark, tmp_path).with_findings(versions).collect():
         assert [(f.kind, row.text[f.start : f.end]) for f in row.findings] == [(row.path, secrets[row.path])]
 
