@@ -134,8 +134,8 @@ class _Join:
         met = tiled_join(outsiders, everyone, "shingle", "n_postings")
         return self._within_bounds(met.where("part_b = largest OR part_a < part_b"))
 
-    def verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that pass the prefix filter under the further orders and then prove to be links."""
+    def filtered(self, pairs: DataFrame) -> DataFrame:
+        """The pairs whose prefixes also meet under each further order, with the sizes of their sets."""
         needed = self._similarity.least_overlap("size_a", "size_b")
         for end in "ab":
             known = [f"size AS size_{end}", f"n_common AS n_{end}", f"prefixes AS prefixes_{end}"]
@@ -143,8 +143,11 @@ class _Join:
         # Now that the partner's size is known, shorter prefixes must meet.
         ours, theirs = (f"slice({side}, 1, greatest(n_{end} - {needed} + 1, 0))" for side, end in zip("xy", "ab"))
         meet = f"forall(zip_with(prefixes_a, prefixes_b, (x, y) -> arrays_overlap({ours}, {theirs})), yes -> yes)"
-        pairs = pairs.where(meet).select("a", "b", "size_a", "size_b")
+        return pairs.where(meet).select("a", "b", "size_a", "size_b")
 
+    def verified(self, candidates: DataFrame) -> DataFrame:
+        """The candidates that pass all filters and then prove to be links, with their ``n_shared`` shingles."""
+        pairs, needed = self.filtered(candidates), self._similarity.least_overlap("size_a", "size_b")
         for end in "ab":
             pairs = lookup(pairs, self._sets.selectExpr("node", f"common AS set_{end}"), {end: "node"}, "inner")
         counted = pairs.selectExpr("a", "b", "size_a", "size_b", "size(array_intersect(set_a, set_b)) AS n_shared")

@@ -7,6 +7,7 @@ import pytest
 
 from platewise.llm import jaccard_join, queries
 from platewise.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_components, similar_classes
+from platewise.scaling.checkpoints import Steps
 from tests.llm.support import ascii_lower, documents, odd_rows, prose, words_of
 from tests.support.compare import assert_same_rows
 from tests.support.plain import components
@@ -87,5 +88,17 @@ def test_a_large_family_takes_a_linear_number_of_comparisons_and_one_of_it_stays
     assert sum(n_pairs) < 5 * len(family)
 
 
+def test_further_orders_reject_candidates_that_the_rarity_order_lets_through(spark):
+    def passage(number, length):
+        return numbered_words(1000 * number, 1000 * number + length)
+
+    # Each text is one common passage and one rare one, so texts with the same rare passage meet but do not link.
+    texts = [f"{passage(n % 2, 60)} {passage(10 + n // 2, 8)}" for n in range(12)]
+    with Steps(spark) as steps:
+        join = jaccard_join._Join(documents(spark, list(enumerate(texts))), Similarity(n_orders=6), steps)
+        candidates = steps.store(join.pairs_across(join.nodes.selectExpr("node", "node AS part")))
+        assert (candidates.count(), join.filtered(candidates).count()) == (2 * 15 + 6, 2 * 15)
+
+
 def test_no_documents(spark, corpus):
     assert queries.near_duplicates(spark, corpus()).collect() == []
