@@ -1,11 +1,14 @@
 """The main text of web pages by two passes of block rules (after Pomikálek, 2011).
 
 The first pass judges each block alone, by its length, its link density and its share of stop words, which running
-text has and menus and notices lack. What the markup declares sets the bar: furniture never passes, and inside the
-page's article length is evidence enough. Short blocks cannot be judged alone, so in the second pass they inherit
-the label of their nearest decided neighbours.
+text has and menus and notices lack. Blocks that the markup itself calls furniture are bad. That leaves short and
+doubtful blocks undecided, and in the second pass they inherit the label of their nearest decided neighbours.
+
+Doubt favours the blocks of the page's home: the article that it declares, or else the group of sibling paragraphs
+with the most and best text.
 """
 
+import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -31,7 +34,7 @@ STOP_WORDS = frozenset(
 )
 
 _BAD, _SHORT, _FEW_STOP_WORDS, _NEARLY_GOOD, _GOOD = range(5)
-_PUNCTUATION = "\"'()*,.:;!?«»“”„‘’¿¡…"
+_WORD = re.compile(r"\w+")
 
 
 @dataclass(frozen=True)
@@ -40,7 +43,7 @@ class BlockRules:
 
     short: int = 70
     long: int = 200
-    max_link_density: float = 0.33
+    max_link_density: float = 0.4
     max_article_link_density: float = 0.7
     some_stop_words: float = 0.1
     many_stop_words: float = 0.2
@@ -69,15 +72,12 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     blocks = blocks_of(html)
     zone = _content_zone(blocks, rules)
     is_declared = zone > UNDECLARED
-    if is_declared:
-        # An advert between two paragraphs of an article says nothing about them.
-        blocks = [block for block in blocks if block.zone >= zone]
-    labels = [_judge(block, is_declared, rules) for block in blocks]
-    if is_declared:
-        labels = _inherit(blocks, labels, [True] * len(blocks), edge=_GOOD)
-    else:
-        at_home = _at_home(blocks, labels)
-        labels = _inherit(blocks, _given_home(labels, at_home), at_home, edge=_BAD)
+    # An advert between two paragraphs of a declared article says nothing about them.
+    blocks = [block for block in blocks if block.zone >= zone or not is_declared]
+
+    labels = [_judge(block, rules) for block in blocks]
+    at_home = [True] * len(blocks) if is_declared else _among_main_paragraphs(blocks, labels)
+    labels = _inherit(blocks, _given_home(blocks, labels, at_home), at_home, edge=_GOOD if is_declared else _BAD)
     return "\n".join(block.text for block, label in zip(blocks, labels) if label == _GOOD)
 
 
@@ -93,25 +93,21 @@ def _content_zone(blocks: Sequence[Block], rules: BlockRules) -> int:
     return UNDECLARED
 
 
-def _judge(block: Block, is_declared: bool, rules: BlockRules) -> int:
-    if is_declared and block.heading == 1:
-        return _GOOD
-    max_link_density = rules.max_article_link_density if is_declared else rules.max_link_density
-    if block.zone == FURNITURE or block.link_density > max_link_density or block.text[0] == "©" and not is_declared:
+def _judge(block: Block, rules: BlockRules) -> int:
+    max_link_density = rules.max_article_link_density if block.zone == ARTICLE else rules.max_link_density
+    if block.zone == FURNITURE or block.link_density > max_link_density:
         return _BAD
     if len(block.text) < rules.short:
         return _SHORT
-    if is_declared and block.link_density <= rules.max_link_density:
-        return _GOOD
-    words = block.text.lower().split()
-    density = sum(word.strip(_PUNCTUATION) in rules.stop_words for word in words) / len(words)
+    words = _WORD.findall(block.text.lower())
+    density = sum(map(rules.stop_words.__contains__, words)) / max(len(words), 1)
     if density < rules.some_stop_words:
-        return _BAD if is_declared else _FEW_STOP_WORDS
+        return _FEW_STOP_WORDS
     return _GOOD if density >= rules.many_stop_words and len(block.text) >= rules.long else _NEARLY_GOOD
 
 
-def _at_home(blocks: Sequence[Block], labels: Sequence[int]) -> list[bool]:
-    """Whether each block stands among the paragraphs that hold the most and best text; a title doubles theirs."""
+def _among_main_paragraphs(blocks: Sequence[Block], labels: Sequence[int]) -> list[bool]:
+    """Whether each block has the holder with the most and best text, which counts double under a title."""
     titled = {block.holder for block in blocks if block.heading == 1}
     weights = Counter({None: 0})
     for block, label in zip(blocks, labels):
@@ -120,19 +116,19 @@ def _at_home(blocks: Sequence[Block], labels: Sequence[int]) -> list[bool]:
     return [home is not None and block.holder == home for block in blocks]
 
 
-def _given_home(labels: Sequence[int], at_home: Sequence[bool]) -> list[int]:
-    """A page's best blocks are good, also in a language without a list of stop words. Prose elsewhere is doubtful."""
-    counts = at_home if any(at_home) else [True] * len(labels)
-    best = max([_SHORT if any(at_home) else _FEW_STOP_WORDS, *compress(labels, counts)])
+def _given_home(blocks: Sequence[Block], labels: Sequence[int], at_home: Sequence[bool]) -> list[int]:
+    """The home's title and best blocks are good, also in a language without stop words; prose elsewhere is doubtful."""
+    contenders = at_home if any(at_home) else [label > _SHORT for label in labels]
+    best = max([_SHORT, *compress(labels, contenders)])
 
-    def adjusted(label: int, is_home: bool, can_be_best: bool) -> int:
-        if can_be_best and label == best:
+    def adjusted(block: Block, label: int, is_home: bool, contends: bool) -> int:
+        if contends and (label == best or block.heading == 1):
             return _GOOD
         if label == _FEW_STOP_WORDS:
             return _NEARLY_GOOD if is_home else _BAD
         return min(label, _NEARLY_GOOD)
 
-    return list(map(adjusted, labels, at_home, counts))
+    return list(map(adjusted, blocks, labels, at_home, contenders))
 
 
 def _inherit(blocks: Sequence[Block], labels: list[int], at_home: Sequence[bool], edge: int) -> list[int]:
