@@ -126,7 +126,7 @@ def _given_home(blocks: Sequence[Block], labels: Sequence[int], at_home: Sequenc
             return _GOOD
         if label == _FEW_STOP_WORDS:
             return _NEARLY_GOOD if is_home else _BAD
-        return min(label, _NEARLY_GOOD)
+        return label if contends else {_GOOD: _NEARLY_GOOD, _NEARLY_GOOD: _SHORT}.get(label, label)
 
     return list(map(adjusted, blocks, labels, at_home, contenders))
 
