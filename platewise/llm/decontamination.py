@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from platewise.functions.columns import named
 from platewise.llm.expressions import CONTENT_ADDRESS, TEXT, count_matches, let, matches, unused_name
 from platewise.scaling.checkpoints import Steps, stored_copy
-from platewise.scaling.joins import broadcast_if_small, lookup
+from platewise.scaling.joins import broadcast_if_small, is_small, lookup
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
@@ -108,8 +108,9 @@ def _prefixes(windows: DataFrame, positions: DataFrame, shingle: int, steps: Ste
         folded=_folded("split(passage, ' ')"),
     )
     members = windows.select("passage", "length").selectExpr("*", f"posexplode({whole}) AS (offset, shingle)")
-    wanted = broadcast_if_small(steps.store(members.select("shingle").distinct()))
-    uses = positions.join(wanted, "shingle", "semi").groupBy("shingle").agg(*named(n_uses="count(*)"))
+    if is_small(wanted := steps.store(members.select("shingle").distinct())):
+        positions = positions.join(F.broadcast(wanted), "shingle", "semi")
+    uses = positions.groupBy("shingle").agg(*named(n_uses="count(*)"))
     ranked = lookup(members, uses, ["shingle"]).groupBy("passage", "length")
     rarest = ranked.agg(*named(rarest="min(struct(coalesce(n_uses, 0) AS n_uses, shingle, offset))"))
     return rarest.where("rarest.n_uses > 0").selectExpr("rarest.shingle", "rarest.offset", "length").distinct()
@@ -124,7 +125,8 @@ def _candidates(positions: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 def _verified(texts: DataFrame, candidates: DataFrame, windows: DataFrame) -> DataFrame:
     """The candidate spans whose ``passage`` is that of a window."""
-    suspects = texts.selectExpr(f"{CONTENT_ADDRESS} AS address", "text").join(broadcast_if_small(candidates), "address")
+    addressed = texts.selectExpr(f"{CONTENT_ADDRESS} AS address", "text")
+    suspects = lookup(addressed, broadcast_if_small(candidates), ["address"], "inner")
     one = f"named_struct('span', s, 'passage', {_passage('s.start', 's.length')})"
     passages = suspects.selectExpr("address", f"inline({let(f'transform(spans, s -> {one})', words=_WORDS)})")
     return lookup(passages.distinct(), windows.select("passage").distinct(), ["passage"], "semi")
