@@ -86,11 +86,11 @@ class SecretLedger:
             pending = steps.store(lacking.where("size(rules) > 0"))
             n_pairs = pending.selectExpr("coalesce(sum(size(rules)), 0)").first()[0]
             if n_pairs:
+                # While few blobs are new, the others never leave the task that reads them.
+                if is_small(pending) and not self.entries().isEmpty():
+                    blobs = blobs.join(F.broadcast(pending.select("blob")), "blob", "semi")
                 # Copies are dropped before the shuffle too, so a very common blob arrives once per task.
-                if is_small(pending):
-                    work = blobs.join(F.broadcast(pending), "blob").dropDuplicates(["blob"])
-                else:
-                    work = blobs.dropDuplicates(["blob"]).join(pending, "blob")
+                work = blobs.dropDuplicates(["blob"]).join(pending.hint("merge"), "blob")
                 scanned = work.select("blob", "rules", _scanner(self.rules)("text", "rules").alias("matches"))
                 scanned.write.mode("append").parquet(self.folder)
         return n_pairs
