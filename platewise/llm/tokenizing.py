@@ -42,17 +42,26 @@ class Encoder:
         """The ids of each text, none of which may be null."""
         if not self._by_word:
             return self._each(texts.to_pylist())
-        words, n_known = split_words(texts), len(self._words)
-        # The known words come first, so they keep their numbers and the new ones follow.
-        numbered = pa.concat_arrays([self._words, words.flat.cast(pa.string())]).dictionary_encode()
-        new_ids = map(self._new_words, text_chunks([numbered.dictionary[n_known:]], 1 << 20))
-        self._words, self._word_ids = numbered.dictionary, pa.concat_arrays([self._word_ids, *new_ids])
-        ids = self._word_ids.take(numbered.indices[n_known:])
+        words = split_words(texts)
+        numbered = words.flat.cast(pa.string()).dictionary_encode()
+        ids = self._ids_of(numbered.dictionary).take(numbered.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(np.append(0, np.cumsum(words.counts))), ids.values)
+
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. The many known ones are looked up among these, which builds the smaller table."""
+        met = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        place = np.full(len(words), -1)
+        place[met[met >= 0]] = np.flatnonzero(met >= 0)
+        new = words.filter(place < 0)
+        place[place < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._word_ids = pa.concat_arrays([self._word_ids, *map(self._new_words, text_chunks([new], 1 << 20))])
+        ids = self._word_ids.take(place)
         # The words that were met first are mostly the common ones.
         while len(self._words) > _REMEMBERED_WORDS or self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
             n_kept = len(self._words) * 3 // 4
             self._words, self._word_ids = self._words[:n_kept], self._word_ids[:n_kept]
-        return pa.ListArray.from_arrays(ids.offsets.take(np.append(0, np.cumsum(words.counts))), ids.values)
+        return ids
 
     def _each(self, texts: list[str]) -> pa.ListArray:
         encoded = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts)
