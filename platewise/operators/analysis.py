@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from platewise.functions.columns import named, quoted
 from platewise.functions.metrics import STANDARD_LIMITS, Limits, margin_at, profit_at
 from platewise.functions.rounding import round_exact, round_scaled
-from platewise.functions.slots import is_filled, slot_sum, slot_value
+from platewise.functions.slots import is_filled, slot_sum
 from platewise.functions.text import stripped
 from platewise.operators.factors import factor_or_zero, line_co2e, with_carbon_factor, with_factor_of
 from platewise.operators.prices import line_cost, prices_used_by, with_list_price, with_price_list, with_unit_cost
@@ -47,10 +47,12 @@ def analyze_dishes(
     for slot in slot_numbers(slots):
         rows = with_factor_of(rows, stripped(f"ingredient_{slot}"), f"_factor_{slot}", factors)
     grams = [f"if({is_filled(slot)}, qty_g_{slot}, NULL) AS _grams_{slot}" for slot in slot_numbers(slots)]
-    rows = rows.selectExpr("*", *grams).dropDuplicates(DISH_KEY)
+    rows = rows.selectExpr("*", *grams)
     if prices is not None:
-        # Both sides are already partitioned by dish, so there is nothing to gain from a broadcast.
-        rows = rows.join(_list_prices_by_slot(dishes, prices, menus, slots).hint("merge"), DISH_KEY, "left")
+        rows = rows.unionByName(_list_prices_by_slot(dishes, prices, menus, slots), allowMissingColumns=True)
+    # One shuffle both removes repeated deliveries and brings the list prices to their dishes.
+    others = [quoted(name) for name in rows.columns if name not in DISH_KEY]
+    rows = rows.groupBy(*DISH_KEY).agg(*named(**{name: f"first({name}, true)" for name in others}))
 
     lines = {slot: _line_figures(slot, prices is not None) for slot in slot_numbers(slots)}
     details = {
@@ -70,13 +72,13 @@ def analyze_dishes(
 
 
 def _list_prices_by_slot(dishes: DataFrame, prices: DataFrame, menus: DataFrame | None, slots: int) -> DataFrame:
-    """The list prices that conformed dishes take, as ``_list_price_1`` and so on. Other dishes have no row."""
+    """A row for each slot of a conformed dish that takes a list price, in the column ``_list_price_1`` and so on."""
     recipes = dishes.select(*DISH_KEY, *dish_columns(slots))
     if menus is not None:
         recipes = with_price_list(recipes, menus).where("price_list_id IS NOT NULL")
     uncosted = ingredient_keys(valid_lines(slot_lines(recipes, slots)).where("cost_per_g IS NULL"))
-    by_slot = {f"_list_price_{slot}": slot_value("list_price", slot) for slot in slot_numbers(slots)}
-    return with_list_price(uncosted, prices, "inner").groupBy(*DISH_KEY).agg(*named(**by_slot))
+    by_slot = [f"if(slot = {slot}, list_price, NULL) AS _list_price_{slot}" for slot in slot_numbers(slots)]
+    return with_list_price(uncosted, prices, "inner").selectExpr(*DISH_KEY, *by_slot)
 
 
 def _line_figures(slot: int, has_prices: bool) -> dict[str, str]:
