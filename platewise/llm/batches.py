@@ -7,16 +7,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 
 def text_chunks(batches: Iterable[pa.Array], limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
-    """The texts in their order, null as empty, in arrays that exceed ``limit`` bytes by one text at most."""
+    """All texts of a task as ``pieces``. What Arrow needed for one is handed back to the system before the next."""
     for texts in batches:
-        sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
-        _, starts, counts = np.unique(starts_of(sizes) // limit, return_index=True, return_counts=True)
-        for start, count in zip(starts, counts):
-            yield texts.slice(start, count).fill_null("")
+        for piece in pieces(texts, limit):
+            yield piece
+            pa.default_memory_pool().release_unused()
+
+
+def pieces(texts: pa.Array, limit: int) -> Iterator[pa.Array]:
+    """The texts in their order, null as empty, in arrays that exceed ``limit`` bytes by one text at most."""
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
+    _, starts, counts = np.unique(starts_of(sizes) // limit, return_index=True, return_counts=True)
+    return (texts.slice(start, count).fill_null("") for start, count in zip(starts, counts))
 
 
 def batched_by_size(items: Iterable, size_of: Callable[..., int], limit: int) -> Iterator[list]:
@@ -42,9 +48,9 @@ class Words:
 
 def split_words(texts: pa.Array) -> Words:
     """Cut texts that are not null at ASCII white space."""
-    pieces = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
-    flat, counts = pieces.flatten(), pc.list_value_length(pieces).to_numpy().astype(np.int64)
-    # A blank text gives one empty piece.
+    lists = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
+    flat, counts = lists.flatten(), pc.list_value_length(lists).to_numpy().astype(np.int64)
+    # A blank text gives one empty word.
     is_word = pc.binary_length(flat).to_numpy() > 0
     return Words(flat if is_word.all() else flat.filter(is_word), counts * is_word[starts_of(counts)])
 

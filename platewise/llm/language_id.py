@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.columns import literal, named
-from platewise.llm.batches import list_array, owners_of, scrambled, split_words, starts_of, text_chunks
+from platewise.llm.batches import list_array, owners_of, pieces, scrambled, split_words, starts_of, text_chunks
 from platewise.llm.crf import forward_backward
 from platewise.llm.expressions import NOT_SPACE, TEXT, let, matches
 from platewise.llm.sampling import bounded_sample
@@ -195,7 +195,7 @@ def _identify(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
     words = _chains(texts if model.languages else pa.repeat("", len(texts)))
     marginals = np.zeros((0, 1))
     if len(words.form):
-        parts = text_chunks([words.forms], _LETTERS_AT_ONCE)
+        parts = pieces(words.forms, _LETTERS_AT_ONCE)
         potentials = np.concatenate([_potentials(model, len(part), *_features(model, part)) for part in parts])
         marginals = forward_backward(potentials.take(words.form, axis=0), model.transitions, words.lengths).marginals
 

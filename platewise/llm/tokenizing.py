@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from platewise.llm.batches import list_array, split_words, text_chunks
+from platewise.llm.batches import list_array, pieces, split_words
 
 _REMEMBERED_WORDS = 1_500_000
 _REMEMBERED_BYTES = 64 << 20
@@ -55,7 +55,7 @@ class Encoder:
         new = words.filter(place < 0)
         place[place < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
-        self._word_ids = pa.concat_arrays([self._word_ids, *map(self._new_words, text_chunks([new], 1 << 20))])
+        self._word_ids = pa.concat_arrays([self._word_ids, *map(self._new_words, pieces(new, 1 << 20))])
         ids = self._word_ids.take(place)
         # The words that were met first are mostly the common ones.
         while len(self._words) > _REMEMBERED_WORDS or self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
@@ -73,7 +73,7 @@ class Encoder:
         for count, shape in enumerate([_LETTERS, _LETTERS + _PUNCTUATION], 1):
             n_pieces[np.asarray(pc.match_substring_regex(words, f"^{shape}$"))] = count
         is_plain = n_pieces > 0
-        lines = [" ".join(part.to_numpy(False)) for part in text_chunks([words.filter(is_plain)], _BYTES_PER_CALL)]
+        lines = [" ".join(part.to_numpy(False)) for part in pieces(words.filter(is_plain), _BYTES_PER_CALL)]
         ids = self._each(lines).flatten()
         piece_ends = np.flatnonzero(self._ends_piece[ids.to_numpy()]) + 1
         if len(piece_ends) != n_pieces.sum():
