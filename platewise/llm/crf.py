@@ -52,3 +52,33 @@ def forward_backward(potentials: np.ndarray, transitions: np.ndarray, lengths: n
     later = np.flatnonzero(time)
     steps = forth * (alpha.take(place[later - 1], axis=0).T @ emitted.take(place[later], axis=0))
     return Posterior((alpha * beta).take(place, axis=0), steps)
+
+
+def marginals_in_blocks(
+    potentials: np.ndarray, transitions: np.ndarray, lengths: np.ndarray, block: int = 512
+) -> np.ndarray:
+    """The same marginals, without an array step for every position of a very long chain.
+
+    Chains are cut into blocks, and each block is reduced to a matrix from its first label to its last. Those give
+    what the rest of the chain says about a block's two ends, with which the block is a chain of its own.
+    """
+    n_blocks = -(-lengths // block)
+    chain = owners_of(n_blocks)
+    sizes = np.minimum(lengths[chain] - block * (np.arange(len(chain)) - starts_of(n_blocks)[chain]), block)
+    is_part = n_blocks[chain] > 1
+    first, size, forth = starts_of(sizes)[is_part], sizes[is_part], np.exp(transitions - transitions.max())
+
+    through = potentials[first, None, :] * np.eye(len(forth))
+    for time in range(1, size.max(initial=0)):
+        longer = (through @ forth) * potentials.take(first + time, axis=0, mode="clip")[:, None, :]
+        np.divide(longer, longer.sum(axis=(1, 2), keepdims=True), out=through, where=(time < size)[:, None, None])
+
+    informed = potentials.copy()
+    for own in np.split(np.arange(len(first)), np.flatnonzero(np.diff(chain[is_part])) + 1):
+        from_before = from_after = np.ones(len(forth))
+        for (earlier, later), (last, before_last) in zip(pairwise(own), pairwise(own[::-1])):
+            from_before = (from_before / from_before.max()) @ through[earlier] @ forth
+            informed[first[later]] *= from_before / from_before.max()
+            from_after = forth @ through[last] @ (from_after / from_after.max())
+            informed[first[before_last] + block - 1] *= from_after / from_after.max()
+    return forward_backward(informed, transitions, sizes).marginals

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.columns import literal, named
 from platewise.llm.batches import list_array, owners_of, pieces, scrambled, split_words, starts_of, text_chunks
-from platewise.llm.crf import forward_backward
+from platewise.llm.crf import forward_backward, marginals_in_blocks
 from platewise.llm.expressions import NOT_SPACE, TEXT, let, matches
 from platewise.llm.sampling import bounded_sample
 from platewise.scaling.checkpoints import Steps
@@ -197,7 +197,7 @@ def _identify(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
     if len(words.form):
         parts = pieces(words.forms, _LETTERS_AT_ONCE)
         potentials = np.concatenate([_potentials(model, len(part), *_features(model, part)) for part in parts])
-        marginals = forward_backward(potentials.take(words.form, axis=0), model.transitions, words.lengths).marginals
+        marginals = marginals_in_blocks(potentials.take(words.form, axis=0), model.transitions, words.lengths)
 
     names, text = pa.array([*model.languages, UNDETERMINED]), owners_of(words.lengths)
     shares = np.stack([np.bincount(text, chances, len(texts)) for chances in marginals.T])

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from platewise.llm import queries
-from platewise.llm.crf import forward_backward
+from platewise.llm.crf import forward_backward, marginals_in_blocks
 from platewise.llm.language_id import fit_languages, with_language
 from tests.llm.support import LANGUAGES, documents, odd_rows, prose
 
@@ -36,6 +36,14 @@ def test_forward_backward_equals_summing_over_every_labelling():
     assert posterior.steps == pytest.approx(steps)
 
 
+@pytest.mark.parametrize("block", [1, 2, 7, 500])
+def test_cutting_chains_into_blocks_changes_no_marginal(block):
+    chance, lengths = np.random.default_rng(1), np.array([7, 0, 100, 1, 14, 15])
+    potentials, transitions = np.exp(chance.normal(size=(lengths.sum(), 3))), chance.normal(size=(3, 3)) + 4 * np.eye(3)
+    whole = forward_backward(potentials, transitions, lengths).marginals
+    assert marginals_in_blocks(potentials, transitions, lengths, block) == pytest.approx(whole)
+
+
 def test_staying_in_a_language_is_learned_to_be_likelier_than_switching(model):
     assert model.languages == ["north", "south"]
     assert np.diag(model.transitions).min() > np.diag(model.transitions[::-1]).max()
