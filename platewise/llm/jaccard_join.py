@@ -75,7 +75,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     kept = keyed.join(special.selectExpr(f"key AS {key}"), key, "anti")
     repeated = special.where("stays").selectExpr(f"key AS {key}")
     if not repeated.isEmpty():
-        kept = kept.union(lookup(keyed, repeated, [key], "semi").dropDuplicates([key]))
+        kept = kept.unionByName(lookup(keyed, repeated, [key], "semi").dropDuplicates([key]))
     return kept.drop(key)
 
 
