@@ -58,7 +58,7 @@ def data_dirs(tmp_path_factory):
     )
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def started_queries(request, spark, strained, data_dirs):
     """Starts every query that a selected test needs. On small data they mostly wait, so several run at once."""
     queries = all_queries()

@@ -109,13 +109,13 @@ def test_copies_with_their_own_specials_are_measured_exactly(spark, drifting_men
 def test_the_links_among_many_near_copies_are_counted_but_not_stored(spark, monkeypatch):
     omissions = random.Random(4).sample(list(combinations(range(30), 2)), 400)
     dishes = [(menu, f"dish {n}") for menu, omitted in enumerate(omissions) for n in range(30) if n not in omitted]
-    stored = []
+    session, stored = spark.newSession(), []
 
     def recorded_copy(rows):
-        stored.append(stored_copy(rows))
-        return stored[-1]
+        stored.append(copy := stored_copy(rows))
+        return copy
 
     monkeypatch.setattr(menu_similarity, "stored_copy", recorded_copy)
-    families = menu_similarity.menu_families(frame(spark, "menu_id BIGINT, dish_name STRING", dishes))
+    families = menu_similarity.menu_families(frame(session, "menu_id BIGINT, dish_name STRING", dishes))
     assert_same_rows(families.collect(), [(menu_id, 0, 400, 399) for menu_id in range(400)])
-    assert max(table.count() for table in stored) <= len(dishes) < 400 * 399 / 2
+    assert max(table.count() for table in stored if table.sparkSession is session) <= len(dishes) < 400 * 399 / 2

@@ -51,7 +51,7 @@ def test_a_chain_of_venues_a_separate_market_and_a_venue_alone(spark):
 
 
 def test_a_chain_of_a_thousand_venues_takes_a_few_dozen_passes(spark, monkeypatch):
-    chance, stored = np.random.default_rng(5), []
+    session, chance, stored = spark.newSession(), np.random.default_rng(5), []
 
     class CountedSteps(Steps):
         def store(self, rows, replacing=None):
@@ -64,8 +64,8 @@ def test_a_chain_of_a_thousand_venues_takes_a_few_dozen_passes(spark, monkeypatc
         for place, venue in enumerate(chance.permutation(1000).tolist())
         for side in (0, 1)
     ]
-    assert_same_rows(venue_price_levels(frame(spark, QUOTES, quotes)).collect(), solve_densely(quotes))
-    assert len(stored) < 70
+    assert_same_rows(venue_price_levels(frame(session, QUOTES, quotes)).collect(), solve_densely(quotes))
+    assert 0 < sum(rows.sparkSession is session for rows in stored) < 70
 
 
 def test_a_balance_that_rounding_forbids_is_reported(spark):
