@@ -68,14 +68,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, **options: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, each reading the Parquet table that the one before it wrote.
 
-    The token store goes to ``out_dir``, or else to a new folder under ``spark.checkpoint.dir``.
+    The ``options`` go to the last stage. Without an ``out_dir``, its token store lies under ``spark.checkpoint.dir``.
     """
     *filters, (_, last) = STAGES
     docs, stored = Corpus(spark, sf_dir).documents, None
     with Steps(spark) as steps:
         for _, stage in filters:
             docs = stored = steps.store(stage(spark, docs, sf_dir), replacing=stored)
-        return stored_copy(last(spark, docs, sf_dir, out_dir))
+        return stored_copy(last(spark, docs, sf_dir, **options))
