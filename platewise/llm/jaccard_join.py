@@ -3,14 +3,18 @@
 If two sets are similar enough, their first few shingles have one in common under any order that all sets share.
 Candidates meet through an equi-join on their prefixes in rarity order, must then share a prefix shingle under
 each of some further, random orders, and only then have their sets compared (Rong et al., "Efficient and Scalable
-Processing of String Similarity Join", 2013). Three things keep the work close to linear:
+Processing of String Similarity Join", 2013). Four things keep the work close to linear:
 
 - Documents with equal sets are one class, which is compared once.
 - All orders begin with the shingles that only one class has. A class whose prefix holds nothing else can have no
   link, and a count over part of the hash range already proves that for most of a corpus.
 - For components, each class is first compared with the most typical class of each of its prefix shingles. That
   connects a family of near copies in a linear number of comparisons, and afterwards only classes of different
-  components need to be paired. Nothing is capped: those pairs are all tried, in tiles.
+  components need to be paired.
+- The classes that hold a prefix shingle are grouped by size, and the length and positional bounds are applied to
+  each group before its members are paired. Texts that share a template, but too little to link, thus never meet.
+
+Nothing is capped: all remaining pairs are tried, in tiles.
 """
 
 from dataclasses import dataclass
@@ -28,6 +32,8 @@ from platewise.scaling.joins import broadcast_if_small, lookup, tiled_join
 
 # Tells rows apart unless they are repeats, also where ids are null or reused.
 _ROW_KEY = f"named_struct('no_id', doc_id IS NULL, 'doc_id', doc_id, 'text_hash', xxhash64({TEXT}))"
+# The holders of a prefix shingle whose sizes lie within about 3% of each other.
+_CELL = "named_struct('shingle', shingle, 'band', int(32 * ln(size))) AS cell"
 
 
 @dataclass(frozen=True)
@@ -122,16 +128,20 @@ class _Join:
         )
 
     def pairs_across(self, parts: DataFrame) -> DataFrame:
-        """All pairs of nodes from different parts whose prefixes in rarity order meet."""
+        """All pairs of nodes from different parts whose prefixes in rarity order meet within the bounds."""
         postings = lookup(self._sets, parts, ["node"]).selectExpr("node", "size", "part", self._prefix())
         tallies = postings.groupBy("shingle", "part").agg(*named(n="count(*)")).groupBy("shingle")
-        tallies = tallies.agg(*named(n_parts="count(*)", n_postings="sum(n)", largest="max(struct(n, part)).part"))
-        contested = self._steps.store(lookup(postings, tallies.where("n_parts > 1"), ["shingle"], "inner"))
+        tallies = tallies.agg(*named(n_parts="count(*)", largest="max(struct(n, part)).part")).where("n_parts > 1")
+        contested = self._steps.store(lookup(postings, tallies, ["shingle"], "inner").selectExpr("*", _CELL))
 
         # One side of every such pair lies outside the shingle's largest part, which thus never meets itself.
-        outsiders = contested.where("part <> largest").selectExpr("shingle", "n_postings", *_ends("a", "part"))
-        everyone = contested.selectExpr("shingle", "n_postings", "largest", *_ends("b", "part"))
-        met = tiled_join(outsiders, everyone, "shingle", "n_postings")
+        outsiders = contested.where("part <> largest").selectExpr("shingle", *_ends("a", "part"))
+        best_case = named(n_postings="count(*)", size_b="min(size)", left_b="max(left)")
+        cells = contested.groupBy("shingle", "cell").agg(*best_case)
+        visitors = lookup(outsiders, cells, ["shingle"], "inner").where(self._enough_left())
+        residents = lookup(contested, cells.select("cell", "n_postings"), ["cell"], "inner")
+        residents = residents.selectExpr("cell", "n_postings", "largest", *_ends("b", "part"))
+        met = tiled_join(visitors.drop("shingle", "size_b", "left_b"), residents, "cell", "n_postings")
         return self._within_bounds(met.where("part_b = largest OR part_a < part_b"))
 
     def filtered(self, pairs: DataFrame) -> DataFrame:
@@ -200,10 +210,12 @@ class _Join:
         typical = typical.selectExpr("shingle", "best.*").selectExpr("shingle", *_ends("b"))
         return self._within_bounds(lookup(postings.selectExpr("shingle", *_ends("a")), typical, ["shingle"], "inner"))
 
-    def _within_bounds(self, met: DataFrame) -> DataFrame:
+    def _enough_left(self) -> str:
         """At the first shingle that two sets share, both must have enough left. This implies the length filter."""
-        needed = self._similarity.least_overlap("size_a", "size_b")
-        possible = met.where(f"node_a <> node_b AND least(left_a, left_b) >= {needed}")
+        return f"least(left_a, left_b) >= {self._similarity.least_overlap('size_a', 'size_b')}"
+
+    def _within_bounds(self, met: DataFrame) -> DataFrame:
+        possible = met.where(f"node_a <> node_b AND {self._enough_left()}")
         return possible.selectExpr("least(node_a, node_b) AS a", "greatest(node_a, node_b) AS b").distinct()
 
 

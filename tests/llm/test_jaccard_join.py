@@ -17,6 +17,10 @@ def numbered_words(start, stop):
     return " ".join(f"w{number}" for number in range(start, stop))
 
 
+def passage(number, length):
+    return numbered_words(1000 * number, 1000 * number + length)
+
+
 def drifting_texts():
     """Lineages of every length that drift at about the threshold, and texts that are mostly one shared passage."""
     chance, texts = random.Random(7), []
@@ -88,10 +92,23 @@ def test_a_large_family_takes_a_linear_number_of_comparisons_and_one_of_it_stays
     assert sum(n_pairs) < 5 * len(family)
 
 
-def test_further_orders_reject_candidates_that_the_rarity_order_lets_through(spark):
-    def passage(number, length):
-        return numbered_words(1000 * number, 1000 * number + length)
+def test_texts_that_share_a_template_without_linking_are_never_paired(spark, monkeypatch):
+    tiled_join, n_pairs = jaccard_join.tiled_join, []
+
+    def counted(*sides):
+        pairs = tiled_join(*sides)
+        n_pairs.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(jaccard_join, "tiled_join", counted)
+    # Four fifths of each text are the template, which reaches into its prefix but gives a similarity of only 2/3.
+    rows = [(n, f"{passage(0, 164)} {passage(n, 32 + n % 12)}") for n in range(1, 301)]
+    rows.append((301, f"{rows[0][1]} postscript"))
+    assert_same_rows(near_duplicate_components(documents(spark, rows)).collect(), label_plainly(rows))
+    assert sum(n_pairs) < len(rows)
 
+
+def test_further_orders_reject_candidates_that_the_rarity_order_lets_through(spark):
     # Each text is one common passage and one rare one, so texts with the same rare passage meet but do not link.
     texts = [f"{passage(n % 2, 60)} {passage(10 + n // 2, 8)}" for n in range(12)]
     with Steps(spark) as steps:
