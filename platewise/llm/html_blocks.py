@@ -3,7 +3,10 @@
 import re
 import zlib
 from collections import Counter
+from collections.abc import Container, Sequence
+from dataclasses import dataclass, field
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 # Where a block lies: in an element that declares page furniture, in none that declares anything, in one that
@@ -30,6 +33,7 @@ _FURNITURE_NAME = re.compile(
     r"|navbar|navigation|newsletter|notices?|pager|pagination|popup|promo\w*|related|replies|reply|respond|search"
     r"|share|sharing|side|sidebar|signup|social|sponsor\w*|subscribe|toolbar|topbar|widgets?)(?![a-z])"
 )
+_HEADER_NAME = re.compile(r"banner|header|masthead|topbar")
 _CONTENT_NAME = re.compile(r"(?<![a-z])(article|content|entry|main|post|story)(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _CAMEL_CASE = re.compile(r"(?<=[a-z])(?=[A-Z])")
@@ -47,11 +51,21 @@ _END_OF_RAW_TEXT = {tag: re.compile(rf"(?i)</{tag}\b[^>]*+>?|\Z") for tag in ("s
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
+@dataclass(eq=False, slots=True)
+class Box:
+    """An element that groups blocks: those from ``start`` up to ``stop``, counted in page order."""
+
+    tag: str = ""
+    parent: "Box | None" = field(default=None, repr=False)
+    start: int = 0
+    stop: int = 0
+
+
 class Block(NamedTuple):
     """Text between two block boundaries, with single spaces. ``heading`` is its level, or 0.
 
     ``holder`` is the same for paragraphs, headings and items whose enclosing elements have the same tags and classes.
-    It is None for any other block.
+    It is None for any other block. ``box`` is the innermost element that groups it.
     """
 
     text: str
@@ -59,10 +73,32 @@ class Block(NamedTuple):
     zone: int
     heading: int
     holder: int | None
+    box: Box
 
 
 def blocks_of(html: str) -> list[Block]:
     """The blocks that have visible text, in page order. Broken markup is read as far as it makes sense."""
+    reader = _read(html)
+    wrappers = _wrappers(reader.blocks, reader.named_furniture)
+    return (_read(html, wrappers) if wrappers else reader).blocks
+
+
+def _wrappers(blocks: Sequence[Block], named_furniture: dict[int, Box]) -> set[int]:
+    """The elements whose name, like ``sidebar-right``, only describes a layout: they hold the title and the text."""
+    if any(block.heading == 1 and block.zone != FURNITURE for block in blocks):
+        return set()
+    plain = [0 if block.heading else len(block.text) * (1 - block.link_density) for block in blocks]
+    elsewhere = sum(length for block, length in zip(blocks, plain) if block.zone != FURNITURE)
+    text, titles = [0, *accumulate(plain)], [0, *accumulate(block.heading == 1 for block in blocks)]
+    return {
+        place
+        for place, box in named_furniture.items()
+        if titles[box.stop] > titles[box.start] and text[box.stop] - text[box.start] > elsewhere
+    }
+
+
+def _read(html: str, wrappers: Container[int] = ()) -> "_Reader":
+    """Go through the page, passing over the names of the tags that end at the places in ``wrappers``."""
     reader, place = _Reader(), 0
     while markup := _MARKUP.search(html, place):
         reader.add_text(html[place : markup.start()])
@@ -75,13 +111,14 @@ def blocks_of(html: str) -> list[Block]:
         elif tag in _END_OF_RAW_TEXT:
             place = _END_OF_RAW_TEXT[tag].search(html, place).end()
         elif tag:
-            reader.open(tag, attributes)
+            reader.open(tag, "" if place in wrappers else attributes, place)
     reader.add_text(html[place:])
-    reader.end_block()
-    return reader.blocks
+    reader.finish()
+    return reader
 
 
 class _Element(NamedTuple):
+    box: Box
     tag: str = ""
     block_tag: str = ""
     zone: int = UNDECLARED
@@ -89,6 +126,7 @@ class _Element(NamedTuple):
     is_link: bool = False
     is_unseen: bool = False
     holder: int = 0
+    may_be_wrapper: bool = False
 
 
 class _Reader:
@@ -96,14 +134,15 @@ class _Reader:
 
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self._open = [_Element()]
+        self.named_furniture: dict[int, Box] = {}
+        self._open = [_Element(Box())]
         self._n_open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
         self._context: _Element | None = None
         self._after_break = False
 
-    def open(self, tag: str, attributes: str) -> None:
+    def open(self, tag: str, attributes: str, place: int) -> None:
         if tag in _BLOCKS or tag == "br" and self._after_break:
             self.end_block()
         if tag == "br":
@@ -116,7 +155,10 @@ class _Reader:
             self.close("p")
         if tag == "a" or tag in _LIST_ITEMS and self._open[-1].block_tag == tag:
             self.close(tag)
-        self._open.append(_nested(self._open[-1], tag, attributes))
+        element = _nested(self._open[-1], tag, attributes, len(self.blocks))
+        if element.may_be_wrapper:
+            self.named_furniture[place] = element.box
+        self._open.append(element)
         self._n_open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -124,9 +166,15 @@ class _Reader:
             self.end_block()
         closed = None if self._n_open[tag] else tag
         while closed != tag:
-            closed = self._open.pop().tag
+            element = self._open.pop()
+            closed, element.box.stop = element.tag, len(self.blocks)
             self._n_open[closed] -= 1
 
+    def finish(self) -> None:
+        self.end_block()
+        for element in self._open:
+            element.box.stop = len(self.blocks)
+
     def add_text(self, data: str) -> None:
         element = self._open[-1]
         if element.is_unseen or not data:
@@ -143,11 +191,12 @@ class _Reader:
             heading = int(self._context.block_tag[1]) if self._context.block_tag in _HEADINGS else 0
             zone = self._context.title_zone if heading == 1 else self._context.zone
             holder = self._context.holder if self._context.block_tag in _PROSE else None
-            self.blocks.append(Block(text, self._link_chars / len(text), max(zone, FURNITURE), heading, holder))
+            link_density = self._link_chars / len(text)
+            self.blocks.append(Block(text, link_density, max(zone, FURNITURE), heading, holder, self._context.box))
         self._pieces, self._link_chars, self._context = [], 0, None
 
 
-def _nested(parent: _Element, tag: str, written_attributes: str) -> _Element:
+def _nested(parent: _Element, tag: str, written_attributes: str, n_blocks: int) -> _Element:
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(written_attributes)}
     names, is_hidden = "", False
     if attributes and tag not in ("html", "body"):
@@ -170,7 +219,9 @@ def _nested(parent: _Element, tag: str, written_attributes: str) -> _Element:
         zone = title_zone = FURNITURE if zone == ARTICLE else ARTICLE
     elif zone in (UNDECLARED, _OUTER_FORM) and names and _CONTENT_NAME.search(names):
         zone = title_zone = MAIN
+    only_named_so = is_furniture and tag not in _FURNITURE_TAGS and "role" not in attributes and not is_hidden
     return _Element(
+        Box(tag, parent.box, n_blocks) if is_holder else parent.box,
         tag,
         tag if tag in _BLOCKS else parent.block_tag,
         zone,
@@ -178,4 +229,5 @@ def _nested(parent: _Element, tag: str, written_attributes: str) -> _Element:
         parent.is_link or tag == "a" and "href" in attributes,
         parent.is_unseen or is_hidden or tag in _UNSEEN,
         zlib.crc32(f"{tag} {attributes.get('class')}".encode(), parent.holder) if is_holder else parent.holder,
+        is_holder and only_named_so and not _HEADER_NAME.search(names),
     )

@@ -4,8 +4,8 @@ The first pass judges each block alone, by its length, its link density and its
 text has and menus and notices lack. Blocks that the markup itself calls furniture are bad. That leaves short and
 doubtful blocks undecided, and in the second pass they inherit the label of their nearest decided neighbours.
 
-Doubt favours the blocks of the page's home: the article that it declares, or else the group of sibling paragraphs
-with the most and best text.
+Doubt favours the blocks of the page's home: the element that holds the title with its paragraphs, the content that
+the page declares, or else the group of sibling paragraphs with the most and best text.
 """
 
 import re
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.llm.batches import text_chunks
-from platewise.llm.html_blocks import ARTICLE, FURNITURE, MAIN, UNDECLARED, Block, blocks_of
+from platewise.llm.html_blocks import ARTICLE, FURNITURE, MAIN, UNDECLARED, Block, Box, blocks_of
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -35,6 +35,8 @@ STOP_WORDS = frozenset(
 
 _BAD, _SHORT, _FEW_STOP_WORDS, _NEARLY_GOOD, _GOOD = range(5)
 _WORD = re.compile(r"\w+")
+# The most blocks that a date, a byline or a trail of links takes up beside a title. A menu has more.
+_BYLINE_BLOCKS = 2
 
 
 @dataclass(frozen=True)
@@ -71,7 +73,9 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The content of one page."""
     blocks = blocks_of(html)
     zone = _content_zone(blocks, rules)
-    is_declared = zone > UNDECLARED
+    if story := _titled_story(blocks, zone, rules):
+        blocks = blocks[story.start : story.stop]
+    is_declared = zone > UNDECLARED or story is not None
     # An advert between two paragraphs of a declared article says nothing about them.
     blocks = [block for block in blocks if block.zone >= zone or not is_declared]
 
@@ -93,6 +97,50 @@ def _content_zone(blocks: Sequence[Block], rules: BlockRules) -> int:
     return UNDECLARED
 
 
+def _titled_story(blocks: Sequence[Block], zone: int, rules: BlockRules) -> Box | None:
+    """The element that sets a title and its paragraphs apart from the teasers, notices and comments of the page."""
+    prose = {
+        place: block
+        for place, block in enumerate(blocks)
+        if block.zone >= zone and block.link_density <= rules.max_link_density
+    }
+    titles = [place for place, block in prose.items() if block.heading == 1]
+    if len(titles) != 1:
+        return None
+    [title] = titles
+    around = _outwards(blocks[title].box)
+    if zone == ARTICLE:
+        story = next((box for box in around if box.tag == "article"), None)
+        return story if story and story.stop > title + 1 else None
+
+    first = _first_paragraph({place: block for place, block in prose.items() if place > title}, rules)
+    if first is None or sum(place not in prose for place in range(title, first)) > _BYLINE_BLOCKS:
+        return None
+    story = next(box for box in around if box.stop > first)
+    return story if title - story.start <= _BYLINE_BLOCKS and story.stop - story.start < len(blocks) else None
+
+
+def _outwards(box: Box | None) -> Iterator[Box]:
+    while box:
+        yield box
+        box = box.parent
+
+
+def _first_paragraph(prose: dict[int, Block], rules: BlockRules) -> int | None:
+    """Where the first weighty group of sibling blocks begins. One paragraph may be only the lead of a longer group."""
+    groups: dict[Box | None, list[int]] = {}
+    for place, block in prose.items():
+        is_own_box = block.holder is None and block.box.stop - block.box.start == 1
+        groups.setdefault(block.box.parent if is_own_box else block.box, []).append(place)
+    lengths = [sum(len(prose[place].text) for place in group) for group in groups.values()]
+    longest = max(lengths, default=0)
+    for group, length in zip(groups.values(), lengths):
+        n_paragraphs = sum(len(prose[place].text) >= rules.short for place in group)
+        if length >= longest * (rules.article_share if n_paragraphs > 1 else 1):
+            return group[0]
+    return None
+
+
 def _judge(block: Block, rules: BlockRules) -> int:
     max_link_density = rules.max_article_link_density if block.zone == ARTICLE else rules.max_link_density
     if block.zone == FURNITURE or block.link_density > max_link_density:

@@ -13,6 +13,7 @@ ONE, TWO, NOISE = (prose(seed, 70) for seed in ("one", "two", "noise"))
 KEYWORDS = "cheap flights hotels cars cruises tickets bargains holidays insurance loans casinos offers"
 LINKS = "<ul>" + "<li><a href='/x'>Some other page</a>" * 3 + "</ul>"
 SCRAPS = [*"<>/&#;\"'= x\n", "<p", "</p>", "<a href", "<![", "<!--", "<li>", "<article>", "<?", "<script"]
+SCRAPS += ["<h1>", "</h1>", "<div>", "</div>", "<div class=side>", "<b>", "</b>", "</article>", "</main>"]
 FURNITURE = [
     f"<nav>{LINKS}</nav>",
     f"<aside><p>{NOISE}</p></aside>",
@@ -66,6 +67,48 @@ def test_a_small_teaser_is_not_taken_for_the_article():
     assert main_text(f"<div><p>{ONE}<p>{TWO}</div>{LINKS}<article>Next week: soup</article>") == f"{ONE}\n{TWO}"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='layout sidebar-right'>{links}<article>{story}</article><div class=sidebar>{noise}</div></div>",
+        "<div class=content-sidebar-wrap><div>{story}</div><div class=sidebar>{noise}</div></div>",
+        "<nav>{links}</nav><article class='post comments-open'>{story}</article><footer>{noise}</footer>",
+    ],
+)
+def test_a_wrapper_that_is_named_like_furniture_keeps_its_article(page):
+    story = f"<h1>The title</h1><p>{ONE}<p>End."
+    assert main_text(page.format(story=story, links=LINKS, noise=NOISE)).split("\n") == ["The title", ONE, "End."]
+
+
+@pytest.mark.parametrize("name", ["class=site-header", "class=popup hidden", "role=dialog"])
+def test_furniture_with_a_heading_is_no_article(name):
+    assert main_text(f"<div {name}><h1>Welcome</h1><p>{NOISE}</div>{LINKS}") == ""
+
+
+@pytest.mark.parametrize("paragraph", ["<p>{}</p>", "<div>{}</div>", "{}<br><br>", "<section><p>{}</section>"])
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div><p>{noise}</div>{links}<div>{story}</div><div><div><b>Reader</b><p>{noise}</div></div>",
+        "{links}<main><div>{story}</div><div><h3>Two answers</h3><div><p>{noise}</div></div></main>",
+        "<main><article>{story}</article><section><article><h3>Next week</h3><p>{noise}</article></section></main>",
+        "<table><tr><td>{links}<td>{story}<td><p>{noise}</table>",
+    ],
+)
+def test_the_element_of_the_title_sets_the_article_apart_from_unnamed_prose(page, paragraph):
+    paragraphs = ["Hello.", ONE, KEYWORDS, TWO, "Goodbye."]
+    story = "<h1>The title</h1>" + "".join(map(paragraph.format, paragraphs))
+    found = main_text(page.format(story=story, links=LINKS, noise=prose("noise", 50)))
+    assert found.split("\n") == ["The title", *paragraphs]
+
+
+@pytest.mark.parametrize("byline", [[], ["By someone"]])
+def test_a_lead_beside_the_title_does_not_stand_for_the_article(byline):
+    top = [*byline, prose("lead", 50)]
+    story = f"<div><h1>The title</h1><p>{'<p>'.join(top)}</div><div><p>{ONE}<p>{TWO}</div>"
+    assert main_text(f"{LINKS}<div>{story}</div><div><p>{NOISE}</div>").split("\n") == ["The title", *top, ONE, TWO]
+
+
 def test_references_white_space_inline_markup_and_breaks():
     page = "<ARTICLE><p> a&amp;b &lt;p&gt;\n\t&#233;&nbsp; un<b>bro</b>ken <a href=x>link</a><br>on<br> <br>1 < 2"
     assert main_text(page) == "a&b <p> é unbroken link on\n1 < 2"
