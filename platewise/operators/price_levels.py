@@ -4,10 +4,11 @@ The model is ln(price) = venue effect + ingredient effect, fitted by least squar
 are the nodes of a graph, and the quotes of a venue for a name are an arc that asks for a certain
 ``gap`` between the levels of its two ends, with a certain ``weight``.
 
-Iterating would take a pass for every venue along a chain. So nodes with one or two neighbours are
-first eliminated exactly, like resistors in series, which shortens every chain by a third per pass
-and dissolves small markets. Conjugate gradients solve what is left, with five scalars per pass
-leaving the cluster, and the eliminated nodes are then filled in from their neighbours.
+Iterating would take a pass for every venue along a chain. So nodes with few neighbours are first
+eliminated exactly, by the star-mesh transform of resistor networks, which shortens chains and ladders
+by a constant share per pass and dissolves small markets. Conjugate gradients solve whatever is left,
+with five scalars per pass leaving the cluster, and the eliminated nodes are then filled in from their
+neighbours.
 """
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,8 @@ from platewise.scaling.components import with_component
 from platewise.scaling.joins import lookup
 
 _VENUE_NODE = "concat('venue ', venue_id)"
+# A node with up to this many arcs is thin. At most 28 arcs between its neighbours replace them.
+_THIN_ARCS = 8
 _PASS_TOTALS = {
     "imbalance": "max(abs(residual / diagonal))",
     "residual_norm": "sum(residual * residual / diagonal)",
@@ -61,7 +64,10 @@ def _both_ways(arcs: DataFrame) -> DataFrame:
 def _levels(arcs: DataFrame, tolerance: float, steps: Steps) -> DataFrame:
     """The ``level`` of each node. The last node of a market that dissolves has no row and counts as 0."""
     arcs, eliminated = steps.store(arcs), []
-    while not (thin := steps.store(_thin_nodes(arcs, len(eliminated)))).isEmpty():
+    # What shrinks by a share per pass is gone by then. A broad band only frays at its ends and is faster iterated.
+    for seed in range(4 * arcs.count().bit_length()):
+        if (thin := steps.store(_thin_nodes(arcs, seed))).isEmpty():
+            break
         eliminated.append(thin)
         arcs = steps.store(_without(arcs, thin), replacing=arcs)
     levels = steps.store(_conjugate_gradients(arcs, tolerance, steps))
@@ -73,9 +79,9 @@ def _levels(arcs: DataFrame, tolerance: float, steps: Steps) -> DataFrame:
 
 
 def _thin_nodes(arcs: DataFrame, seed: int) -> DataFrame:
-    """Nodes with one or two ``arcs``, of which no two are neighbours. Leaves come first, and otherwise lots decide."""
+    """Thin nodes with their ``arcs``, of which no two are neighbours. The thinnest come first, then lots decide."""
     few = arcs.groupBy("node").agg(*named(turn=f"struct(count(*) AS n, xxhash64({seed}, node) AS lot, node)"))
-    few = few.where("turn.n <= 2")
+    few = few.where(f"turn.n <= {_THIN_ARCS}")
     own = lookup(lookup(arcs, few, ["node"], "inner"), few.toDF("node", "other_turn"), {"other": "node"})
     nodes = own.groupBy("node").agg(
         *named(arcs="sort_array(collect_list(struct(other, weight, gap)))", n_before="count_if(other_turn < turn)")
@@ -84,10 +90,13 @@ def _thin_nodes(arcs: DataFrame, seed: int) -> DataFrame:
 
 
 def _without(arcs: DataFrame, thin: DataFrame) -> DataFrame:
-    """The graph in which a direct arc stands in for the two of each thin node."""
+    """The graph in which direct arcs between its neighbours stand in for each thin node."""
     kept = lookup(lookup(arcs, thin, ["node"], "anti"), thin, {"other": "node"}, "anti")
-    bridges = thin.where("size(arcs) = 2").selectExpr(
-        "arcs[0].other", "arcs[1].other", "1 / (1 / arcs[0].weight + 1 / arcs[1].weight)", "arcs[1].gap - arcs[0].gap"
+    bridges = (
+        thin.selectExpr("arcs", "aggregate(arcs, 0D, (total, arc) -> total + arc.weight) AS total")
+        .selectExpr("*", "posexplode(arcs) AS (n_before, second)")
+        .selectExpr("total", "second", "explode(slice(arcs, 1, n_before)) AS first")
+        .selectExpr("first.other", "second.other", "first.weight * second.weight / total", "second.gap - first.gap")
     )
     parallel = kept.union(_both_ways(bridges)).groupBy("node", "other")
     return parallel.agg(*named(weight="sum(weight)", gap="sum(weight * gap) / sum(weight)"))
@@ -116,7 +125,7 @@ def _conjugate_gradients(arcs: DataFrame, tolerance: float, steps: Steps) -> Dat
         reached = min(reached, total["imbalance"] or 0)
         if reached <= tolerance:
             return state.select("node", "level")
-        if not total["curvature"] > 0:
+        if not (total["curvature"] or 0) > 0:
             break
         step = total["residual_norm"] / total["curvature"]
         # The next residual's norm follows from these sums, which saves summing twice in every pass.

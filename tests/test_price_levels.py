@@ -50,15 +50,22 @@ def test_a_chain_of_venues_a_separate_market_and_a_venue_alone(spark):
     assert_same_rows(sorted(levels)[-3:], [(10, 2, 10, 0.5), (11, 2, 10, 2.0), (20, 2, 20, 1.0)])
 
 
-def test_a_chain_of_a_thousand_venues_takes_a_few_dozen_passes(spark, monkeypatch):
-    session, chance, stored = spark.newSession(), np.random.default_rng(5), []
+@pytest.fixture
+def stored(monkeypatch):
+    """Every table that a fit stores on its way."""
+    tables = []
 
     class CountedSteps(Steps):
         def store(self, rows, replacing=None):
-            stored.append(rows)
+            tables.append(rows)
             return super().store(rows, replacing)
 
     monkeypatch.setattr("platewise.operators.price_levels.Steps", CountedSteps)
+    return tables
+
+
+def test_a_chain_of_a_thousand_venues_takes_a_few_dozen_passes(spark, stored):
+    session, chance = spark.newSession(), np.random.default_rng(5)
     quotes = [
         (venue, f"link {place + side}", chance.uniform(0.9, 1.1))
         for place, venue in enumerate(chance.permutation(1000).tolist())
@@ -68,7 +75,18 @@ def test_a_chain_of_a_thousand_venues_takes_a_few_dozen_passes(spark, monkeypatc
     assert 0 < sum(rows.sparkSession is session for rows in stored) < 70
 
 
-def test_a_balance_that_rounding_forbids_is_reported(spark):
+def test_a_ladder_that_hangs_from_a_dense_market_takes_a_few_dozen_passes(spark, stored):
+    session, chance = spark.newSession(), np.random.default_rng(6)
+    ladder = [(venue, name) for venue in range(400) for name in (f"rung {venue // 2}", f"{venue}", f"{venue + 2}")]
+    dense = [(-venue, f"staple {name}") for venue in range(12) for name in range(12)]
+    quotes = [(*cell, chance.uniform(0.5, 2)) for cell in ladder + dense + dense[::7]]
+    assert_same_rows(venue_price_levels(frame(session, QUOTES, quotes)).collect(), solve_densely(quotes))
+    assert 0 < sum(rows.sparkSession is session for rows in stored) < 90
+
+
+def test_a_balance_that_rounding_forbids_is_reported(spark, monkeypatch):
+    # So small a market would otherwise dissolve before any iteration.
+    monkeypatch.setattr("platewise.operators.price_levels._THIN_ARCS", 2)
     quotes = [(venue, name, 1 + venue * ord(name) % 7) for venue in range(3) for name in "abc"]
     with pytest.raises(RuntimeError, match="came within .* of balance"):
         venue_price_levels(frame(spark, QUOTES, quotes), tolerance=-1)
