@@ -56,6 +56,7 @@ class Box:
     """An element that groups blocks: those from ``start`` up to ``stop``, counted in page order."""
 
     tag: str = ""
+    classes: str = ""
     parent: "Box | None" = field(default=None, repr=False)
     start: int = 0
     stop: int = 0
@@ -221,7 +222,7 @@ def _nested(parent: _Element, tag: str, written_attributes: str, n_blocks: int)
         zone = title_zone = MAIN
     only_named_so = is_furniture and tag not in _FURNITURE_TAGS and "role" not in attributes and not is_hidden
     return _Element(
-        Box(tag, parent.box, n_blocks) if is_holder else parent.box,
+        Box(tag, attributes.get("class", ""), parent.box, n_blocks) if is_holder else parent.box,
         tag,
         tag if tag in _BLOCKS else parent.block_tag,
         zone,

@@ -117,9 +117,18 @@ def _titled_story(blocks: Sequence[Block], zone: int, rules: BlockRules) -> Box
     if first is None or sum(place not in prose for place in range(title, first)) > _BYLINE_BLOCKS:
         return None
     story = next(box for box in around if box.stop > first)
+    after = next((block.box for place, block in prose.items() if place >= story.stop and not block.heading), None)
+    if after and _continues(story, after, zone):
+        return None
     return story if title - story.start <= _BYLINE_BLOCKS and story.stop - story.start < len(blocks) else None
 
 
+def _continues(story: Box, after: Box, zone: int) -> bool:
+    """Whether the next paragraphs lie in a further part of the same article."""
+    are_alike = story.tag == after.tag == "section" or story.classes == after.classes != ""
+    return after.parent is story.parent and (are_alike or zone > UNDECLARED)
+
+
 def _outwards(box: Box | None) -> Iterator[Box]:
     while box:
         yield box

@@ -109,6 +109,13 @@ def test_a_lead_beside_the_title_does_not_stand_for_the_article(byline):
     assert main_text(f"{LINKS}<div>{story}</div><div><p>{NOISE}</div>").split("\n") == ["The title", *top, ONE, TWO]
 
 
+@pytest.mark.parametrize("whole, part", [("main", "div"), ("div", "section"), ("div", "div class=part")])
+def test_an_article_goes_on_in_the_parts_beside_that_of_its_title(whole, part):
+    parts = [f"<h1>The title</h1><p>{ONE}<p>{TWO}", f"<h2>More</h2><p>{TWO}"]
+    page = f"{LINKS}<{whole}>" + "".join(f"<{part}>{content}</{part.split()[0]}>" for content in parts)
+    assert main_text(page).split("\n") == ["The title", ONE, TWO, "More", TWO]
+
+
 def test_references_white_space_inline_markup_and_breaks():
     page = "<ARTICLE><p> a&amp;b &lt;p&gt;\n\t&#233;&nbsp; un<b>bro</b>ken <a href=x>link</a><br>on<br> <br>1 < 2"
     assert main_text(page) == "a&b <p> é unbroken link on\n1 < 2"
