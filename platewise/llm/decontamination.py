@@ -21,7 +21,9 @@ WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII. Only A-Z is lower-cased.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java looks characters that are listed one by one up in a table, many times faster than it tests them against ranges.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 _WORDS = matches(TEXT, _WORD)
 
 
@@ -41,7 +43,7 @@ def with_contamination(
     with Steps(docs.sparkSession) as steps:
         windows = steps.store(_windows(benchmark, window))
         widths = [row[0] for row in windows.selectExpr(f"least(length, {shingle})").distinct().collect()]
-        positions = _positions(docs.select("text"), widths)
+        positions = _positions(docs.select("text"), widths or [shingle])
         prefixes = steps.store(_prefixes(windows, positions, shingle, steps))
         candidates = steps.store(_candidates(positions, prefixes))
         found = steps.store(_verified(docs.select("text"), candidates, windows))
@@ -70,15 +72,19 @@ def _passage(start: str, length: str) -> str:
     return f"translate(concat_ws(' ', slice(words, {start} + 1, {length})), '{capitals}', '{capitals.lower()}')"
 
 
-def _shingles(width: int) -> str:
-    """The hash of the ``width`` ``folded`` words from each position on."""
-    parts = ", ".join(["word", *(f"get(folded, i + {ahead})" for ahead in range(1, width))])
-    return f"transform(folded, (word, i) -> xxhash64({parts}))"
+def _folded(words: str) -> str:
+    """The hash of each word in lower case. Folding all of Unicode is faster than A-Z alone and only adds candidates."""
+    return f"transform({words}, word -> xxhash64(lower(word)))"
 
 
-def _folded(words: str) -> str:
-    """Lower-casing all of Unicode is faster than A-Z alone, and can only add candidates."""
-    return f"transform({words}, word -> lower(word))"
+def _runs(width: int) -> str:
+    """For each of the ``folded`` words, a struct of the ``width`` words from it on, null beyond the last."""
+    return f"arrays_zip({', '.join(f'slice(folded, {ahead + 1}, size(folded))' for ahead in range(width))})"
+
+
+def _shingle(width: int) -> str:
+    """The hash of the first ``width`` words of a ``run``. Nulls do not change it, so a short run is hashed whole."""
+    return f"xxhash64({', '.join(f'run.`{ahead}`' for ahead in range(width))})"
 
 
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:
@@ -90,11 +96,11 @@ def _windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 def _positions(texts: DataFrame, widths: list[int]) -> DataFrame:
     """A row for each shingle of these widths in each text, with its ``position`` and the text's ``n_words``."""
-    shingles = f"concat({', '.join(map(_shingles, widths or [1]))})"
-    profile = let(f"named_struct('n_words', size(folded), 'shingles', {shingles})", folded=_folded(_WORDS))
-    profiles = texts.selectExpr(f"{CONTENT_ADDRESS} AS address", "text").selectExpr("*", f"inline(array({profile}))")
-    rows = profiles.selectExpr("address", "n_words", "posexplode_outer(shingles) AS (place, shingle)")
-    return rows.selectExpr("address", "n_words", "shingle", "try_mod(place, n_words) AS position")
+    addressed = texts.selectExpr(f"{CONTENT_ADDRESS} AS address", "text")
+    hashed = addressed.selectExpr("address", f"explode(array({_folded(_WORDS)})) AS folded")
+    sized = hashed.selectExpr("*", "size(folded) AS n_words")
+    runs = sized.selectExpr("address", "n_words", f"posexplode_outer({_runs(max(widths))}) AS (position, run)")
+    return runs.selectExpr("* EXCEPT (run)", f"explode(array({', '.join(map(_shingle, widths))})) AS shingle")
 
 
 def _prefixes(windows: DataFrame, positions: DataFrame, shingle: int, steps: Steps) -> DataFrame:
@@ -102,12 +108,10 @@ def _prefixes(windows: DataFrame, positions: DataFrame, shingle: int, steps: Ste
 
     A window whose rarest shingle is nowhere in the corpus is left out.
     """
-    cases = " ".join(f"WHEN {width} THEN {_shingles(width)}" for width in range(1, shingle + 1))
-    whole = let(
-        f"slice(CASE least(length, {shingle}) {cases} END, 1, greatest(length - {shingle - 1}, 1))",
-        folded=_folded("split(passage, ' ')"),
-    )
-    members = windows.select("passage", "length").selectExpr("*", f"posexplode({whole}) AS (offset, shingle)")
+    runs = let(_runs(shingle), folded=_folded("split(passage, ' ')"))
+    whole = f"slice({runs}, 1, greatest(length - {shingle - 1}, 1))"
+    members = windows.select("passage", "length").selectExpr("*", f"posexplode({whole}) AS (offset, run)")
+    members = members.selectExpr("* EXCEPT (run)", f"{_shingle(shingle)} AS shingle")
     if is_small(wanted := steps.store(members.select("shingle").distinct())):
         positions = positions.join(F.broadcast(wanted), "shingle", "semi")
     uses = positions.groupBy("shingle").agg(*named(n_uses="count(*)"))
