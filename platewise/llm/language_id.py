@@ -58,7 +58,7 @@ def fit_languages(
     """Learn from ``text`` and ``lang`` of at most ``max_documents`` documents, equally many for each language.
 
     Rows without a ``lang`` or without a letter teach nothing, and repeated rows count once. ``doc_id`` serves only
-    to draw the sample. With nothing to learn from, the model knows no language.
+    to draw the sample. With nothing to learn from, the model knows no language. More than 256 are an error.
     """
     labelled = docs.select("doc_id", "text", "lang").where("lang IS NOT NULL")
     with Steps(docs.sparkSession) as steps:
