@@ -21,7 +21,7 @@ class Corpus:
 
     @cached_property
     def labels(self) -> DataFrame:
-        """``doc_id`` and ``quality``, 0 or 1, of the documents that someone has judged."""
+        """``doc_id``, ``quality`` and ``toxic``, each 0 or 1, of the documents that someone has judged."""
         return self._read("labels")
 
     @cached_property
