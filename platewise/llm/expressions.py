@@ -1,5 +1,7 @@
 """SQL text that the corpus operators share."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame
 
 from platewise.functions.columns import literal
@@ -22,6 +24,11 @@ def count_matches(text: str, pattern: str) -> str:
     return f"bigint(size({matches(text, pattern)}))"
 
 
+def ascii_lower(text: str) -> str:
+    """The text with A-Z in lower case and all other characters as they are."""
+    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
 def let(body: str, **values: str) -> str:
     """``body`` with names bound to values that are computed once; each value may use the names before it.
 
