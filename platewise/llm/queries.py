@@ -6,17 +6,20 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.functions.columns import literal
-from platewise.llm import quality_rules
+from platewise.llm import quality_rules, url_filter
 from platewise.llm.corpus import Corpus
 from platewise.llm.decontamination import with_contamination
+from platewise.llm.filter_audit import audit_filters
 from platewise.llm.jaccard_join import near_duplicate_components
 from platewise.llm.language_id import fit_languages, with_language
+from platewise.llm.lexical_search import search
 from platewise.llm.main_text import with_main_text
 from platewise.llm.measurements import with_measurements
 from platewise.llm.mixing import Mixture, with_copies
 from platewise.llm.quality_classifier import fit_quality, with_quality
 from platewise.llm.secret_ledger import BASE_RULES, SecretLedger
 from platewise.llm.token_store import read_token_store, write_token_store
+from platewise.llm.url_filter import ALLOW, BLOCK, UrlRule
 from platewise.llm.web_archive import WebArchive, with_history
 from platewise.scaling.checkpoints import new_folder, stored_copy
 from platewise.scaling.joins import lookup
@@ -24,6 +27,13 @@ from platewise.scaling.joins import lookup
 STANDARD_MIXTURE = Mixture(weights=(5, 2, 1), scale=1.5, max_copies=2)
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+SITE_RULES = (
+    UrlRule(ALLOW, "com"),
+    UrlRule(BLOCK, "example.com", "/en/"),
+    UrlRule(ALLOW, "www.example.com", "/en/"),
+    UrlRule(BLOCK, "net", "/es/"),
+    UrlRule(BLOCK, "net", "/fr/"),
+)
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,6 +132,27 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.selectExpr("doc_id", "n_words", "n_hit", "bigint(size(item_ids)) AS n_items", digest, "contaminated")
 
 
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by BM25, which also finds leaks that were reworded."""
+    corpus = Corpus(spark, data_dir)
+    return search(corpus.documents, corpus.benchmark)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from each source, in each of the 120 orders in which they could run."""
+    corpus = Corpus(spark, data_dir)
+    return audit_filters(corpus.documents, corpus.labels)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's URL: by the site rules, or else by how much it reads like those of unwanted hosts."""
+    pages = Corpus(spark, data_dir).pages
+    words = url_filter.url_words(pages, url_filter.page_lexicon(pages))
+    model = url_filter.fit_url_model(words, url_filter.weak_labels(words))
+    judged = url_filter.with_verdicts(pages.select("page_id", "url"), words, model, SITE_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
 def stored_token_digests(docs: DataFrame, out_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
     """``token_ids`` for any documents. The tokenizer's folder defaults to the variable ``TOKENIZER_DIR``."""
     spark = docs.sparkSession

@@ -8,10 +8,10 @@ import pytest
 
 from platewise.scaling.joins import SMALL_TABLE_SETTING
 from platewise.scaling.ordered import HOT_GROUP_SETTING
-from tests.llm.support import BENCHMARK, DOCUMENTS, PAGES
+from tests.llm.support import BENCHMARK, DOCUMENTS, LABELS, PAGES
 from tests.support.awkward import arrow_table
 
-SCHEMAS = {"documents": DOCUMENTS, "benchmark": BENCHMARK, "pages": PAGES, "labels": "doc_id BIGINT, quality BIGINT"}
+SCHEMAS = {"documents": DOCUMENTS, "benchmark": BENCHMARK, "pages": PAGES, "labels": LABELS}
 
 
 @pytest.fixture(scope="session")

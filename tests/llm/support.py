@@ -8,6 +8,7 @@ from tests.support.awkward import frame
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 BENCHMARK = "item_id BIGINT, text STRING"
+LABELS = "doc_id BIGINT, quality BIGINT, toxic BIGINT"
 PAGES = "page_id BIGINT, url STRING, html STRING"
 
 # Two invented languages: their function words and the syllables of all other words.
@@ -18,9 +19,9 @@ LANGUAGES = {
 
 # Names that the operators use for their results or along the way.
 CLASHING = """
-    address blob candidates capture copies count digest draw failed_bits findings fingerprint i kept key lang_pred level
-    lines n_hit n_rows n_words node original payload plan position rules Score shard shingle size start target tie
-    words
+    address begin blob candidates capture chosen copies count digest draw evidence failed_bits findings fingerprint host
+    i item kept key lang_pred level lines mask n_hit n_rows n_words name node original part payload plan position rank
+    rules Score shard shingle size start stratum target tie token Verdict words
 """.split()
 
 

@@ -8,10 +8,10 @@ from platewise.llm import queries
 from tests.support.compare import assert_same_table
 
 
-@pytest.mark.parametrize("name", ["benchmark_overlap", "near_duplicates"])
+@pytest.mark.parametrize("name", ["benchmark_overlap", "filter_interactions", "near_duplicates", "ranked_search"])
 def test_query_matches_its_statement(spark, data_dirs, name):
     with duckdb.connect(config={"threads": 2}) as connection:
-        for table in ("documents", "benchmark"):
+        for table in ("documents", "benchmark", "labels"):
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dirs['medium']}/{table}.parquet'")
         stated = pa.table(connection.sql(queries.statement(name)))
     assert_same_table(getattr(queries, name)(spark, data_dirs["medium"]).toArrow(), stated)
