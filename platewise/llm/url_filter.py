@@ -4,7 +4,6 @@ Sites say what they are in names like ``bestonlinecasino``. Every run of letters
 words, and multinomial naive Bayes weighs those. All counts and weights are tables that are joined, never collected.
 """
 
-import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
