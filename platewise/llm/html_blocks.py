@@ -1,43 +1,23 @@
-"""Cutting a web page into blocks of text, with what its markup says about each."""
+"""Cutting a web page into blocks of visible text, each with the element that holds it."""
 
 import re
 import zlib
 from collections import Counter
-from collections.abc import Container, Sequence
 from dataclasses import dataclass, field
 from html import unescape
-from itertools import accumulate
 from typing import NamedTuple
 
-# Where a block lies: in an element that declares page furniture, in none that declares anything, in one that
-# declares the main content, or in an article.
-FURNITURE, UNDECLARED, MAIN, ARTICLE = range(4)
-# A form outside the content is furniture too, unless it proves to wrap the whole page.
-_OUTER_FORM = -1
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+PROSE = HEADINGS | set("blockquote dd dl dt li ol p pre ul".split())
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set("audio button canvas iframe noscript object select svg template video".split())
-_FURNITURE_TAGS = set("aside dialog footer form header menu nav".split())
-_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _LIST_ITEMS = set("dd dt li td th tr".split())
-_PROSE = _HEADINGS | set("blockquote dd dl dt li ol p pre ul".split())
-_BLOCKS = _FURNITURE_TAGS | _HEADINGS | _LIST_ITEMS
-_BLOCKS |= set("address article blockquote body caption center details div dl fieldset figcaption figure hr".split())
-_BLOCKS |= set("hgroup html legend main ol p pre section summary table tbody tfoot thead ul".split())
-
-# Words in a class, id or role by which sites name their furniture and their content.
-_FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(?<!has[-_])(?<!with[-_])(?<!no[-_])(?<!tag[-_])(?<!category[-_])"
-    r"(ads?|advert\w*|alert|aside|banner|breadcrumbs?|comments?|commentlist|complementary|consent|contentinfo"
-    r"|cookies?|copyright|dialog|discussion|disqus|foot|footer|gdpr|header|login|masthead|menu|menubar|modal|nav"
-    r"|navbar|navigation|newsletter|notices?|pager|pagination|popup|promo\w*|related|replies|reply|respond|search"
-    r"|share|sharing|side|sidebar|signup|social|sponsor\w*|subscribe|toolbar|topbar|widgets?)(?![a-z])"
-)
-_HEADER_NAME = re.compile(r"banner|header|masthead|topbar")
-_CONTENT_NAME = re.compile(r"(?<![a-z])(article|content|entry|main|post|story)(?![a-z])")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_CAMEL_CASE = re.compile(r"(?<=[a-z])(?=[A-Z])")
+_BLOCKS = PROSE | _LIST_ITEMS
+_BLOCKS |= set("address article aside body caption center details dialog div fieldset figcaption figure footer".split())
+_BLOCKS |= set("form header hgroup hr html legend main menu nav section summary table tbody tfoot thead".split())
 
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # A comment, a tag or a declaration. One that is never closed runs to the end, so the search never backtracks.
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -52,54 +32,48 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 @dataclass(eq=False, slots=True)
-class Box:
-    """An element that groups blocks: those from ``start`` up to ``stop``, counted in page order."""
+class Element:
+    """An element that holds the blocks from ``start`` up to ``stop``, counted in page order.
+
+    ``block_tag`` is that of the innermost element, itself included, that begins a block. ``box`` is the innermost that
+    groups blocks, and ``path`` is the same wherever all boxes around have the same tags and classes.
+    """
 
     tag: str = ""
-    classes: str = ""
-    parent: "Box | None" = field(default=None, repr=False)
+    attributes: dict[str, str] = field(default_factory=dict)
+    parent: "Element | None" = field(default=None, repr=False)
     start: int = 0
     stop: int = 0
+    block_tag: str = ""
+    box: "Element | None" = field(default=None, repr=False)
+    path: int = 0
+    is_link: bool = False
+    is_unseen: bool = False
+    is_code: bool = False
 
 
 class Block(NamedTuple):
-    """Text between two block boundaries, with single spaces. ``heading`` is its level, or 0.
-
-    ``holder`` is the same for paragraphs, headings and items whose enclosing elements have the same tags and classes.
-    It is None for any other block. ``box`` is the innermost element that groups it.
-    """
+    """Text between two block boundaries, with single spaces, and the innermost element that holds all of it."""
 
     text: str
     link_density: float
-    zone: int
-    heading: int
-    holder: int | None
-    box: Box
-
-
-def blocks_of(html: str) -> list[Block]:
-    """The blocks that have visible text, in page order. Broken markup is read as far as it makes sense."""
-    reader = _read(html)
-    wrappers = _wrappers(reader.blocks, reader.named_furniture)
-    return (_read(html, wrappers) if wrappers else reader).blocks
-
-
-def _wrappers(blocks: Sequence[Block], named_furniture: dict[int, Box]) -> set[int]:
-    """The elements whose name, like ``sidebar-right``, only describes a layout: they hold the title and the text."""
-    if any(block.heading == 1 and block.zone != FURNITURE for block in blocks):
-        return set()
-    plain = [0 if block.heading else len(block.text) * (1 - block.link_density) for block in blocks]
-    elsewhere = sum(length for block, length in zip(blocks, plain) if block.zone != FURNITURE)
-    text, titles = [0, *accumulate(plain)], [0, *accumulate(block.heading == 1 for block in blocks)]
-    return {
-        place
-        for place, box in named_furniture.items()
-        if titles[box.stop] > titles[box.start] and text[box.stop] - text[box.start] > elsewhere
-    }
-
-
-def _read(html: str, wrappers: Container[int] = ()) -> "_Reader":
-    """Go through the page, passing over the names of the tags that end at the places in ``wrappers``."""
+    element: Element
+
+    @property
+    def tag(self) -> str:
+        """The tag that makes it a block."""
+        return self.element.block_tag
+
+
+class Page(NamedTuple):
+    """The blocks that have visible text, and all elements from the root on, both in page order."""
+
+    blocks: list[Block]
+    elements: list[Element]
+
+
+def read_page(html: str) -> Page:
+    """Go through a page once. Broken markup is read as far as it makes sense."""
     reader, place = _Reader(), 0
     while markup := _MARKUP.search(html, place):
         reader.add_text(html[place : markup.start()])
@@ -112,38 +86,28 @@ def _read(html: str, wrappers: Container[int] = ()) -> "_Reader":
         elif tag in _END_OF_RAW_TEXT:
             place = _END_OF_RAW_TEXT[tag].search(html, place).end()
         elif tag:
-            reader.open(tag, "" if place in wrappers else attributes, place)
+            reader.open(tag, attributes)
     reader.add_text(html[place:])
-    reader.finish()
-    return reader
-
-
-class _Element(NamedTuple):
-    box: Box
-    tag: str = ""
-    block_tag: str = ""
-    zone: int = UNDECLARED
-    title_zone: int = UNDECLARED
-    is_link: bool = False
-    is_unseen: bool = False
-    holder: int = 0
-    may_be_wrapper: bool = False
+    return reader.finish()
 
 
 class _Reader:
     """Follows the open elements and gathers the text of the current block."""
 
     def __init__(self) -> None:
-        self.blocks: list[Block] = []
-        self.named_furniture: dict[int, Box] = {}
-        self._open = [_Element(Box())]
+        root = Element()
+        root.box = root
+        self._page = Page([], [root])
+        self._open = [root]
         self._n_open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
-        self._context: _Element | None = None
         self._after_break = False
+        # The innermost element around all text of the block so far, and how many have stayed open since it began.
+        self._holder: Element | None = None
+        self._n_lasting = 0
 
-    def open(self, tag: str, attributes: str, place: int) -> None:
+    def open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS or tag == "br" and self._after_break:
             self.end_block()
         if tag == "br":
@@ -156,10 +120,8 @@ class _Reader:
             self.close("p")
         if tag == "a" or tag in _LIST_ITEMS and self._open[-1].block_tag == tag:
             self.close(tag)
-        element = _nested(self._open[-1], tag, attributes, len(self.blocks))
-        if element.may_be_wrapper:
-            self.named_furniture[place] = element.box
-        self._open.append(element)
+        self._open.append(_nested(self._open[-1], tag, attributes, len(self._page.blocks)))
+        self._page.elements.append(self._open[-1])
         self._n_open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -168,13 +130,15 @@ class _Reader:
         closed = None if self._n_open[tag] else tag
         while closed != tag:
             element = self._open.pop()
-            closed, element.box.stop = element.tag, len(self.blocks)
+            closed, element.stop = element.tag, len(self._page.blocks)
             self._n_open[closed] -= 1
+        self._n_lasting = min(self._n_lasting, len(self._open))
 
-    def finish(self) -> None:
+    def finish(self) -> Page:
         self.end_block()
         for element in self._open:
-            element.box.stop = len(self.blocks)
+            element.stop = len(self._page.blocks)
+        return self._page
 
     def add_text(self, data: str) -> None:
         element = self._open[-1]
@@ -184,51 +148,38 @@ class _Reader:
             data = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", data))
         self._pieces.append(data)
         if not data.isspace():
-            self._context, self._after_break = self._context or element, False
+            self._n_lasting = self._n_lasting if self._holder else len(self._open)
+            self._holder, self._after_break = self._open[self._n_lasting - 1], False
             self._link_chars += len(" ".join(data.split())) if element.is_link else 0
 
     def end_block(self) -> None:
-        if self._context and (text := " ".join("".join(self._pieces).split())):
-            heading = int(self._context.block_tag[1]) if self._context.block_tag in _HEADINGS else 0
-            zone = self._context.title_zone if heading == 1 else self._context.zone
-            holder = self._context.holder if self._context.block_tag in _PROSE else None
-            link_density = self._link_chars / len(text)
-            self.blocks.append(Block(text, link_density, max(zone, FURNITURE), heading, holder, self._context.box))
-        self._pieces, self._link_chars, self._context = [], 0, None
-
-
-def _nested(parent: _Element, tag: str, written_attributes: str, n_blocks: int) -> _Element:
-    attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(written_attributes)}
-    names, is_hidden = "", False
-    if attributes and tag not in ("html", "body"):
-        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-        names = _CAMEL_CASE.sub("-", names).lower()
-        is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-    is_furniture = tag in _FURNITURE_TAGS or bool(names and _FURNITURE_NAME.search(names))
-    is_holder = tag in _BLOCKS and tag not in _PROSE
-
-    zone, title_zone = parent.zone, parent.title_zone
-    if tag == "main" or attributes.get("role") == "main":
-        zone = title_zone = max(zone, MAIN)
-    elif tag == "form" and zone == UNDECLARED:
-        zone = title_zone = _OUTER_FORM
-    elif is_furniture and (tag in _BLOCKS or parent.block_tag != "p"):
-        # An article's own header is furniture except for the title.
-        zone, title_zone = FURNITURE, title_zone if title_zone >= MAIN and "header" in tag + names else FURNITURE
-    elif tag == "article" and zone != FURNITURE:
-        # By the HTML standard, an article inside another is a comment on it.
-        zone = title_zone = FURNITURE if zone == ARTICLE else ARTICLE
-    elif zone in (UNDECLARED, _OUTER_FORM) and names and _CONTENT_NAME.search(names):
-        zone = title_zone = MAIN
-    only_named_so = is_furniture and tag not in _FURNITURE_TAGS and "role" not in attributes and not is_hidden
-    return _Element(
-        Box(tag, attributes.get("class", ""), parent.box, n_blocks) if is_holder else parent.box,
+        if holder := self._holder:
+            text = " ".join("".join(self._pieces).split())
+            self._page.blocks.extend([Block(text, self._link_chars / len(text), holder)] if text else [])
+            # Inline elements around the whole text were closed before the block was.
+            while holder is not self._open[self._n_lasting - 1]:
+                holder.stop, holder = len(self._page.blocks), holder.parent
+        self._pieces, self._link_chars, self._holder = [], 0, None
+
+
+def _nested(parent: Element, tag: str, written_attributes: str, n_blocks: int) -> Element:
+    attributes = {}
+    if written_attributes and tag not in ("html", "body"):
+        attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(written_attributes)}
+    is_hidden = "hidden" in attributes or "style" in attributes and bool(_HIDING_STYLE.search(attributes["style"]))
+    is_own_anchor = parent.block_tag in HEADINGS and attributes.get("href", "").startswith("#")
+    element = Element(
         tag,
-        tag if tag in _BLOCKS else parent.block_tag,
-        zone,
-        title_zone,
-        parent.is_link or tag == "a" and "href" in attributes,
-        parent.is_unseen or is_hidden or tag in _UNSEEN,
-        zlib.crc32(f"{tag} {attributes.get('class')}".encode(), parent.holder) if is_holder else parent.holder,
-        is_holder and only_named_so and not _HEADER_NAME.search(names),
+        attributes,
+        parent,
+        start=n_blocks,
+        block_tag=tag if tag in _BLOCKS else parent.block_tag,
+        box=parent.box,
+        path=parent.path,
+        is_link=parent.is_link or tag == "a" and "href" in attributes and not is_own_anchor,
+        is_unseen=parent.is_unseen or is_hidden or tag in _UNSEEN,
+        is_code=parent.is_code or tag in ("code", "pre"),
     )
+    if tag in _BLOCKS and tag not in PROSE:
+        element.box, element.path = element, zlib.crc32(f"{tag} {attributes.get('class')}".encode(), parent.path)
+    return element

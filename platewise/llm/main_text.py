@@ -1,25 +1,22 @@
 """The main text of web pages by two passes of block rules (after Pomikálek, 2011).
 
-The first pass judges each block alone, by its length, its link density and its share of stop words, which running
-text has and menus and notices lack. Blocks that the markup itself calls furniture are bad. That leaves short and
-doubtful blocks undecided, and in the second pass they inherit the label of their nearest decided neighbours.
-
-Doubt favours the blocks of the page's home: the element that holds the title with its paragraphs, the content that
-the page declares, or else the group of sibling paragraphs with the most and best text.
+The first pass grades every block by its length, its link density and its share of stop words, which running text has
+and menus and adverts lack. One table turns that grade, with the block's standing in the markup, into a label. Short
+and doubtful blocks stay undecided, and in the second pass they inherit from their nearest decided neighbours.
 """
 
 import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import compress
+from dataclasses import dataclass, replace
+from enum import IntEnum
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.llm.batches import text_chunks
-from platewise.llm.html_blocks import ARTICLE, FURNITURE, MAIN, UNDECLARED, Block, Box, blocks_of
+from platewise.llm.html_blocks import HEADINGS, Block, read_page
+from platewise.llm.page_layout import Standing, Worth, standings
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -33,10 +30,36 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
-_BAD, _SHORT, _FEW_STOP_WORDS, _NEARLY_GOOD, _GOOD = range(5)
+
+class Grade(IntEnum):
+    """What a block looks like by its text alone."""
+
+    LINKS = 0
+    MANY_LINKS = 1
+    COPYRIGHT = 2
+    SHORT = 3
+    FEW_STOP_WORDS = 4
+    NEARLY_PROSE = 5
+    PROSE = 6
+
+
+# An undecided block is good if EITHER or if BOTH of its nearest decided neighbours are.
+BAD, GOOD, EITHER, BOTH = "bad", "good", "either", "both"
+
+# The label of each grade, in their order, for each standing.
+_LABELS = {
+    Standing.FURNITURE: (BAD, BAD, BAD, BAD, BAD, BAD, BAD),
+    Standing.SUSPECT: (BAD, BAD, BAD, BAD, BAD, BAD, GOOD),
+    Standing.OUTSIDE: (BAD, BAD, BAD, BAD, BAD, BAD, BOTH),
+    Standing.BESIDE: (BAD, BAD, BAD, BOTH, BAD, BOTH, EITHER),
+    Standing.UNKNOWN: (BAD, BAD, BAD, BOTH, BAD, EITHER, GOOD),
+    Standing.PARAGRAPH: (BAD, EITHER, BOTH, EITHER, EITHER, GOOD, GOOD),
+    Standing.TITLE: (GOOD, GOOD, GOOD, GOOD, GOOD, GOOD, GOOD),
+}
+_NOT_OF_THE_STORY = (Standing.FURNITURE, Standing.SUSPECT, Standing.OUTSIDE)
+
 _WORD = re.compile(r"\w+")
-# The most blocks that a date, a byline or a trail of links takes up beside a title. A menu has more.
-_BYLINE_BLOCKS = 2
+_COPYRIGHT = re.compile(r"©|(?:copyright|\(c\))\W+(?:\(c\) )?\d{4}\b", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
@@ -71,144 +94,69 @@ def with_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFr
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The content of one page."""
-    blocks = blocks_of(html)
-    zone = _content_zone(blocks, rules)
-    if story := _titled_story(blocks, zone, rules):
-        blocks = blocks[story.start : story.stop]
-    is_declared = zone > UNDECLARED or story is not None
-    # An advert between two paragraphs of a declared article says nothing about them.
-    blocks = [block for block in blocks if block.zone >= zone or not is_declared]
-
-    labels = [_judge(block, rules) for block in blocks]
-    at_home = [True] * len(blocks) if is_declared else _among_main_paragraphs(blocks, labels)
-    labels = _inherit(blocks, _given_home(blocks, labels, at_home), at_home, edge=_GOOD if is_declared else _BAD)
-    return "\n".join(block.text for block, label in zip(blocks, labels) if label == _GOOD)
-
-
-def _content_zone(blocks: Sequence[Block], rules: BlockRules) -> int:
-    """The narrowest zone that the page credibly declares as its content."""
-    prose = [block for block in blocks if block.zone != FURNITURE and block.link_density <= rules.max_link_density]
-    total = sum(len(block.text) for block in prose)
-    for zone in (ARTICLE, MAIN):
-        inside = [block for block in prose if block.zone >= zone]
-        has_title = any(block.heading == 1 for block in inside)
-        if has_title or sum(len(block.text) for block in inside) > rules.article_share * total:
-            return zone
-    return UNDECLARED
-
-
-def _titled_story(blocks: Sequence[Block], zone: int, rules: BlockRules) -> Box | None:
-    """The element that sets a title and its paragraphs apart from the teasers, notices and comments of the page."""
-    prose = {
-        place: block
-        for place, block in enumerate(blocks)
-        if block.zone >= zone and block.link_density <= rules.max_link_density
-    }
-    titles = [place for place, block in prose.items() if block.heading == 1]
-    if len(titles) != 1:
-        return None
-    [title] = titles
-    around = _outwards(blocks[title].box)
-    if zone == ARTICLE:
-        story = next((box for box in around if box.tag == "article"), None)
-        return story if story and story.stop > title + 1 else None
-
-    first = _first_paragraph({place: block for place, block in prose.items() if place > title}, rules)
-    if first is None or sum(place not in prose for place in range(title, first)) > _BYLINE_BLOCKS:
-        return None
-    story = next(box for box in around if box.stop > first)
-    after = next((block.box for place, block in prose.items() if place >= story.stop and not block.heading), None)
-    if after and _continues(story, after, zone):
-        return None
-    return story if title - story.start <= _BYLINE_BLOCKS and story.stop - story.start < len(blocks) else None
-
-
-def _continues(story: Box, after: Box, zone: int) -> bool:
-    """Whether the next paragraphs lie in a further part of the same article."""
-    are_alike = story.tag == after.tag == "section" or story.classes == after.classes != ""
-    return after.parent is story.parent and (are_alike or zone > UNDECLARED)
-
-
-def _outwards(box: Box | None) -> Iterator[Box]:
-    while box:
-        yield box
-        box = box.parent
-
-
-def _first_paragraph(prose: dict[int, Block], rules: BlockRules) -> int | None:
-    """Where the first weighty group of sibling blocks begins. One paragraph may be only the lead of a longer group."""
-    groups: dict[Box | None, list[int]] = {}
-    for place, block in prose.items():
-        is_own_box = block.holder is None and block.box.stop - block.box.start == 1
-        groups.setdefault(block.box.parent if is_own_box else block.box, []).append(place)
-    lengths = [sum(len(prose[place].text) for place in group) for group in groups.values()]
-    longest = max(lengths, default=0)
-    for group, length in zip(groups.values(), lengths):
-        n_paragraphs = sum(len(prose[place].text) >= rules.short for place in group)
-        if length >= longest * (rules.article_share if n_paragraphs > 1 else 1):
-            return group[0]
-    return None
-
-
-def _judge(block: Block, rules: BlockRules) -> int:
-    max_link_density = rules.max_article_link_density if block.zone == ARTICLE else rules.max_link_density
-    if block.zone == FURNITURE or block.link_density > max_link_density:
-        return _BAD
+    page = read_page(html)
+    grades = graded(page.blocks, rules)
+    places, has_story = standings(page, list(map(_worth, page.blocks, grades)), rules.long, rules.article_share)
+    judged = zip(page.blocks, places, first_pass(grades, places))
+    # An advert between two paragraphs of a story says nothing about them.
+    judged = [one for one in judged if not (has_story and one[1] in _NOT_OF_THE_STORY and one[2] == BAD)]
+    return "\n".join(block.text for (block, *_), label in zip(judged, second_pass(judged)) if label == GOOD)
+
+
+def graded(blocks: Sequence[Block], rules: BlockRules) -> list[Grade]:
+    """The grade of each block. A page without any stop words is in another language, and goes by length and links."""
+    grades = [_grade(block, rules) for block in blocks]
+    if max(grades, default=None) != Grade.FEW_STOP_WORDS:
+        return grades
+    return graded(blocks, replace(rules, some_stop_words=0, many_stop_words=0))
+
+
+def first_pass(grades: Sequence[Grade], places: Sequence[Standing]) -> list[str]:
+    """The label of each block on its own."""
+    return [_LABELS[standing][grade] for grade, standing in zip(grades, places)]
+
+
+def second_pass(judged: Sequence[tuple[Block, Standing, str]]) -> list[str]:
+    """Settle the undecided blocks. Where a neighbour is lacking, a paragraph that needs only one is believed."""
+    labels = [label for *_, label in judged]
+    neighbours = list(zip(_last_decided(labels), _last_decided(labels[::-1])[::-1]))
+    following = BAD
+    for place, (block, standing, label) in reversed(list(enumerate(judged))):
+        if label in (EITHER, BOTH) and block.tag in HEADINGS:
+            # A heading belongs to what follows it.
+            label = following
+        elif label == EITHER:
+            is_believed = standing == Standing.PARAGRAPH and None in neighbours[place]
+            label = GOOD if is_believed or GOOD in neighbours[place] else BAD
+        elif label == BOTH:
+            label = GOOD if neighbours[place] == (GOOD, GOOD) else BAD
+        labels[place] = following = label
+    return labels
+
+
+def _grade(block: Block, rules: BlockRules) -> Grade:
+    if block.link_density > rules.max_link_density:
+        return Grade.LINKS if block.link_density > rules.max_article_link_density else Grade.MANY_LINKS
+    if len(block.text) < rules.long and not block.element.is_code and _COPYRIGHT.search(block.text):
+        return Grade.COPYRIGHT
     if len(block.text) < rules.short:
-        return _SHORT
+        return Grade.SHORT
     words = _WORD.findall(block.text.lower())
     density = sum(map(rules.stop_words.__contains__, words)) / max(len(words), 1)
     if density < rules.some_stop_words:
-        return _FEW_STOP_WORDS
-    return _GOOD if density >= rules.many_stop_words and len(block.text) >= rules.long else _NEARLY_GOOD
-
-
-def _among_main_paragraphs(blocks: Sequence[Block], labels: Sequence[int]) -> list[bool]:
-    """Whether each block has the holder with the most and best text, which counts double under a title."""
-    titled = {block.holder for block in blocks if block.heading == 1}
-    weights = Counter({None: 0})
-    for block, label in zip(blocks, labels):
-        weights[block.holder] += label * len(block.text) * (1 + (block.holder in titled))
-    [(home, _)] = weights.most_common(1)
-    return [home is not None and block.holder == home for block in blocks]
-
-
-def _given_home(blocks: Sequence[Block], labels: Sequence[int], at_home: Sequence[bool]) -> list[int]:
-    """The home's title and best blocks are good, also in a language without stop words; prose elsewhere is doubtful."""
-    contenders = at_home if any(at_home) else [label > _SHORT for label in labels]
-    best = max([_SHORT, *compress(labels, contenders)])
-
-    def adjusted(block: Block, label: int, is_home: bool, contends: bool) -> int:
-        if contends and (label == best or block.heading == 1):
-            return _GOOD
-        if label == _FEW_STOP_WORDS:
-            return _NEARLY_GOOD if is_home else _BAD
-        return label if contends else {_GOOD: _NEARLY_GOOD, _NEARLY_GOOD: _SHORT}.get(label, label)
-
-    return list(map(adjusted, blocks, labels, at_home, contenders))
-
-
-def _inherit(blocks: Sequence[Block], labels: list[int], at_home: Sequence[bool], edge: int) -> list[int]:
-    """Settle the undecided blocks. ``edge`` is the label that lies beyond the first and the last."""
-    # Nearly good text needs one good neighbour, and a heading belongs to what follows it.
-    labels = [
-        (max(before, after) if label == _NEARLY_GOOD else after if label == _SHORT and block.heading else label)
-        for block, label, before, after in zip(blocks, labels, *_neighbours(labels, edge))
-    ]
-    # A short block needs two good neighbours, or one if it stands among the main paragraphs.
-    return [
-        (max if is_home else min)(before, after) if label == _SHORT else label
-        for label, is_home, before, after in zip(labels, at_home, *_neighbours(labels, edge))
-    ]
-
-
-def _neighbours(labels: Sequence[int], edge: int) -> tuple[list[int], list[int]]:
-    """The nearest decided label before and after each block."""
-
-    def sweep(ordered: Sequence[int]) -> list[int]:
-        nearest = [edge]
-        for label in ordered:
-            nearest.append(label if label in (_BAD, _GOOD) else nearest[-1])
-        return nearest[:-1]
-
-    return sweep(labels), sweep(labels[::-1])[::-1]
+        return Grade.FEW_STOP_WORDS
+    return Grade.PROSE if density >= rules.many_stop_words and len(block.text) >= rules.long else Grade.NEARLY_PROSE
+
+
+def _worth(block: Block, grade: Grade) -> Worth:
+    length = len(block.text) if grade >= Grade.SHORT else 0
+    running = length if grade >= Grade.NEARLY_PROSE else 0
+    return Worth(length, grade > Grade.SHORT, running, weight=length * (grade - Grade.SHORT + 1))
+
+
+def _last_decided(labels: Sequence[str]) -> list[str | None]:
+    """The nearest decided label before each block."""
+    nearest = [None]
+    for label in labels:
+        nearest.append(label if label in (BAD, GOOD) else nearest[-1])
+    return nearest[:-1]

@@ -1,11 +1,15 @@
-"""Main text extraction, on hand-written pages whose content is known."""
+"""Main text extraction, on hand-written pages whose content is known and against a plain version of the two passes."""
 
+import html
+import re
+
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from platewise.llm import queries
-from platewise.llm.main_text import main_text, with_main_text
+from platewise.llm.main_text import BAD, GOOD, STOP_WORDS, BlockRules, main_text, with_main_text
 from tests.llm.support import PAGES, prose, with_clashes
 from tests.support.awkward import frame
 
@@ -14,6 +18,7 @@ KEYWORDS = "cheap flights hotels cars cruises tickets bargains holidays insuranc
 LINKS = "<ul>" + "<li><a href='/x'>Some other page</a>" * 3 + "</ul>"
 SCRAPS = [*"<>/&#;\"'= x\n", "<p", "</p>", "<a href", "<![", "<!--", "<li>", "<article>", "<?", "<script"]
 SCRAPS += ["<h1>", "</h1>", "<div>", "</div>", "<div class=side>", "<b>", "</b>", "</article>", "</main>"]
+SCRAPS += ["<i class=ad>", "</i>", "<div class=sidebar>", "<header>", "<h2>", "<pre>", "<br>", "<form>", "&#1;"]
 FURNITURE = [
     f"<nav>{LINKS}</nav>",
     f"<aside><p>{NOISE}</p></aside>",
@@ -27,6 +32,109 @@ FURNITURE = [
 ]
 
 
+def two_passes_plainly(texts):
+    """The rules for blocks that markup does not tell apart. A text in brackets is a link."""
+
+    def first(text):
+        words = re.findall(r"\w+", text.lower())
+        density = sum(word in STOP_WORDS for word in words) / len(words)
+        if text.startswith("[") or "©" in text or len(text) >= 70 and density < 0.1:
+            return "bad"
+        return "short" if len(text) < 70 else "good" if len(text) >= 200 and density >= 0.2 else "nearly"
+
+    labels = list(map(first, texts))
+    for place, (text, label) in enumerate(zip(texts, labels)):
+        sides = labels[:place][::-1], labels[place + 1 :]
+        n_good = sum(next((x for x in side if x in ("good", "bad")), "bad") == "good" for side in sides)
+        if n_good >= {"good": 0, "nearly": 1, "short": 2, "bad": 3}[label]:
+            yield text
+
+
+@given(st.lists(st.sampled_from([TWO, prose("brief", 20), "Short.", KEYWORDS, "[Home]", "© Someone"])), st.integers(0))
+def test_blocks_without_telling_markup_are_judged_as_by_the_plain_rules(texts, place):
+    texts.insert(place % (len(texts) + 1), ONE)
+    page = "".join(f"<div><a href=/>{text}</a></div>" if "[" in text else f"<div>{text}</div>" for text in texts)
+    assert main_text(page).split("\n") == list(two_passes_plainly(texts))
+
+
+def test_each_pass_and_each_measure_decides_something_within_an_article(monkeypatch):
+    page = (
+        f"<article><h1>Title</h1><p>{ONE}</p><div>Caption</div><p>{TWO}</p><div>{KEYWORDS}</div><div>Buy now</div>"
+        f"<p>{ONE}</p>{LINKS}<p>{TWO}</p><p>End.</p><p>© 2024 Some Press. All rights reserved.</p></article>"
+    )
+    expected = "\n".join(["Title", ONE, "Caption", TWO, ONE, TWO, "End."])
+    assert main_text(page) == expected
+
+    for blind in BlockRules(some_stop_words=0), BlockRules(short=0), BlockRules(max_link_density=1):
+        assert main_text(page, blind) != expected
+    stand_ins = [
+        ("first_pass", lambda grades, _: [GOOD] * len(grades)),
+        ("second_pass", lambda judged: [label for *_, label in judged]),
+        ("second_pass", lambda judged: [BAD if label == BAD else GOOD for *_, label in judged]),
+    ]
+    for name, stand_in in stand_ins:
+        with monkeypatch.context() as patch:
+            patch.setattr(f"platewise.llm.main_text.{name}", stand_in)
+            assert main_text(page) != expected
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='page fixed-header'><article><h1>{title}</h1>{text}</article></div>",
+        "<div class=sticky-nav><div><h1>{title}</h1>{text}</div></div>",
+        "<div class=sidebar-left><article><h2>{title}</h2>{text}</article></div>",
+        "<nav>Never closed<article><h1>{title}</h1>{text}</article>",
+        "<article class='post tag-chocolate-cookies'><h2>{title}</h2>{text}</article>",
+        "<article class=page><article><h1><a href=/here>{title}</a></h1>{text}</article></article>",
+        "<article><h1 id=binary-search>{title}</h1>{text}</article>",
+    ],
+)
+def test_names_and_tags_around_the_story_do_not_empty_the_page(page):
+    found = main_text(LINKS + page.format(title="The title", text=f"<p>{ONE}<p>{TWO}<p>End."))
+    assert found.split("\n") == ["The title", ONE, TWO, "End."]
+
+
+@pytest.mark.parametrize(
+    "part",
+    [
+        *(f"<section id={name}><h2>Part two</h2>{{}}</section>" for name in ("side-effects", "related-work", "search")),
+        "<section id=discussion><h2>Part two</h2>{}</section>",
+        "<div class=market-share><h2>Part two</h2>{}</div>",
+        "<h2 id=chocolate-cookies>Part two</h2>{}",
+        "<h2><a class=header href=#two>Part two</a></h2>{}",
+        "<section><header><h2>Part two</h2></header>{}</section>",
+        "<div class=section-header><h2>Part two</h2></div>{}",
+    ],
+)
+def test_parts_of_an_article_stay_whatever_their_names(part):
+    code = "<pre><span class=comment># add</span> x = 1 + 2</pre><pre><span class=comment># done</span></pre>"
+    page = f"<article><h1>Title</h1><p>{ONE}</p>{part.format(f'<p>{TWO}</p>{code}<p>End.</p>')}</article>"
+    assert main_text(page).split("\n") == ["Title", ONE, "Part two", TWO, "# add x = 1 + 2", "# done", "End."]
+
+
+def test_a_loose_name_tips_only_doubtful_blocks_and_an_anchor_none():
+    teaser = f"<div class=js-newsletter-cta><h3>Stay in touch</h3><p>{prose('brief', 20)}</div>"
+    parts = f"{teaser}<p><span class=ad>Buy</span><div id=cookies><h2>Cookies</h2><ul><li>Flour<li>Sugar</ul></div>"
+    assert main_text(f"<article><p>{ONE}<p>{TWO}{parts}").split("\n") == [ONE, TWO, "Cookies", "Flour", "Sugar"]
+
+
+@pytest.mark.parametrize("notice", ["<p>Copyright 2024 A Press", "<p>(c) 2024 A Press", "<div>All rights reserved"])
+def test_a_notice_goes_at_the_end_of_an_article_but_stays_where_it_is_quoted(notice):
+    assert main_text(f"<article><p>{ONE}</p>{notice}") == ONE
+    assert len(main_text(f"<article><p>{ONE}</p>{notice}</div><p>{TWO}").split("\n")) == 3
+
+
+def test_supplied_pages_give_their_article_elements(spark, data_dirs):
+    def article_of(page):
+        blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", page)[1].replace("<br>", " "))
+        return "\n".join(filter(None, (" ".join(html.unescape(b.replace("<b>", "")).split()) for b in blocks)))
+
+    pages = pq.read_table(f"{data_dirs['medium']}/pages.parquet").to_pylist()
+    found = queries.main_texts(spark, data_dirs["medium"]).collect()
+    assert {row.page_id: row.text for row in found} == {page["page_id"]: article_of(page["html"]) for page in pages}
+
+
 @pytest.mark.parametrize("furniture", FURNITURE)
 @pytest.mark.parametrize("holder", ["article", "main", "div class=post-body", "div"])
 def test_furniture_is_dropped_around_and_within_the_content(furniture, holder):
