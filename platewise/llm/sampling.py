@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.columns import quoted
-from platewise.llm.expressions import uniform
+from platewise.llm.expressions import uniform, unused_name
+from platewise.scaling.checkpoints import Steps
 
 MAX_STRATA = 256
 _OVERDRAW = 1.2
@@ -14,7 +15,7 @@ def bounded_sample(rows: DataFrame, limit: int, stratum: str = "'all'") -> DataF
     """At most ``limit`` distinct rows, the same on every run, shared equally among the values of ``stratum``.
 
     The strata, which may not be null, are counted first. Each task can then drop all but its share of the rows,
-    so what is gathered does not grow with the table.
+    so what is gathered does not grow with the table. One task sorts it: for whole texts use ``sample_by_key``.
     """
     sizes = rows.groupBy(F.expr(stratum)).count().limit(MAX_STRATA + 1).collect()
     if len(sizes) > MAX_STRATA:
@@ -24,3 +25,11 @@ def bounded_sample(rows: DataFrame, limit: int, stratum: str = "'all'") -> DataF
     rarity = F.create_map(*(F.lit(x) for value, size in sizes for x in (value, size * len(sizes) / limit)))
     draw = F.expr(uniform(*map(quoted, rows.columns))) * rarity[F.expr(stratum)]
     return rows.where(draw < _OVERDRAW).distinct().orderBy(draw).limit(limit)
+
+
+def sample_by_key(rows: DataFrame, limit: int, steps: Steps, stratum: str = "'all'") -> DataFrame:
+    """A stored ``bounded_sample`` of rows of any size. It is drawn among their hashes, and they are fetched after."""
+    key = unused_name(rows, "key")
+    keyed = rows.selectExpr("*", f"xxhash64(*) AS {key}")
+    chosen = bounded_sample(keyed.selectExpr(key, f"{stratum} AS stratum"), limit, "stratum").select(key)
+    return steps.store(keyed.join(F.broadcast(chosen), key, "semi").dropDuplicates([key]).drop(key))

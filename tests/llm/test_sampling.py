@@ -4,7 +4,8 @@ from collections import Counter
 
 import pytest
 
-from platewise.llm.sampling import bounded_sample
+from platewise.llm.sampling import bounded_sample, sample_by_key
+from platewise.scaling.checkpoints import Steps
 
 
 def test_a_sample_is_bounded_balanced_and_the_same_under_any_partitioning(spark):
@@ -20,3 +21,14 @@ def test_repeated_rows_count_once_and_too_many_strata_are_refused(spark):
     assert bounded_sample(spark.range(50).selectExpr("id % 2 AS x"), 100).count() == 2
     with pytest.raises(ValueError, match="more than 256"):
         bounded_sample(spark.range(300), 10, "id")
+
+
+def test_texts_that_are_sampled_by_key_are_never_gathered_in_one_task(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(3_000).selectExpr("least(id, 2000) AS key", "repeat(string(least(id, 2000)), 100) AS text")
+    with Steps(session) as steps:
+        sample = sample_by_key(rows, 200, steps)
+        assert sample.columns == rows.columns and len(sample.inputFiles()) > 1
+        assert 100 < sample.distinct().count() == sample.count() <= 200
+        assert sorted(sample_by_key(rows.repartition(3), 200, steps).collect()) == sorted(sample.collect())
