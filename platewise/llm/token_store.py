@@ -11,8 +11,10 @@ A store is a folder of three kinds of files:
 """
 
 import hashlib
+import math
 import os
-from collections.abc import Iterator
+import warnings
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -27,7 +29,7 @@ from platewise.functions.columns import named
 from platewise.llm.batches import batched_by_size, starts_of, text_chunks
 from platewise.llm.expressions import TEXT
 from platewise.llm.packs import read_parts, start_output, write_pack
-from platewise.llm.sampling import bounded_sample
+from platewise.llm.sampling import sample_by_key
 from platewise.llm.tokenizing import Encoder
 from platewise.scaling.checkpoints import Steps, reusable
 from platewise.scaling.joins import broadcast_if_small
@@ -35,10 +37,11 @@ from platewise.scaling.sizes import shuffle_partitions
 from platewise.storage import read_file
 
 MAX_DICTIONARY_DOCUMENTS = 2_000
+MAX_SAMPLE_BYTES = 8 << 20
 
 _DICTIONARY_FILE = "dictionary-{}.zdict"
 _DICTIONARY_BYTES = 112 << 10
-_SHORT_TEXT_BYTES = 4096
+_PIECE_BYTES = 2048
 _FILE_BYTES = 64 << 20
 _BATCH_BYTES = 8 << 20
 
@@ -52,37 +55,41 @@ def write_token_store(
     end_id: int,
     by_word: bool = False,
     max_dictionary_documents: int = MAX_DICTIONARY_DOCUMENTS,
+    max_sample_bytes: int = MAX_SAMPLE_BYTES,
     level: int = 3,
 ) -> None:
     """Encode each row's whole ``text``, append ``end_id`` and write a store into ``folder``, which must be unused.
 
     ``tokenizer_file`` is a JSON file of the tokenizers library; for ``by_word`` see ``Encoder``. The dictionary is
-    trained on the short ones among a sample of at most ``max_dictionary_documents``, and is empty if they are too
-    few. Every row is stored: a null text as an empty one, null ids last, and rows that share an id in the order of
-    their texts' hashes. No rows give an empty store. Other columns are ignored.
+    trained on at most ``max_sample_bytes`` of ids, cut from a sample of at most ``max_dictionary_documents`` of any
+    length. If that fails, as for a handful of short texts, a warning says so and the frames use an empty dictionary.
+
+    Every row is stored: a null text as an empty one, null ids last, and rows that share an id in the order of their
+    texts' hashes. No rows give an empty store. Other columns are ignored.
     """
     spark = docs.sparkSession
     uri = start_output(spark, folder)
     rows = reusable(docs.select("doc_id", "text").selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text"))
 
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    encoder = Encoder(definition, by_word)
-    id_type = np.dtype("<u2" if max(encoder.n_ids - 1, end_id) < 1 << 16 else "<u4")
-    sample = bounded_sample(rows, max_dictionary_documents).where(f"octet_length(text) <= {_SHORT_TEXT_BYTES}")
-    dictionary = _train(list(_serialized(encoder, sample.toArrow()["text"].combine_chunks(), end_id, id_type)), level)
-    write_pack(uri, _DICTIONARY_FILE, [dictionary])
+    id_type = np.dtype("<u2" if max(Encoder(definition, by_word).n_ids - 1, end_id) < 1 << 16 else "<u4")
     shared = spark.sparkContext.broadcast({"definition": definition})
 
+    def serialize(texts: pa.Array) -> Iterator[bytes]:
+        # A worker keeps a broadcast value from task to task, and with it the words that its encoder knows.
+        if "encoder" not in shared.value:
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            shared.value["encoder"] = Encoder(shared.value["definition"], by_word)
+        return _serialized(shared.value["encoder"], texts, end_id, id_type)
+
+    dictionary = _train(_training_pieces(rows, serialize, max_dictionary_documents, max_sample_bytes), level)
+    write_pack(uri, _DICTIONARY_FILE, [dictionary])
+
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, int, bytes]]:
         trained = zstandard.ZstdCompressionDict(dictionary)
         compressor = zstandard.ZstdCompressor(level, trained, write_checksum=True, write_dict_id=False)
         for batch in batches:
-            # A worker keeps a broadcast value from task to task, and with it the words that its encoder knows.
-            if "encoder" not in shared.value:
-                os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-                shared.value["encoder"] = Encoder(shared.value["definition"], by_word)
-            arrays = _serialized(shared.value["encoder"], batch["text"], end_id, id_type)
-            for doc_id, array in zip(batch["doc_id"].to_pylist(), arrays):
+            for doc_id, array in zip(batch["doc_id"].to_pylist(), serialize(batch["text"])):
                 yield doc_id, len(array) // id_type.itemsize, compressor.compress(array)
 
     # The two further keys split a very common id over several shards; rows that tie in the first two are equal.
@@ -129,10 +136,34 @@ def _serialized(encoder: Encoder, texts: pa.Array, end_id: int, id_type: np.dtyp
         yield from (ids[start:stop].tobytes() + end for start, stop in zip(bounds, bounds[1:]))
 
 
-def _train(samples: list[bytes], level: int) -> bytes:
+def _training_pieces(
+    rows: DataFrame, serialize: Callable[[pa.Array], Iterator[bytes]], max_documents: int, max_bytes: int
+) -> list[bytes]:
+    """Short pieces of the id arrays of a sample. Each document has an equal share, spread evenly over its length."""
+    max_pieces = max(max_bytes // _PIECE_BYTES, 1)
+    with Steps(rows.sparkSession) as steps:
+        sample = sample_by_key(rows, min(max_documents, max_pieces), steps)
+        share = max_pieces // max(sample.count(), 1)
+
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                pieces = []
+                for array in serialize(batch["text"]):
+                    stride = _PIECE_BYTES * math.ceil(len(array) / (_PIECE_BYTES * share))
+                    pieces += [array[start : start + _PIECE_BYTES] for start in range(0, len(array), stride)]
+                yield pa.record_batch({"piece": pa.array(pieces, pa.binary())})
+
+        gathered = sample.select("text").mapInArrow(cut, "piece BINARY").toArrow()["piece"].to_pylist()
+    # The dictionary depends on their order, which must not depend on that of the tasks.
+    return sorted(gathered, key=lambda piece: hashlib.sha256(piece).digest())
+
+
+def _train(pieces: list[bytes], level: int) -> bytes:
     try:
-        return zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=200, d=6, level=level).as_bytes()
-    except zstandard.ZstdError:
+        return zstandard.train_dictionary(_DICTIONARY_BYTES, pieces, k=200, d=6, level=level).as_bytes()
+    except zstandard.ZstdError as error:
+        if pieces:
+            warnings.warn(f"No dictionary could be trained on {len(pieces)} samples: {error}", stacklevel=3)
         return b""
 
 

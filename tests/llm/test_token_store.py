@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from platewise.llm import queries
+from platewise.llm import queries, token_store
 from platewise.llm.token_store import read_token_store, write_token_store
 from platewise.llm.tokenizing import Encoder
 from tests.llm.support import documents, odd_rows, prose
@@ -85,6 +85,19 @@ def test_any_frame_opens_alone_with_the_dictionary_which_makes_it_smaller(store,
     assert sum(entry["length"] for entry in index[:400]) < 0.8 * n_bytes_alone
 
 
+def test_long_texts_alone_train_a_dictionary_within_the_budget(spark, tokenizer_dir, tmp_path, plain_ids, monkeypatch):
+    train, offered = token_store._train, []
+    monkeypatch.setattr(token_store, "_train", lambda pieces, level: offered.extend(pieces) or train(pieces, level))
+    rows, file = [(number, prose(number, 1_500)) for number in range(40)], tokenizer_dir / queries.TOKENIZER_FILE
+    write_token_store(documents(spark, rows), str(tmp_path), str(file), 1, by_word=True, max_sample_bytes=200_000)
+
+    arrays = [np.array([*plain_ids(text), 1], "<u2").tobytes() for _, text in rows]
+    assert 100_000 < sum(map(len, offered)) <= 200_000 < sum(map(len, arrays))
+    assert any(arrays[0].find(piece) > len(arrays[0]) / 3 for piece in offered)
+    n_stored = sum(pq.read_table(tmp_path / "index")["length"].to_pylist())
+    assert n_stored < 0.9 * sum(len(zstandard.compress(array)) for array in arrays)
+
+
 def test_single_documents_can_be_fetched(spark, store, plain_ids):
     rows, folder, _ = store
     found = read_token_store(spark, str(folder), "doc_id IN (3, 5, 900)").collect()
@@ -96,7 +109,8 @@ def test_a_byte_level_tokenizer_with_a_wide_end_id_and_damaged_files(spark, toke
     file, text = tokenizer_dir / "byte_bpe_50k.json", "  Two  spaces\n\nmatter 🌶"
     with pytest.raises(ValueError, match="word by word"):
         Encoder(file.read_text(encoding="utf-8"), by_word=True)
-    write_token_store(documents(spark, [(1, text)]), str(tmp_path), str(file), end_id=70_000)
+    with pytest.warns(UserWarning, match="No dictionary could be trained on 1 samples"):
+        write_token_store(documents(spark, [(1, text)]), str(tmp_path), str(file), end_id=70_000)
     *ids, end = np.frombuffer(read_token_store(spark, str(tmp_path)).first().ids, "<u4").tolist()
     assert (Tokenizer.from_file(str(file)).decode(ids), end) == (text, 70_000)
 
