@@ -1,11 +1,12 @@
 """Mixing sources to target weights by Pareto order sampling, in DataFrame operations alone.
 
 A source's target, in words, first pays for whole copies of all its documents. The rest becomes an inclusion
-probability for each document, and those that reach 1 get a further copy for certain. The others are ranked by
-random odds divided by inclusion odds, and the n lowest are taken, where n is the sum of their probabilities
-(Rosén, "On sampling with probability proportional to size", 1997).
+probability for each document, and those that reach 1 get a further copy for certain. The others are divided into
+strata of like size, and each stratum's sample size n is fixed before anything is drawn. Its documents are then ranked
+by random odds divided by inclusion odds, and exactly the n lowest are taken (Rosén, "On sampling with probability
+proportional to size", 1997). Whichever they are, they have about the words that were planned for them.
 
-The outcome is one cut in that ranking per source. A document can tell from it alone whether it is taken, so the
+The outcome is one cut in that ranking per stratum. A document can tell from it alone whether it is taken, so the
 texts are never sorted, and are shuffled only if there are too many sources to broadcast.
 """
 
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.columns import double, literal, named
-from platewise.llm.expressions import TEXT, WORD, count_matches, uniform, unused_name
+from platewise.llm.expressions import TEXT, WORD, count_matches, let, uniform, unused_name
 from platewise.scaling.checkpoints import Steps, stored_copy
 from platewise.scaling.joins import broadcast_if_small, lookup
 from platewise.scaling.ordered import group_sum, ordered_groups, row_number, running_sum
@@ -31,16 +32,15 @@ class Mixture:
     more than ``max_copies`` times its size; the excess is shared among the others by weight.
 
     Inclusion probabilities grow with a document's size to the ``length_power``: at 0 they are equal, and higher
-    values take very long documents for certain, which steadies the total. Where the fixed-size sample still
-    misses the target by more than the share ``tolerance``, as in small sources, the cut moves along the same
-    ranking until it is within that, give or take half a document.
+    values take very long documents for certain, which steadies the total. More ``strata_per_doubling`` of the size
+    bring a source's words nearer to its target, and leave fewer documents in each draw.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
     scale: float = 1.0
     max_copies: int = 2
     length_power: float = 0.5
-    tolerance: float = 0.005
+    strata_per_doubling: int = 3
     seed: int = 0
 
 
@@ -48,9 +48,10 @@ def with_copies(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """Append each row's ``size`` in words, its source's ``source_size`` and ``target``, and the ``copies`` to take.
 
     The draw depends only on the seed, ``doc_id`` and ``text``, so reruns agree however the rows are partitioned.
-    Repeated rows each count towards their source and get equally many copies, as do any others that tie in the
-    ranking. Null is a source like any other, and a null id is allowed. A null or blank text has size 0 and no
-    copies. No rows give no rows. Other columns pass through unless a result takes their name.
+    Repeated rows each count towards their source. They tie in the ranking, and rows that tie are all taken if more
+    than half of them fit into the sample, or else none. Null is a source like any other, and a null id is allowed.
+    A null or blank text has size 0 and no copies. No rows give no rows. Other columns pass through unless a result
+    takes their name.
     """
     size, draw = count_matches(TEXT, WORD), uniform(f"{mixture.seed}L", "doc_id", "text")
     with Steps(docs.sparkSession) as steps:
@@ -66,7 +67,8 @@ def with_copies(docs: DataFrame, mixture: Mixture) -> DataFrame:
     sized = docs.drop("size").selectExpr("*", f"explode(array({size})) AS size")
     plans = broadcast_if_small(sources).selectExpr(f"struct(*) AS {plan}")
     chance = _chance(f"{plan}.level", mixture)
-    extra = f"CASE WHEN {chance} >= 1 THEN 1 WHEN {_rank(draw, chance)} <= {plan}.cut THEN 1 ELSE 0 END"
+    cut = f"try_element_at({plan}.cuts, {_stratum(mixture)})"
+    extra = f"CASE WHEN {chance} >= 1 THEN 1 WHEN {_rank(draw, chance)} <= {cut} THEN 1 ELSE 0 END"
     results = {
         "source_size": F.expr(f"{plan}.source_size"),
         "target": F.expr(f"{plan}.target"),
@@ -87,6 +89,11 @@ def _chance(level: str, mixture: Mixture) -> str:
     return f"({level} * pow(size, {double(mixture.length_power)}))"
 
 
+def _stratum(mixture: Mixture) -> str:
+    # The half keeps every size clear of a boundary, where rounding would decide.
+    return f"int({mixture.strata_per_doubling} * log2(size + 0.5D))"
+
+
 def _rank(draw: str, chance: str) -> str:
     """Random odds divided by inclusion odds; null if there is no chance at all."""
     return f"try_divide({draw} / (1 - {draw}) * (1 - {chance}), {chance})"
@@ -141,37 +148,47 @@ def _with_levels(sources: DataFrame, units: DataFrame, mixture: Mixture, steps:
     return lookup(sources, _water_levels(steps.store(vessels), "source"), ["source"])
 
 
-def _cuts(units: DataFrame, sources: DataFrame, mixture: Mixture, steps: Steps) -> DataFrame:
-    """The highest rank that each source takes, if it takes any.
+def _sample_sizes(lottery: DataFrame) -> DataFrame:
+    """The ``sample_size`` of each stratum, from sizes and probabilities alone, beside its ``n_docs``.
 
-    No task sorts a source. Ranks are cut into bands of about the square root of the source's documents, the bands'
-    totals are accumulated, and each band is then sorted alone.
+    It is the sum of the probabilities, rounded. The words that rounding gains or loses are made up for in the next
+    stratum of shorter documents, so they do not add up. A source has at most a few dozen strata.
     """
-    chances = lookup(units, sources, ["source"]).selectExpr("*", f"{_chance('level', mixture)} AS chance")
-    lottery = chances.where("size > 0 AND chance > 0 AND chance < 1").selectExpr(
-        "source", "n_rows", "chance", "size * n_rows AS n_words", f"{_rank('draw', 'chance')} AS rank", "target"
+    figures = named(
+        n_docs="sum(n_rows)",
+        words="round(sum(chance * size * n_rows), 3)",
+        drawn_size="round(sum(chance * size * n_rows) / sum(chance * n_rows), 6)",
     )
-    goals = lottery.groupBy("source").agg(
-        *named(
-            n_units="count(*)",
-            rows_wanted="round(round(sum(chance * n_rows), 6))",
-            words_wanted="round(sum(chance * n_words), 3)",
-            slack=f"max(target) * {double(mixture.tolerance)}",
-        )
+    by_source = lottery.groupBy("source", "stratum").agg(*figures).groupBy("source")
+    strata = by_source.agg(*named(strata="sort_array(collect_list(struct(stratum, n_docs, words, drawn_size)), false)"))
+    step = let(
+        "named_struct('owed', due - n * s.drawn_size, 'sizes', concat(so_far.sizes, array(n)))",
+        due="so_far.owed + s.words",
+        n="least(greatest(bigint(round(due / s.drawn_size)), 0), s.n_docs)",
     )
-    goals = steps.store(goals)
-    banded = lookup(lottery, goals, ["source"]).selectExpr("*", "floor(ln(rank) * sqrt(n_units) / 8) AS band")
+    start = "named_struct('owed', 0D, 'sizes', CAST(array() AS ARRAY<BIGINT>))"
+    sized = strata.selectExpr("*", f"aggregate(strata, {start}, (so_far, s) -> {step}).sizes AS sizes")
+    rows = "inline(arrays_zip(strata.stratum, strata.n_docs, sizes)) AS (stratum, n_docs, sample_size)"
+    return sized.selectExpr("source", rows)
 
-    totals = banded.groupBy("source", "band").agg(*named(n_rows="sum(n_rows)", n_words="sum(n_words)"))
-    across = "OVER (PARTITION BY source ORDER BY band)"
-    bases = totals.selectExpr(
-        "source", "band", f"sum(n_rows) {across} - n_rows AS row_base", f"sum(n_words) {across} - n_words AS word_base"
-    )
-    within = "OVER (PARTITION BY source, band ORDER BY rank)"
-    midpoints = lookup(banded, bases, ["source", "band"]).selectExpr(
-        "*",
-        f"row_base + sum(n_rows) {within} - n_rows / 2 AS rows_so_far",
-        f"word_base + sum(n_words) {within} - n_words / 2 AS words_so_far",
+
+def _cuts(units: DataFrame, sources: DataFrame, mixture: Mixture, steps: Steps) -> DataFrame:
+    """For each source, a map of ``cuts`` from each stratum that takes any document to the highest rank that it takes.
+
+    No task sorts a stratum. Ranks are cut into bands of about the square root of its documents, the bands' totals are
+    accumulated, and each band is then sorted alone.
+    """
+    chances = lookup(units, sources, ["source"]).selectExpr("*", f"{_chance('level', mixture)} AS chance")
+    lottery = chances.where("size > 0 AND chance > 0 AND chance < 1").selectExpr(
+        "source", f"{_stratum(mixture)} AS stratum", "size", "n_rows", "chance", f"{_rank('draw', 'chance')} AS rank"
     )
-    taken = "words_so_far < words_wanted + if(rows_so_far < rows_wanted, slack, -slack)"
-    return midpoints.where(taken).groupBy("source").agg(*named(cut="max(rank)"))
+    drawing = lookup(lottery, steps.store(_sample_sizes(lottery)), ["source", "stratum"])
+    banded = drawing.selectExpr("*", "floor(ln(rank) * sqrt(n_docs) / 8) AS band")
+
+    band = ["source", "stratum", "band"]
+    totals = banded.groupBy(*band).agg(*named(n_rows="sum(n_rows)"))
+    bases = totals.selectExpr(*band, "sum(n_rows) OVER (PARTITION BY source, stratum ORDER BY band) - n_rows AS base")
+    middle = "base + sum(n_rows) OVER (PARTITION BY source, stratum, band ORDER BY rank) - n_rows / 2 AS middle"
+    taken = lookup(banded, bases, band).selectExpr("*", middle).where("middle < sample_size")
+    cuts = taken.groupBy("source", "stratum").agg(*named(cut="max(rank)"))
+    return cuts.groupBy("source").agg(*named(cuts="map_from_entries(collect_list(struct(stratum, cut)))"))

@@ -1,7 +1,10 @@
 """Mixing sources, against sharing out the targets and ranking the documents in plain Python."""
 
+import math
 import random
 import re
+from collections import Counter
+from dataclasses import replace
 
 import pytest
 
@@ -53,18 +56,40 @@ def test_sources_come_near_their_targets_and_any_partitioning_agrees(spark, as_i
     assert again.first().level == "theirs" and not re.search("Python|Arrow|Pandas", plan_of(again))
 
 
-def test_the_sample_is_the_pareto_sample_of_fixed_size(spark):
-    docs = documents(spark, [(*row[:3], "one") for row in some_rows(600) if row[1]])
-    mixed = with_copies(docs, Mixture([1], scale=1.4, length_power=1, tolerance=1, seed=3))
-    rows = mixed.selectExpr("doc_id", "size", "copies", f"{uniform('3L', 'doc_id', 'text')} AS draw").collect()
-
-    sizes = {row: row.size for row in rows}
-    expected_words = share_out(0.4 * sum(sizes.values()), {row: row.size**2 for row in rows}, sizes)
-    chances = {row: expected_words[row] / row.size for row in rows}
-    ranked = sorted(rows, key=lambda row: row.draw / (1 - row.draw) * (1 - chances[row]) / chances[row])
-    n_taken = round(sum(chances.values()))
-    assert 1 in chances.values()
-    assert [row.copies for row in ranked] == [2] * n_taken + [1] * (len(rows) - n_taken)
+def copies_plainly(rows, mixture):
+    """The copies of each document of one source, and the sample size of each of its strata."""
+    whole, rest = divmod(rows[0]["target"], rows[0]["source_size"])
+    sizes, draws = ({row["doc_id"]: row[column] for row in rows} for column in ("size", "draw"))
+    words = share_out(rest, {doc: size ** (1 + mixture.length_power) for doc, size in sizes.items()}, sizes)
+    chances = {doc: words[doc] / sizes[doc] for doc in sizes}
+    copies = {doc: int(whole) + (chances[doc] == 1) for doc in sizes}
+    strata = {doc: int(mixture.strata_per_doubling * math.log2(sizes[doc] + 0.5)) for doc in sizes if chances[doc] % 1}
+
+    owed, sample_sizes = 0, Counter()
+    for stratum in sorted(set(strata.values()), reverse=True):
+        docs = [doc for doc in strata if strata[doc] == stratum]
+        drawn_size = sum(words[doc] for doc in docs) / sum(chances[doc] for doc in docs)
+        owed += sum(words[doc] for doc in docs)
+        sample_sizes[stratum] = min(max(round(owed / drawn_size), 0), len(docs))
+        owed -= sample_sizes[stratum] * drawn_size
+        docs.sort(key=lambda doc: draws[doc] / (1 - draws[doc]) * (1 - chances[doc]) / chances[doc])
+        copies |= {doc: int(whole) + 1 for doc in docs[: sample_sizes[stratum]]}
+    return copies, sample_sizes
+
+
+def test_each_stratum_takes_exactly_its_n_lowest_ranks_with_the_same_n_under_any_seed(spark):
+    docs, samples, sample_sizes = documents(spark, [row for row in some_rows(2500) if row[1]]), [], []
+    for mixture in queries.STANDARD_MIXTURE, replace(queries.STANDARD_MIXTURE, seed=3):
+        draw = f"{uniform(f'{mixture.seed}L', 'doc_id', 'text')} AS draw"
+        columns = ["doc_id", "source", "size", "source_size", "target", "copies", draw]
+        rows = with_copies(docs, mixture).selectExpr(*columns).toArrow().to_pylist()
+        expected = {source: copies_plainly(own, mixture) for source, own in grouped(rows, "source").items()}
+        samples.append({row["doc_id"]: row["copies"] for row in rows})
+        sample_sizes.append({source: sizes for source, (_, sizes) in expected.items()})
+        assert samples[-1] == {doc: n for copies, _ in expected.values() for doc, n in copies.items()}
+
+    assert sample_sizes[0] == sample_sizes[1] and sum(sizes.total() for sizes in sample_sizes[0].values()) > 100
+    assert samples[0] != samples[1] and sum(samples[0].values()) == sum(samples[1].values())
 
 
 def test_named_weights_repeat_whole_rows_and_leave_other_sources_out(spark):
