@@ -1,11 +1,15 @@
-"""Forward-backward for a linear-chain conditional random field, over many chains at once."""
+"""Forward-backward for a linear-chain conditional random field, over many chains at once.
 
+Chains lie end to end. ``potentials`` has a row of exponentiated label scores for each position, at any scale, and
+``transitions`` the score of each pair of labels. A position costs one product of a vector with that matrix each way.
+"""
+
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 
-from platewise.llm.batches import owners_of, starts_of
+BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -17,68 +21,91 @@ class Posterior:
 
 
 def forward_backward(potentials: np.ndarray, transitions: np.ndarray, lengths: np.ndarray) -> Posterior:
-    """The exact posterior of chains of these ``lengths`` that lie end to end.
-
-    ``potentials`` has a row of exponentiated label scores per position, at any scale, and ``transitions`` the
-    score of each pair of labels. Positions are rearranged so that the t-th of all chains lie side by side,
-    longest chain first: the work is linear in the positions, in as many array steps as the longest chain has.
+    """The exact posterior of chains of these ``lengths``."""
+    breaks, forth = _breaks(lengths), _factors(transitions)
+    so_far = _sweep(potentials, forth, breaks)[:-1] * potentials
+    after = _sweep(potentials[::-1], forth.T, breaks[::-1])[:-1][::-1]
+
+    later = np.flatnonzero(~breaks)
+    leaving, arriving = so_far[later - 1], potentials[later] * after[later]
+    steps = forth * (leaving.T @ (arriving / _row_sums((leaving @ forth) * arriving)))
+    return Posterior(_normalized(so_far * after), steps)
+
+
+def marginals_in_segments(
+    potentials_of: Callable[[slice], np.ndarray],
+    transitions: np.ndarray,
+    lengths: np.ndarray,
+    segment: int,
+    block: int = BLOCK,
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """The same marginals, ``segment`` positions at a time, so that memory does not grow with the longest chain.
+
+    Only one vector each way passes between segments. Those that run backwards are worked out first.
     """
-    chain = owners_of(lengths)
-    time = np.arange(len(chain)) - starts_of(lengths)[chain]
-    widths = np.bincount(time)
-    rank = np.argsort(np.argsort(-lengths, kind="stable"))
-    place = starts_of(widths)[time] + rank[chain]
-    columns = zip(starts_of(widths).tolist(), widths.tolist())
-    moves = [(slice(a, a + n), slice(b, b + n)) for (a, _), (b, n) in pairwise(columns)]
-
-    emitted = np.empty_like(potentials)
-    emitted[place] = potentials
-    forth = np.exp(transitions - transitions.max()).astype(potentials.dtype)
-    back, summing = forth.T.copy(), np.ones_like(forth)
-
-    # Each step is scaled to sum to 1; dividing the potentials by the same amount keeps the backward pass in range.
-    alpha = emitted / (emitted @ summing)
-    for before, now in moves:
-        arriving, own = np.dot(alpha[before], forth), emitted[now]
-        own /= np.dot(arriving * own, summing)
-        np.multiply(arriving, own, out=alpha[now])
-
-    beta = np.ones_like(alpha)
-    for before, now in reversed(moves):
-        own = emitted[now]
-        own *= beta[now]
-        np.dot(own, back, out=beta[before])
-
-    later = np.flatnonzero(time)
-    steps = forth * (alpha.take(place[later - 1], axis=0).T @ emitted.take(place[later], axis=0))
-    return Posterior((alpha * beta).take(place, axis=0), steps)
-
-
-def marginals_in_blocks(
-    potentials: np.ndarray, transitions: np.ndarray, lengths: np.ndarray, block: int = 512
+    breaks, forth, n_positions = _breaks(lengths), _factors(transitions), int(lengths.sum())
+    parts = [slice(start, min(start + segment, n_positions)) for start in range(0, n_positions, segment)]
+    from_before, from_after = 1, {}
+
+    def backwards(part: slice, potentials: np.ndarray) -> np.ndarray:
+        own = breaks[part.start : part.stop + 1]
+        return _sweep(potentials[::-1], forth.T, own[::-1], from_after.get(part.stop, 1), block)[::-1]
+
+    for part in reversed(parts):
+        if not breaks[part.start]:
+            from_after[part.start] = backwards(part, potentials_of(part))[0].copy()
+    for part in parts:
+        potentials = potentials_of(part)
+        before = _sweep(potentials, forth, breaks[part.start : part.stop + 1], from_before, block)
+        marginals, from_before = before[:-1], before[-1].copy()
+        marginals *= potentials
+        marginals *= backwards(part, potentials)[1:]
+        yield part, _normalized(marginals)
+
+
+def _factors(transitions: np.ndarray) -> np.ndarray:
+    return np.exp(transitions - transitions.max(initial=-np.inf))
+
+
+def _breaks(lengths: np.ndarray) -> np.ndarray:
+    """Whether each position, and one more behind the last, has no predecessor."""
+    breaks = np.zeros(lengths.sum() + 1, bool)
+    breaks[0] = breaks[np.cumsum(lengths)] = True
+    return breaks
+
+
+def _sweep(
+    potentials: np.ndarray, forth: np.ndarray, breaks: np.ndarray, entering: np.ndarray | int = 1, block: int = BLOCK
 ) -> np.ndarray:
-    """The same marginals, without an array step for every position of a very long chain.
+    """What its chain so far says about the label of each position, and of one more behind the last.
 
-    Chains are cut into blocks, and each block is reduced to a matrix from its first label to its last. Those give
-    what the rest of the chain says about a block's two ends, with which the block is a chain of its own.
+    A walker sets out from every ``block``-th position of each chain, all in the same array steps, and at first from a
+    guess. At the end of its block it goes on and corrects the next, until it finds there what it would write. From
+    that point on the guess has left no trace, which usually takes a few positions.
     """
-    n_blocks = -(-lengths // block)
-    chain = owners_of(n_blocks)
-    sizes = np.minimum(lengths[chain] - block * (np.arange(len(chain)) - starts_of(n_blocks)[chain]), block)
-    is_part = n_blocks[chain] > 1
-    first, size, forth = starts_of(sizes)[is_part], sizes[is_part], np.exp(transitions - transitions.max())
-
-    through = potentials[first, None, :] * np.eye(len(forth))
-    for time in range(1, size.max(initial=0)):
-        longer = (through @ forth) * potentials.take(first + time, axis=0, mode="clip")[:, None, :]
-        np.divide(longer, longer.sum(axis=(1, 2), keepdims=True), out=through, where=(time < size)[:, None, None])
-
-    informed = potentials.copy()
-    for own in np.split(np.arange(len(first)), np.flatnonzero(np.diff(chain[is_part])) + 1):
-        from_before = from_after = np.ones(len(forth))
-        for (earlier, later), (last, before_last) in zip(pairwise(own), pairwise(own[::-1])):
-            from_before = (from_before / from_before.max()) @ through[earlier] @ forth
-            informed[first[later]] *= from_before / from_before.max()
-            from_after = forth @ through[last] @ (from_after / from_after.max())
-            informed[first[before_last] + block - 1] *= from_after / from_after.max()
-    return forward_backward(informed, transitions, sizes).marginals
+    potentials, forth = np.ascontiguousarray(potentials), np.ascontiguousarray(forth, potentials.dtype)
+    n_positions, noise = len(potentials), 16 * np.finfo(potentials.dtype).eps
+    messages = np.ones((n_positions + 1, len(forth)), potentials.dtype)
+    messages[0] = entering
+
+    positions = np.arange(n_positions)
+    at = np.flatnonzero((positions - np.maximum.accumulate(positions * breaks[:-1])) % block == 0)
+    message, is_linked, n_steps = messages[at], np.append(~breaks, False), 0
+    while len(at):
+        message = _normalized((message * potentials.take(at, axis=0, mode="clip")) @ forth)
+        at, n_steps = at + 1, n_steps + 1
+        goes_on = is_linked[at]
+        if n_steps >= block:
+            goes_on &= (abs(message - messages.take(at, axis=0, mode="clip")) > noise * message).any(axis=1)
+        at, message = at[goes_on], message.compress(goes_on, axis=0)
+        messages[at] = message
+    return messages
+
+
+def _row_sums(rows: np.ndarray) -> np.ndarray:
+    # For a few labels a product is several times faster than a sum along the rows.
+    return rows @ np.ones((rows.shape[1], 1), rows.dtype)
+
+
+def _normalized(rows: np.ndarray) -> np.ndarray:
+    return np.divide(rows, _row_sums(rows), out=rows)

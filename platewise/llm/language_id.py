@@ -4,8 +4,9 @@ Each word is scored by its affixes, its character n-grams and its entry in a lex
 neighbours together, and forward-backward gives every word a chance for each language, also where a text
 switches between languages. A text's language is the one that most of its words are expected to be in.
 
-Labels exist only for whole documents. The training chains are therefore spliced from passages of different
-documents, which gives code-switched text in which the language of every word is known.
+Labels exist only for whole documents. Each sampled text is therefore divided into passages, and the passages of all
+are shuffled into chains: code-switched text that has every word once and in which the language of each is known.
+The chains stay on the executors, which also sum their gradients; the driver only takes the steps.
 """
 
 from collections.abc import Iterator
@@ -19,20 +20,24 @@ from pyspark.sql import functions as F
 
 from platewise.functions.columns import literal, named
 from platewise.llm.batches import list_array, owners_of, pieces, scrambled, split_words, starts_of, text_chunks
-from platewise.llm.crf import forward_backward, marginals_in_blocks
-from platewise.llm.expressions import NOT_SPACE, TEXT, let, matches
-from platewise.llm.sampling import bounded_sample
+from platewise.llm.crf import forward_backward, marginals_in_segments
+from platewise.llm.expressions import NOT_SPACE, TEXT, matches
+from platewise.llm.sampling import sample_by_key
 from platewise.scaling.checkpoints import Steps
 
 UNDETERMINED = "und"
 MAX_TRAINING_DOCUMENTS = 4_000
 MAX_LEXICON_WORDS = 20_000
+N_EPOCHS = 2
 
 _N_FEATURES = 1 << 17
-_LONGEST_GRAM, _LONGEST_AFFIX = 3, 4
-_LETTERS_AT_ONCE = 1 << 18
-_PASSAGES_PER_DOCUMENT, _PASSAGES_PER_CHAIN, _PASSAGES_PER_UPDATE = 6, 3, 600
-_MIN_UPDATES, _LEARNING_RATE = 40, 0.2
+_LONGEST_GRAM, _LONGEST_AFFIX, _LONGEST_LEXICON_WORD = 3, 4, 64
+_PASSAGE_WORDS, _PASSAGES_PER_CHAIN = 20, 3
+_UPDATES_PER_EPOCH, _FEATURE_RATE, _TRANSITION_RATE, _MEMORY = 4, 0.1, 1.0, 0.1
+# The most letters whose features, and the most pairs of a word and a language whose chances, are held at once.
+_LETTERS_AT_ONCE, _CHANCES_AT_ONCE = 1 << 18, 1 << 22
+# Each task of an update hands on a whole gradient.
+_MAX_TRAINING_TASKS = 64
 
 _RESULT = {
     "lang_pred": "STRING",
@@ -53,29 +58,31 @@ class LanguageModel:
 
 
 def fit_languages(
-    docs: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS, max_lexicon_words: int = MAX_LEXICON_WORDS
+    docs: DataFrame,
+    max_documents: int = MAX_TRAINING_DOCUMENTS,
+    max_lexicon_words: int = MAX_LEXICON_WORDS,
+    n_epochs: int = N_EPOCHS,
 ) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of at most ``max_documents`` documents, equally many for each language.
+    """Learn from the whole ``text`` and the ``lang`` of at most ``max_documents``, equally many for each language.
 
-    Rows without a ``lang`` or without a letter teach nothing, and repeated rows count once. ``doc_id`` serves only
-    to draw the sample. With nothing to learn from, the model knows no language. More than 256 are an error.
+    Every word of those is used once in each epoch. Rows without a ``lang`` or without a letter teach nothing, and
+    repeated rows count once. ``doc_id`` serves only to draw the sample and to shuffle it. With nothing to learn
+    from, the model knows no language. More than 256 are an error.
     """
     labelled = docs.select("doc_id", "text", "lang").where("lang IS NOT NULL")
     with Steps(docs.sparkSession) as steps:
-        sample = steps.store(bounded_sample(labelled, max_documents, "lang"))
-        lexicon = _lexicon(sample, max_lexicon_words).toArrow()
-        passages = _passages(sample).toArrow().sort_by([("draw", "ascending"), ("lang", "ascending")])
-    languages = sorted(pc.unique(passages["lang"]).to_pylist())
-    model = LanguageModel(
-        languages,
-        weights=np.zeros((len(languages), _N_FEATURES), np.float32),
-        transitions=np.zeros((len(languages), len(languages)), np.float32),
-        lexicon=lexicon["word"].combine_chunks(),
-        entries=np.append(lexicon["entry"].to_numpy(), 0).view(np.uint64),
-    )
-    if languages:
-        labels = pc.index_in(passages["lang"], pa.array(languages)).to_numpy()
-        _train(model, passages["passage"].combine_chunks(), labels)
+        sample = sample_by_key(labelled, max_documents, steps, "lang")
+        lexicon, passages = _lexicon(sample, max_lexicon_words).toArrow(), steps.store(_passages(sample))
+        n_passages = dict(passages.groupBy("lang").count().collect())
+        model = LanguageModel(
+            sorted(n_passages),
+            weights=np.zeros((len(n_passages), _N_FEATURES), np.float32),
+            transitions=np.zeros((len(n_passages), len(n_passages)), np.float32),
+            lexicon=lexicon["word"].combine_chunks(),
+            entries=np.append(lexicon["entry"].to_numpy(), 0).view(np.uint64),
+        )
+        if n_passages:
+            _train(model, steps.store(_spliced(passages, sum(n_passages.values()))), n_epochs)
     return model
 
 
@@ -103,7 +110,8 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def _lexicon(sample: DataFrame, max_words: int) -> DataFrame:
     """The words that most documents use, each with an ``entry`` that stands for the languages it is common in."""
     letters = f"lower(regexp_replace({TEXT}, {literal(r'[^\p{L}\s]+')}, ''))"
-    uses = sample.selectExpr("lang", f"explode(array_distinct({matches(letters, r'\p{L}{1,40}')})) AS word")
+    uses = sample.selectExpr("lang", f"explode(array_distinct({matches(letters, r'\p{L}+')})) AS word")
+    uses = uses.where(f"length(word) <= {_LONGEST_LEXICON_WORD}")
     by_word = uses.groupBy("word", "lang").agg(*named(n="count(*)")).groupBy("word")
     words = by_word.agg(*named(most="max(n)", uses="sort_array(collect_list(struct(lang, n)))")).where("most >= 3")
     commonest = words.orderBy(F.desc("most"), "word").limit(max_words)
@@ -111,14 +119,21 @@ def _lexicon(sample: DataFrame, max_words: int) -> DataFrame:
 
 
 def _passages(sample: DataFrame) -> DataFrame:
-    """A few passages of 4 to 35 words from all over each text, with a ``draw`` to shuffle them by."""
-    start, length = f"1 + i * size(words) DIV {_PASSAGES_PER_DOCUMENT}", "4 + pmod(hash(i, size(words)), 32)"
-    passages = let(
-        f"transform(sequence(0, {_PASSAGES_PER_DOCUMENT - 1}), i -> concat_ws(' ', slice(words, {start}, {length})))",
-        words=matches(TEXT, f"{NOT_SPACE}{{1,40}}"),
+    """Each text from end to end as passages of a few words, with a ``draw`` to shuffle them by."""
+    passages = matches(TEXT, rf"(?:{NOT_SPACE}++\s*+){{1,{_PASSAGE_WORDS}}}")
+    rows = sample.selectExpr("lang", "xxhash64(*) AS document", "text")
+    rows = rows.selectExpr("lang", "document", f"posexplode({passages}) AS (place, passage)")
+    with_letters = rows.where(f"passage RLIKE {literal(r'\p{L}')}")
+    return with_letters.selectExpr("lang", "passage", "xxhash64(document, place) AS draw")
+
+
+def _spliced(passages: DataFrame, n_passages: int) -> DataFrame:
+    """A row for each chain: its ``passages``, their ``langs``, and the ``update`` of each epoch that uses it."""
+    dealt = passages.groupBy(F.expr(f"pmod(draw, {n_passages // _PASSAGES_PER_CHAIN + 1}) AS chain"))
+    chains = dealt.agg(*named(parts="sort_array(collect_list(struct(draw, lang, passage)))")).selectExpr(
+        f"chain % {_UPDATES_PER_EPOCH} AS update", "parts.passage AS passages", "parts.lang AS langs"
     )
-    rows = sample.selectExpr("lang", f"explode({passages}) AS passage").where(f"passage RLIKE {literal(r'\p{L}')}")
-    return rows.selectExpr("lang", "passage", "xxhash64(passage) AS draw")
+    return chains.coalesce(min(passages.sparkSession.sparkContext.defaultParallelism, _MAX_TRAINING_TASKS))
 
 
 @dataclass(frozen=True)
@@ -142,69 +157,120 @@ def _chains(texts: pa.Array) -> _Chains:
     return _Chains(forms.dictionary, form[kept], place, np.bincount(text, minlength=len(texts)))
 
 
-def _features(model: LanguageModel, forms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a form's index and the slot of one of its features."""
+@dataclass(frozen=True)
+class _Features:
+    """Arrays of feature slots: some have one for each form, and some one for each letter of forms of these lengths."""
+
+    of_forms: list[np.ndarray]
+    of_letters: list[np.ndarray]
+    lengths: np.ndarray
+
+    def potentials(self, weights: np.ndarray) -> np.ndarray:
+        """The exponentiated score of each form in each language, relative to its best."""
+        scores, starts = np.empty((len(weights), len(self.lengths)), np.float32), starts_of(self.lengths)
+        for language, own in enumerate(weights):
+            by_letter = sum(map(own.take, self.of_letters))
+            scores[language] = np.add.reduceat(by_letter, starts) + sum(map(own.take, self.of_forms))
+        return np.exp(np.maximum(scores - scores.max(axis=0), -30)).T.copy()
+
+    def gradient(self, errors: np.ndarray) -> np.ndarray:
+        """For each slot, the sum of the errors of the forms, as often as they have it."""
+        sides = (self.of_forms, errors), (self.of_letters, errors.repeat(self.lengths))
+        return sum(np.bincount(np.concatenate(slots), np.tile(own, len(slots)), _N_FEATURES) for slots, own in sides)
+
+
+def _features(model: LanguageModel, forms: pa.Array) -> _Features:
+    """A form has its lexicon entry, prefixes and suffixes, and each letter the n-grams from it on, padded with 0."""
     letters = np.frombuffer("".join(forms.to_numpy(zero_copy_only=False)).encode("utf-32-le"), "<u4")
     lengths = pc.utf8_length(forms).to_numpy()
-    form = owners_of(lengths)
-    behind = np.arange(len(letters)) - starts_of(lengths)[form]
-    ahead = lengths[form] - behind
+    starts, stops = starts_of(lengths), np.cumsum(lengths)
+    ahead = stops.repeat(lengths) - np.arange(len(letters))
+
+    def slots(hashes: np.ndarray, kind: int = 0) -> np.ndarray:
+        return (hashes.view(np.int64) + kind) & (_N_FEATURES - 1)
 
     entry = model.entries[pc.index_in(forms, model.lexicon).fill_null(-1).to_numpy()]
-    owners, hashes = [np.arange(len(forms))], [entry]
-    gram = np.zeros(len(letters), np.uint64)
+    of_forms, of_letters, gram = [slots(entry)], [], np.zeros(len(letters), np.uint64)
     for n in range(1, _LONGEST_AFFIX + 1):
-        gram = scrambled(gram + np.roll(letters, 1 - n))
-        kinds = [(behind == 0) & (ahead >= n), ahead == n, *([ahead >= n] if n <= _LONGEST_GRAM else [])]
-        for kind, present in enumerate(kinds):
-            owners.append(form[present])
-            hashes.append(gram[present] + np.uint64(kind))
-    return np.concatenate(owners), (np.concatenate(hashes) & np.uint64(_N_FEATURES - 1)).astype(np.intp)
-
-
-def _potentials(model: LanguageModel, n_forms: int, owners: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    scores = np.stack([np.bincount(owners, weights[slots], n_forms) for weights in model.weights], axis=1)
-    return np.exp(np.maximum(scores - scores.max(axis=1, keepdims=True), -30)).astype(np.float32)
-
-
-def _train(model: LanguageModel, passages: pa.Array, labels: np.ndarray) -> None:
-    """Raise the conditional likelihood of the spliced chains by AdaGrad, changing the model's weights in place."""
-    one_hot = np.eye(len(model.languages), dtype=np.float32)
-    squares = [np.ones_like(model.weights), np.ones_like(model.transitions)]
-    starts = range(0, len(passages), _PASSAGES_PER_UPDATE)
-    for start in np.resize(starts, max(len(starts), _MIN_UPDATES)):
-        words = _chains(passages.slice(start, _PASSAGES_PER_UPDATE))
-        truth = one_hot[np.repeat(labels[start : start + _PASSAGES_PER_UPDATE], words.lengths)]
-        chain = owners_of(words.lengths) // _PASSAGES_PER_CHAIN
-        owners, slots = _features(model, words.forms)
-        potentials = _potentials(model, len(words.forms), owners, slots)
-        expected = forward_backward(potentials[words.form], model.transitions, np.bincount(chain))
-
-        errors = [np.bincount(words.form, error, len(words.forms)) for error in (truth - expected.marginals).T]
-        linked = np.flatnonzero(np.diff(chain) == 0)
-        gradients = (
-            np.stack([np.bincount(slots, error[owners], _N_FEATURES) for error in errors]),
-            truth[linked].T @ truth[linked + 1] - expected.steps,
-        )
-        for weights, gradient, square in zip((model.weights, model.transitions), gradients, squares):
-            square += gradient**2
-            weights += _LEARNING_RATE * gradient / np.sqrt(square)
+        gram = scrambled(gram + np.roll(letters, 1 - n) * (ahead >= n))
+        of_forms += [slots(gram[starts], kind=1), slots(gram[np.maximum(stops - n, starts)], kind=2)]
+        of_letters += [slots(gram)] if n <= _LONGEST_GRAM else []
+    return _Features(of_forms, of_letters, lengths)
+
+
+def _train(model: LanguageModel, chains: DataFrame, n_epochs: int) -> None:
+    """Raise the conditional likelihood of the chains by RMSProp with a falling rate, changing the model in place."""
+    squares, n_updates = 0, n_epochs * _UPDATES_PER_EPOCH
+    for update in range(n_updates):
+        gradient = _summed_gradient(model, chains.where(f"update = {update % _UPDATES_PER_EPOCH}"))
+        squares = _MEMORY * squares + gradient**2
+        step = (1 - update / n_updates) * gradient / np.sqrt(squares + 1)
+        model.weights[:] += _FEATURE_RATE * step[:, :_N_FEATURES]
+        model.transitions[:] += _TRANSITION_RATE * step[:, _N_FEATURES:]
+
+
+def _summed_gradient(model: LanguageModel, chains: DataFrame) -> np.ndarray:
+    """The ``_gradient`` of all chains. Tasks sum their own, and a shuffle sums those of each language."""
+    shared = chains.sparkSession.sparkContext.broadcast(vars(model))
+    n_chains = _CHANCES_AT_ONCE // (max(len(model.languages), 32) * _PASSAGE_WORDS * _PASSAGES_PER_CHAIN)
+    columns = "language BIGINT, gradient BINARY"
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch.slice(start, n_chains) for batch in batches for start in range(0, len(batch), n_chains))
+        total = sum(_gradient(LanguageModel(**shared.value), part["passages"], part["langs"]) for part in parts)
+        for language, own in enumerate(total if np.ndim(total) else []):
+            yield pa.record_batch({"language": [language], "gradient": [own.tobytes()]})
+
+    def of_language(parts: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(part.as_buffer(), np.float32).astype(float) for part in parts["gradient"])
+        return pa.table({"language": parts["language"][:1], "gradient": [total.astype(np.float32).tobytes()]})
+
+    parts = chains.coalesce(_MAX_TRAINING_TASKS).mapInArrow(of_task, columns)
+    gradient = np.zeros((len(model.languages), _N_FEATURES + len(model.languages)), np.float32)
+    for language, total in parts.groupBy("language").applyInArrow(of_language, columns).collect():
+        gradient[language] = np.frombuffer(total, np.float32)
+    shared.destroy()
+    return gradient
+
+
+def _gradient(model: LanguageModel, passages: pa.ListArray, langs: pa.ListArray) -> np.ndarray:
+    """That of the log likelihood of some chains: for each language, by its weights and then by its transitions."""
+    words, labels = _chains(passages.flatten()), pc.index_in(langs.flatten(), pa.array(model.languages)).to_numpy()
+    truth = np.eye(len(model.languages), dtype=np.float32)[labels.repeat(words.lengths)]
+    chain = owners_of(pc.list_value_length(passages).to_numpy()).repeat(words.lengths)
+    features = _features(model, words.forms)
+    expected = forward_backward(features.potentials(model.weights)[words.form], model.transitions, np.bincount(chain))
+
+    by_weights = [features.gradient(np.bincount(words.form, error)) for error in (truth - expected.marginals).T]
+    linked = np.flatnonzero(np.diff(chain) == 0)
+    return np.hstack([by_weights, truth[linked].T @ truth[linked + 1] - expected.steps], dtype=np.float32)
+
+
+def _word_labels(model: LanguageModel, words: _Chains) -> tuple[np.ndarray, np.ndarray]:
+    """The likeliest language of each word, and for each language the words of each text that are expected in it."""
+
+    def potentials_of(part: slice) -> np.ndarray:
+        used = pa.array(words.form[part]).dictionary_encode()
+        forms = pieces(words.forms.take(used.dictionary), _LETTERS_AT_ONCE)
+        by_form = np.concatenate([_features(model, some).potentials(model.weights) for some in forms])
+        return by_form.take(used.indices.to_numpy(), axis=0)
+
+    n_languages, text = max(len(model.languages), 1), owners_of(words.lengths)
+    labels, shares = np.zeros(len(text), np.int64), np.zeros((len(words.lengths), n_languages))
+    segment = _CHANCES_AT_ONCE // n_languages
+    for part, marginals in marginals_in_segments(potentials_of, model.transitions, words.lengths, segment):
+        labels[part], starts = marginals.argmax(axis=1), np.flatnonzero(np.diff(text[part], prepend=-1))
+        shares[text[part][starts]] += np.add.reduceat(marginals, starts, dtype=float)
+    return labels, shares.T
 
 
 def _identify(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
     words = _chains(texts if model.languages else pa.repeat("", len(texts)))
-    marginals = np.zeros((0, 1))
-    if len(words.form):
-        parts = pieces(words.forms, _LETTERS_AT_ONCE)
-        potentials = np.concatenate([_potentials(model, len(part), *_features(model, part)) for part in parts])
-        marginals = marginals_in_blocks(potentials.take(words.form, axis=0), model.transitions, words.lengths)
-
+    label, shares = _word_labels(model, words)
     names, text = pa.array([*model.languages, UNDETERMINED]), owners_of(words.lengths)
-    shares = np.stack([np.bincount(text, chances, len(texts)) for chances in marginals.T])
     best = np.where(words.lengths > 0, shares.argmax(axis=0), len(model.languages))
     score = np.minimum(shares.max(axis=0) / np.maximum(words.lengths, 1), 1).round(6)
 
-    label = marginals.argmax(axis=1)
     run = text * len(names) + label
     first, last = np.flatnonzero(np.diff(run, prepend=-1)), np.flatnonzero(np.diff(run, append=-1))
     runs = pa.StructArray.from_arrays(

@@ -1,16 +1,21 @@
 """The random field against enumerating all labellings, and the model on held-out and code-switched text."""
 
+import tracemalloc
 import zlib
+from collections import Counter
+from dataclasses import replace
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from platewise.llm import queries
-from platewise.llm.crf import forward_backward, marginals_in_blocks
+from platewise.llm import language_id, queries
+from platewise.llm.batches import scrambled
+from platewise.llm.crf import forward_backward, marginals_in_segments
 from platewise.llm.language_id import fit_languages, with_language
-from tests.llm.support import LANGUAGES, documents, odd_rows, prose
+from tests.llm.support import LANGUAGES, documents, odd_rows, prose, words_of
 
 
 @pytest.fixture(scope="module")
@@ -19,6 +24,36 @@ def model(spark):
     return fit_languages(documents(spark, rows + odd_rows()))
 
 
+def scores_plainly(model, text):
+    """For each word that has a letter, the sum of the weights of its features."""
+    entries = dict(zip(model.lexicon.to_pylist(), model.entries.tolist()))
+
+    def hashed(gram, n):
+        value = np.zeros(1, np.uint64)
+        for letter in gram.ljust(n, "\0"):
+            value = scrambled(value + ord(letter))
+        return int(value[0])
+
+    def features(word):
+        yield entries.get(word, 0)
+        yield from (hashed(word[start : start + n], n) for start in range(len(word)) for n in (1, 2, 3))
+        yield from (hashed(affix, n) + kind for n in (1, 2, 3, 4) for kind, affix in ((1, word[:n]), (2, word[-n:])))
+
+    forms = filter(None, ("".join(filter(str.isalpha, word)).lower() for word in words_of(text)))
+    slots = ([feature % model.weights.shape[1] for feature in features(form)] for form in forms)
+    return np.array([model.weights[:, own].sum(axis=1, dtype=float) for own in slots])
+
+
+def chain_plainly(scores, transitions):
+    """The marginals of one chain and the logarithm of its total weight, position by position."""
+    forward, backward = [scores[0]], [np.zeros(len(transitions))]
+    for ahead, behind in zip(scores[1:], scores[:0:-1]):
+        forward.append(np.logaddexp.reduce(forward[-1][:, None] + transitions, axis=0) + ahead)
+        backward.append(np.logaddexp.reduce(transitions + behind + backward[-1], axis=1))
+    total = np.logaddexp.reduce(forward[-1])
+    return np.exp(np.array(forward) + backward[::-1] - total), total
+
+
 def test_forward_backward_equals_summing_over_every_labelling():
     chance, lengths = np.random.default_rng(0), np.array([2, 0, 5, 1, 5, 3])
     scores, transitions = 3 * chance.normal(size=(lengths.sum(), 3)), chance.normal(size=(3, 3))
@@ -36,12 +71,66 @@ def test_forward_backward_equals_summing_over_every_labelling():
     assert posterior.steps == pytest.approx(steps)
 
 
-@pytest.mark.parametrize("block", [1, 2, 7, 500])
-def test_cutting_chains_into_blocks_changes_no_marginal(block):
+@pytest.mark.parametrize("stickiness", [4, 40])
+@pytest.mark.parametrize("block, segment", [(1, 500), (2, 7), (7, 50), (500, 1), (500, 20)])
+def test_cutting_chains_into_blocks_and_segments_changes_no_marginal(block, segment, stickiness):
     chance, lengths = np.random.default_rng(1), np.array([7, 0, 100, 1, 14, 15])
-    potentials, transitions = np.exp(chance.normal(size=(lengths.sum(), 3))), chance.normal(size=(3, 3)) + 4 * np.eye(3)
-    whole = forward_backward(potentials, transitions, lengths).marginals
-    assert marginals_in_blocks(potentials, transitions, lengths, block) == pytest.approx(whole)
+    potentials = np.exp(chance.normal(size=(lengths.sum(), 3)))
+    transitions = chance.normal(size=(3, 3)) + stickiness * np.eye(3)
+    whole = [chain_plainly(np.log(own), transitions)[0] for own in np.split(potentials, np.cumsum(lengths)) if len(own)]
+    found = marginals_in_segments(potentials.__getitem__, transitions, lengths, segment, block)
+    assert np.concatenate([marginals for _, marginals in found]) == pytest.approx(np.concatenate(whole))
+
+
+def test_predictions_equal_those_of_plain_features_and_sums(spark, model):
+    weak = replace(model, weights=model.weights / 20)
+    texts = [f"{prose(n, n * n)} 12, {prose(n, 3 * n, 'south').title()} x-{'ñ' * 50}" for n in (0, 1, 2, 3, 25)]
+    for row in with_language(documents(spark, list(enumerate(texts))), weak).collect():
+        shares = chain_plainly(scores_plainly(weak, row.text), weak.transitions)[0].mean(axis=0)
+        assert (row.lang_pred, row.score) == (weak.languages[shares.argmax()], pytest.approx(shares.max(), abs=1e-5))
+
+
+def test_the_gradient_that_executors_sum_is_the_slope_of_the_likelihood(spark, model):
+    weak = replace(model, weights=model.weights / 20)
+    chains = [([prose(n, 1 + n, lang) for lang in LANGUAGES], list(LANGUAGES)) for n in range(6)]
+    gradient = language_id._summed_gradient(weak, spark.createDataFrame(chains, ["passages", "langs"]).repartition(3))
+
+    def likelihood(change):
+        moved = replace(weak, weights=weak.weights + change[:, :-2], transitions=weak.transitions + change[:, -2:])
+        for passages, _ in chains:
+            scores = scores_plainly(moved, " ".join(passages))
+            path = np.repeat([0, 1], len(scores) // 2)
+            own = scores[np.arange(len(path)), path].sum() + moved.transitions[path[:-1], path[1:]].sum()
+            yield own - chain_plainly(scores, moved.transitions)[1]
+
+    for change in 1e-4 * np.random.default_rng(2).normal(size=(3, *gradient.shape)):
+        slope = (sum(likelihood(change)) - sum(likelihood(-change))) / 2
+        assert (gradient * change).sum() == pytest.approx(slope, rel=1e-3)
+
+
+def test_every_word_of_the_sampled_texts_is_learned_from_once_an_epoch(spark, monkeypatch):
+    summed, seen = language_id._summed_gradient, Counter()
+
+    def watched(model, chains):
+        seen.update(word for row in chains.collect() for passage in row.passages for word in words_of(passage))
+        return summed(model, chains)
+
+    monkeypatch.setattr(language_id, "_summed_gradient", watched)
+    rows = [(1, f"{prose(1, 3_000)} {'th' * 99}", "north"), (2, "\n" + prose(2, 41, "south"), "south")]
+    fit_languages(documents(spark, rows), n_epochs=1)
+    assert seen == Counter(word for row in rows for word in words_of(row[1]))
+
+
+def test_memory_does_not_grow_with_words_times_languages(model, monkeypatch):
+    monkeypatch.setattr(language_id, "_CHANCES_AT_ONCE", 100_000)
+    weights, transitions = np.tile(model.weights, (50, 1)), 4 * np.eye(100, dtype=np.float32)
+    many = replace(model, languages=list(map(str, range(100))), weights=weights, transitions=transitions)
+    texts = pa.array([prose("long", 60_000)])
+    tracemalloc.start()
+    [found] = language_id._identify(many, texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found["score"].as_py() == pytest.approx(1 / 50, abs=1e-3) and peak < 60_000 * 100 * 4 / 2
 
 
 def test_staying_in_a_language_is_learned_to_be_likelier_than_switching(model):
