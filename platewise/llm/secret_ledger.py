@@ -49,10 +49,17 @@ BASE_RULES = (
     SecretRule("access", r"AKIA[A-Z0-9]{12,}"),
     SecretRule("hex", r"[0-9a-f]{32,}"),
 )
+# A key runs to its END line, over any headers, escapes and quotes. One that was cut short runs as far as it could.
+_KEY_BEGIN = r"-----BEGIN (?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)?-----"
+_KEY_TO_END = r"[^-]*(?:-{1,4}[^-]+)*-----END [A-Z0-9 ]+-----"
+_KEY_CUT_SHORT = r"(?:(?:\s|\\[rn])+[A-Za-z-]+: [^\r\n\\]*)*[A-Za-z0-9+/=\\\s]*"
+# The second choice uses up a run that is no token, which would otherwise be read again from every "eyJ" in it.
+_WEB_TOKEN = r"\b(eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,})|\beyJ[\w-]*"
+
 STANDARD_RULES = (
     *BASE_RULES,
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/= \r\n]*(-----END [A-Z ]+-----)?"),
-    SecretRule("web_token", r"\beyJ[A-Za-z0-9_-]{8,512}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
+    SecretRule("private_key", f"{_KEY_BEGIN}(?:{_KEY_TO_END}|{_KEY_CUT_SHORT})"),
+    SecretRule("web_token", _WEB_TOKEN, min_length=1, group=1),
     SecretRule("bearer", r"\bBearer ([A-Za-z0-9._~+/-]{32,}=*)", group=1),
     SecretRule("url_password", r"://[^ \t\r\n/:@]+:([^ \t\r\n/:@]{4,})@", group=1),
     SecretRule("service_token", r"\b(gh[opsur]_[A-Za-z0-9]{30,}|xox[abprs]-[A-Za-z0-9-]{20,}|[rs]k_live_\w{16,})"),

@@ -61,6 +61,27 @@ def test_the_further_rules(spark, tmp_path):
         assert [(f.kind, row.text[f.start : f.end]) for f in row.findings] == [(row.path, secrets[row.path])]
 
 
+def test_keys_and_tokens_are_covered_whole(spark, tmp_path):
+    body, headers = "bWFkZS91cA+/\n" * 30, "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n"
+
+    def block(kind, content):
+        return f"-----BEGIN {kind}-----\n{content}-----END {kind}-----"
+
+    secrets = [
+        block("RSA PRIVATE KEY", headers + body),
+        block("PRIVATE KEY", body).replace("\n", "\\n").replace("/", "\\/"),
+        block("ENCRYPTED PRIVATE KEY", body).replace("\n", '" +\n    "'),
+        block("PGP PRIVATE KEY BLOCK", f"Comment: made up (for a test)\n\n{body}=AbCd\n"),
+        f"-----BEGIN EC PRIVATE KEY-----\n{headers}{body}".replace("\n", "\\n"),
+        f"eyJ{'bWFkZQ' * 2_000}.eyJ1cCI6Mn0x.bm90IHJlYWw",
+    ]
+    # The decoys would take hours if every one of them were followed to the end of the text.
+    decoys = "-eyJ" * 200_000
+    versions = frame(spark, VERSIONS, [("file", n, f'{decoys} "key": "{one}", more') for n, one in enumerate(secrets)])
+    for row in SecretLedger(spark, tmp_path).with_findings(versions).collect():
+        assert [row.text[f.start : f.end] for f in row.findings] == [secrets[row.revision]]
+
+
 def test_only_unseen_pairs_are_scanned_and_findings_reach_every_path(spark, tmp_path):
     history = [("a.env", 1, "token=12345678"), ("a.env", 2, "clean"), ("copy.env", 1, "token=12345678")]
     ledger = SecretLedger(spark, tmp_path, BASE_RULES)
