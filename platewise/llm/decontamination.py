@@ -6,16 +6,18 @@ ordered by how often the whole corpus uses them, which makes it the rarest. A do
 a candidate only if the shingle's offset and the window's length fit between the document's ends. The words there
 are then compared with the window's, so hashes can cost time but never change the result.
 
-Texts are not shuffled as long as the benchmark and the candidates pass the size check for a broadcast.
+A benchmark of any size leaves the corpus where it lies. Bloom filters of bounded size drop nearly all positions that
+cannot match, and nearly all texts without a candidate, before anything is shuffled.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.columns import named
-from platewise.llm.expressions import CONTENT_ADDRESS, TEXT, count_matches, let, matches, unused_name
+from platewise.llm.bloom import BloomFilter, sparse_lookup
+from platewise.llm.expressions import CONTENT_ADDRESS, TEXT, ascii_lower, count_matches, let, matches, unused_name
 from platewise.scaling.checkpoints import Steps, stored_copy
-from platewise.scaling.joins import broadcast_if_small, is_small, lookup
+from platewise.scaling.joins import broadcast_if_small, lookup
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
@@ -45,15 +47,15 @@ def with_contamination(
         widths = [row[0] for row in windows.selectExpr(f"least(length, {shingle})").distinct().collect()]
         positions = _positions(docs.select("text"), widths or [shingle])
         prefixes = steps.store(_prefixes(windows, positions, shingle, steps))
-        candidates = steps.store(_candidates(positions, prefixes))
-        found = steps.store(_verified(docs.select("text"), candidates, windows))
-        hits = broadcast_if_small(stored_copy(_hits(found, windows)))
+        candidates = steps.store(_candidates(positions, prefixes, steps))
+        found = steps.store(_verified(docs.select("text"), candidates, windows, steps))
+        hits = stored_copy(_coverage(found).join(_items(found, windows), "address"))
 
     address = unused_name(docs, "address")
     counted = docs.withColumns({address: F.expr(CONTENT_ADDRESS), "n_words": F.expr(count_matches(TEXT, _WORD))})
     counted = counted.drop("occurrences", "n_hit", "item_ids", "contaminated")
     return (
-        counted.join(hits.withColumnRenamed("address", address), address, "left")
+        sparse_lookup(counted, hits.withColumnRenamed("address", address), address, "left")
         .drop(address)
         .withColumns(
             {
@@ -68,8 +70,7 @@ def with_contamination(
 
 def _passage(start: str, length: str) -> str:
     """Some of the ``words``, lower-cased and joined: the form in which windows are compared."""
-    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    return f"translate(concat_ws(' ', slice(words, {start} + 1, {length})), '{capitals}', '{capitals.lower()}')"
+    return ascii_lower(f"concat_ws(' ', slice(words, {start} + 1, {length}))")
 
 
 def _folded(words: str) -> str:
@@ -112,35 +113,41 @@ def _prefixes(windows: DataFrame, positions: DataFrame, shingle: int, steps: Ste
     whole = f"slice({runs}, 1, greatest(length - {shingle - 1}, 1))"
     members = windows.select("passage", "length").selectExpr("*", f"posexplode({whole}) AS (offset, run)")
     members = members.selectExpr("* EXCEPT (run)", f"{_shingle(shingle)} AS shingle")
-    if is_small(wanted := steps.store(members.select("shingle").distinct())):
-        positions = positions.join(F.broadcast(wanted), "shingle", "semi")
-    uses = positions.groupBy("shingle").agg(*named(n_uses="count(*)"))
+    wanted = BloomFilter(steps.store(members.select("shingle").distinct()), "shingle", steps.store)
+    uses = wanted.possible(positions, "shingle").groupBy("shingle").agg(*named(n_uses="count(*)"))
     ranked = lookup(members, uses, ["shingle"]).groupBy("passage", "length")
     rarest = ranked.agg(*named(rarest="min(struct(coalesce(n_uses, 0) AS n_uses, shingle, offset))"))
     return rarest.where("rarest.n_uses > 0").selectExpr("rarest.shingle", "rarest.offset", "length").distinct()
 
 
-def _candidates(positions: DataFrame, prefixes: DataFrame) -> DataFrame:
+def _candidates(positions: DataFrame, prefixes: DataFrame, steps: Steps) -> DataFrame:
     """For each distinct text, the ``spans`` at which a window may lie. There are at most a few for each word."""
-    matched = positions.join(broadcast_if_small(prefixes), "shingle").selectExpr("*", "position - offset AS start")
+    possible = BloomFilter(prefixes, "shingle", steps.store).possible(positions, "shingle")
+    matched = possible.join(broadcast_if_small(prefixes), "shingle").selectExpr("*", "position - offset AS start")
     fitting = matched.where("start >= 0 AND start + length <= n_words")
     return fitting.groupBy("address").agg(*named(spans="collect_set(struct(start, length))"))
 
 
-def _verified(texts: DataFrame, candidates: DataFrame, windows: DataFrame) -> DataFrame:
+def _verified(texts: DataFrame, candidates: DataFrame, windows: DataFrame, steps: Steps) -> DataFrame:
     """The candidate spans whose ``passage`` is that of a window."""
     addressed = texts.selectExpr(f"{CONTENT_ADDRESS} AS address", "text")
-    suspects = lookup(addressed, broadcast_if_small(candidates), ["address"], "inner")
+    suspects = sparse_lookup(addressed, candidates, "address", "inner", steps.store)
     one = f"named_struct('span', s, 'passage', {_passage('s.start', 's.length')})"
     passages = suspects.selectExpr("address", f"inline({let(f'transform(spans, s -> {one})', words=_WORDS)})")
     return lookup(passages.distinct(), windows.select("passage").distinct(), ["passage"], "semi")
 
 
-def _hits(found: DataFrame, windows: DataFrame) -> DataFrame:
-    """``occurrences``, ``n_hit`` and ``item_ids`` of each text that has any."""
-    by_text = lookup(found, windows.select("passage", "item_id").distinct(), ["passage"], "inner").groupBy("address")
-    hits = by_text.agg(*named(occurrences="sort_array(collect_set(span))", item_ids="sort_array(collect_set(item_id))"))
+def _items(found: DataFrame, windows: DataFrame) -> DataFrame:
+    """The ``item_ids`` of each text that has any window. However often it repeats one, it meets its items once."""
+    held = found.select("address", "passage").distinct()
+    items = lookup(held, windows.select("passage", "item_id").distinct(), ["passage"], "inner")
+    return items.groupBy("address").agg(*named(item_ids="sort_array(collect_set(item_id))"))
+
+
+def _coverage(found: DataFrame) -> DataFrame:
+    """``occurrences`` and ``n_hit`` of each text that has any window."""
+    hits = found.groupBy("address").agg(*named(occurrences="sort_array(collect_list(span))"))
     end = "greatest(so_far.reach, s.start + s.length)"
     step = f"named_struct('reach', {end}, 'total', so_far.total + {end} - greatest(so_far.reach, s.start))"
     covered = f"aggregate(occurrences, named_struct('reach', 0, 'total', 0L), (so_far, s) -> {step}).total"
-    return hits.selectExpr("address", "occurrences", f"{covered} AS n_hit", "item_ids")
+    return hits.selectExpr("address", "occurrences", f"{covered} AS n_hit")

@@ -6,10 +6,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from platewise.scaling import checkpoints
 from platewise.scaling.joins import SMALL_TABLE_SETTING
 from platewise.scaling.ordered import HOT_GROUP_SETTING
 from tests.llm.support import BENCHMARK, DOCUMENTS, LABELS, PAGES
 from tests.support.awkward import arrow_table
+from tests.support.metrics import measured
 
 SCHEMAS = {"documents": DOCUMENTS, "benchmark": BENCHMARK, "pages": PAGES, "labels": LABELS}
 
@@ -37,6 +39,24 @@ def corpus(tmp_path):
     return write
 
 
+@pytest.fixture
+def watch_steps(monkeypatch):
+    """Returns a list that gathers what ``measured`` gives for every step that is stored from then on."""
+
+    def watch(*metric):
+        values, copy = [], checkpoints._copy
+
+        def watched(rows, *more):
+            rows.collect()
+            values.extend(measured(rows, *metric))
+            return copy(rows, *more)
+
+        monkeypatch.setattr(checkpoints, "_copy", watched)
+        return values
+
+    return watch
+
+
 @pytest.fixture(scope="session")
 def tokenizer_dir():
     if "TOKENIZER_DIR" not in os.environ:
