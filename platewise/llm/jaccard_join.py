@@ -3,16 +3,20 @@
 If two sets are similar enough, their first few shingles have one in common under any order that all sets share.
 Candidates meet through an equi-join on their prefixes in rarity order, must then share a prefix shingle under
 each of some further, random orders, and only then have their sets compared (Rong et al., "Efficient and Scalable
-Processing of String Similarity Join", 2013). Four things keep the work close to linear:
+Processing of String Similarity Join", 2013). Six things keep the work close to linear:
 
 - Documents with equal sets are one class, which is compared once.
 - All orders begin with the shingles that only one class has. A class whose prefix holds nothing else can have no
   link, and a count over part of the hash range already proves that for most of a corpus.
-- For components, each class is first compared with the most typical class of each of its prefix shingles. That
+- Shingles that the same classes hold, like those of one passage, form a circle. They lie side by side in rarity order,
+  and the join is on circles, so two classes meet once for a passage and not once for each of its shingles.
+- For components, each class is first compared with the most typical class of each circle in its prefix. That
   connects a family of near copies in a linear number of comparisons, and afterwards only classes of different
   components need to be paired.
-- The classes that hold a prefix shingle are grouped by size, and the length and positional bounds are applied to
-  each group before its members are paired. Texts that share a template, but too little to link, thus never meet.
+- The classes of a circle are grouped by size, and the length and positional bounds are applied to each group before
+  its members are paired. Texts that share a template, but too little to link, thus never meet.
+- Those that do meet compare parity bitmaps on the spot: every bit that differs proves a shingle that only one of them
+  has (Sandes et al., "Bitmap Filter", 2017). Texts put together from the same few passages go no further.
 
 Nothing is capped: all remaining pairs are tried, in tiles.
 """
@@ -25,15 +29,17 @@ from pyspark.sql import functions as F
 
 from platewise.functions.columns import named
 from platewise.llm.expressions import TEXT, unused_name
-from platewise.llm.shingles import shingle_set
+from platewise.llm.shingles import parity_bitmap, shingle_set
 from platewise.scaling.checkpoints import Steps, stored_copy
 from platewise.scaling.components import with_component
 from platewise.scaling.joins import broadcast_if_small, lookup, tiled_join
 
 # Tells rows apart unless they are repeats, also where ids are null or reused.
 _ROW_KEY = f"named_struct('no_id', doc_id IS NULL, 'doc_id', doc_id, 'text_hash', xxhash64({TEXT}))"
-# The holders of a prefix shingle whose sizes lie within about 3% of each other.
-_CELL = "named_struct('shingle', shingle, 'band', int(32 * ln(size))) AS cell"
+# The classes of a circle whose sizes lie within about 3% of each other.
+_CELL = "named_struct('circle', circle, 'band', int(32 * ln(size))) AS cell"
+# A bitmap travels with each circle of a prefix. Sets too large for this many 64-bit words are told apart less often.
+_MAX_BITMAP_WORDS = 256
 
 
 @dataclass(frozen=True)
@@ -129,20 +135,22 @@ class _Join:
 
     def pairs_across(self, parts: DataFrame) -> DataFrame:
         """All pairs of nodes from different parts whose prefixes in rarity order meet within the bounds."""
-        postings = lookup(self._sets, parts, ["node"]).selectExpr("node", "size", "part", self._prefix())
-        tallies = postings.groupBy("shingle", "part").agg(*named(n="count(*)")).groupBy("shingle")
+        carried = ["part", "n_common", "bitmap"]
+        postings = lookup(self._sets, parts, ["node"]).selectExpr("node", "size", *carried, "inline(circles)")
+        tallies = postings.groupBy("circle", "part").agg(*named(n="count(*)")).groupBy("circle")
         tallies = tallies.agg(*named(n_parts="count(*)", largest="max(struct(n, part)).part")).where("n_parts > 1")
-        contested = self._steps.store(lookup(postings, tallies, ["shingle"], "inner").selectExpr("*", _CELL))
+        contested = self._steps.store(lookup(postings, tallies, ["circle"], "inner").selectExpr("*", _CELL))
 
-        # One side of every such pair lies outside the shingle's largest part, which thus never meets itself.
-        outsiders = contested.where("part <> largest").selectExpr("shingle", *_ends("a", "part"))
+        # One side of every such pair lies outside the circle's largest part, which thus never meets itself.
+        outsiders = contested.where("part <> largest").selectExpr("circle", *_ends("a", *carried))
         best_case = named(n_postings="count(*)", size_b="min(size)", left_b="max(left)")
-        cells = contested.groupBy("shingle", "cell").agg(*best_case)
-        visitors = lookup(outsiders, cells, ["shingle"], "inner").where(self._enough_left())
+        cells = contested.groupBy("circle", "cell").agg(*best_case)
+        visitors = lookup(outsiders, cells, ["circle"], "inner").where(self._enough_left())
         residents = lookup(contested, cells.select("cell", "n_postings"), ["cell"], "inner")
-        residents = residents.selectExpr("cell", "n_postings", "largest", *_ends("b", "part"))
-        met = tiled_join(visitors.drop("shingle", "size_b", "left_b"), residents, "cell", "n_postings")
-        return self._within_bounds(met.where("part_b = largest OR part_a < part_b"))
+        residents = residents.selectExpr("cell", "n_postings", "largest", *_ends("b", *carried))
+        met = tiled_join(visitors.drop("circle", "size_b", "left_b"), residents, "cell", "n_postings")
+        is_due = f"(part_b = largest OR part_a < part_b) AND {self._enough_left()}"
+        return self._within_bounds(met.where(f"{is_due} AND {self._bitmaps_allow()}"))
 
     def filtered(self, pairs: DataFrame) -> DataFrame:
         """The pairs whose prefixes also meet under each further order, with the sizes of their sets."""
@@ -185,30 +193,52 @@ class _Join:
         return texts.select("node", shingle_set(self._similarity.width)["shingles"].alias("shingles"))
 
     def _in_rarity_order(self, sets: DataFrame) -> DataFrame:
-        """The shingles that each node has in ``common`` with any other, rarest first, and its other ``prefixes``."""
+        """The shingles that each node has in ``common`` with any other, and what the filters need to know of them.
+
+        ``circles`` are those of its prefix in rarity order, each with the number of shingles ``left`` from its first
+        on. Two circles that happen to get one number only add candidates. ``prefixes`` are for the further orders.
+        """
         needed = self._similarity.least_overlap("size")
         sized = sets.selectExpr("*", "bigint(size(shingles)) AS size")
         postings = sized.selectExpr("node", "size", "explode(shingles) AS shingle")
-        counts = postings.groupBy("shingle").agg(*named(n="count(*)")).where("n > 1")
+        counts = postings.groupBy("shingle").agg(*named(n="count(*)", circle="bit_xor(xxhash64(node))")).where("n > 1")
         by_node = lookup(postings, counts, ["shingle"], "inner").repartition("node").groupBy("node", "size")
-        common = "sort_array(collect_list(struct(n, shingle))).shingle"
-        ordered = by_node.agg(*named(common=common, n_common="count(*)", typicality="sum(ln(n)) / size"))
+        listed = "sort_array(collect_list(struct(n, circle, shingle)))"
+        ordered = by_node.agg(*named(listed=listed, n_common="count(*)", typicality="sum(ln(n)) / size"))
+
+        entry = "(s, i) -> named_struct('circle', s.circle, 'left', n_common - i)"
+        prefix = f"transform(slice(listed, 1, n_common - {needed} + 1), {entry})"
         prefixes = ", ".join(
-            f"slice(sort_array(transform(common, shingle -> hash({order}, shingle))), 1, n_common - {needed} + 1)"
+            f"slice(sort_array(transform(listed, s -> hash({order}, s.shingle))), 1, n_common - {needed} + 1)"
             for order in range(1, self._similarity.n_orders)
         )
-        return ordered.where(f"n_common >= {needed}").selectExpr("*", f"array({prefixes}) AS prefixes")
+        described = ordered.where(f"n_common >= {needed}").selectExpr(
+            *("* EXCEPT (listed)", "listed.shingle AS common", f"array({prefixes}) AS prefixes"),
+            f"filter({prefix}, (s, i) -> NOT s.circle <=> get(listed, i - 1).circle) AS circles",
+        )
+        return described.withColumn("bitmap", parity_bitmap("common", F.expr(self._bitmap_words())))
+
+    def _bitmap_words(self) -> str:
+        """A power of two with at least three bits for each shingle in which linked sets of this size may differ."""
+        may_differ = 2 * (1 - self._similarity.threshold) / (1 + self._similarity.threshold)
+        return f"int(least(pow(2, ceil(log2(greatest(size * {3 * may_differ / 64}D, 1)))), {_MAX_BITMAP_WORDS}))"
+
+    def _bitmaps_allow(self) -> str:
+        """Whether enough shingles can still be shared. A wider bitmap is first folded onto the narrower one."""
+
+        def folded(own: str, other: str) -> str:
+            word = f"aggregate(sequence(i, size({own}) - 1, size({other})), 0L, (bits, j) -> bits ^ {own}[j])"
+            return f"if(size({own}) <= size({other}), {own}, transform({other}, (_, i) -> {word}))"
 
-    def _prefix(self) -> str:
-        """A row for each prefix ``shingle`` in rarity order, with the number of shingles ``left`` from it on."""
-        prefix = f"slice(common, 1, n_common - {self._similarity.least_overlap('size')} + 1)"
-        return f"inline(transform({prefix}, (shingle, i) -> named_struct('shingle', shingle, 'left', n_common - i)))"
+        both = f"{folded('bitmap_a', 'bitmap_b')}, {folded('bitmap_b', 'bitmap_a')}"
+        n_differing = f"aggregate(zip_with({both}, (x, y) -> bit_count(x ^ y)), 0, (total, n) -> total + n)"
+        return f"n_common_a + n_common_b - {n_differing} >= 2 * {self._similarity.least_overlap('size_a', 'size_b')}"
 
     def _pairs_with_typical(self) -> DataFrame:
-        postings = self._sets.selectExpr("node", "size", "typicality", self._prefix())
-        typical = postings.groupBy("shingle").agg(*named(best="max(struct(typicality, node, size, left))"))
-        typical = typical.selectExpr("shingle", "best.*").selectExpr("shingle", *_ends("b"))
-        return self._within_bounds(lookup(postings.selectExpr("shingle", *_ends("a")), typical, ["shingle"], "inner"))
+        postings = self._sets.selectExpr("node", "size", "typicality", "inline(circles)")
+        typical = postings.groupBy("circle").agg(*named(best="max(struct(typicality, node, size, left))"))
+        typical = typical.selectExpr("circle", "best.*").selectExpr("circle", *_ends("b"))
+        return self._within_bounds(lookup(postings.selectExpr("circle", *_ends("a")), typical, ["circle"], "inner"))
 
     def _enough_left(self) -> str:
         """At the first shingle that two sets share, both must have enough left. This implies the length filter."""

@@ -33,6 +33,19 @@ def shingle_set(width: int, share: float = 1.0) -> Column:
     return describe(F.expr(TEXT))
 
 
+def parity_bitmap(shingles: Column | str, n_words: Column | str) -> Column:
+    """So many 64-bit words, a power of two, in which each shingle flips the bit that the end of its hash names."""
+
+    @F.arrow_udf("ARRAY<BIGINT>")
+    def flip(sets: pa.Array, widths: pa.Array) -> pa.Array:
+        widths, owner = widths.to_numpy().astype(np.int64), owners_of(pc.list_value_length(sets).to_numpy())
+        hashes, words = sets.flatten().to_numpy(), np.zeros(widths.sum(), np.int64)
+        np.bitwise_xor.at(words, starts_of(widths)[owner] + ((hashes >> 6) & (widths - 1)[owner]), 1 << (hashes & 63))
+        return list_array(widths, words)
+
+    return flip(shingles, n_words)
+
+
 def _sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct shingles of all texts end to end, and how many each text has."""
     words = split_words(pc.ascii_lower(texts))

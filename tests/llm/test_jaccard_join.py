@@ -108,7 +108,32 @@ def test_texts_that_share_a_template_without_linking_are_never_paired(spark, mon
     assert sum(n_pairs) < len(rows)
 
 
-def test_further_orders_reject_candidates_that_the_rarity_order_lets_through(spark):
+def test_form_letters_are_told_apart_before_their_pairs_are_shuffled(spark, monkeypatch):
+    within_bounds, n_pairs, chance = jaccard_join._Join._within_bounds, [], random.Random(4)
+
+    def counted(join, met):
+        n_pairs.append(met.count())
+        return within_bounds(join, met)
+
+    monkeypatch.setattr(jaccard_join._Join, "_within_bounds", counted)
+    choices = [chance.choices(range(4), k=16) for _ in range(500)]
+    choices += [[*own[:n], (own[n] + 1) % 4, *own[n + 1 :]] for n, own in enumerate(choices[:16])]
+    rows = list(enumerate(" ".join(passage(4 * n + variant, 15) for n, variant in enumerate(own)) for own in choices))
+    found = near_duplicate_components(documents(spark, rows)).collect()
+
+    assert_same_rows(found, label_plainly(rows))
+    assert len({row.component_id for row in found}) == 500
+    assert n_pairs[-1] < 0.01 * len(rows) * (len(rows) - 1) / 2
+
+
+def test_sets_with_bitmaps_of_different_widths_still_link(spark):
+    rows = [(n_words, numbered_words(0, n_words)) for n_words in range(60, 420, 9)]
+    expected = links_among({doc_id: shingles_of(text, 5) for doc_id, text in rows}, 0.75)
+    assert_same_rows(similar_classes(documents(spark, rows)).collect(), expected)
+
+
+def test_further_orders_reject_candidates_that_the_rarity_order_lets_through(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join._Join, "_bitmaps_allow", lambda join: "true")
     # Each text is one common passage and one rare one, so texts with the same rare passage meet but do not link.
     texts = [f"{passage(n % 2, 60)} {passage(10 + n // 2, 8)}" for n in range(12)]
     with Steps(spark) as steps:
