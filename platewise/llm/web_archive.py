@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from platewise.folders import Folder
 from platewise.functions.columns import named
 from platewise.llm.batches import batched_by_size
+from platewise.llm.expressions import unused_name
 from platewise.llm.packs import read_parts, start_output, write_pack
 from platewise.llm.run_merge import BLOCK_LINES, BLOCKS, FAN_IN, merge_runs, read_lines, write_run
 from platewise.llm.warc_records import decode_record, encode_record, index_line, url_key
@@ -97,8 +98,8 @@ class WebArchive:
 
     def with_records(self, captures: DataFrame) -> DataFrame:
         """Fetch the record of each capture and append its ``page_id``, ``record_type``, ``record_id``, and either
-        its ``payload`` or the id that it ``refers_to_record``."""
-        warc_uri = f"{self._uri}/warc"
+        its ``payload`` or the id that it ``refers_to_record``. Other columns stay unless these take their name."""
+        captures, warc_uri = captures.drop(*_RECORD), f"{self._uri}/warc"
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -117,11 +118,13 @@ class WebArchive:
 def with_history(captures: DataFrame) -> DataFrame:
     """Append each capture's number in the history of its URL key, ``capture_no`` from 1, and ``n_captures``.
 
-    A history is contiguous in the index, so this needs its first position and no sort, however long it is.
+    A history is contiguous in the index, so this needs its first position and no sort, however long it is. Other
+    columns pass through unless a result takes their name.
     """
-    histories = captures.groupBy("url_key").agg(*named(begin="min(position)", n_captures="count(*)"))
-    numbered = lookup(captures, histories, ["url_key"]).selectExpr("*", "position - begin + 1 AS capture_no")
-    return numbered.drop("begin")
+    captures, begin = captures.drop("capture_no", "n_captures"), unused_name(captures, "begin")
+    histories = captures.groupBy("url_key").agg(F.min("position").alias(begin), *named(n_captures="count(*)"))
+    numbered = lookup(captures, histories, ["url_key"]).selectExpr("*", f"position - {begin} + 1 AS capture_no")
+    return numbered.drop(begin)
 
 
 def _write_files(

@@ -88,3 +88,13 @@ def test_several_passes_over_many_runs_give_histories_in_order(as_if_huge, tmp_p
 
 def test_no_pages(spark, corpus):
     assert queries.web_archive(spark, corpus()).collect() == []
+
+
+def test_captures_may_have_columns_that_clash_with_working_columns_and_results(spark, tmp_path):
+    archive = WebArchive(spark, tmp_path)
+    archive.write(frame(spark, PAGES, [(1, "http://a/", "one"), (2, "http://b/", "two")]))
+    theirs = [f"'theirs' AS {name}" for name in ("begin", "capture_no", "N_Captures", "page_id", "Payload")]
+    found = archive.with_records(with_history(archive.captures().selectExpr("*", *theirs)))
+
+    rows = found.select("page_id", "payload", "capture_no", "n_captures", "begin").collect()
+    assert_same_rows(rows, [(1, b"one", 1, 1, "theirs"), (2, b"two", 1, 1, "theirs")])
