@@ -18,6 +18,7 @@ from platewise.llm.measurements import with_measurements
 from platewise.llm.mixing import Mixture, with_copies
 from platewise.llm.quality_classifier import fit_quality, with_quality
 from platewise.llm.secret_ledger import BASE_RULES, SecretLedger
+from platewise.llm.stages import StageTables
 from platewise.llm.token_store import read_token_store, write_token_store
 from platewise.llm.url_filter import ALLOW, BLOCK, UrlRule
 from platewise.llm.web_archive import WebArchive, with_history
@@ -79,19 +80,21 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.selectExpr("doc_id", f"{held_out} AS held_out", "score", "int(score >= 0.5) AS predicted")
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The ledger of rule failures of all documents, with the verdicts of the minimal and the standard policy."""
-    docs = Corpus(spark, data_dir).documents.select("doc_id", "text")
-    ledger = stored_copy(quality_rules.rule_ledger(docs).drop("text"))
+    ledger = _rule_ledger(Corpus(spark, data_dir).documents, out_dir)
     return quality_rules.apply_policy(ledger, quality_rules.STANDARD).selectExpr(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *(f"NOT ({quality_rules.MINIMAL.keeps}) AS base_failed", "kept", "failed_bits", "policy"),
     )
 
 
-def rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every rule of every quality policy, the documents that fail it and those that it alone removes."""
-    return quality_rules.ablations(quality_rules.rule_ledger(Corpus(spark, data_dir).documents.select("text")))
+def rule_ablations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """For every rule of every quality policy, the documents that fail it and those that it alone removes.
+
+    Given the ``out_dir`` of ``quality_verdicts``, it reads only that ledger and no text.
+    """
+    return quality_rules.ablations(_rule_ledger(Corpus(spark, data_dir).documents, out_dir))
 
 
 def web_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -153,20 +156,33 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 
-def stored_token_digests(docs: DataFrame, out_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
-    """``token_ids`` for any documents. The tokenizer's folder defaults to the variable ``TOKENIZER_DIR``."""
+def stored_token_digests(docs: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """``token_ids`` for any documents."""
     spark = docs.sparkSession
     folder = out_dir or new_folder(spark, "token-store")
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    write_token_store(docs, folder, tokenizer_file, END_OF_DOCUMENT, by_word=True)
+    write_token_store(docs, folder, tokenizer_file(), END_OF_DOCUMENT, by_word=True)
     return read_token_store(spark, folder).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
+def tokenizer_file() -> str:
+    """The ``TOKENIZER_FILE`` in the folder that the variable ``TOKENIZER_DIR`` names."""
+    path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), TOKENIZER_FILE)
+    if "TOKENIZER_DIR" not in os.environ or not os.path.isfile(path):
+        raise FileNotFoundError(f"Set TOKENIZER_DIR to a folder that holds {TOKENIZER_FILE}.")
+    return path
+
+
 def statement(name: str) -> str:
     """The DuckDB statement beside a query of this name, over views of tables with unique ids."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
+def _rule_ledger(docs: DataFrame, folder: str | None) -> DataFrame:
+    """The ledger in ``folder``. The rules are evaluated only if it does not hold a complete one yet."""
+    tables = StageTables(folder or new_folder(docs.sparkSession, "rule-ledger"), docs)
+    return tables.table("ledger", lambda _: quality_rules.rule_ledger(docs.select("doc_id", "text")).drop("text"))
+
+
 def _in_fold(fold: int, of: int) -> str:
     """Whether a document's id falls into one of so many folds. A null id is in none."""
     return f"(crc32(binary(string(doc_id))) % {of} <=> {fold})"

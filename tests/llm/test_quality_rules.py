@@ -113,3 +113,15 @@ def test_a_filter_on_the_verdict_still_measures_once_without_python_or_a_shuffle
 def test_no_documents(spark, corpus):
     assert queries.quality_verdicts(spark, corpus()).collect() == []
     assert queries.rule_ablations(spark, corpus()).collect() == []
+
+
+def test_ablations_read_the_ledger_that_the_verdicts_left_and_no_text(spark, corpus, tmp_path, monkeypatch):
+    folder, out_dir = corpus(documents=list(enumerate([*JUNK.values(), CLEAN]))), f"{tmp_path}/ledger"
+    n_kept = queries.quality_verdicts(spark, folder, out_dir).where("kept").count()
+    monkeypatch.delattr("platewise.llm.quality_rules.rule_ledger")
+    found = queries.rule_ablations(spark, folder, out_dir)
+
+    assert {row.n_kept for row in found.collect() if row.policy == STANDARD.version} == {n_kept}
+    assert all("/ledger/" in file for file in found.inputFiles())
+    with pytest.raises(FileExistsError, match="same input"):
+        queries.rule_ablations(spark, corpus(documents=[(1, CLEAN)]), out_dir)
