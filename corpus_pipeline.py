@@ -4,15 +4,21 @@ Each stage takes the session, the documents that the stage before it kept and th
 return the columns of ``documents`` and leave out any others. An empty table passes through every stage.
 """
 
+import inspect
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platewise.llm.corpus import DOCUMENT_COLUMNS, Corpus
 from platewise.llm.decontamination import with_contamination
 from platewise.llm.jaccard_join import drop_near_duplicates
 from platewise.llm.language_id import fit_languages, with_language
 from platewise.llm.mixing import mix
-from platewise.llm.queries import STANDARD_MIXTURE, stored_token_digests
-from platewise.scaling.checkpoints import Steps, stored_copy
+from platewise.llm.queries import STANDARD_MIXTURE, stored_token_digests, tokenizer_file
+from platewise.llm.stages import StageTables
+from platewise.scaling.checkpoints import new_folder
 
 MIN_LANGUAGE_SHARE = 0.5
 
@@ -54,9 +60,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a token store and return ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` as read back from it.
 
-    Every row is stored, so a document that the mix took twice is there twice. A null text is only the end id.
+    The column ``store`` names its folder. Every row is stored, so a document that the mix took twice is there twice.
+    A null text is only the end id.
     """
-    return stored_token_digests(docs, out_dir)
+    store = out_dir or new_folder(spark, "token-store")
+    return stored_token_digests(docs, store).withColumn("store", F.lit(store))
 
 
 STAGES = [
@@ -68,14 +76,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, **options: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply all stages to the folder's ``documents``, each reading the Parquet table that the one before it wrote.
 
-    The ``options`` go to the last stage. Without an ``out_dir``, its token store lies under ``spark.checkpoint.dir``.
+    The tables and the token store stay in ``out_dir``, by default a new folder under ``spark.checkpoint.dir``. A run
+    with the same ``out_dir`` skips the stages that are complete. A missing table or tokenizer, or an ``out_dir`` that
+    was used for anything else, is an error before any work is done.
     """
-    *filters, (_, last) = STAGES
-    docs, stored = Corpus(spark, sf_dir).documents, None
-    with Steps(spark) as steps:
-        for _, stage in filters:
-            docs = stored = steps.store(stage(spark, docs, sf_dir), replacing=stored)
-        return stored_copy(last(spark, docs, sf_dir, **options))
+    corpus = Corpus(spark, sf_dir)
+    tokenizer_file()
+    tables = StageTables(out_dir or new_folder(spark, "pipeline"), corpus.documents, corpus.benchmark)
+    docs = corpus.documents
+    for name, stage in STAGES:
+        try:
+            docs = tables.table(name, partial(_apply, stage, spark, docs, sf_dir))
+        except Exception as error:
+            error.add_note(f"To go on at the stage {name}, run again with out_dir={tables.folder!r}.")
+            raise
+    return docs
+
+
+def _apply(stage: Callable[..., DataFrame], spark: SparkSession, docs: DataFrame, sf_dir: str, files: str) -> DataFrame:
+    writes_files = "out_dir" in inspect.signature(stage).parameters
+    return stage(spark, docs, sf_dir, out_dir=files) if writes_files else stage(spark, docs, sf_dir)
