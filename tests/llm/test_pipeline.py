@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from platewise.llm.corpus import DOCUMENT_COLUMNS
+from platewise.llm.token_store import read_token_store
 from tests.llm.support import LANGUAGES, documents, odd_rows, prose, with_clashes
 from tests.support.compare import assert_same_rows
 
@@ -18,6 +19,10 @@ PLANTED = [
 ]
 
 
+def stop(*arguments):
+    raise OSError("stopped for the test")
+
+
 def test_each_stage_removes_what_it_should_and_nothing_else(spark, corpus, tmp_path, tokenizer_dir):
     rows = CLEAN + PLANTED + odd_rows()
     folder, docs = corpus(documents=rows, benchmark=[(1, ITEM)]), documents(spark, rows)
@@ -33,7 +38,31 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, corpus, tmp_p
     assert identified - distinct == Counter([100, 101, 906])
     assert distinct - clean == Counter([102])
     assert mixed == stored and mixed <= clean + clean and mixed.total() > clean.total()
-    assert_same_rows(corpus_pipeline.run(spark, folder).collect(), docs.collect())
+    assert_same_rows(corpus_pipeline.run(spark, folder).drop("store").collect(), docs.drop("store").collect())
+
+
+def test_a_run_that_stopped_while_writing_tokens_goes_on_there(spark, corpus, tmp_path, tokenizer_dir, monkeypatch):
+    folder, out_dir = corpus(documents=CLEAN + PLANTED, benchmark=[(1, ITEM)]), f"{tmp_path}/out"
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="at the stage token_ids, run again"):
+        patch.setattr("platewise.llm.token_store._with_global_starts", stop)
+        corpus_pipeline.run(spark, folder, out_dir)
+
+    *earlier, last = corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*((name, stop) for name, _ in earlier), last])
+    digests = corpus_pipeline.run(spark, folder, out_dir).collect()
+    [store] = {row.store for row in digests}
+    assert store == f"{out_dir}/token_ids/attempt-2/files"
+    mixed = spark.read.parquet(f"{out_dir}/source_mix/attempt-1/rows").select("doc_id").collect()
+    assert_same_rows(read_token_store(spark, store).select("doc_id").collect(), mixed)
+
+
+def test_a_used_folder_or_a_missing_tokenizer_is_noticed_first(spark, corpus, tokenizer_dir, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stop)])
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, corpus(), out_dir=corpus())
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(FileNotFoundError, match="TOKENIZER_DIR"):
+        corpus_pipeline.run(spark, corpus())
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))

@@ -9,7 +9,7 @@ import pytest
 from platewise.llm import queries
 from platewise.llm.boosting import Boosting, grow_forest
 from platewise.llm.measurements import with_measurements
-from platewise.llm.quality_classifier import fit_quality, with_quality
+from platewise.llm.quality_classifier import STATISTICS, fit_quality, with_quality
 from tests.llm.support import documents, odd_rows, prose
 from tests.support.awkward import frame
 
@@ -44,6 +44,41 @@ def test_descending_all_trees_at_once_equals_walking_each(forest):
     assert forest.probabilities(samples) == pytest.approx([walk(sample) for sample in samples])
 
 
+def boost_plainly(samples, targets, settings):
+    """The chances of the samples themselves, from trying every split of every node without any histogram."""
+
+    def leaves(rows, depth):
+        def worth(some):
+            return slopes[some].sum() ** 2 / (weights[some].sum() + settings.l2)
+
+        splits = [(rows[own <= top], rows[own > top]) for own in samples[rows].T for top in np.unique(own)[:-1]]
+        splits = [halves for halves in splits if min(weights[half].sum() for half in halves) >= settings.min_weight]
+        best = max(splits, key=lambda halves: sum(map(worth, halves)), default=[rows]) if depth else [rows]
+        is_better = sum(map(worth, best)) > worth(rows) + 1e-9
+        return [leaf for half in best for leaf in leaves(half, depth - 1)] if is_better else [rows]
+
+    margins = np.full(len(targets), np.log((targets.sum() + 1) / (len(targets) - targets.sum() + 1)))
+    for _ in range(settings.n_trees):
+        chances = 1 / (1 + np.exp(-margins))
+        slopes, weights = chances - targets, chances * (1 - chances)
+        for rows in leaves(np.arange(len(targets)), settings.depth):
+            margins[rows] -= settings.learning_rate * slopes[rows].sum() / (weights[rows].sum() + settings.l2)
+    return 1 / (1 + np.exp(-margins))
+
+
+def test_the_whole_query_equals_boosting_with_an_exhaustive_split_search(spark, corpus):
+    chance, ids = np.random.default_rng(3), [n for n in range(45) if zlib.crc32(str(n).encode()) % 3 != 1]
+    rows = [(n, prose(n, 20 + n).replace(" ", "! ", n % 7).replace(".", ",\n", n % 3)) for n in ids]
+    # Many labels for each document give targets without ties, so that one split is the best.
+    votes = {n: (chance.random(31 + n) < chance.random()).astype(int).tolist() for n in ids}
+    folder = corpus(documents=rows, labels=[(n, vote) for n in ids for vote in votes[n]])
+
+    statistics = with_measurements(documents(spark, rows)).selectExpr(*STATISTICS).collect()
+    expected = boost_plainly(np.array(statistics), np.array([np.mean(votes[n]) for n in ids]), Boosting())
+    found = {row.doc_id: row.score for row in queries.quality_scores(spark, folder).collect()}
+    assert found == pytest.approx(dict(zip(ids, expected)))
+
+
 def test_odd_documents_and_labels(spark):
     texts = [prose(n, 60) if n % 2 else prose(n, 60).replace(" ", "$$$ ") for n in range(40)]
     labels = [(n, n % 2) for n in range(40)] + [(1, 1), (2, None), (None, 0), (12345, 0)]
