@@ -54,6 +54,7 @@ def data_dirs(tmp_path_factory):
         {"small": str(Path(root, "sf0.001")), "medium": str(Path(root, "sf0.01"))} if root else {},
         awkward=awkward.write_tables(tmp_path_factory.mktemp("awkward"), awkward.tables()),
         worked=awkward.write_tables(tmp_path_factory.mktemp("worked"), worked.TABLES),
+        untidy=awkward.write_tables(tmp_path_factory.mktemp("untidy"), worked.UNTIDY_TABLES),
         empty=awkward.write_tables(tmp_path_factory.mktemp("empty"), {}),
     )
 

@@ -56,3 +56,22 @@ TABLES = {
         *[(11, 2, WEEK_2, JAN_20, 20), (11, 1, WEEK_2, JAN_20, None), (99, 1, WEEK_2, JAN_20, -1)],
     ],
 }
+
+# Two more, with unknown ingredients and outdated costs. Eggs double in price every month, and June has no list.
+UNTIDY_TABLES = {
+    "carbon_factors": TABLES["carbon_factors"],
+    "price_lists": [*((month, 1, datetime(2025, month, 6)) for month in (1, 2, 3, 4, 5, 7)), (8, 2, JAN_13)],
+    "prices": [
+        *((month, 1, "Egg", 0.005 * 2**month) for month in (1, 2, 3, 4, 5, 7)),
+        *[(1, 2, "Pasta", 0.02), (8, 1, "Egg", 0.03)],
+    ],
+    "menus": [(1, 1, "lunch", 1, JAN_6), (2, 2, "lunch", None, JAN_6), (3, 2, "lunch", None, datetime(2025, 2, 3))],
+    "dishes": [
+        (1, 1, "Penne", 10.0, *slot("Pasta", 0.01), *slot("Egg", 0.02)),
+        (1, 2, " penne", 8.0, *slot("Pasta", 0.021), *slot("Saffron")),
+        (1, 3, "Flan", 5.0, *slot("Egg", 0.0), *slot("egg"), *slot("Saffron")),
+        (1, 4, "Ragu", 8.0, *slot("Pasta"), *NO_SLOT, *NO_SLOT, *slot("Beef", 0.03)),
+        (2, 1, "Penne", 99.0, *slot(" ")),
+        (3, 1, "PENNE", 8.0, *slot("Beef", 0.04)),
+    ],
+}
