@@ -1,5 +1,7 @@
 """Successive uploads of one menu: those that share a venue and a file name."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from platewise.functions.columns import named
@@ -21,7 +23,14 @@ def current_menus(menus: DataFrame) -> DataFrame:
 
 
 def menu_revision_diff(analysis: DataFrame, menus: DataFrame) -> DataFrame:
-    """The dishes added, removed or changed in price, cost or footprint since each upload's predecessor.
+    """The dishes added, removed or changed in price, cost or footprint since each upload's predecessor."""
+    unchanged = " AND ".join(f"old_{name} <=> new_{name}" for name in _COMPARED)
+    return successive_dishes(analysis, menus, _COMPARED).where(f"change <> 'changed' OR NOT ({unchanged})")
+
+
+def successive_dishes(analysis: DataFrame, menus: DataFrame, compared: Mapping[str, str]) -> DataFrame:
+    """The named dishes of each upload beside those of its predecessor, with ``old_NAME`` and ``new_NAME`` for each name
+    and column in ``compared``. ``change`` is ``added``, ``removed``, or ``changed`` for any dish that both have.
 
     Dishes pair by name, and the second dish of a name with the second, so moving rows changes nothing.
     """
@@ -33,7 +42,8 @@ def menu_revision_diff(analysis: DataFrame, menus: DataFrame) -> DataFrame:
         neighbours.where("coalesce(before, after) IS NOT NULL").selectExpr("menu_id", "before", "after")
     )
 
-    dishes = analysis.where("dish_name IS NOT NULL").selectExpr(*DISH_KEY, "dish_name", *_COMPARED.values())
+    columns = dict.fromkeys([*DISH_KEY, "dish_name", *compared.values()])
+    dishes = analysis.where("dish_name IS NOT NULL").select(*columns)
     dishes = numbered(
         lookup(dishes, neighbours, ["menu_id"], "inner"), ["menu_id", "dish_name"], ["row_no"], "occurrence"
     )
@@ -42,18 +52,13 @@ def menu_revision_diff(analysis: DataFrame, menus: DataFrame) -> DataFrame:
     sides = dishes.selectExpr(
         "dish_name",
         "occurrence",
-        *_COMPARED.values(),
+        *compared.values(),
         "stack(2, 'new', menu_id, before, 'old', after, menu_id) AS (side, menu_id, previous_menu_id)",
     ).where("menu_id IS NOT NULL AND previous_menu_id IS NOT NULL")
     values = {
         f"{side}_{name}": f"max({column}) FILTER (WHERE side = '{side}')"
-        for name, column in _COMPARED.items()
+        for name, column in compared.items()
         for side in ("old", "new")
     }
-    unchanged = " AND ".join(f"old_{name} <=> new_{name}" for name in _COMPARED)
     change = "CASE WHEN count(*) = 2 THEN 'changed' WHEN bool_or(side = 'new') THEN 'added' ELSE 'removed' END"
-    return (
-        sides.groupBy("menu_id", "dish_name", "occurrence", "previous_menu_id")
-        .agg(*named(change=change, **values))
-        .where(f"change <> 'changed' OR NOT ({unchanged})")
-    )
+    return sides.groupBy("menu_id", "dish_name", "occurrence", "previous_menu_id").agg(*named(change=change, **values))

@@ -17,6 +17,8 @@ from platewise.scaling.ordered import last_known, ordered_groups
 from platewise.schema import DISH_KEY, STANDARD_SLOTS, slot_numbers
 
 SALE = [*DISH_KEY, "week_start"]
+UNBOOKED_REASON = """CASE WHEN venue_id IS NULL THEN 'unregistered_menu' WHEN total_cost IS NULL THEN 'unknown_dish'
+    WHEN selling_price IS NULL THEN 'no_selling_price' END"""
 _WEEK = ["venue_id", "week_start"]
 _CATEGORIES = ("dog", "puzzle", "plowhorse", "star")
 _SLOTS = slot_numbers(STANDARD_SLOTS)
@@ -80,9 +82,8 @@ def book_sales(
         *(f"{field}_{slot}" for slot in _SLOTS for field in ("qty_g", "unit_cost")),
     )
     sales = final_sales(dish_sales).join(analysis, DISH_KEY, "left")
-    reason = """CASE WHEN venue_id IS NULL THEN 'unregistered_menu' WHEN total_cost IS NULL THEN 'unknown_dish'
-        WHEN selling_price IS NULL THEN 'no_selling_price' END AS reason"""
-    sales = stored_copy(lookup(sales, menus.select("menu_id", "venue_id"), ["menu_id"]).selectExpr("*", reason))
+    sales = lookup(sales, menus.select("menu_id", "venue_id"), ["menu_id"])
+    sales = stored_copy(sales.selectExpr("*", f"{UNBOOKED_REASON} AS reason"))
 
     booked = sales.where("reason IS NULL")
     cost = " + ".join(line_cost(f"qty_g_{slot}", f"coalesce(quote_{slot}, unit_cost_{slot})") for slot in _SLOTS)
@@ -160,22 +161,27 @@ def profit_bridge(booked: DataFrame) -> DataFrame:
     )
 
 
+def quotes_at_week_end(wanted: DataFrame, venue_quotes: DataFrame) -> DataFrame:
+    """The last ``quote`` for each distinct ``venue_id``, ``week_start`` and ``ingredient`` that has one.
+
+    The ends of the weeks and the quotes form one timeline per venue and name, along which the latest quote is
+    carried forward. A quote sent at the very moment when a week ends comes after it.
+    """
+    ends = wanted.selectExpr(*_WEEK, "ingredient", "CAST(week_start + 7 AS TIMESTAMP_NTZ) AS uploaded_at")
+    events = ends.unionByName(venue_quotes, allowMissingColumns=True)
+    timeline = ordered_groups(events, ["venue_id", "ingredient"], ["uploaded_at", "week_start", "price_list_id"])
+    in_force = timeline.add(quote=last_known("price_per_g")).where("week_start IS NOT NULL AND quote IS NOT NULL")
+    return in_force.rows().select(*_WEEK, "ingredient", "quote")
+
+
 def _sold(amount: str) -> str:
     return f"sum(portions * {hundredths(amount)})"
 
 
 def _quotes_in_force(sales: DataFrame, venue_quotes: DataFrame) -> DataFrame:
-    """``quote_1`` and so on, for the sales that have any.
-
-    The ends of the weeks and the quotes form one timeline per venue and name, along which the latest quote is
-    carried forward. A quote sent at the very moment when a week ends comes after it.
-    """
+    """``quote_1`` and so on, for the sales that have any."""
     keys = ", ".join(f"{slot}, key_{slot}" for slot in _SLOTS)
     lines = sales.selectExpr(*SALE, "venue_id", f"stack({len(_SLOTS)}, {keys}) AS (slot, ingredient)")
     lines, request = lines.where("ingredient IS NOT NULL"), [*_WEEK, "ingredient"]
-    ends = lines.select(*request).distinct().selectExpr("*", "CAST(week_start + 7 AS TIMESTAMP_NTZ) AS uploaded_at")
-    events = ends.unionByName(venue_quotes, allowMissingColumns=True)
-    timeline = ordered_groups(events, ["venue_id", "ingredient"], ["uploaded_at", "week_start", "price_list_id"])
-    in_force = timeline.add(quote=last_known("price_per_g")).where("week_start IS NOT NULL AND quote IS NOT NULL")
-    quoted = lookup(lines, in_force.rows().select(*request, "quote"), request, "inner")
+    quoted = lookup(lines, quotes_at_week_end(lines.select(*request).distinct(), venue_quotes), request, "inner")
     return quoted.groupBy(*SALE).agg(*named(**{f"quote_{slot}": slot_value("quote", slot) for slot in _SLOTS}))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.operators import remedies, scenarios, sub_recipes
+from platewise.operators import remedies, scenarios, sub_recipes, swaps
 from platewise.plans.inputs import analysis_of, costs_of
 from platewise.sources.tables import Tables
 
@@ -78,3 +78,9 @@ def carbon_cut_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def lower_carbon_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each high-carbon dish, a greener one on its menu that sells for no more and earns no less."""
     return remedies.lower_carbon_alternatives(analysis_of(spark, data_dir))
+
+
+def recipe_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each flagged dish, a swap of one ingredient that other recipes vouch for and that clears its warnings."""
+    tables = Tables(spark, data_dir)
+    return swaps.recipe_swaps(tables.dishes, tables.prices, tables.carbon_factors, tables.menus)

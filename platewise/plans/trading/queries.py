@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.operators import sales
-from platewise.plans.inputs import analysis_of
+from platewise.operators import price_changes, sales, usage
+from platewise.plans.inputs import analysis_of, costs_of, quotes_of
 from platewise.scaling.checkpoints import new_folder
 from platewise.sinks.tables import publish
 from platewise.sources.tables import Tables
@@ -27,5 +27,18 @@ def profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.profit_bridge(_books(Tables(spark, data_dir)).booked)
 
 
+def price_change_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each change of a selling price did to portions and profit, and how sensitive each venue's guests are."""
+    tables = Tables(spark, data_dir)
+    return price_changes.price_change_effects(costs_of(spark, data_dir), tables.menus, tables.dish_sales)
+
+
+def weekly_ingredient_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grams, spend and footprint of each ingredient that each venue's weekly sales used, preparations included."""
+    tables, quotes = Tables(spark, data_dir), quotes_of(spark, data_dir)
+    contents = usage.portion_contents(tables.dishes)
+    return usage.weekly_ingredient_usage(tables.dish_sales, contents, tables.menus, quotes, tables.carbon_factors)
+
+
 def _books(tables: Tables, factors: DataFrame | None = None) -> sales.Books:
     return sales.book_sales(tables.dish_sales, tables.dishes, tables.menus, tables.prices, tables.price_lists, factors)
