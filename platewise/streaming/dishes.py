@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.functions.columns import named, sums
 from platewise.functions.metrics import STANDARD_LIMITS, Limits
 from platewise.operators.analysis import analyze_dishes, dish_warnings
-from platewise.operators.menu_figures import AVERAGES, additive_totals, menu_totals
+from platewise.operators.menu_figures import AVERAGES, menu_totals
 from platewise.operators.prices import prices_used_by, standing_prices
 from platewise.scaling.joins import lookup, rows_for
 from platewise.schema import DISH_KEY
 from platewise.streaming.job import Keep, StreamingJob
+from platewise.streaming.stateful import StatefulJob
 
 
 class DishJob(StreamingJob):
@@ -51,20 +51,31 @@ class FlagAlerts(DishJob):
         return self.table("alerts").read()
 
 
-class MenuObservations(DishJob):
-    """Keeps each menu's counts, means and worst-margin dish in the table ``menus``."""
+class MenuObservations(DishJob, StatefulJob):
+    """Keeps each menu's counts, means and worst-margin dish in the table ``menus``.
 
-    LAYOUTS = {"menus": {"keys": ["menu_id"]}}
+    State is a key for each dish, and a few totals for each menu that are summed in every task before they meet.
+    """
 
-    def apply(self, batch: DataFrame, batch_id: int, keep: Keep) -> None:
-        worst = "min(struct(margin_pct, row_no)) FILTER (WHERE margin_pct IS NOT NULL)"
-        totals = keep(menu_totals(self.analyze(batch, keep), self.limits, worst=worst))
-        combined = [*sums(additive_totals()), *named(worst="min(worst)")]
-        self.table("menus").merge(totals, batch_id, lambda parts: parts.groupBy("menu_id").agg(*combined))
+    TABLE = "menus"
+    LAYOUTS = {TABLE: {"keys": ["menu_id"]}}
+    FIGURES = ["selling_price", "total_cost", "co2e_kg", "margin_pct"]
+    ARRIVALS = f"menu_id BIGINT, row_no BIGINT, {', '.join(f'{name} DOUBLE' for name in FIGURES)}"
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Repeated rows are dropped later, together with the repeated arrivals of a batch that was redone."""
+        return stream
+
+    def arrivals(self, batch: DataFrame, batch_id: int, keep: Keep) -> DataFrame:
+        return self.analyze(batch, keep).select(*DISH_KEY, *self.FIGURES)
+
+    def fold(self, arrivals: DataFrame) -> DataFrame:
+        worst = "min(if(margin_pct IS NULL, NULL, struct(margin_pct, row_no)))"
+        return menu_totals(arrivals.dropDuplicates(DISH_KEY), self.limits, worst=worst)
 
     def result(self) -> DataFrame:
         return (
-            self.table("menus")
+            self.table(self.TABLE)
             .read()
             .selectExpr(
                 "menu_id",

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from platewise.scaling.checkpoints import Steps
 from platewise.sinks.stored_table import StoredTable
@@ -37,6 +37,7 @@ class StreamingJob(ABC):
     """
 
     LAYOUTS: ClassVar[dict[str, dict]] = {}
+    OUTPUT_MODE: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -45,14 +46,14 @@ class StreamingJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Work off what has arrived and stop, or with ``every``, such as ``"1 minute"``, keep running."""
-        writer = (
-            self.prepare(*streams)
-            .writeStream.foreachBatch(self._run_batch)
-            .option("checkpointLocation", f"{self.folder}/progress")
-            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        )
+        writer = self.prepare(*streams).writeStream.outputMode(self.OUTPUT_MODE).foreachBatch(self._run_batch)
+        return self.start_query(writer, "progress", every)
+
+    def start_query(self, writer: DataStreamWriter, progress: str, every: str | None) -> StreamingQuery:
+        """Start one query, which saves its progress and state in the job's folder of this name."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
         with _default_settings(self.spark, _STATE_SETTINGS):
-            return writer.start()
+            return writer.option("checkpointLocation", f"{self.folder}/{progress}").trigger(**trigger).start()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the plan."""
