@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewise import schema
 from platewise.jobs.archive import MonthlyArchive
+from platewise.plans.inputs import analysis_of
 from platewise.scaling.checkpoints import new_folder
 from platewise.sources.tables import Tables
 from platewise.streaming.backfill import arrival_cutoffs, backfill
 from platewise.streaming.dishes import FlagAlerts, MenuObservations
 from platewise.streaming.menus import CurrentMenus, WeeklyFlags
 from platewise.streaming.prices import Recosting, VenuePrices
+from platewise.streaming.sales import SalesJournal
 from platewise.streaming.workbooks import WorkbookUploads
 
 
@@ -74,3 +76,10 @@ def stream_weekly_flags(spark: SparkSession, data_dir: str, output: str | None =
     folder = output or new_folder(spark, "weekly-flags")
     job = WeeklyFlags(spark, folder, tables.dishes, tables.prices, tables.carbon_factors)
     return backfill(job, (tables.menus, schema.MENUS))
+
+
+def stream_sales_journal(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """How each day's till reports and corrections restated each venue's weeks, and the profit known by then."""
+    tables = Tables(spark, data_dir)
+    job = SalesJournal(spark, output or new_folder(spark, "sales-journal"), analysis_of(spark, data_dir), tables.menus)
+    return backfill(job, (tables.dish_sales, schema.DISH_SALES))

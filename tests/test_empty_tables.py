@@ -16,14 +16,18 @@ EAGER_QUERIES = [
     "menu_chart_tables",
     "menu_families",
     "predict_high_co2e_from_name",
+    "price_change_effects",
     "profit_bridge",
+    "recipe_swaps",
     "report_workbook_uploads",
     "stream_flag_alerts",
     "stream_recost_on_price_arrival",
+    "stream_sales_journal",
     "sub_recipe_rollup",
     "suggest_selling_prices",
     "upsert_current_menus",
     "venue_price_levels",
+    "weekly_ingredient_usage",
 ]
 
 

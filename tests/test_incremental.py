@@ -6,14 +6,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from platewise import schema
+from platewise import analyze_dishes, schema
 from platewise.folders import Folder
 from platewise.jobs.archive import MonthlyArchive
+from platewise.sinks.stored_table import StoredTable
 from platewise.streaming.backfill import backfill
 from platewise.streaming.dishes import FlagAlerts, MenuObservations
 from platewise.streaming.job import read_stream
 from platewise.streaming.menus import CurrentMenus, WeeklyFlags
 from platewise.streaming.prices import Recosting, VenuePrices
+from platewise.streaming.sales import SalesJournal
 from platewise.streaming.workbooks import WorkbookUploads
 from tests.support import workbooks
 from tests.support.awkward import arrow_table, frame
@@ -116,7 +118,7 @@ def test_a_job_can_keep_running_and_take_one_file_a_batch(spark, tmp_path):
     finally:
         query.stop()
     assert contents(job.result()) == [(7, "Egg", 1, 0.2, None, None)]
-    assert job.table("prices").next_batch_id() == 2
+    assert job.table("set_aside").next_batch_id() == 2
 
 
 def test_a_dish_is_stored_at_once_and_follows_its_prices(spark, tmp_path, deliver):
@@ -131,6 +133,56 @@ def test_a_dish_is_stored_at_once_and_follows_its_prices(spark, tmp_path, delive
     assert pq.read_table(max(tmp_path.glob("job/dishes/commit=*")))["row_no"].to_pylist() == [1]
 
 
+@pytest.mark.parametrize("kind", [MenuObservations, VenuePrices, Recosting])
+def test_a_batch_of_scattered_keys_touches_only_their_state(spark, tmp_path, monkeypatch, kind):
+    all_ids, scattered = range(20_000), range(7, 20_000, 20)
+    menus = frame(spark, schema.MENUS, [(n, n, "a.xlsx", n, JANUARY) for n in all_ids])
+    job, apply = kind(spark, tmp_path / "job", menus), kind.apply
+
+    def run(ids, row_no):
+        sources = {
+            "dishes": (schema.DISHES, [(n, row_no, *PENNE) for n in ids if kind is MenuObservations or row_no == 1]),
+            "prices": (schema.PRICES, [(n, row_no, "Pasta", row_no / 100) for n in ids]),
+        }
+        names = {MenuObservations: ["dishes"], VenuePrices: ["prices"]}.get(kind, sources)
+        for name in names:
+            (tmp_path / name).mkdir(exist_ok=True)
+            pq.write_table(arrow_table(*sources[name]), tmp_path / name / f"{row_no}.parquet")
+        relay = job.start(*(read_stream(spark, tmp_path / name, sources[name][0]) for name in names))
+        relay.awaitTermination()
+        return [state.numRowsUpdated for query in relay.queries for state in query.lastProgress.stateOperators]
+
+    with monkeypatch.context() as patch:
+        patch.delattr(StoredTable, "_rows_of")
+        run(all_ids, row_no=1)
+        # The arrivals are handed on twice, as by a batch that was redone.
+        patch.setattr(kind, "apply", lambda *arguments: [apply(*arguments) for _ in range(2)])
+        n_updated = run(scattered, row_no=2)
+
+    assert min(n_updated) == len(scattered) and max(n_updated) <= 2 * 4 * len(scattered)
+    assert pq.read_table(max(tmp_path.glob(f"job/{job.TABLE}/commit=*"))).num_rows == len(scattered)
+    is_changed = {MenuObservations: "n_dishes = 2", VenuePrices: "price_per_g = 0.02", Recosting: "total_cost = 2"}
+    assert [row[0] for row in contents(job.result().where(is_changed[kind]))] == list(scattered)
+
+
+def test_a_late_report_turns_its_successor_into_a_correction(spark, tmp_path, deliver):
+    analysis = analyze_dishes(frame(spark, schema.DISHES, [(1, 1, *STEAK), (1, 2, "Water")]))
+    job, week = SalesJournal(spark, tmp_path / "job", analysis, frame(spark, schema.MENUS, [(1, 7)])), JANUARY.date()
+    first = [(1, 1, week, MARCH, 3), (1, 2, week, MARCH, 5)]
+    assert deliver(job, (schema.DISH_SALES, first)) == [(7, week, MARCH.date(), 1, 0, 3, 3000, 1800, 1620, 1200)]
+
+    late = [*first, (1, 1, week, FEBRUARY, 10), (1, 9, week, MARCH, None), (2, 1, week, MARCH, 1)]
+    assert deliver(job, (schema.DISH_SALES, late), stop_at="journal") == [
+        (7, week, FEBRUARY.date(), 1, 0, 10, 10_000, 6000, 5400, 4000),
+        (7, week, MARCH.date(), 0, 1, -7, -7000, -4200, -3780, 1200),
+    ]
+    assert contents(job.table("unbooked").read()) == [
+        (1, 2, week, MARCH, 5, "no_selling_price"),
+        (1, 9, week, MARCH, None, "unknown_dish"),
+        (2, 1, week, MARCH, 1, "unregistered_menu"),
+    ]
+
+
 def test_an_empty_upload_wins_and_an_older_one_cannot_refill_it(spark, tmp_path, deliver):
     dishes = frame(spark, schema.DISHES, [(1, 1, *STEAK), (1, 2, *PENNE), (2, 1, *PENNE), (4, 1, *PENNE)])
     job = CurrentMenus(spark, tmp_path / "job", dishes)
