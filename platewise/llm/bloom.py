@@ -52,7 +52,7 @@ class BloomFilter:
 
 
 def sparse_lookup(rows: DataFrame, table: DataFrame, key: str, how: str, store: Store = stored_copy) -> DataFrame:
-    """A ``left`` or ``inner`` join of wide rows with a stored table that few of them match.
+    """A ``left``, ``inner``, ``semi`` or ``anti`` join of wide rows with a stored table that few of them match.
 
     A small table is broadcast. For a larger one, only the rows that pass its Bloom filter are shuffled.
     """
@@ -62,7 +62,7 @@ def sparse_lookup(rows: DataFrame, table: DataFrame, key: str, how: str, store:
     # A generated column is computed once; the optimizer would copy any other into each of its uses.
     rows = rows.selectExpr("*", f"explode(array(xxhash64({key}))) AS {hashed}")
     joined = lookup(bloom.possible(rows, hashed), table, [key], how)
-    if how == "left":
+    if how in ("left", "anti"):
         joined = joined.unionByName(bloom.impossible(rows, hashed), allowMissingColumns=True)
     return joined.drop(hashed)
 

@@ -28,11 +28,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.columns import named
+from platewise.llm.bloom import sparse_lookup
 from platewise.llm.expressions import TEXT, unused_name
 from platewise.llm.shingles import parity_bitmap, shingle_set
 from platewise.scaling.checkpoints import Steps, stored_copy
 from platewise.scaling.components import with_component
-from platewise.scaling.joins import broadcast_if_small, lookup, tiled_join
+from platewise.scaling.joins import lookup, tiled_join
 
 # Tells rows apart unless they are repeats, also where ids are null or reused.
 _ROW_KEY = f"named_struct('no_id', doc_id IS NULL, 'doc_id', doc_id, 'text_hash', xxhash64({TEXT}))"
@@ -83,11 +84,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         by_key = members.groupBy("key").agg(*named(stays="any(key = leader)", n_rows="count(*)"))
         special = stored_copy(by_key.where("NOT stays OR n_rows > 1"))
     key = unused_name(docs, "key")
-    keyed, special = docs.selectExpr("*", f"{_ROW_KEY} AS {key}"), broadcast_if_small(special)
-    kept = keyed.join(special.selectExpr(f"key AS {key}"), key, "anti")
+    keyed = docs.selectExpr("*", f"{_ROW_KEY} AS {key}")
+    kept = sparse_lookup(keyed, special.selectExpr(f"key AS {key}"), key, "anti")
     repeated = special.where("stays").selectExpr(f"key AS {key}")
     if not repeated.isEmpty():
-        kept = kept.unionByName(lookup(keyed, repeated, [key], "semi").dropDuplicates([key]))
+        kept = kept.unionByName(sparse_lookup(keyed, repeated, key, "semi").dropDuplicates([key]))
     return kept.drop(key)
 
 
@@ -189,8 +190,9 @@ class _Join:
         return classes.where(may_link).select("fingerprint", "key")
 
     def _whole_sets(self) -> DataFrame:
-        texts = self._docs.join(broadcast_if_small(self.nodes.select("key", "node")), "key").dropDuplicates(["node"])
-        return texts.select("node", shingle_set(self._similarity.width)["shingles"].alias("shingles"))
+        texts = sparse_lookup(self._docs, self.nodes.select("key", "node"), "key", "inner", self._steps.store)
+        shingles = shingle_set(self._similarity.width)["shingles"].alias("shingles")
+        return texts.dropDuplicates(["node"]).select("node", shingles)
 
     def _in_rarity_order(self, sets: DataFrame) -> DataFrame:
         """The shingles that each node has in ``common`` with any other, and what the filters need to know of them.

@@ -10,6 +10,7 @@ from platewise.llm.jaccard_join import Similarity, drop_near_duplicates, near_du
 from platewise.scaling.checkpoints import Steps
 from tests.llm.support import ascii_lower, documents, odd_rows, prose, words_of
 from tests.support.compare import assert_same_rows
+from tests.support.metrics import measured
 from tests.support.plain import components
 
 
@@ -92,6 +93,13 @@ def test_a_large_family_takes_a_linear_number_of_comparisons_and_one_of_it_stays
     assert sum(n_pairs) < 5 * len(family)
 
 
+def test_without_broadcasts_the_texts_that_stay_are_not_shuffled(as_if_huge):
+    rows = [(n, passage(n, 9)) for n in range(2_000)]
+    kept = drop_near_duplicates(documents(as_if_huge, [*rows, rows[0], (None, rows[1][1]), (2_000, rows[2][1])]))
+    assert_same_rows([row[:2] for row in kept.collect()], rows)
+    assert 0 < sum(measured(kept, "Exchange", "shuffleRecordsWritten")) < 50
+
+
 def test_texts_that_share_a_template_without_linking_are_never_paired(spark, monkeypatch):
     tiled_join, n_pairs = jaccard_join.tiled_join, []
 
