@@ -59,7 +59,7 @@ _LABELS = {
 _NOT_OF_THE_STORY = (Standing.FURNITURE, Standing.SUSPECT, Standing.OUTSIDE)
 
 _WORD = re.compile(r"\w+")
-_COPYRIGHT = re.compile(r"©|(?:copyright|\(c\))\W+(?:\(c\) )?\d{4}\b", re.IGNORECASE)
+_COPYRIGHT = re.compile(r"©|(?:copyright|\(c\))\W+(?:\(c\) )?\d{4}\b|^copyright\b.*rights reserved", re.IGNORECASE)
 
 
 @dataclass(frozen=True)

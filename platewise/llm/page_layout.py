@@ -45,6 +45,7 @@ class Worth(NamedTuple):
 _FURNITURE, _UNDECLARED, _MAIN, _ARTICLE = range(4)
 # The most blocks that a date, a byline or a trail of links takes up beside a title. A menu has more.
 _BYLINE_BLOCKS = 2
+_AT_HOME_IN_HEADERS = HEADINGS | {"th"}
 
 
 class _Context(NamedTuple):
@@ -84,7 +85,7 @@ def standings(page: Page, worths: Sequence[Worth], enough_text: int, story_share
 def _against(block: Block, context: _Context) -> Standing | None:
     if context.zone == _FURNITURE:
         return Standing.FURNITURE
-    is_suspect = context.doubt == Cue.HINT or context.doubt == Cue.HEADER and block.tag not in HEADINGS
+    is_suspect = context.doubt == Cue.HINT or context.doubt == Cue.HEADER and block.tag not in _AT_HOME_IN_HEADERS
     return Standing.SUSPECT if is_suspect else None
 
 
@@ -136,7 +137,7 @@ def _wrappers(
     text_in = _totals(0 if block.tag in HEADINGS else worth.length for block, worth in zip(blocks, worths))
     titles_in = _totals(block.tag == "h1" for block in blocks)
 
-    found, best_within = set(), dict(cues)
+    found, best_within = set(), {one: Cue.ARTICLE if one.tag == "article" else cue for one, cue in cues.items()}
     for element, cue in reversed(cues.items()):
         best = best_within[element]
         best_within[element.parent] = min(best_within.get(element.parent, best), best)

@@ -86,6 +86,7 @@ def test_each_pass_and_each_measure_decides_something_within_an_article(monkeypa
         "<div class=sidebar-left><article><h2>{title}</h2>{text}</article></div>",
         "<nav>Never closed<article><h1>{title}</h1>{text}</article>",
         "<article class='post tag-chocolate-cookies'><h2>{title}</h2>{text}</article>",
+        "<article class='post cookies'><h2>{title}</h2>{text}</article>",
         "<article class=page><article><h1><a href=/here>{title}</a></h1>{text}</article></article>",
         "<article><h1 id=binary-search>{title}</h1>{text}</article>",
     ],
@@ -104,6 +105,7 @@ def test_names_and_tags_around_the_story_do_not_empty_the_page(page):
         "<h2 id=chocolate-cookies>Part two</h2>{}",
         "<h2><a class=header href=#two>Part two</a></h2>{}",
         "<section><header><h2>Part two</h2></header>{}</section>",
+        "<table><tr class=header><th>Part two</table>{}",
         "<div class=section-header><h2>Part two</h2></div>{}",
     ],
 )
@@ -119,7 +121,7 @@ def test_a_loose_name_tips_only_doubtful_blocks_and_an_anchor_none():
     assert main_text(f"<article><p>{ONE}<p>{TWO}{parts}").split("\n") == [ONE, TWO, "Cookies", "Flour", "Sugar"]
 
 
-@pytest.mark.parametrize("notice", ["<p>Copyright 2024 A Press", "<p>(c) 2024 A Press", "<div>All rights reserved"])
+@pytest.mark.parametrize("notice", ["<p>(c) 2024 Press", "<p>Copyright Press. All rights reserved", "<div>Imprint"])
 def test_a_notice_goes_at_the_end_of_an_article_but_stays_where_it_is_quoted(notice):
     assert main_text(f"<article><p>{ONE}</p>{notice}") == ONE
     assert len(main_text(f"<article><p>{ONE}</p>{notice}</div><p>{TWO}").split("\n")) == 3
