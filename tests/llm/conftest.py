@@ -1,6 +1,7 @@
 """What the tests of the corpus operators share."""
 
 import os
+import threading
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -41,14 +42,16 @@ def corpus(tmp_path):
 
 @pytest.fixture
 def watch_steps(monkeypatch):
-    """Returns a list that gathers what ``measured`` gives for every step that is stored from then on."""
+    """Returns a list that gathers what ``measured`` gives for every step that the test stores from then on."""
 
     def watch(*metric):
         values, copy = [], checkpoints._copy
 
         def watched(rows, *more):
-            rows.collect()
-            values.extend(measured(rows, *metric))
+            # Queries that other tests have started run beside this one.
+            if threading.current_thread() is threading.main_thread():
+                rows.collect()
+                values.extend(measured(rows, *metric))
             return copy(rows, *more)
 
         monkeypatch.setattr(checkpoints, "_copy", watched)
