@@ -14,8 +14,3 @@ def month_start(moment: str) -> str:
 def month_label(moment: str) -> str:
     """The moment's month, written like 2025-03."""
     return f"date_format(date({moment}), 'yyyy-MM')"
-
-
-def microseconds(moment: str) -> str:
-    """The microseconds since the start of 1970."""
-    return f"bigint(CAST({moment} - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(20, 6)) * 1000000)"
