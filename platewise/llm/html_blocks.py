@@ -17,6 +17,7 @@ _BLOCKS = PROSE | _LIST_ITEMS
 _BLOCKS |= set("address article aside body caption center details dialog div fieldset figcaption figure footer".split())
 _BLOCKS |= set("form header hgroup hr html legend main menu nav section summary table tbody tfoot thead".split())
 
+_SENTENCE_ENDS = tuple(".!?。")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # A comment, a tag or a declaration. One that is never closed runs to the end, so the search never backtracks.
 _MARKUP = re.compile(
@@ -64,6 +65,11 @@ class Block(NamedTuple):
         """The tag that makes it a block."""
         return self.element.block_tag
 
+    @property
+    def is_sentence(self) -> bool:
+        """Whether it is a paragraph that ends like a sentence and is not all one link."""
+        return self.tag == "p" and self.link_density < 1 and self.text.endswith(_SENTENCE_ENDS)
+
 
 class Page(NamedTuple):
     """The blocks that have visible text, and all elements from the root on, both in page order."""

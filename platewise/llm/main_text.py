@@ -59,7 +59,9 @@ _LABELS = {
 _NOT_OF_THE_STORY = (Standing.FURNITURE, Standing.SUSPECT, Standing.OUTSIDE)
 
 _WORD = re.compile(r"\w+")
-_COPYRIGHT = re.compile(r"©|(?:copyright|\(c\))\W+(?:\(c\) )?\d{4}\b|^copyright\b.*rights reserved", re.IGNORECASE)
+_COPYRIGHT = re.compile(
+    r"^©|(?:copyright\W|\(c\)\W|©)\W*\d{4}\b|(?:copyright|\d{4}) ?©|(?:^copyright\b|©).*rights reserved", re.IGNORECASE
+)
 
 
 @dataclass(frozen=True)
@@ -136,7 +138,8 @@ def second_pass(judged: Sequence[tuple[Block, Standing, str]]) -> list[str]:
 
 def _grade(block: Block, rules: BlockRules) -> Grade:
     if block.link_density > rules.max_link_density:
-        return Grade.LINKS if block.link_density > rules.max_article_link_density else Grade.MANY_LINKS
+        is_worded = block.is_sentence or block.link_density <= rules.max_article_link_density
+        return Grade.MANY_LINKS if is_worded else Grade.LINKS
     if len(block.text) < rules.long and not block.element.is_code and _COPYRIGHT.search(block.text):
         return Grade.COPYRIGHT
     if len(block.text) < rules.short:

@@ -58,11 +58,17 @@ def cue_of(element: Element, heading: str) -> Cue:
     The names of headings and within code say nothing, since anchors and syntax highlighting make them from the text.
     """
     attributes = element.attributes
+    if element.tag == "footer" and element.parent.block_tag in ("blockquote", "figure"):
+        # There it gives the source of what is shown.
+        return Cue.NONE
     declared = _BY_ROLE.get(attributes.get("role"), _BY_TAG.get(element.tag, Cue.NONE))
     if not attributes or declared not in (Cue.ARTICLE, Cue.NONE) or element.block_tag in HEADINGS or element.is_code:
         return declared
 
     cues = {_name_cue(_words(name)) for key in ("class", "itemprop") for name in attributes.get(key, "").split()}
+    # What an element is called for screen readers and search engines counts only if it is nothing but furniture.
+    if any(names_furniture(attributes[key].split("/")[-1]) for key in ("aria-label", "itemtype") if key in attributes):
+        cues.add(Cue.NAMED_FURNITURE)
     anchor = _words(attributes.get("id", ""))
     # Ids too are often made from headings, above all those of sections. Only comments are headed by their own name.
     if anchor & _COMMENT_WORDS:
@@ -74,6 +80,17 @@ def cue_of(element: Element, heading: str) -> Cue:
     return declared if declared == Cue.ARTICLE and named <= Cue.HINT else named
 
 
+def names_furniture(label: str) -> bool:
+    """Whether a text says nothing but that there is furniture, as "Advertisement" does."""
+    return _name_cue(_words(label)) == Cue.NAMED_FURNITURE
+
+
+def announces_comments(heading: str) -> bool:
+    """Whether a heading says nothing but that comments follow, as "3 Reader Comments" does."""
+    words = _words(heading) - _LAYOUT_WORDS
+    return bool(words) and words <= _COMMENT_WORDS
+
+
 def _words(name: str) -> set[str]:
     return set(_WORD.findall(_CAMEL_CASE.sub(" ", name).lower()))
 

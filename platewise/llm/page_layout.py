@@ -11,7 +11,7 @@ from itertools import accumulate
 from typing import NamedTuple
 
 from platewise.llm.html_blocks import HEADINGS, PROSE, Block, Element, Page
-from platewise.llm.page_cues import Cue, cue_of
+from platewise.llm.page_cues import Cue, announces_comments, cue_of, names_furniture
 
 
 class Standing(Enum):
@@ -61,6 +61,8 @@ def standings(page: Page, worths: Sequence[Worth], enough_text: int, story_share
     """
     blocks, contexts = page.blocks, _contexts(page, worths, enough_text)
     found = [_against(block, context) for block, context in zip(blocks, contexts)]
+    for place in _announced_comments(blocks):
+        found[place] = Standing.FURNITURE
     zones = [_FURNITURE if standing else context.zone for standing, context in zip(found, contexts)]
 
     zone = _story_zone(blocks, worths, zones, story_share)
@@ -76,17 +78,50 @@ def standings(page: Page, worths: Sequence[Worth], enough_text: int, story_share
         block = blocks[place]
         if block.tag == "h1" and (place in prose or zone == _ARTICLE):
             found[place] = Standing.TITLE
+        elif block.tag != "div" or block.element.is_code or _shape(block) == usual:
+            found[place] = Standing.PARAGRAPH
         else:
-            is_paragraph = block.tag != "div" or block.element.is_code or _shape(block) == usual
-            found[place] = Standing.PARAGRAPH if is_paragraph else Standing.UNKNOWN
+            found[place] = Standing.SUSPECT if names_furniture(block.text) else Standing.UNKNOWN
+    if inside and Standing.TITLE not in found and (title := _leading_title(blocks, worths, zones, inside)) is not None:
+        found[title] = Standing.TITLE
+    # What is suspect and stands before the title is no part of the story, however well it reads.
+    for place in range(found.index(Standing.TITLE) if Standing.TITLE in found else 0):
+        found[place] = Standing.OUTSIDE if found[place] == Standing.SUSPECT else found[place]
     return [standing or Standing.OUTSIDE for standing in found], True
 
 
 def _against(block: Block, context: _Context) -> Standing | None:
     if context.zone == _FURNITURE:
         return Standing.FURNITURE
-    is_suspect = context.doubt == Cue.HINT or context.doubt == Cue.HEADER and block.tag not in _AT_HOME_IN_HEADERS
-    return Standing.SUSPECT if is_suspect else None
+    if context.doubt == Cue.HEADER and (block.tag in _AT_HOME_IN_HEADERS or block.is_sentence):
+        return None
+    return None if context.doubt == Cue.NONE else Standing.SUSPECT
+
+
+def _announced_comments(blocks: Sequence[Block]) -> Iterator[int]:
+    """The headings that announce comments, each with what follows in its box and is marked up unlike all before it.
+
+    A chapter about comments is marked up like the other chapters, or shows code.
+    """
+    first_use = {block.element.path: place for place, block in reversed(list(enumerate(blocks)))}
+    stop = next((place for place, block in enumerate(blocks) if block.tag not in HEADINGS), len(blocks))
+    for start, heading in enumerate(blocks):
+        if start >= stop and heading.tag in HEADINGS and heading.tag != "h1" and announces_comments(heading.text):
+            later = range(start + 1, heading.element.box.stop)
+            stop = next((place for place in later if first_use[blocks[place].element.path] < start), later.stop)
+            if stop > start + 1 and not any(block.tag == "pre" for block in blocks[start:stop]):
+                yield from range(start, stop)
+
+
+def _leading_title(
+    blocks: Sequence[Block], worths: Sequence[Worth], zones: Sequence[int], inside: Sequence[int]
+) -> int | None:
+    """The title of a story that holds no ``h1``: the heading that opens its text, or else an ``h1`` just before it."""
+    first = inside[0]
+    if blocks[first].tag in HEADINGS:
+        return first if len(inside) > 1 and worths[inside[1]].length else None
+    before = reversed(range(max(first - _BYLINE_BLOCKS - 1, 0), first))
+    return next((n for n in before if blocks[n].tag == "h1" and zones[n] != _FURNITURE and worths[n].length), None)
 
 
 def _contexts(page: Page, worths: Sequence[Worth], enough_text: int) -> list[_Context]:
@@ -95,6 +130,16 @@ def _contexts(page: Page, worths: Sequence[Worth], enough_text: int) -> list[_Co
     headings = {place: block.text for place, block in enumerate(blocks) if block.tag in HEADINGS}
     cues = {one: cue_of(one, headings.get(one.start, "")) for one in elements if one.start < one.stop}
     text_in, running_text_in = _totals(w.length for w in worths), _totals(w.running for w in worths)
+    title = next((place for place in headings if blocks[place].tag == "h1"), 0)
+
+    def is_refuted(element: Element) -> bool:
+        # Notices are running text too, but stand before the title.
+        is_prose = running_text_in(element) >= enough_text and element.stop > title
+        return is_prose or 2 * text_in(element) > text_in(root)
+
+    # Page builders wrap every paragraph alike, so classes that are refuted once are refuted for the short ones too.
+    hinted = (one for one, cue in cues.items() if cue == Cue.HINT and one.box is one and "class" in one.attributes)
+    harmless = {box.path for box in hinted if is_refuted(box)}
 
     def descend(wrappers: Container[Element]) -> dict[Element, _Context]:
         contexts = {root: _Context()}
@@ -102,8 +147,8 @@ def _contexts(page: Page, worths: Sequence[Worth], enough_text: int) -> list[_Co
             zone, doubt = contexts[element.parent]
             is_introduction = cue == Cue.HEADER and (zone >= _MAIN or element.parent.box.tag == "section")
             if cue == Cue.HINT or is_introduction:
-                is_refuted = running_text_in(element) >= enough_text or 2 * text_in(element) > text_in(root)
-                doubt = doubt if is_refuted or doubt == Cue.HINT else cue
+                is_harmless = is_refuted(element) or element.box is element and element.path in harmless
+                doubt = doubt if is_harmless or doubt == Cue.HINT else cue
             elif element not in wrappers:
                 zone = _zone_within(zone, cue)
             contexts[element] = _Context(zone, doubt)
@@ -131,9 +176,15 @@ def _wrappers(
 ) -> set[Element]:
     """The elements that cannot be the furniture they seem, as they hold the page's story and most of its text."""
     zones = [contexts[block.element].zone for block in blocks]
-    if any(zone == _ARTICLE or zone != _FURNITURE and block.tag == "h1" for block, zone in zip(blocks, zones)):
+    rest = [(block.tag, worth.length) for block, worth, zone in zip(blocks, worths, zones) if zone != _FURNITURE]
+    is_bare = not any(length for tag, length in rest if tag not in HEADINGS)
+    if _ARTICLE in zones:
+        # Where there is no text to comment on, the articles inside an article are its parts.
+        inner = (one for one, cue in cues.items() if cue == Cue.ARTICLE and contexts[one.parent].zone == _ARTICLE)
+        return set(inner) if is_bare else set()
+    if not is_bare and any(tag == "h1" for tag, _ in rest):
         return set()
-    elsewhere = sum(worth.length for worth, zone in zip(worths, zones) if zone != _FURNITURE)
+    elsewhere = sum(length for _, length in rest)
     text_in = _totals(0 if block.tag in HEADINGS else worth.length for block, worth in zip(blocks, worths))
     titles_in = _totals(block.tag == "h1" for block in blocks)
 
@@ -141,7 +192,7 @@ def _wrappers(
     for element, cue in reversed(cues.items()):
         best = best_within[element]
         best_within[element.parent] = min(best_within.get(element.parent, best), best)
-        signs = [titles_in(element), best <= (Cue.NAMED_CONTENT if element.tag == "form" else Cue.ARTICLE)]
+        signs = [titles_in(element), best <= (Cue.NAMED_CONTENT if is_bare or element.tag == "form" else Cue.ARTICLE)]
         if text_in(element) > elsewhere and (any if cue == Cue.NAMED_FURNITURE else all)(signs):
             found.add(element)
     # The outermost article among them still declares the story.

@@ -19,6 +19,7 @@ LINKS = "<ul>" + "<li><a href='/x'>Some other page</a>" * 3 + "</ul>"
 SCRAPS = [*"<>/&#;\"'= x\n", "<p", "</p>", "<a href", "<![", "<!--", "<li>", "<article>", "<?", "<script"]
 SCRAPS += ["<h1>", "</h1>", "<div>", "</div>", "<div class=side>", "<b>", "</b>", "</article>", "</main>"]
 SCRAPS += ["<i class=ad>", "</i>", "<div class=sidebar>", "<header>", "<h2>", "<pre>", "<br>", "<form>", "&#1;"]
+SCRAPS += ["<h2>Comments</h2>", "<footer>", "<blockquote>", "<div class=post>"]
 FURNITURE = [
     f"<nav>{LINKS}</nav>",
     f"<aside><p>{NOISE}</p></aside>",
@@ -226,6 +227,73 @@ def test_an_article_goes_on_in_the_parts_beside_that_of_its_title(whole, part):
     assert main_text(page).split("\n") == ["The title", ONE, TWO, "More", TWO]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<main><h1>{title}</h1><article>{text}</article></main>",
+        "<main><header><h1>{title}</h1><p>By someone</header><article>{text}</article></main>",
+        "<div><h1>{title}</h1><div class=entry-content>{text}</div></div>",
+        "<div><h1>The site</h1></div><article><h2><a href=/here>{title}</a></h2>{text}</article>",
+        "<div class=header><h1>The site</h1></div><div class=widget><div class=post><h3>{title}</h3>{text}</div></div>",
+        "<div><h1>The site</h1></div><div class=widget><div class=post><h3>{title}</h3>{text}</div></div>",
+        "<article><h1>{title}</h1><article>{text}</article></article>",
+        "<main><div class=cookie-law-info><p>{noise}</div><h1>{title}</h1>{text}</main>",
+    ],
+)
+def test_a_title_and_its_text_need_not_share_an_element(page):
+    found = main_text(LINKS + page.format(title="The title", text=f"<p>{ONE}<p>{TWO}<p>End.", noise=NOISE))
+    assert found.split("\n") == ["The title", ONE, TWO, "End."]
+
+
+@pytest.mark.parametrize("top", ["<header><h1>Site</header>", "<h1><a href=/>Site</a></h1>", f"<h1>Site</h1>{LINKS}"])
+def test_the_name_of_the_site_is_no_title(top):
+    assert main_text(f"{top}<article><p>{ONE}</article>") == ONE
+
+
+@pytest.mark.parametrize("holder", ["article", "main", "div"])
+@pytest.mark.parametrize(
+    "comments",
+    [
+        "<section><h2>3 Comments</h2><div><b>Reader</b><p>{}</div></section>",
+        "<div><h3>Comments</h3><p>{}</div>",
+        "<h3>Reader comments</h3><div><p>{}</div>",
+        "<div itemscope itemtype='https://schema.org/Comment'><p>{}</div>",
+        "<section aria-label=Comments><p>{}</section>",
+    ],
+)
+def test_comments_are_known_without_a_class_or_id(comments, holder):
+    page = f"{LINKS}<{holder}><h1>The title</h1><p>{ONE}<p>{TWO}</p>{comments.format(NOISE)}</{holder}>"
+    assert main_text(page).split("\n") == ["The title", ONE, TWO]
+
+
+@pytest.mark.parametrize("chapter", ["<h2>{}</h2><p>{}</p>", "<section><h2>{}</h2><p>{}</section>"])
+def test_a_chapter_about_comments_stays(chapter):
+    page = f"<article><h1>The title</h1>{chapter.format('Names', ONE)}{chapter.format('Comments', TWO)}</article>"
+    assert main_text(page).split("\n") == ["The title", "Names", ONE, "Comments", TWO]
+
+
+@pytest.mark.parametrize(
+    "part, kept",
+    [
+        ("<blockquote><p>So it is.</p><footer>A farmer</footer></blockquote>", ["So it is.", "A farmer"]),
+        ("<p>See <a href=/r>the whole report of the board</a>.</p>", ["See the whole report of the board."]),
+        ("<p>More: <a href=/r>Another story of the same paper</a></p>", []),
+        ("<header><p>How it all began.</p><p>By someone</p></header>", ["How it all began."]),
+        ("<p>The sign © is older than the web.</p>", ["The sign © is older than the web."]),
+        ("<div>Advertisement</div>", []),
+    ],
+)
+@pytest.mark.parametrize("rest", [[], [TWO]])
+def test_small_parts_in_the_middle_and_at_the_end_of_an_article(part, kept, rest):
+    page = f"<article><h1>The title</h1><p>{ONE}</p>{part}" + "".join(f"<p>{text}" for text in rest)
+    assert main_text(page).split("\n") == ["The title", ONE, *kept, *rest]
+
+
+def test_a_class_that_wraps_long_paragraphs_does_not_count_against_a_short_one():
+    parts = "".join(f"<div class=builder-widget><p>{text}</div>" for text in (ONE, "Short.", TWO))
+    assert main_text(f"<article>{parts}<div class=share-this><p>Tell a friend.").split("\n") == [ONE, "Short.", TWO]
+
+
 def test_references_white_space_inline_markup_and_breaks():
     page = "<ARTICLE><p> a&amp;b &lt;p&gt;\n\t&#233;&nbsp; un<b>bro</b>ken <a href=x>link</a><br>on<br> <br>1 < 2"
     assert main_text(page) == "a&b <p> é unbroken link on\n1 < 2"
