@@ -28,10 +28,11 @@ UNWANTED_WORDS = """
     keygen torrent warez
 """.split()
 
-# Weights are whole millionths of a nat, so that their sum does not depend on the order of adding.
-_UNITS_PER_NAT = 10**6
+# Weights and counts are in whole millionths, so that their sums do not depend on the order of adding.
+_UNITS_PER_NAT = _UNITS_PER_SITE = 10**6
 _HOST_AND_PATH = literal("://([^/?#]*)([^?#]*)")
 _ADDRESS = "unhex(md5(concat(host, path)))"
+_SITE_AND_ADDRESS = "xxhash64(host) AS site", f"{_ADDRESS} AS address"
 
 
 @dataclass(frozen=True)
@@ -84,47 +85,59 @@ def page_lexicon(pages: DataFrame, further_words: Iterable[str] = UNWANTED_WORDS
 
 
 def url_words(urls: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """A row for each word of each distinct host and path, which an ``address`` stands for.
+    """A row for each word of each distinct host and path. A ``site`` stands for the host, an ``address`` for both.
 
     Its ``token`` is the ``word`` behind its ``field``, as in ``host:casino``: a newspaper may have that word in a path.
     """
     distinct = with_host_and_path(urls.select("url")).select("host", "path").distinct()
-    fields = distinct.selectExpr(f"{_ADDRESS} AS address", "explode(map('host', host, 'path', path)) AS (field, text)")
-    names = fields.selectExpr("address", "field", f"explode({matches('lower(text)', LETTERS)}) AS name")
+    fields = distinct.selectExpr(*_SITE_AND_ADDRESS, "explode(map('host', host, 'path', path)) AS (field, text)")
+    names = fields.selectExpr("site", "address", "field", f"explode({matches('lower(text)', LETTERS)}) AS name")
     with Steps(urls.sparkSession) as steps:
         names = steps.store(names)
         split = lookup(names, steps.store(segment_names(names, lexicon)), ["name"], "inner")
-        words = split.selectExpr("address", "field", "explode(words) AS word")
+        words = split.selectExpr("site", "address", "field", "explode(words) AS word")
         return stored_copy(words.selectExpr("*", "concat(field, ':', word) AS token"))
 
 
 def labels_of(examples: DataFrame) -> DataFrame:
-    """The ``address`` of each ``url`` that someone has marked as ``blocked`` or not. One mark to block decides."""
+    """The ``site`` and ``address`` of each ``url`` that is marked as ``blocked`` or not. One mark to block decides."""
     marked = with_host_and_path(examples.select("url", "blocked").where("blocked IS NOT NULL"))
-    return marked.groupBy(F.expr(_ADDRESS).alias("address")).agg(*named(blocked="any(blocked)"))
+    return marked.selectExpr(*_SITE_AND_ADDRESS, "blocked").groupBy("site", "address").agg(*named(blocked="any(blocked)"))
 
 
 def weak_labels(words: DataFrame, unwanted: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
     """Labels for want of any: each ``address`` that has words is ``blocked`` if its host has an unwanted one."""
     is_unwanted = (F.col("field") == "host") & F.col("word").isin(list(unwanted))
-    return words.groupBy("address").agg(F.bool_or(is_unwanted).alias("blocked"))
+    return words.groupBy("site", "address").agg(F.bool_or(is_unwanted).alias("blocked"))
 
 
 def fit_url_model(words: DataFrame, labels: DataFrame, smoothing: float = 1.0) -> UrlModel:
     """Multinomial naive Bayes on the ``url_words`` of all addresses that have a label.
 
-    Each token's pseudo-count, ``smoothing``, is shared between the classes by their sizes. Equal shares would make
-    every rare word look typical of the smaller class. Without any blocked example, nothing is blocked.
+    The addresses of one site and class together count as one example. Otherwise a single vast site would taint every
+    word that it happens to use, down to its top-level domain.
+
+    Each token's pseudo-count is that of ``smoothing`` average addresses, and is shared between the classes by their
+    sizes. Equal shares would make every rare word look typical of the smaller class. Without any blocked example,
+    nothing is blocked.
     """
     with Steps(words.sparkSession) as steps:
         labels = steps.store(labels)
-        by_token = words.join(labels, "address").groupBy("token")
-        counts = steps.store(by_token.agg(*named(n_blocked="count_if(blocked)", n_allowed="count_if(NOT blocked)")))
-        sides = ["n_blocked", "n_allowed"]
+        sites = steps.store(labels.groupBy("site", "blocked").agg(*named(n_addresses="count(*)")))
+        odds = "(count_if(blocked) + 1) / (count_if(NOT blocked) + 1)"
+        prior, site_size = sites.selectExpr(f"ln({odds})", "coalesce(avg(n_addresses), 1)").first()
+
+        labelled = words.join(labels.drop("site"), "address")
+        uses = labelled.groupBy("site", "blocked", "token").agg(*named(n_uses="count(*)"))
+        share = f"bigint(round({_UNITS_PER_SITE}D * n_uses / n_addresses)) AS n"
+        sides = {"n_blocked": "sum(if(blocked, n, 0))", "n_allowed": "sum(if(blocked, 0, n))"}
+        shares = lookup(uses, sites, ["site", "blocked"], "inner").selectExpr("token", "blocked", share)
+        counts = steps.store(shares.groupBy("token").agg(*named(**sides)))
+
         totals = counts.selectExpr(*(f"greatest(sum({side}), 1)" for side in sides)).first()
-        blocked, allowed = (f"{side} / {n}D + {double(smoothing / sum(totals))}" for side, n in zip(sides, totals))
+        least = double(smoothing * _UNITS_PER_SITE / site_size / sum(totals))
+        blocked, allowed = (f"{side} / {n}D + {least}" for side, n in zip(sides, totals))
         weight = f"bigint(round({_UNITS_PER_NAT} * ln(({blocked}) / ({allowed})))) AS weight"
-        prior = labels.selectExpr("ln((count_if(blocked) + 1) / (count_if(NOT blocked) + 1))").first()[0]
         return UrlModel(prior, stored_copy(counts.selectExpr("token", weight)))
 
 
