@@ -104,6 +104,18 @@ def test_a_late_price_becomes_the_previous_one(spark, tmp_path, deliver):
     assert contents(job.table("set_aside").read()) == [(9, 1, "Egg", 0.9)]
 
 
+def test_the_previous_list_is_kept_whatever_bits_its_id_shares_with_the_others(spark, tmp_path, deliver):
+    # For each venue its oldest, previous and current list. Their ids contain one another's bits in every direction.
+    venues = [(1, 3, 7), (31, 15, 14), (-2, 0, -1), (2**63 - 1, -(2**63), -(2**63) + 1), (2**40 + 1, 2**40, 2**41 - 1)]
+    months = (JANUARY, FEBRUARY, MARCH)
+    lists = [(n, venue, month) for venue, ids in enumerate(venues) for n, month in zip(ids, months)]
+    job = VenuePrices(spark, tmp_path / "job", frame(spark, schema.PRICE_LISTS, lists))
+    deliver(job, (schema.PRICES, [(previous, 1, "Egg", 0.2) for _, previous, _ in venues]))
+    others = [(n, 1, "Egg", price) for ids in venues for n, price in zip(ids[::2], (0.1, 0.3))]
+    expected = [(venue, "Egg", current, 0.3, previous, 0.2) for venue, (_, previous, current) in enumerate(venues)]
+    assert deliver(job, (schema.PRICES, others)) == expected
+
+
 def test_a_job_can_keep_running_and_take_one_file_a_batch(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
