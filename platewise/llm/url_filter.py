@@ -100,7 +100,7 @@ def url_words(urls: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def labels_of(examples: DataFrame) -> DataFrame:
-    """The ``site`` and ``address`` of each ``url`` that is marked as ``blocked`` or not. One mark to block decides."""
+    """The ``site`` and ``address`` of each ``url`` marked as ``blocked`` or not. One mark to block decides."""
     marked = with_host_and_path(examples.select("url", "blocked").where("blocked IS NOT NULL"))
     return marked.selectExpr(*_SITE_AND_ADDRESS, "blocked").groupBy("site", "address").agg(*named(blocked="any(blocked)"))
 
