@@ -15,7 +15,7 @@ _UNSEEN = set("audio button canvas iframe noscript object select svg template vi
 _LIST_ITEMS = set("dd dt li td th tr".split())
 _BLOCKS = PROSE | _LIST_ITEMS
 _BLOCKS |= set("address article aside body caption center details dialog div fieldset figcaption figure footer".split())
-_BLOCKS |= set("form header hgroup hr html legend main menu nav section summary table tbody tfoot thead".split())
+_BLOCKS |= set("form header hgroup hr html legend main menu nav search section summary table tbody tfoot thead".split())
 
 _SENTENCE_ENDS = tuple(".!?。")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -47,6 +47,7 @@ class Element:
     stop: int = 0
     block_tag: str = ""
     box: "Element | None" = field(default=None, repr=False)
+    last_child: "Element | None" = field(default=None, repr=False)
     path: int = 0
     is_link: bool = False
     is_unseen: bool = False
@@ -70,6 +71,12 @@ class Block(NamedTuple):
         """Whether it is a paragraph that ends like a sentence and is not all one link."""
         return self.tag == "p" and self.link_density < 1 and self.text.endswith(_SENTENCE_ENDS)
 
+    @property
+    def is_closing(self) -> bool:
+        """Whether it follows other blocks in its box, and not even an empty element follows it there."""
+        box, last = self.element.box, self.element.box.last_child
+        return bool(last) and last.tag == self.tag and box.start < last.start and self.element.stop == box.stop
+
 
 class Page(NamedTuple):
     """The blocks that have visible text, and all elements from the root on, both in page order."""
@@ -186,6 +193,7 @@ def _nested(parent: Element, tag: str, written_attributes: str, n_blocks: int) -
         is_unseen=parent.is_unseen or is_hidden or tag in _UNSEEN,
         is_code=parent.is_code or tag in ("code", "pre"),
     )
+    parent.last_child = element
     if tag in _BLOCKS and tag not in PROSE:
         element.box, element.path = element, zlib.crc32(f"{tag} {attributes.get('class')}".encode(), parent.path)
     return element

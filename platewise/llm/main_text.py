@@ -122,11 +122,12 @@ def second_pass(judged: Sequence[tuple[Block, Standing, str]]) -> list[str]:
     """Settle the undecided blocks. Where a neighbour is lacking, a paragraph that needs only one is believed."""
     labels = [label for *_, label in judged]
     neighbours = list(zip(_last_decided(labels), _last_decided(labels[::-1])[::-1]))
-    following = BAD
+    following = None
     for place, (block, standing, label) in reversed(list(enumerate(judged))):
-        if label in (EITHER, BOTH) and block.tag in HEADINGS:
+        is_last_line = following is None and standing == Standing.PARAGRAPH and block.is_closing
+        if label in (EITHER, BOTH) and block.tag in HEADINGS and not is_last_line:
             # A heading belongs to what follows it.
-            label = following
+            label = following or BAD
         elif label == EITHER:
             is_believed = standing == Standing.PARAGRAPH and None in neighbours[place]
             label = GOOD if is_believed or GOOD in neighbours[place] else BAD

@@ -3,7 +3,7 @@
 import re
 from enum import IntEnum
 
-from platewise.llm.html_blocks import HEADINGS, Element
+from platewise.llm.html_blocks import HEADINGS, PROSE, Element
 
 
 class Cue(IntEnum):
@@ -22,9 +22,10 @@ class Cue(IntEnum):
     FURNITURE = 7
 
 
-_BY_TAG = {"article": Cue.ARTICLE, "main": Cue.MAIN, "header": Cue.HEADER, "form": Cue.NAMED_FURNITURE}
-_BY_TAG |= dict.fromkeys("aside dialog footer menu nav".split(), Cue.FURNITURE)
-_BY_ROLE = {"main": Cue.MAIN}
+_BY_TAG = {"article": Cue.ARTICLE, "main": Cue.MAIN, "header": Cue.HEADER}
+_BY_TAG |= dict.fromkeys("fieldset form".split(), Cue.NAMED_FURNITURE)
+_BY_TAG |= dict.fromkeys("aside dialog footer menu nav search".split(), Cue.FURNITURE)
+_BY_ROLE = {"main": Cue.MAIN, "form": Cue.NAMED_FURNITURE}
 _BY_ROLE |= dict.fromkeys(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search toolbar".split(),
     Cue.FURNITURE,
@@ -48,6 +49,9 @@ _LAYOUT_WORDS = _CONTENT_WORDS | frozenset(
     """.split()
 )
 
+# Where classes are generated, the values of these attributes take their place.
+_NAMING_DATA = frozenset(["data-component", "data-module", "data-testid"])
+
 _CAMEL_CASE = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -61,11 +65,18 @@ def cue_of(element: Element, heading: str) -> Cue:
     if element.tag == "footer" and element.parent.block_tag in ("blockquote", "figure"):
         # There it gives the source of what is shown.
         return Cue.NONE
-    declared = _BY_ROLE.get(attributes.get("role"), _BY_TAG.get(element.tag, Cue.NONE))
-    if not attributes or declared not in (Cue.ARTICLE, Cue.NONE) or element.block_tag in HEADINGS or element.is_code:
+    if element.tag == "label" and element.block_tag not in PROSE:
+        # Within prose it is an item of a checklist.
+        return Cue.HINT
+    declared, is_custom = _declared_cue(element), "-" in element.tag
+    is_named = (attributes or is_custom) and element.block_tag not in HEADINGS and not element.is_code
+    if not is_named or declared not in (Cue.ARTICLE, Cue.NONE):
         return declared
 
-    cues = {_name_cue(_words(name)) for key in ("class", "itemprop") for name in attributes.get(key, "").split()}
+    names = [name for key in ("class", "itemprop", "role") for name in attributes.get(key, "").split()]
+    cues = {_name_cue(_words(name)) for name in ([*names, element.tag] if is_custom else names)}
+    if element.block_tag not in PROSE and _is_marked_for_programs(attributes):
+        cues.add(Cue.HINT)
     # What an element is called for screen readers and search engines counts only if it is nothing but furniture.
     if any(names_furniture(attributes[key].split("/")[-1]) for key in ("aria-label", "itemtype") if key in attributes):
         cues.add(Cue.NAMED_FURNITURE)
@@ -91,6 +102,22 @@ def announces_comments(heading: str) -> bool:
     return bool(words) and words <= _COMMENT_WORDS
 
 
+def _declared_cue(element: Element) -> Cue:
+    """What the HTML and ARIA standards make of an element: its first role that is known here, or else its tag."""
+    for role in element.attributes.get("role", "").lower().split():
+        if role in _BY_ROLE:
+            return _BY_ROLE[role]
+    return _BY_TAG.get(element.tag, Cue.NONE)
+
+
+def _is_marked_for_programs(attributes: dict[str, str]) -> bool:
+    """Whether screen readers are told to skip an element, or scripts know it as an advert or other furniture."""
+    return attributes.get("aria-hidden") == "true" or any(
+        key.startswith("data-ad-") or key in _NAMING_DATA and _words(value) & _FURNITURE_WORDS
+        for key, value in attributes.items()
+    )
+
+
 def _words(name: str) -> set[str]:
     return set(_WORD.findall(_CAMEL_CASE.sub(" ", name).lower()))
 

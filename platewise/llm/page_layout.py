@@ -46,6 +46,7 @@ _FURNITURE, _UNDECLARED, _MAIN, _ARTICLE = range(4)
 # The most blocks that a date, a byline or a trail of links takes up beside a title. A menu has more.
 _BYLINE_BLOCKS = 2
 _AT_HOME_IN_HEADERS = HEADINGS | {"th"}
+_CONTAINERS = {"article", "div", "main", "section"}
 
 
 class _Context(NamedTuple):
@@ -68,6 +69,8 @@ def standings(page: Page, worths: Sequence[Worth], enough_text: int, story_share
     zone = _story_zone(blocks, worths, zones, story_share)
     prose = {place: block for place, block in enumerate(blocks) if zones[place] >= zone and worths[place].length}
     story = _titled_story(prose, worths, zone, story_share)
+    if not story and zone == _ARTICLE:
+        story = _leading_article(page.elements, prose, worths, story_share)
     if not story and zone == _UNDECLARED:
         return [a or b for a, b in zip(found, _without_story(blocks, prose, worths))], False
 
@@ -78,10 +81,12 @@ def standings(page: Page, worths: Sequence[Worth], enough_text: int, story_share
         block = blocks[place]
         if block.tag == "h1" and (place in prose or zone == _ARTICLE):
             found[place] = Standing.TITLE
-        elif block.tag != "div" or block.element.is_code or _shape(block) == usual:
+        elif block.tag not in _CONTAINERS or block.element.is_code or _shape(block) == usual:
             found[place] = Standing.PARAGRAPH
+        elif names_furniture(block.text):
+            found[place] = Standing.SUSPECT
         else:
-            found[place] = Standing.SUSPECT if names_furniture(block.text) else Standing.UNKNOWN
+            found[place] = Standing.UNKNOWN if block.tag == "div" else Standing.PARAGRAPH
     if inside and Standing.TITLE not in found and (title := _leading_title(blocks, worths, zones, inside)) is not None:
         found[title] = Standing.TITLE
     # What is suspect and stands before the title is no part of the story, however well it reads.
@@ -238,6 +243,24 @@ def _titled_story(prose: dict[int, Block], worths: Sequence[Worth], zone: int, s
     return story if title - story.start <= _BYLINE_BLOCKS and story.stop - story.start < len(worths) else None
 
 
+def _leading_article(
+    elements: Sequence[Element], prose: dict[int, Block], worths: Sequence[Worth], story_share: float
+) -> Element | None:
+    """The longest of several articles, if each of the others is a teaser: far shorter, or under a lesser heading."""
+    lengths, headings, stop = {}, {}, 0
+    for element in elements:
+        if element.start >= stop and element.tag == "article":
+            stop = element.stop
+            own = [place for place in range(element.start, stop) if place in prose]
+            lengths[element] = sum(worths[place].length for place in own if prose[place].tag not in HEADINGS)
+            headings[element] = min((prose[place].tag for place in own if prose[place].tag in HEADINGS), default="")
+    if sum(map(bool, lengths.values())) < 2:
+        return None
+    best = max(lengths, key=lengths.get)
+    rivals = (one for one in lengths if one is not best and lengths[one] >= story_share * lengths[best])
+    return best if all("" < headings[best] < headings[one] for one in rivals) else None
+
+
 def _continues(story: Element, after: Element, zone: int) -> bool:
     """Whether the next paragraphs lie in a further part of the same article."""
     classes = [box.attributes.get("class", "") for box in (story, after)]

@@ -19,7 +19,7 @@ LINKS = "<ul>" + "<li><a href='/x'>Some other page</a>" * 3 + "</ul>"
 SCRAPS = [*"<>/&#;\"'= x\n", "<p", "</p>", "<a href", "<![", "<!--", "<li>", "<article>", "<?", "<script"]
 SCRAPS += ["<h1>", "</h1>", "<div>", "</div>", "<div class=side>", "<b>", "</b>", "</article>", "</main>"]
 SCRAPS += ["<i class=ad>", "</i>", "<div class=sidebar>", "<header>", "<h2>", "<pre>", "<br>", "<form>", "&#1;"]
-SCRAPS += ["<h2>Comments</h2>", "<footer>", "<blockquote>", "<div class=post>"]
+SCRAPS += ["<h2>Comments</h2>", "<footer>", "<blockquote>", "<div class=post>", "<b role=article>", "<ad-slot>"]
 FURNITURE = [
     f"<nav>{LINKS}</nav>",
     f"<aside><p>{NOISE}</p></aside>",
@@ -30,6 +30,10 @@ FURNITURE = [
     f"<script>let end = '</p>{NOISE}';</script><style>p {{ margin: 0 }}</style><!-- <p>{NOISE} -->",
     f"<p class='ad-slot'>{NOISE}<div style='display: none'>{NOISE}</div>",
     f"<div role=complementary>{NOISE}</div>",
+    f"<div role='doc-toc Navigation'><p>{NOISE}</div>",
+    f"<fieldset><legend>Vote</legend><p>{NOISE}</fieldset><div><label for=mail>Your address</label><input></div>",
+    f"<search><p>{NOISE}</search>",
+    f"<comment-thread><p>{NOISE}</p></comment-thread>",
 ]
 
 
@@ -90,6 +94,8 @@ def test_each_pass_and_each_measure_decides_something_within_an_article(monkeypa
         "<article class='post cookies'><h2>{title}</h2>{text}</article>",
         "<article class=page><article><h1><a href=/here>{title}</a></h1>{text}</article></article>",
         "<article><h1 id=binary-search>{title}</h1>{text}</article>",
+        "<div aria-hidden=true><main data-share-url=/x><h1>{title}</h1><div data-ad-free>{text}</div></main></div>",
+        "<sidebar-layout><div role=article><h2>{title}</h2>{text}</div></sidebar-layout>",
     ],
 )
 def test_names_and_tags_around_the_story_do_not_empty_the_page(page):
@@ -281,6 +287,18 @@ def test_a_chapter_about_comments_stays(chapter):
         ("<header><p>How it all began.</p><p>By someone</p></header>", ["How it all began."]),
         ("<p>The sign © is older than the web.</p>", ["The sign © is older than the web."]),
         ("<div>Advertisement</div>", []),
+        ("<span>Advertisement</span>", []),
+        ("<ins data-ad-slot=1>Buy shoes today</ins>", []),
+        ("<vendor-ad><div>Buy shoes today</div></vendor-ad>", []),
+        ("<div data-testid=newsletter-signup><p>Get our mail every week.</div>", []),
+        ("<div aria-hidden=true><p>Loading</div>", []),
+        ("<p data-comment-id=7>Open to remarks.</p>", ["Open to remarks."]),
+        ("<ins datetime=2025-01-02><p>Corrected since.</p></ins>", ["Corrected since."]),
+        ("<h2>The end</h2>", ["The end"]),
+        ("<ul><li><label><input type=checkbox>Two eggs</label></ul>", ["Two eggs"]),
+        ("<div data-search-section><p>Short.</div>", ["Short."]),
+        ("<table><tr><td data-header=Name>Ann</table>", ["Ann"]),
+        ("<div role=article><p>The body.</div>", ["The body."]),
     ],
 )
 @pytest.mark.parametrize("rest", [[], [TWO]])
@@ -289,6 +307,23 @@ def test_small_parts_in_the_middle_and_at_the_end_of_an_article(part, kept, rest
     assert main_text(page).split("\n") == ["The title", ONE, *kept, *rest]
 
 
+@pytest.mark.parametrize("rest", ["<div id=filled-by-script></div>", "<a href=/x><img></a>", f"<nav>{LINKS}</nav>"])
+def test_a_last_heading_goes_with_the_furniture_that_it_heads(rest):
+    assert main_text(f"<article><p>{ONE}</p><h3>Tell a friend</h3>{rest}</article>") == ONE
+
+
+@pytest.mark.parametrize(
+    "own, theirs, n_words, is_teaser",
+    [("h2", "h3", 70, True), ("h2", "h2", 15, True), ("h1", "h1", 15, True), ("h2", "h2", 70, False)],
+)
+@pytest.mark.parametrize("order", [1, -1])
+def test_an_article_beside_the_story_goes_if_far_shorter_or_lesser(own, theirs, n_words, is_teaser, order):
+    story, other = ["The title", ONE, TWO], ["Next", prose("other", n_words)]
+    parts = [(own, story), (theirs, other)][::order]
+    page = "".join(f"<article><{h}>{title}</{h}><p>{'<p>'.join(texts)}</article>" for h, (title, *texts) in parts)
+    assert main_text(page).split("\n") == [text for _, part in parts if part is story or not is_teaser for text in part]
+
+
 def test_a_class_that_wraps_long_paragraphs_does_not_count_against_a_short_one():
     parts = "".join(f"<div class=builder-widget><p>{text}</div>" for text in (ONE, "Short.", TWO))
     assert main_text(f"<article>{parts}<div class=share-this><p>Tell a friend.").split("\n") == [ONE, "Short.", TWO]
