@@ -4,9 +4,11 @@ Sites say what they are in names like ``bestonlinecasino``. Every run of letters
 words, and multinomial naive Bayes weighs those. All counts and weights are tables that are joined, never collected.
 """
 
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,9 @@ UNWANTED_WORDS = """
 # Weights and counts are in whole millionths, so that their sums do not depend on the order of adding.
 _UNITS_PER_NAT = _UNITS_PER_SITE = 10**6
 _HOST_AND_PATH = literal("://([^/?#]*)([^?#]*)")
+_STRAY_PERCENT = literal("%(?![0-9A-Fa-f]{2})")
+# A label of a domain name has 63 characters at most.
+_PUNYCODE_LABEL = re.compile(r"(?<![a-z0-9-])xn--([a-z0-9-]{1,59})(?![a-z0-9-])")
 _ADDRESS = "unhex(md5(concat(host, path)))"
 _SITE_AND_ADDRESS = "xxhash64(host) AS site", f"{_ADDRESS} AS address"
 
@@ -88,9 +93,13 @@ def url_words(urls: DataFrame, lexicon: DataFrame) -> DataFrame:
     """A row for each word of each distinct host and path. A ``site`` stands for the host, an ``address`` for both.
 
     Its ``token`` is the ``word`` behind its ``field``, as in ``host:casino``: a newspaper may have that word in a path.
+    Words are read as a browser shows them, with percent escapes and Punycode decoded, so neither hides one. What is
+    not validly encoded is read as it stands.
     """
     distinct = with_host_and_path(urls.select("url")).select("host", "path").distinct()
-    fields = distinct.selectExpr(*_SITE_AND_ADDRESS, "explode(map('host', host, 'path', path)) AS (field, text)")
+    in_unicode = F.arrow_udf(_unicode_hosts, "string")(F.expr(ascii_lower(_unescaped("host"))))
+    shown = f"explode(map('host', shown_host, 'path', {_unescaped('path')})) AS (field, text)"
+    fields = distinct.withColumn("shown_host", in_unicode).selectExpr(*_SITE_AND_ADDRESS, shown)
     names = fields.selectExpr("site", "address", "field", f"explode({matches('lower(text)', LETTERS)}) AS name")
     with Steps(urls.sparkSession) as steps:
         names = steps.store(names)
@@ -168,3 +177,22 @@ def with_verdicts(urls: DataFrame, words: DataFrame, model: UrlModel, rules: Seq
     }
     scored = lookup(with_host_and_path(urls).withColumns(ruled), sums, [address])
     return scored.withColumns(results).drop(address, evidence, chosen)
+
+
+def _unescaped(text: str) -> str:
+    return f"url_decode(regexp_replace({text}, {_STRAY_PERCENT}, '%25'))"
+
+
+def _unicode_hosts(hosts: pa.Array) -> pa.Array:
+    """Each host with its Punycode labels decoded. A batch's distinct hosts are looked at once."""
+    coded = hosts.dictionary_encode()
+    decoded = [_PUNYCODE_LABEL.sub(_unicode_label, host) for host in coded.dictionary.to_pylist()]
+    return pa.array(decoded, pa.string()).take(coded.indices)
+
+
+def _unicode_label(label: re.Match) -> str:
+    try:
+        # Punycode can spell lone surrogates, which only encoding to UTF-8 brings to light.
+        return label[1].encode().decode("punycode").encode().decode()
+    except UnicodeError:
+        return label[0]
