@@ -1,12 +1,10 @@
 """Named tables that are built once for a given input, so that a later run can go on where an earlier one stopped."""
 
-import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from platewise.folders import Folder
-from platewise.scaling.sizes import estimated_bytes
 
 _DONE = "done-"
 
@@ -15,15 +13,14 @@ class StageTables:
     """The tables that are derived from some stored ``inputs``, each in ``folder/NAME``.
 
     Each try at a table writes into a new folder ``attempt-N``, and counts only once an empty file ``done-attempt-N``
-    says so. Nothing is ever overwritten or removed. The folder is stamped with the names and the total size of the
-    inputs' files; one that holds anything but tables of the same inputs is refused at once. Only one run may write.
+    says so. Nothing is ever overwritten or removed. The folder is stamped with the name, size and time of each
+    input file; one that holds anything but tables of the same inputs is refused at once. Only one run may write.
     """
 
     def __init__(self, folder: str, *inputs: DataFrame):
         self._spark = inputs[0].sparkSession
         self.folder = str(folder).rstrip("/")
-        files = repr([(sorted(rows.inputFiles()), estimated_bytes(rows)) for rows in inputs])
-        stamp, root = f"input-{hashlib.sha256(files.encode()).hexdigest()[:16]}", Folder(self._spark, self.folder)
+        stamp, root = "-".join(["input", *map(_fingerprint, inputs)]), Folder(self._spark, self.folder)
         if not root.names():
             root.touch(stamp)
         elif stamp not in root.names():
@@ -38,3 +35,9 @@ class StageTables:
             build(f"{self.folder}/{name}/{attempt}/files").write.parquet(f"{self.folder}/{name}/{attempt}/rows")
             home.touch(_DONE + attempt)
         return self._spark.read.parquet(f"{self.folder}/{name}/{attempt}/rows")
+
+
+def _fingerprint(table: DataFrame) -> str:
+    """Changes when a file with rows of this table is added, removed or rewritten. No column is read."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return files.selectExpr("lpad(hex(coalesce(bit_xor(xxhash64(*)), 0)), 16, '0')").first()[0]
