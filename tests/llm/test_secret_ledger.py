@@ -31,7 +31,7 @@ def scan_plainly(doc_id, text):
         ("hex", "[0-9a-f]+", 0, 32),
     ]
     found = sorted(
-        (match.start(group), place, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
         for place, (kind, pattern, group, least) in enumerate(rules)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -102,3 +102,9 @@ def test_only_unseen_pairs_are_scanned_and_findings_reach_every_path(spark, tmp_
 
 def test_no_documents(spark, corpus):
     assert queries.secret_scan(spark, corpus()).collect() == []
+
+
+def test_an_assignment_is_reported_whole_but_measured_by_its_value(spark, corpus):
+    rows = [(1, "é token = 'abcdefgh' password=1234567")]
+    [found] = queries.secret_scan(spark, corpus(documents=rows)).collect()
+    assert tuple(found) == (1, 1, 0, 0, hashlib.sha256(b"assign:2:19").hexdigest(), "assign:2:19")
