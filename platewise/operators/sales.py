@@ -3,22 +3,27 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from platewise.functions.columns import named
 from platewise.functions.metrics import STANDARD_LIMITS, Limits, margin_at
 from platewise.functions.rounding import hundredths, mean_of_hundredths, round_exact
-from platewise.functions.slots import is_filled, slot_value
+from platewise.functions.slots import is_filled
 from platewise.functions.text import folded, stripped
 from platewise.operators.analysis import analyze_dishes
 from platewise.operators.prices import line_cost, quotes
-from platewise.scaling.checkpoints import reusable, stored_copy
+from platewise.scaling.checkpoints import Steps, reusable, stored_copy
 from platewise.scaling.joins import lookup
-from platewise.scaling.ordered import last_known, ordered_groups
+from platewise.scaling.ordered import within_groups
+from platewise.scaling.sizes import spread
 from platewise.schema import DISH_KEY, STANDARD_SLOTS, slot_numbers
 
 SALE = [*DISH_KEY, "week_start"]
 UNBOOKED_REASON = """CASE WHEN venue_id IS NULL THEN 'unregistered_menu' WHEN total_cost IS NULL THEN 'unknown_dish'
     WHEN selling_price IS NULL THEN 'no_selling_price' END"""
+# Turns a row of ``sales_by_dish`` back into its sales.
+EACH_SALE = "inline(arrays_zip(weeks, sold)) AS (week_start, portions)"
+_IS_BOOKED = f"({UNBOOKED_REASON}) IS NULL"
 _WEEK = ["venue_id", "week_start"]
 _CATEGORIES = ("dog", "puzzle", "plowhorse", "star")
 _SLOTS = slot_numbers(STANDARD_SLOTS)
@@ -36,6 +41,16 @@ def final_sales(dish_sales: DataFrame) -> DataFrame:
     return dish_sales.groupBy(*SALE).agg(*named(portions="max_by(coalesce(portions, 0), reported_at)"))
 
 
+def sales_by_dish(dish_sales: DataFrame) -> DataFrame:
+    """The ``final_sales`` of each dish in one row, as the arrays ``weeks`` and ``sold``, which the calendar bounds.
+
+    Whatever is joined to a dish then travels once, not once for every week.
+    """
+    sales = final_sales(spread(dish_sales, *DISH_KEY)).groupBy(*DISH_KEY)
+    packed = sales.agg(*named(sales="collect_list(struct(week_start, portions))"))
+    return packed.selectExpr(*DISH_KEY, "sales.week_start AS weeks", "sales.portions AS sold")
+
+
 def menu_engineering(analysis: DataFrame, dish_sales: DataFrame, popular_percent: int = 70) -> DataFrame:
     """Each priced dish of a menu with sales, as a ``star``, ``plowhorse``, ``puzzle`` or ``dog``.
 
@@ -74,29 +89,45 @@ def book_sales(
     """Match every sale to its venue and dish, and cost it at what the venue had last been quoted by that week's end.
 
     A quote beats even a recipe's own cost. A sale cannot be booked for an ``unregistered_menu``, an ``unknown_dish``
-    or one with ``no_selling_price``.
+    or one with ``no_selling_price``. Venues, recipes and quotes are found for each dish, not for each sale, so the
+    sales themselves are shuffled only once.
     """
     analysis = analyze_dishes(dishes, prices, factors, menus, per_slot=["unit_cost"]).selectExpr(
         *(*DISH_KEY, "dish_name", "selling_price", "total_cost", "co2e_kg"),
         *(f"if({is_filled(slot)}, {stripped(f'ingredient_{slot}')}, NULL) AS key_{slot}" for slot in _SLOTS),
         *(f"{field}_{slot}" for slot in _SLOTS for field in ("qty_g", "unit_cost")),
     )
-    sales = final_sales(dish_sales).join(analysis, DISH_KEY, "left")
-    sales = lookup(sales, menus.select("menu_id", "venue_id"), ["menu_id"])
-    sales = stored_copy(sales.selectExpr("*", f"{UNBOOKED_REASON} AS reason"))
+    sold = dish_sales.groupBy(*DISH_KEY).agg(*named(first_week="min(week_start)", last_week="max(week_start)"))
+    venues = menus.select("menu_id", "venue_id")
+    sold = lookup(sold, venues, ["menu_id"]).join(analysis, DISH_KEY, "left")
 
-    booked = sales.where("reason IS NULL")
-    cost = " + ".join(line_cost(f"qty_g_{slot}", f"coalesce(quote_{slot}, unit_cost_{slot})") for slot in _SLOTS)
-    costed = booked.join(_quotes_in_force(booked, quotes(prices, price_lists)), SALE, "left")
+    def unit_cost(slot: int) -> str:
+        in_force = f"filter(quotes, q -> q.slot = {slot} AND week_start BETWEEN q.from_week AND q.to_week)"
+        return f"coalesce(get({in_force}, 0).quote, unit_cost_{slot})"
+
+    cost = " + ".join(line_cost(f"qty_g_{slot}", unit_cost(slot)) for slot in _SLOTS)
     figures = "venue_id", "portions", "dish_name", "selling_price", "total_cost", "co2e_kg"
-    return Books(
-        costed.selectExpr("*", f"{cost} AS cost").selectExpr(*SALE, *figures, f"{round_exact('cost')} AS true_cost"),
-        sales.where("reason IS NOT NULL").select(*SALE, "portions", "reason"),
-    )
+    with Steps(dish_sales.sparkSession) as steps:
+        sold = steps.store(sold)
+        quoted = _quotes_in_force(sold.where(_IS_BOOKED), quotes(prices, price_lists))
+        terms = sold.join(quoted.hint("merge"), DISH_KEY, "left")
+        sales = final_sales(spread(dish_sales, *DISH_KEY)).join(terms.hint("merge"), DISH_KEY, "left")
+        costed = sales.selectExpr("*", f"{cost} AS cost")
+        sales = stored_copy(costed.selectExpr(*SALE, *figures, f"{round_exact('cost')} AS true_cost"))
+
+    # A report with half a key meets no dish, though its menu may be registered.
+    has_key = " AND ".join(f"{name} IS NOT NULL" for name in DISH_KEY)
+    keyless = lookup(sales.where(f"NOT ({has_key})").drop("venue_id"), venues, ["menu_id"])
+    unbooked = sales.where(f"{has_key} AND NOT ({_IS_BOOKED})").unionByName(keyless)
+    return Books(sales.where(_IS_BOOKED), unbooked.selectExpr(*SALE, "portions", f"{UNBOOKED_REASON} AS reason"))
 
 
 def weekly_trading_results(booked: DataFrame, limits: Limits = STANDARD_LIMITS) -> DataFrame:
     """Each venue's portions, revenue, planned and true cost, profit and emissions in every week with a sale."""
+    return within_groups(booked, ["venue_id"], lambda sales, _: _weekly_results(sales, limits))
+
+
+def _weekly_results(booked: DataFrame, limits: Limits) -> DataFrame:
     weeks = booked.groupBy(*_WEEK).agg(
         *named(
             n_portions="sum(portions)",
@@ -123,11 +154,16 @@ def profit_bridge(booked: DataFrame) -> DataFrame:
     Dishes of one folded name are an item. Price, cost, volume and mix concern the items that sold in both weeks,
     and range all others. An effect below a hundredth of a cent is rounding noise and counts as 0.
     """
+    return within_groups(booked, ["venue_id"], lambda sales, _: _bridge(sales))
+
+
+def _bridge(booked: DataFrame) -> DataFrame:
+    sales = booked.selectExpr("*", f"{folded('dish_name')} AS item")
     # A sale is the later side (1) of its own week's comparison and the earlier side (0) of the next week's.
-    sides = booked.selectExpr("*", "stack(2, 1, week_start, 0, date_add(week_start, 7)) AS (side, week)")
+    sides = sales.selectExpr("*", "explode(array(1, 0)) AS side")
     sums = {"q": "sum(portions)", "revenue": _sold("selling_price"), "cost": _sold("true_cost")}
     figures = {name + n: f"coalesce({sql} FILTER (WHERE side = {n}), 0)" for name, sql in sums.items() for n in "01"}
-    items = sides.groupBy("venue_id", "week", *named(item=folded("dish_name")))
+    items = sides.groupBy("venue_id", "item", *named(week="date_add(week_start, 7 * (1 - side))"))
     items = items.agg(*named(sides="bit_or(shiftleft(1, side))", **figures))
 
     def continuing(value: str) -> str:
@@ -161,27 +197,37 @@ def profit_bridge(booked: DataFrame) -> DataFrame:
     )
 
 
-def quotes_at_week_end(wanted: DataFrame, venue_quotes: DataFrame) -> DataFrame:
-    """The last ``quote`` for each distinct ``venue_id``, ``week_start`` and ``ingredient`` that has one.
+def quote_periods(venue_quotes: DataFrame) -> DataFrame:
+    """Each venue's ``quote`` for an ``ingredient`` in the weeks that start on the days ``from_week`` to ``to_week``.
+
+    A week takes the last quote sent before it ends; one sent at that very moment comes after it. Only a day's last
+    quote can count, so the calendar bounds the rows of a venue and name.
+    """
+    dated = venue_quotes.where("venue_id IS NOT NULL AND uploaded_at IS NOT NULL")
+    days = dated.groupBy("venue_id", "ingredient", *named(from_week="date_sub(date(uploaded_at), 6)"))
+    last = days.agg(*named(quote="max_by(price_per_g, struct(uploaded_at, price_list_id))"))
+    until = "date_sub(lead(from_week) OVER (PARTITION BY venue_id, ingredient ORDER BY from_week), 1)"
+    return last.selectExpr("*", f"coalesce({until}, DATE '9999-12-31') AS to_week")
+
+
+def quotes_at_week_end(wanted: DataFrame, venue_quotes: DataFrame, how: str = "inner") -> DataFrame:
+    """Append the last ``quote`` for each ``venue_id``, ``week_start`` and ``ingredient``.
 
-    The ends of the weeks and the quotes form one timeline per venue and name, along which the latest quote is
-    carried forward. A quote sent at the very moment when a week ends comes after it.
+    A ``left`` join also keeps the rows that have none. Rows that are partitioned by venue and name stay in place.
     """
-    ends = wanted.selectExpr(*_WEEK, "ingredient", "CAST(week_start + 7 AS TIMESTAMP_NTZ) AS uploaded_at")
-    events = ends.unionByName(venue_quotes, allowMissingColumns=True)
-    timeline = ordered_groups(events, ["venue_id", "ingredient"], ["uploaded_at", "week_start", "price_list_id"])
-    in_force = timeline.add(quote=last_known("price_per_g")).where("week_start IS NOT NULL AND quote IS NOT NULL")
-    return in_force.rows().select(*_WEEK, "ingredient", "quote")
+    periods = quote_periods(venue_quotes).withColumnsRenamed({"venue_id": "_venue_id", "ingredient": "_ingredient"})
+    in_force = "venue_id = _venue_id AND ingredient = _ingredient AND week_start BETWEEN from_week AND to_week"
+    return wanted.join(periods.hint("merge"), F.expr(in_force), how).select(*wanted.columns, "quote")
 
 
 def _sold(amount: str) -> str:
     return f"sum(portions * {hundredths(amount)})"
 
 
-def _quotes_in_force(sales: DataFrame, venue_quotes: DataFrame) -> DataFrame:
-    """``quote_1`` and so on, for the sales that have any."""
+def _quotes_in_force(sold: DataFrame, venue_quotes: DataFrame) -> DataFrame:
+    """The ``quotes`` for each dish's slots that hold in any week from its first to its last, if there are some."""
     keys = ", ".join(f"{slot}, key_{slot}" for slot in _SLOTS)
-    lines = sales.selectExpr(*SALE, "venue_id", f"stack({len(_SLOTS)}, {keys}) AS (slot, ingredient)")
-    lines, request = lines.where("ingredient IS NOT NULL"), [*_WEEK, "ingredient"]
-    quoted = lookup(lines, quotes_at_week_end(lines.select(*request).distinct(), venue_quotes), request, "inner")
-    return quoted.groupBy(*SALE).agg(*named(**{f"quote_{slot}": slot_value("quote", slot) for slot in _SLOTS}))
+    lines = sold.selectExpr("*", f"stack({len(_SLOTS)}, {keys}) AS (slot, ingredient)").where("ingredient IS NOT NULL")
+    quoted = lookup(lines, quote_periods(venue_quotes), ["venue_id", "ingredient"], "inner")
+    in_force = quoted.where("from_week <= last_week AND to_week >= first_week").groupBy(*DISH_KEY)
+    return in_force.agg(*named(quotes="collect_list(struct(slot, from_week, to_week, quote))"))
