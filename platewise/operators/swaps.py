@@ -2,6 +2,9 @@
 
 A line's context is the set of the other ingredients of its dish. Dishes are never compared with each other: they
 meet through their contexts, and a context offers at most one row for each ingredient that has a carbon factor.
+
+A line has hundreds of possible swaps, so these are never shuffled or stored. Each line tries what its list sells and
+keeps one bit for every ingredient that would clear the warnings. Those bits then go to meet the line's context.
 """
 
 from pyspark.sql import DataFrame
@@ -14,18 +17,29 @@ from platewise.operators.analysis import analyze_dishes, dish_margin, round_meas
 from platewise.operators.factors import factor_or_zero, line_co2e, with_factor_of
 from platewise.operators.prices import latest_prices, line_cost, with_price_list
 from platewise.operators.recipes import conform_dishes
-from platewise.scaling.checkpoints import stored_copy
-from platewise.scaling.joins import lookup
-from platewise.scaling.sizes import shuffle_partitions
+from platewise.scaling.checkpoints import Steps, stored_copy
+from platewise.scaling.joins import lookup, tiled_join
+from platewise.scaling.ordered import numbered
 from platewise.schema import DISH_KEY, STANDARD_SLOTS, slot_numbers
 
 _SLOTS = slot_numbers(STANDARD_SLOTS)
-_OFFER = ["price_list_id", "context"]
+_KEYS = [f"key_{slot}" for slot in _SLOTS]
+_LINE_KEYS = [f"if(qty_g_{n} > 0, nullif({stripped(f'ingredient_{n}')}, ''), NULL) AS key_{n}" for n in _SLOTS]
+_TILE_DISHES = 1024
+
+# Where the bit of a numbered ingredient is: a row holds one page of 64-bit words.
+_PAGE_WORDS = 16
+_PAGE, _WORD, _BIT = f"key_no DIV {64 * _PAGE_WORDS}", f"int(key_no DIV 64 % {_PAGE_WORDS})", "int(key_no % 64)"
+
+# The order of preference as one number, whose minimum Spark finds without sorting the swaps.
+_RANK = "shiftleft(-support, 32) + shiftleft(slot, 30) + key_no"
+_UNRANKED = "-shiftright(rank, 32) AS support", "shiftright(rank, 30) & 3 AS slot", f"rank & {2**30 - 1} AS key_no"
 
 
 def stand_ins(dishes: DataFrame, menus: DataFrame) -> DataFrame:
     """For each ``context`` and ``ingredient_key``, the ``support``: how many venues have ever used the two together."""
-    uses = _lines_in_context(lookup(conform_dishes(dishes), menus.select("menu_id", "venue_id"), ["menu_id"], "inner"))
+    recipes = conform_dishes(dishes).selectExpr("menu_id", *_LINE_KEYS)
+    uses = _in_context(_lines(lookup(recipes, menus.select("menu_id", "venue_id"), ["menu_id"], "inner")))
     return uses.groupBy("context", "ingredient_key").agg(*named(support="count(DISTINCT venue_id)"))
 
 
@@ -43,47 +57,75 @@ def recipe_swaps(
     slot, then the first name. A dish without any has nulls.
     """
     analysis = analyze_dishes(dishes, prices, factors, menus, limits, per_slot=["line_cost", "line_co2e_kg"])
-    recipe = [f"{field}_{slot}" for slot in _SLOTS for field in ("ingredient", "qty_g", "line_cost", "line_co2e_kg")]
-    flagged = analysis.where("flag <> ''").select(*DISH_KEY, "selling_price", *recipe)
-    flagged = stored_copy(with_price_list(flagged, menus))
-    lines = _lines_in_context(flagged.where("price_list_id IS NOT NULL"))
-    offers = _offers(lines.select(*_OFFER).distinct(), stand_ins(dishes, menus), prices, factors)
+    recipe = [f"{field}_{slot}" for slot in _SLOTS for field in ("qty_g", "line_cost", "line_co2e_kg")]
+    flagged = analysis.where("flag <> ''").selectExpr(*DISH_KEY, "selling_price", *recipe, *_LINE_KEYS)
+    flagged = stored_copy(with_price_list(flagged, menus).selectExpr("*", "monotonically_increasing_id() AS dish_no"))
+    with Steps(dishes.sparkSession) as steps:
+        priced = latest_prices(prices).where("price_per_g > 0")
+        priced = priced.selectExpr("price_list_id", "ingredient AS new_key", "price_per_g")
+        priced = steps.store(with_factor_of(priced, "new_key", "factor", factors).where("factor IS NOT NULL"))
+        names = priced.selectExpr("0 AS everything", "new_key").distinct()
+        names = steps.store(numbered(names, ["everything"], ["new_key"], "key_no").drop("everything"))
+        on_sale = stored_copy(lookup(priced, names, ["new_key"], "inner"))
+
+        supported = lookup(stand_ins(dishes, menus), names, {"ingredient_key": "new_key"}, "inner")
+        supported = steps.store(supported.selectExpr("context", f"{_PAGE} AS page", "key_no", "support"))
+        clearing = _in_context(_clearing_keys(_with_each_offer(flagged, on_sale, steps), limits))
+        swaps = lookup(clearing, supported, ["context", "page"], "inner").where(f"bit_get(words[{_WORD}], {_BIT}) = 1")
+        best = swaps.groupBy(*DISH_KEY).agg(*named(n_swaps="count(*)", rank=f"min({_RANK})"))
+        best = stored_copy(best.selectExpr(*DISH_KEY, "n_swaps", *_UNRANKED))
+
+    chosen = lookup(flagged.join(best, DISH_KEY, "left"), on_sale, ["price_list_id", "key_no"])
+    results = {"new_cost": "total_cost", "new_margin_pct": "margin_pct", "new_co2e_kg": "co2e_kg"}
+    return _swapped(chosen).selectExpr(
+        *(*DISH_KEY, "coalesce(n_swaps, 0) AS n_swaps", "slot", f"{of_slot('key')} AS old_key", "new_key", "support"),
+        *(f"if(slot IS NULL, NULL, {figure}) AS {name}" for name, figure in results.items()),
+    )
+
+
+def _lines(dishes: DataFrame) -> DataFrame:
+    """A row for each ``slot`` that has a name and positive grams."""
+    slots = ", ".join(f"{slot}L" for slot in _SLOTS)
+    return dishes.selectExpr("*", f"explode(array({slots})) AS slot").where(f"{of_slot('key')} IS NOT NULL")
+
+
+def _in_context(lines: DataFrame) -> DataFrame:
+    """The lines that have company, with their ``ingredient_key`` and ``context``."""
+    others = ", ".join(f"if(slot = {slot}, NULL, key_{slot})" for slot in _SLOTS)
+    context = f"sort_array(array_distinct(array_compact(array({others})))) AS context"
+    accompanied = lines.where(f"coalesce({others}) IS NOT NULL")
+    return accompanied.selectExpr("*", f"{of_slot('key')} AS ingredient_key", context)
+
+
+def _with_each_offer(dishes: DataFrame, on_sale: DataFrame, steps: Steps) -> DataFrame:
+    """Each dish beside every ingredient that its list sells and that it lacks. A much-used list takes many tasks."""
+    listed = dishes.where("price_list_id IS NOT NULL")
+    sizes = listed.groupBy("price_list_id").agg(*named(n_dishes="count(*)"))
+    crowded = steps.store(sizes.where(f"n_dishes > {_TILE_DISHES}"))
+    sides = (lookup(rows, crowded, ["price_list_id"]).fillna({"n_dishes": 1}) for rows in (on_sale, listed))
+    pairs = tiled_join(*sides, "price_list_id", "n_dishes", _TILE_DISHES)
+    return pairs.where(" AND ".join(f"NOT new_key <=> {key}" for key in _KEYS))
+
+
+def _swapped(lines: DataFrame) -> DataFrame:
+    """Append the dish's results with the ``price_per_g`` and ``factor`` of another ingredient in this ``slot``."""
 
     def total(figure: str, swapped: str) -> str:
         return " + ".join(f"if(slot = {slot}, {swapped}, coalesce({figure}_{slot}, 0D))" for slot in _SLOTS)
 
-    tried = lookup(lines, offers, _OFFER, "inner").selectExpr("* EXCEPT (offers)", "inline(offers)")
-    tried = tried.where("array_position(keys, new_key) = 0").selectExpr(
+    totals = lines.selectExpr("*", f"{of_slot('qty_g')} AS qty_g").selectExpr(
         "*",
         f"{total('line_cost', line_cost('qty_g', 'price_per_g'))} AS total_cost",
         f"{total('line_co2e_kg', line_co2e('qty_g', factor_or_zero('factor')))} AS co2e_kg",
     )
-    results = dish_margin(round_measures(tried, ["total_cost", "co2e_kg"]))
-    swap = """struct(slot, ingredient_key AS old_key, new_key, support,
-        total_cost AS new_cost, margin_pct AS new_margin_pct, co2e_kg AS new_co2e_kg)"""
-    # As a filter of the aggregates, the condition is not copied below the rounding that it builds on.
-    clears = f"FILTER (WHERE NOT ({limits.low()} OR {limits.high()}))"
-    best = results.groupBy(*DISH_KEY).agg(
-        *named(n_swaps=f"count(*) {clears}", best=f"min_by({swap}, struct(-support, slot, new_key)) {clears}")
-    )
-    return flagged.join(best, DISH_KEY, "left").selectExpr(*DISH_KEY, "coalesce(n_swaps, 0) AS n_swaps", "best.*")
-
-
-def _lines_in_context(dishes: DataFrame) -> DataFrame:
-    """The lines that have a name, positive grams and company, with the ``keys`` of all such lines of their dish."""
-    keys = ", ".join(f"if(qty_g_{slot} > 0, nullif({stripped(f'ingredient_{slot}')}, ''), NULL)" for slot in _SLOTS)
-    lines = dishes.selectExpr("*", f"array({keys}) AS keys").selectExpr("*", "posexplode(keys) AS (i, ingredient_key)")
-    context = "sort_array(array_distinct(filter(keys, (key, other) -> other <> i AND key IS NOT NULL))) AS context"
-    placed = lines.where("ingredient_key IS NOT NULL").selectExpr("*", "i + 1L AS slot", context)
-    return placed.where("size(context) > 0").selectExpr("*", f"{of_slot('qty_g')} AS qty_g")
-
-
-def _offers(wanted: DataFrame, supported: DataFrame, prices: DataFrame, factors: DataFrame | None) -> DataFrame:
-    """For each wanted list and context, the stand-ins that can be bought. Many dishes share one such row."""
-    supported = with_factor_of(supported, "ingredient_key", "factor", factors).where("factor IS NOT NULL")
-    priced = latest_prices(prices).where("price_per_g > 0").select("price_list_id", "ingredient", "price_per_g")
-    # Each row here becomes many, so adaptive execution must not pack them by their bytes.
-    wanted = wanted.repartition(shuffle_partitions(wanted.sparkSession), *_OFFER)
-    possible = lookup(wanted, supported.withColumnRenamed("ingredient_key", "new_key"), ["context"], "inner")
-    bought = lookup(possible, priced, {"price_list_id": "price_list_id", "new_key": "ingredient"}, "inner")
-    return bought.groupBy(*_OFFER).agg(*named(offers="collect_list(struct(new_key, support, factor, price_per_g))"))
+    return dish_margin(round_measures(totals, ["total_cost", "co2e_kg"]))
+
+
+def _clearing_keys(pairs: DataFrame, limits: Limits) -> DataFrame:
+    """For each line and ``page``, the ``words`` with a bit for each ingredient that leaves the dish unflagged."""
+    # Unlike a filter, a generator is not copied below the rounding that it builds on.
+    clears = f"explode(if(NOT ({limits.low()} OR {limits.high()}), array(true), NULL)) AS clears"
+    cleared = _swapped(_lines(pairs)).selectExpr("dish_no", *DISH_KEY, *_KEYS, "slot", "key_no", clears)
+    bits = cleared.selectExpr("*", f"{_PAGE} AS page", f"{_WORD} AS word", f"shiftleft(1L, {_BIT}) AS bit")
+    words = ", ".join(f"bit_or(if(word = {word}, bit, 0L))" for word in range(_PAGE_WORDS))
+    return bits.groupBy("dish_no", *DISH_KEY, *_KEYS, "slot", "page").agg(*named(words=f"array({words})"))
