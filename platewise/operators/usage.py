@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from platewise.functions.columns import named, sums
 from platewise.operators.factors import factor_or_zero, line_co2e, with_factor_of
 from platewise.operators.recipes import conform_dishes, recipe_lines
-from platewise.operators.sales import final_sales, quotes_at_week_end
+from platewise.operators.sales import EACH_SALE, quotes_at_week_end, sales_by_dish
 from platewise.operators.sub_recipes import preparation_names, sub_recipe_rollup
 from platewise.scaling.checkpoints import Steps, stored_copy
 from platewise.scaling.joins import lookup
-from platewise.schema import DISH_KEY, STANDARD_SLOTS, slot_numbers
+from platewise.scaling.sizes import spread
+from platewise.schema import DISH_KEY, STANDARD_SLOTS, dish_columns, slot_numbers
 
 _TARGET = {"menu_id": "menu_id", "target": "row_no"}
 
@@ -22,25 +23,24 @@ def portion_contents(dishes: DataFrame) -> DataFrame:
     scaled to its own grams, unless that dish has none or leads into a circle. Each pass puts in the contents of the
     targets as they are by then, so chains halve.
     """
-    slots = slot_numbers(STANDARD_SLOTS)
+    slots, columns = slot_numbers(STANDARD_SLOTS), dish_columns(STANDARD_SLOTS)
     positive = {f"qty_g_{slot}": F.expr(f"if(qty_g_{slot} > 0, qty_g_{slot}, NULL)") for slot in slots}
     dishes = conform_dishes(dishes).withColumns(positive)
     with Steps(dishes.sparkSession) as steps:
         lines = recipe_lines(dishes).select(*DISH_KEY, "ingredient_key", "qty_g")
         lines = steps.store(lookup(lines, preparation_names(dishes), ["menu_id", "ingredient_key"]))
         targets = lines.where("target IS NOT NULL").selectExpr("menu_id", "target AS row_no").distinct()
-        targets = targets.join(sub_recipe_rollup(dishes).where("circular"), DISH_KEY, "anti")
-        weights = steps.store(lines.join(targets, DISH_KEY).groupBy(*DISH_KEY).agg(*named(weight="sum(qty_g)")))
+        # A preparation links only to others, so the remaining dishes are not needed to find the circles.
+        preparations = steps.store(dishes.select(*DISH_KEY, *columns).join(targets, DISH_KEY, "semi"))
+        sound = targets.join(sub_recipe_rollup(preparations).where("circular"), DISH_KEY, "anti")
+        own_lines = steps.store(lines.join(sound, DISH_KEY, "semi"))
+        weights = steps.store(own_lines.groupBy(*DISH_KEY).agg(*named(weight="sum(qty_g)")))
 
-        lines = lookup(lines, weights, _TARGET).selectExpr(
-            *(*DISH_KEY, "if(weight IS NULL, ingredient_key, NULL) AS ingredient_key"),
-            *("if(weight IS NULL, NULL, target) AS target", "qty_g AS used_g", "0D AS prepared_g"),
-        )
         # Only the preparations themselves go through the loop. All dishes then take them in at once.
-        parts = steps.store(lines.join(weights, DISH_KEY, "semi"))
+        parts = steps.store(_uses(own_lines, weights))
         while not parts.where("target IS NOT NULL").isEmpty():
             parts = steps.store(_taken_in(parts, parts, weights), replacing=parts)
-        return stored_copy(_taken_in(lines, parts, weights).drop("target"))
+        return stored_copy(_taken_in(_uses(lines, weights), parts, weights).drop("target"))
 
 
 def weekly_ingredient_usage(
@@ -51,24 +51,35 @@ def weekly_ingredient_usage(
     They are valued at the venue's last quote before the week ended, if it has one, and by their carbon factor, 0 if
     there is none. Sales that are not positive, or whose menu is not registered, use nothing.
     """
-    week = ["venue_id", "week_start"]
-    sales = final_sales(dish_sales).where("portions > 0")
-    sales = lookup(sales, menus.select("menu_id", "venue_id"), ["menu_id"], "inner")
+    sold = lookup(sales_by_dish(dish_sales), menus.select("menu_id", "venue_id"), ["menu_id"], "inner")
+    # Weeks are unpacked only after this last shuffle, which serves both the sums and the join with the quotes.
+    lines = spread(lookup(sold, contents, DISH_KEY, "inner"), "venue_id", "ingredient_key")
+    sales = lines.selectExpr("*", EACH_SALE).where("portions > 0")
     totals = named(n_dishes="count(*)", used_g="sum(portions * used_g)", prepared_g="sum(portions * prepared_g)")
-    used = stored_copy(lookup(sales, contents, DISH_KEY, "inner").groupBy(*week, "ingredient_key").agg(*totals))
+    used = sales.groupBy("venue_id", "week_start", "ingredient_key").agg(*totals)
 
-    in_force = quotes_at_week_end(used.selectExpr(*week, "ingredient_key AS ingredient"), quotes)
-    priced = used.join(in_force.withColumnRenamed("ingredient", "ingredient_key"), [*week, "ingredient_key"], "left")
+    priced = quotes_at_week_end(used.withColumnRenamed("ingredient_key", "ingredient"), quotes, "left")
+    priced = priced.withColumnRenamed("ingredient", "ingredient_key")
     return with_factor_of(priced, "ingredient_key", "factor", factors).selectExpr(
         *(*used.columns, "quote AS price_per_g", "used_g * quote AS spend"),
         f"{line_co2e('used_g', factor_or_zero('factor'))} AS co2e_kg",
     )
 
 
+def _uses(lines: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each line with either a ``target`` that has a weight, or its ``ingredient_key``."""
+    linked = lookup(lines.where("target IS NOT NULL"), weights.hint("merge"), _TARGET)
+    return linked.unionByName(lines.where("target IS NULL"), allowMissingColumns=True).selectExpr(
+        *(*DISH_KEY, "if(weight IS NULL, ingredient_key, NULL) AS ingredient_key"),
+        *("if(weight IS NULL, NULL, target) AS target", "qty_g AS used_g", "0D AS prepared_g"),
+    )
+
+
 def _taken_in(lines: DataFrame, parts: DataFrame, weights: DataFrame) -> DataFrame:
     """Replace each line that has a ``target`` by the target's ``parts``, and add up those that are then alike."""
     part = "struct(ingredient_key, target, used_g / weight AS share) AS part"
-    shares = parts.join(weights, DISH_KEY).selectExpr(*DISH_KEY, part)
+    # Broadcasts in every pass would pile up on the driver until its next full garbage collection.
+    shares = parts.join(weights.hint("merge"), DISH_KEY).selectExpr(*DISH_KEY, part).hint("merge")
     replaced = lookup(lines.where("target IS NOT NULL"), shares, _TARGET, "inner").selectExpr(
         *(*DISH_KEY, "part.ingredient_key", "part.target"),
         *("used_g * part.share AS used_g", "used_g * part.share AS prepared_g"),
