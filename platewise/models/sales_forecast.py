@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from platewise.functions.columns import named
 from platewise.functions.text import folded
 from platewise.models.fit import Fit, steady_sum
-from platewise.operators.sales import final_sales
+from platewise.operators.sales import EACH_SALE, sales_by_dish
 from platewise.scaling.checkpoints import stored_copy
 from platewise.scaling.joins import lookup
+from platewise.scaling.sizes import spread
 from platewise.schema import DISH_KEY
 
 _ITEM = ["venue_id", "name_key"]
@@ -31,8 +32,9 @@ def forecast_dish_sales(dish_sales: DataFrame, dishes: DataFrame, menus: DataFra
 
     # Periods count back from 0. Rounded and capped, the shares take few values, so their exact medians are cheap.
     lessons = cases.where("period > 0 AND level > 0").selectExpr("*", "explode(sequence(0, int(period > 1))) AS pupil")
-    share = "median(round(least(greatest(actual / level, 0), 3), 2))"
-    shares = lessons.groupBy("pupil", "pattern", "ahead").agg(*named(share=share))
+    share = "round(least(greatest(actual / level, 0), 3), 2)"
+    counts = lessons.groupBy("pupil", "pattern", "ahead", *named(share=share)).agg(*named(n="count(*)"))
+    shares = stored_copy(counts.groupBy("pupil", "pattern", "ahead").agg(*named(share="percentile(share, 0.5, n)")))
 
     on = {"period": "pupil", "pattern": "pattern", "ahead": "ahead"}
     rows = lookup(cases.where("period <= 1"), shares, on).selectExpr(
@@ -53,8 +55,11 @@ def forecast_dish_sales(dish_sales: DataFrame, dishes: DataFrame, menus: DataFra
 
 def _weekly_figures(dish_sales: DataFrame, dishes: DataFrame, menus: DataFrame) -> DataFrame:
     """Each item's ``portions`` by week, with that week's ``age`` in days at the ``last_week`` of all sales."""
-    names = dishes.selectExpr(*DISH_KEY, f"{folded('dish_name')} AS name_key").distinct().where("name_key IS NOT NULL")
-    sales = lookup(final_sales(dish_sales).join(names, DISH_KEY), menus, ["menu_id"], "inner")
+    names = dishes.selectExpr(*DISH_KEY, f"{folded('dish_name')} AS name_key").repartition(*DISH_KEY).distinct()
+    sold = sales_by_dish(dish_sales).join(names.where("name_key IS NOT NULL"), DISH_KEY)
+    sold = lookup(sold, menus.select("menu_id", "venue_id"), ["menu_id"], "inner")
+    # Weeks are unpacked only after this last shuffle, which serves all later steps on an item too.
+    sales = spread(sold, *_ITEM).selectExpr(*_ITEM, EACH_SALE)
     figures = sales.groupBy(*_ITEM, "week_start").agg(*named(portions="sum(portions)"))
     figures = figures.withColumn("last_week", dish_sales.selectExpr("max(week_start)").scalar())
     return figures.selectExpr("*", "datediff(last_week, week_start) AS age")
