@@ -260,3 +260,22 @@ def test_the_archive_adds_a_late_upload_to_its_month_and_touches_no_other(spark,
         ("unknown", 1, 0, 1, 1, 600, 540),
     ]
     assert before and february_files() == before
+
+
+def run_once(spark, tmp_path, job, *deliveries):
+    streams = []
+    for number, (columns, rows) in enumerate(deliveries):
+        (landing := tmp_path / f"landing-{number}").mkdir()
+        pq.write_table(arrow_table(columns, rows), landing / "0.parquet")
+        streams.append(read_stream(spark, landing, columns))
+    query = job.start(*streams)
+    query.awaitTermination()
+    return query
+
+
+def test_the_slots_of_a_common_ingredient_wait_in_a_few_bundles(spark, tmp_path):
+    job = Recosting(spark, tmp_path / "job", frame(spark, schema.MENUS, [(1, 7, "a.xlsx", 4)]))
+    dishes = [(1, row_no, *PENNE) for row_no in range(3000)]
+    relay = run_once(spark, tmp_path, job, (schema.DISHES, dishes), (schema.PRICES, [(4, 1, "Pasta", 0.05)]))
+    assert job.result().where("total_cost = 5").count() == 3000
+    assert relay.queries[1].lastProgress.stateOperators[0].numRowsUpdated == 3 + 1
