@@ -6,8 +6,8 @@ from platewise.functions.columns import named
 from platewise.functions.rounding import exact_mean
 from platewise.operators.menu_figures import menu_averages, profit_share
 from platewise.operators.rankings import METRICS, SORT_KEYS
-from platewise.scaling.checkpoints import reusable
-from platewise.scaling.ordered import numbered
+from platewise.scaling.checkpoints import stored_copy
+from platewise.scaling.ordered import Numbering, within_groups
 from platewise.schema import DISH_KEY
 
 CHARTS = (*METRICS, "profit_share", "cost_vs_co2e")
@@ -18,22 +18,21 @@ def chart_marks(analysis: DataFrame) -> DataFrame:
 
     Mark 0 of the scatter plot is the crosshair at the menu's means.
     """
-    dishes = reusable(analysis.selectExpr(*DISH_KEY, "dish_name", "total_cost", *METRICS))
+    dishes = stored_copy(analysis.selectExpr(*DISH_KEY, "dish_name", "total_cost", *METRICS))
 
-    points = numbered(dishes.selectExpr(*DISH_KEY, "total_cost", "co2e_kg"), ["menu_id"], ["row_no"], "mark_no")
-    slices_and_points = points.join(profit_share(dishes), DISH_KEY).selectExpr(
+    slices_and_points = profit_share(dishes, keep=["place", "total_cost", "co2e_kg"]).selectExpr(
         "menu_id",
-        "mark_no",
+        "place AS mark_no",
         "dish_name",
         "stack(2, 'profit_share', share_pct, NULL, 'cost_vs_co2e', total_cost, co2e_kg) AS (chart, x, y)",
     )
     crosshairs = menu_averages(dishes).selectExpr(
         "menu_id", "'cost_vs_co2e' AS chart", "0L AS mark_no", "NULL AS dish_name", "avg_cost AS x", "avg_co2e AS y"
     )
-    return _bars(dishes).unionByName(slices_and_points).unionByName(crosshairs)
+    return within_groups(dishes, ["menu_id"], _bars).unionByName(slices_and_points).unionByName(crosshairs)
 
 
-def _bars(dishes: DataFrame) -> DataFrame:
+def _bars(dishes: DataFrame, number: Numbering) -> DataFrame:
     """Bars stand in the order of their first dishes, which takes no ranking of the dishes themselves."""
     bars = ", ".join(
         f"""struct('{metric}' AS chart, {exact_mean(metric)} AS x,
@@ -41,11 +40,9 @@ def _bars(dishes: DataFrame) -> DataFrame:
         for metric, key in SORT_KEYS.items()
     )
     names = dishes.where("dish_name IS NOT NULL").groupBy("menu_id", "dish_name").agg(*named(bars=f"array({bars})"))
-    marks = (
-        reusable(names)
-        .selectExpr("menu_id", "dish_name", "inline(bars)")
-        .selectExpr("menu_id", "chart", "dish_name", "x", "first_dish.sort_key", "first_dish.row_no")
+    marks = names.selectExpr("menu_id", "dish_name", "inline(bars)").selectExpr(
+        "menu_id", "chart", "dish_name", "x", "first_dish.sort_key", "first_dish.row_no"
     )
-    return numbered(marks, ["menu_id", "chart"], ["sort_key", "row_no"], "mark_no").selectExpr(
+    return number(marks, ["menu_id", "chart"], ["sort_key", "row_no"], "mark_no").selectExpr(
         "menu_id", "chart", "mark_no", "dish_name", "x", "double(NULL) AS y"
     )

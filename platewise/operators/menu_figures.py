@@ -1,8 +1,10 @@
 """Whole-menu figures, and each dish set against them.
 
-Menu totals are partial aggregates joined back to the dishes, so no task has to hold a whole menu.
+Menu totals are partial aggregates or sliced windows, so no task has to hold the whole of a huge menu.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from platewise.functions.columns import named
@@ -10,6 +12,7 @@ from platewise.functions.metrics import STANDARD_LIMITS, Limits
 from platewise.functions.rounding import exact_mean, hundredths, mean_of_hundredths, round_exact
 from platewise.scaling.checkpoints import reusable
 from platewise.scaling.joins import lookup
+from platewise.scaling.ordered import group_sum, ordered_groups, row_number
 from platewise.schema import DISH_KEY
 
 # The two means behind a row of totals.
@@ -42,12 +45,16 @@ def menu_averages(analysis: DataFrame) -> DataFrame:
     )
 
 
-def profit_share(analysis: DataFrame) -> DataFrame:
-    """Each dish's signed share of its menu's profit, as a number and as a label."""
-    dishes = reusable(analysis.selectExpr(*DISH_KEY, "dish_name", "profit"))
-    totals = dishes.groupBy("menu_id").agg(*named(menu_cents=f"sum({hundredths('profit')})"))
-    return lookup(dishes, totals, ["menu_id"]).selectExpr(
-        *dishes.columns,
+def profit_share(analysis: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each dish's signed share of its menu's profit, as a number and as a label.
+
+    ``keep`` names further columns: any of the analysis, or ``place``, which numbers a menu's dishes from 1.
+    """
+    columns = [*DISH_KEY, "dish_name", "profit", *keep]
+    menus = ordered_groups(analysis.select(*(name for name in columns if name != "place")), ["menu_id"], ["row_no"])
+    dishes = menus.add(place=row_number(), menu_cents=group_sum(hundredths("profit"))).rows()
+    return dishes.selectExpr(
+        *columns,
         f"try_divide({hundredths('profit')}, menu_cents) * 100D + 0D AS share_pct",
         f"concat(format_number({round_exact('share_pct', 1)}, '0.0'), '%') AS share_label",
     )
