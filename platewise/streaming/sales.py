@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewise.functions.columns import named, sums
 from platewise.functions.rounding import hundredths
-from platewise.operators.sales import SALE, UNBOOKED_REASON
+from platewise.operators.sales import UNBOOKED_REASON
 from platewise.scaling.checkpoints import stored_copy
-from platewise.scaling.joins import lookup, rows_for
+from platewise.scaling.joins import key_ranges, lookup
 from platewise.schema import DISH_KEY
 from platewise.streaming.job import Keep, StreamingJob
 
@@ -19,9 +19,9 @@ class SalesJournal(StreamingJob):
     """Keeps in the table ``journal`` by how much each day's reports restated each week of each venue.
 
     A report books its difference to the one sent before it, so one that arrives late also changes what its successor
-    booked. The state store holds the few reports of each dish and week. When one comes, the earlier postings of that
-    sale are reversed and all are made again. The journal is laid out by week, so a batch reads only the weeks that it
-    restates. Reports that cannot be booked go to the log ``unbooked``, once each, with the reason.
+    booked. The state store holds the reports of each dish, a quarter's weeks to a key. When one comes, the earlier
+    postings of its sale are reversed and all are made again. The journal is laid out by week, so a batch reads only the
+    weeks that it restates. Reports that cannot be booked go to the log ``unbooked``, once each, with the reason.
     """
 
     LAYOUTS = {"journal": {"keys": _WEEK}}
@@ -33,27 +33,26 @@ class SalesJournal(StreamingJob):
         self.menus = menus.select("menu_id", "venue_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """For each sale with a report in the batch, its reports ``before`` and ``after``, in the order of sending."""
+        """For each dish and quarter in the batch, its ``fresh`` reports and those of their weeks known ``before``."""
         # In a stream this is the time of the batch, also when that is redone.
-        stamped = stream.selectExpr("*", "struct(reported_at, portions) AS report", "current_timestamp() AS batch")
+        stamped = stream.selectExpr("*", "trunc(week_start, 'QUARTER') AS quarter", "current_timestamp() AS batch")
+        earlier = "filter(seen, s -> s.batch <> this_batch).report AS earlier"
+        restated = "filter(earlier, report -> exists(fresh, other -> other.week_start <=> report.week_start))"
         return (
-            stamped.groupBy(*SALE)
-            .agg(*named(seen="collect_set(struct(report, batch))"))
+            stamped.groupBy(*DISH_KEY, "quarter")
+            .agg(*named(seen="collect_set(struct(struct(week_start, reported_at, portions) AS report, batch))"))
             .selectExpr("*", "current_timestamp() AS this_batch")
-            .selectExpr(
-                *SALE,
-                "sort_array(array_distinct(filter(seen, s -> s.batch <> this_batch).report)) AS before",
-                "sort_array(array_distinct(seen.report)) AS after",
-            )
+            .selectExpr("*", earlier)
+            .selectExpr("*", "array_except(seen.report, earlier) AS fresh")
+            .selectExpr(*DISH_KEY, "fresh", f"sort_array(array_distinct({restated})) AS before")
         )
 
     def apply(self, batch: DataFrame, batch_id: int, keep: Keep) -> None:
-        sales = batch.where("size(after) > size(before)")
-        known = lookup(sales, rows_for(self.menus, sales, ["menu_id"]), ["menu_id"])
-        known = known.join(rows_for(self.dishes, sales, DISH_KEY), DISH_KEY, "left")
+        sales, nearby = batch.where("size(fresh) > 0"), key_ranges(batch, "menu_id")
+        known = lookup(sales.join(self.dishes.where(nearby), DISH_KEY, "left"), self.menus.where(nearby), ["menu_id"])
         known = keep(known.selectExpr("*", f"{UNBOOKED_REASON} AS reason"))
 
-        unbooked = known.where("reason IS NOT NULL").selectExpr(*SALE, "inline(array_except(after, before))", "reason")
+        unbooked = known.where("reason IS NOT NULL").selectExpr(*DISH_KEY, "inline(fresh)", "reason")
         self.table("unbooked").commit(unbooked, batch_id)
         self.table("journal").merge(keep(_by_day(_postings(known.where("reason IS NULL")))), batch_id, _by_day)
 
@@ -63,11 +62,15 @@ class SalesJournal(StreamingJob):
 
 
 def _postings(sales: DataFrame) -> DataFrame:
-    histories = sales.selectExpr("*", "stack(2, -1L, before, 1L, after) AS (sign, history)")
-    change = "sign * (coalesce(report.portions, 0) - coalesce(get(history, place - 1).portions, 0))"
-    return histories.selectExpr("*", "posexplode(history) AS (place, report)").selectExpr(
-        *(*_WEEK, "date(report.reported_at) AS posted_on"),
-        *("if(place = 0, sign, 0) AS n_first", "if(place > 0, sign, 0) AS n_corrections", f"{change} AS portions"),
+    after = "sort_array(concat(before, fresh))"
+    histories = sales.selectExpr("*", f"stack(2, -1L, before, 1L, {after}) AS (sign, history)")
+    reports = histories.selectExpr("*", "posexplode(history) AS (place, report)").selectExpr(
+        "*", "report.*", "place > 0 AND get(history, place - 1).week_start <=> report.week_start AS corrects"
+    )
+    change = "sign * (coalesce(report.portions, 0) - if(corrects, coalesce(get(history, place - 1).portions, 0), 0))"
+    return reports.selectExpr(
+        *(*_WEEK, "date(reported_at) AS posted_on"),
+        *("if(corrects, 0, sign) AS n_first", "if(corrects, sign, 0) AS n_corrections", f"{change} AS portions"),
         *(f"{change} * {hundredths(figure)} AS {name}" for name, figure in _AMOUNTS.items()),
     )
 

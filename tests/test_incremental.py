@@ -279,3 +279,15 @@ def test_the_slots_of_a_common_ingredient_wait_in_a_few_bundles(spark, tmp_path)
     relay = run_once(spark, tmp_path, job, (schema.DISHES, dishes), (schema.PRICES, [(4, 1, "Pasta", 0.05)]))
     assert job.result().where("total_cost = 5").count() == 3000
     assert relay.queries[1].lastProgress.stateOperators[0].numRowsUpdated == 3 + 1
+
+
+def test_the_weeks_of_a_dish_share_their_state_but_are_restated_alone(spark, tmp_path, deliver):
+    analysis = analyze_dishes(frame(spark, schema.DISHES, [(1, 1, *STEAK)]))
+    job = SalesJournal(spark, tmp_path / "job", analysis, frame(spark, schema.MENUS, [(1, 7)]))
+    weeks = [datetime(2025, 1, day).date() for day in (6, 13, 20, 27)]
+    query = run_once(spark, tmp_path, job, (schema.DISH_SALES, [(1, 1, week, FEBRUARY, 3) for week in weeks]))
+    assert query.lastProgress.stateOperators[0].numRowsUpdated == 1
+
+    journal = deliver(job, (schema.DISH_SALES, [(1, 1, weeks[3], MARCH, 5)]))
+    assert [row[3:6] for row in journal] == [(1, 0, 3)] * 4 + [(0, 1, 2)]
+    assert set(pq.read_table(max(tmp_path.glob("job/journal/commit=*")))["week_start"].to_pylist()) == {weeks[3]}
