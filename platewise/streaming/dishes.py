@@ -32,17 +32,17 @@ class DishJob(StreamingJob):
         return stream.dropDuplicates(DISH_KEY)
 
     def analyze(self, batch: DataFrame, keep: Keep) -> DataFrame:
-        """The batch's dishes with their results and ``venue_id``."""
+        """The batch's dishes with their results."""
         menus = keep(rows_for(self.menus, batch, ["menu_id"]))
-        analysis = analyze_dishes(batch, prices_used_by(menus, self.prices), self.factors, menus, self.limits)
-        return lookup(analysis, menus.selectExpr("menu_id", "venue_id"), ["menu_id"])
+        return analyze_dishes(batch, prices_used_by(menus, self.prices), self.factors, menus, self.limits)
 
 
 class FlagAlerts(DishJob):
     """Appends one alert per dish and warning to the log ``alerts``."""
 
     def apply(self, batch: DataFrame, batch_id: int, keep: Keep) -> None:
-        alerts = dish_warnings(self.analyze(batch, keep), self.limits).selectExpr(
+        venues = rows_for(self.menus.select("menu_id", "venue_id"), batch, ["menu_id"])
+        alerts = lookup(dish_warnings(self.analyze(batch, keep), self.limits), venues, ["menu_id"]).selectExpr(
             *DISH_KEY, "reason", "venue_id", "dish_name", "if(reason = 'low_margin', margin_pct, co2e_kg) AS value"
         )
         self.table("alerts").commit(alerts, batch_id)

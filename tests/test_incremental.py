@@ -291,3 +291,10 @@ def test_the_weeks_of_a_dish_share_their_state_but_are_restated_alone(spark, tmp
     journal = deliver(job, (schema.DISH_SALES, [(1, 1, weeks[3], MARCH, 5)]))
     assert [row[3:6] for row in journal] == [(1, 0, 3)] * 4 + [(0, 1, 2)]
     assert set(pq.read_table(max(tmp_path.glob("job/journal/commit=*")))["week_start"].to_pylist()) == {weeks[3]}
+
+
+def test_menu_observations_do_not_join_whole_dishes_to_their_menus(spark, tmp_path):
+    job = MenuObservations(spark, tmp_path / "job", frame(spark, schema.MENUS, [(1, 7)]))
+    arrivals = job.arrivals(frame(spark, schema.DISHES, [(1, 1, *STEAK)]), 0, keep=lambda rows: rows)
+    assert contents(arrivals) == [(1, 1, 10.0, 6.0, 5.4, 40.0)]
+    assert "Join" not in arrivals._jdf.queryExecution().executedPlan().toString()
