@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from platewise.functions.columns import named
 from platewise.functions.rounding import exact_mean
-from platewise.scaling.checkpoints import reusable
-from platewise.scaling.ordered import numbered
+from platewise.scaling.checkpoints import stored_copy
+from platewise.scaling.ordered import Numbering, numbered, within_groups
 from platewise.schema import DISH_KEY
 
 # The ascending sort key of each metric. Profit runs from the largest loss up, the others from the
@@ -55,7 +55,10 @@ def metric_values(analysis: DataFrame, metrics: Sequence[str] = METRICS) -> Data
 
 def mean_by_dish_name(analysis: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
     """One bar per menu, metric and name: the ``mean`` of its ``n`` values, at its first dish's ``position``."""
-    values = metric_values(reusable(analysis.selectExpr(*DISH_KEY, "dish_name", *METRICS)), metrics)
-    ranked = numbered(values, ["menu_id", "metric"], ["sort_key", "row_no"])
-    bars = ranked.where("dish_name IS NOT NULL").groupBy("menu_id", "metric", "dish_name")
-    return bars.agg(*named(n="count(value)", mean=exact_mean("value"), position="min(position)"))
+
+    def bars(dishes: DataFrame, number: Numbering) -> DataFrame:
+        ranked = number(metric_values(dishes, metrics), ["menu_id", "metric"], ["sort_key", "row_no"], "position")
+        names = ranked.where("dish_name IS NOT NULL").groupBy("menu_id", "metric", "dish_name")
+        return names.agg(*named(n="count(value)", mean=exact_mean("value"), position="min(position)"))
+
+    return within_groups(stored_copy(analysis.selectExpr(*DISH_KEY, "dish_name", *METRICS)), ["menu_id"], bars)
