@@ -298,3 +298,12 @@ def test_menu_observations_do_not_join_whole_dishes_to_their_menus(spark, tmp_pa
     arrivals = job.arrivals(frame(spark, schema.DISHES, [(1, 1, *STEAK)]), 0, keep=lambda rows: rows)
     assert contents(arrivals) == [(1, 1, 10.0, 6.0, 5.4, 40.0)]
     assert "Join" not in arrivals._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_state_of_a_name_holds_each_entry_once(spark, tmp_path):
+    lists = frame(spark, schema.PRICE_LISTS, [(1, 7, JANUARY), (255, 7, FEBRUARY), (1023, 7, MARCH)])
+    job = VenuePrices(spark, tmp_path / "job", lists)
+    run_once(spark, tmp_path, job, (schema.PRICES, [(n, 1, "Egg", 0.1) for n in (1, 255, 1023)]))
+    assert contents(job.result()) == [(7, "Egg", 1023, 0.1, 255, 0.1)]
+    [state] = spark.read.format("statestore").load(f"{tmp_path}/job/progress-state").collect()
+    assert len(state.value) == 1
