@@ -1,5 +1,6 @@
 """Jobs that are stopped in the middle of a batch, and rows that come late or twice."""
 
+from concurrent.futures import wait
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -146,7 +147,9 @@ def test_a_dish_is_stored_at_once_and_follows_its_prices(spark, tmp_path, delive
 
 
 @pytest.mark.parametrize("kind", [MenuObservations, VenuePrices, Recosting])
-def test_a_batch_of_scattered_keys_touches_only_their_state(spark, tmp_path, monkeypatch, kind):
+def test_a_batch_of_scattered_keys_touches_only_their_state(spark, tmp_path, monkeypatch, started_queries, kind):
+    # Reading stored tables is disabled below for all threads, so the queries of other tests must have ended.
+    wait(started_queries.values())
     all_ids, scattered = range(20_000), range(7, 20_000, 20)
     menus = frame(spark, schema.MENUS, [(n, n, "a.xlsx", n, JANUARY) for n in all_ids])
     job, apply = kind(spark, tmp_path / "job", menus), kind.apply
