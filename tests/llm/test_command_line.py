@@ -9,5 +9,5 @@ def test_a_second_scan_replaces_the_result_and_adds_nothing_to_the_ledger(spark,
     for _ in range(2):
         main(arguments, spark)
 
-    assert [row.spans for row in spark.read.parquet(f"{tmp_path}/out/result").collect()] == ["assign:10:19"]
+    assert [row.spans for row in spark.read.parquet(f"{tmp_path}/out/result").collect()] == ["assign:0:19"]
     assert spark.read.parquet(f"{tmp_path}/out/files").count() == 1
